@@ -13,6 +13,7 @@ from seasonvar.operators.cleaning import NameCollision
 from seasonvar.operators.clustering import KMeansSettings, NothingToCluster
 from seasonvar.plans import analyses
 from seasonvar.sources.datasets import FORMATS, write_dataset
+from seasonvar.sources.files import OverlappingPaths
 from seasonvar.workspace import STORAGE_LEVELS
 
 _NO_CACHE = "NONE"
@@ -109,5 +110,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.action(arguments)
-    except (NameCollision, NothingToCluster, SparseHistory) as problem:
+    except (NameCollision, NothingToCluster, OverlappingPaths, SparseHistory) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")

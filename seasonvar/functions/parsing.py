@@ -1,4 +1,4 @@
-"""Lenient reading of the text that the sources deliver.
+"""Lenient reading of the text that the sources deliver. Each function takes a column's name.
 
 Unreadable text becomes null and never stops a job. The results are the same with ANSI mode on or
 off and in any session time zone. Trimming means ASCII white space only.
@@ -9,42 +9,47 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seasonvar.functions.names import quoted
+
 _WITH_DIGITS = r"\A\s*+[+-]?+[0-9]++(?:[.][0-9]*+)?+\s*+\z"
 _FRACTION_ONLY = r"\A\s*+[+-]?+[.][0-9]*+\s*+\z"
 _DAY = r"\A\s*+[0-9]{4}(?:-[0-9]{1,2}-[0-9]{1,2}[T ]|(?:-[0-9]{1,2}){0,2}\s*+\z)"
+_BLANK = r"\A\s*+\z"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _whole_number_sql(text: str) -> str:
+    return f"""
+        CASE WHEN {text} RLIKE r'{_WITH_DIGITS}' THEN try_cast(substring_index({text}, '.', 1) AS int)
+             WHEN {text} RLIKE r'{_FRACTION_ONLY}' THEN 0 END"""
 
 
-def whole_number(text: Column | str) -> Column:
+def whole_number(name: str) -> Column:
     """A 32-bit integer with the fraction cut off: ``-3.9`` is -3, ``.5`` is 0, ``01001`` is 1001.
 
     Exponents, decimal commas, inner spaces, letters and values outside 32 bits give null.
     """
-    text = _column(text)
-    before_point = F.substring_index(text, ".", 1)
-    return F.when(text.rlike(_WITH_DIGITS), before_point.try_cast("int")).when(
-        text.rlike(_FRACTION_ONLY), 0
-    )
+    return F.expr(_whole_number_sql(quoted(name)))
 
 
-def decimal_number(text: Column | str) -> Column:
+def decimal_number(name: str) -> Column:
     """The same text as :func:`whole_number` accepts, as a double with its fraction kept."""
-    text = _column(text)
-    return F.when(whole_number(text).isNotNull(), F.coalesce(text.try_cast("double"), F.lit(0.0)))
+    text = quoted(name)
+    readable = f"{_whole_number_sql(text)} IS NOT NULL"
+    return F.expr(f"CASE WHEN {readable} THEN coalesce(try_cast({text} AS double), 0) END")
 
 
-def written_day(text: Column | str) -> Column:
+def written_day(name: str) -> Column:
     """The day as written in ``yyyy``, ``yyyy-m`` or ``yyyy-m-d``; a missing month or day is 1.
 
     A time and an offset after a full date are ignored, so the day is the local one.
     """
-    text = _column(text)
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    text = quoted(name)
+    # Spark also reads signs, longer years and control characters. Text of the usual shape can have
+    # none of them in its date, and is spared the slower pattern.
+    usual_shape = f"{text} >= '0' AND substring({text}, 5, 1) = '-' AND contains({text}, 'T')"
+    return F.expr(f"CASE WHEN {usual_shape} OR {text} RLIKE r'{_DAY}' THEN try_to_date({text}) END")
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(name: str) -> Column:
     """Whether the text is empty after trimming."""
-    return _column(text).rlike(r"\A\s*+\z")
+    return F.col(quoted(name)).rlike(_BLANK)

@@ -12,6 +12,7 @@ from seasonvar.operators.census import POPULATION_THRESHOLD, town_month_features
 from seasonvar.operators.cleaning import clean_census, named_readings
 from seasonvar.operators.clustering import KMeansSettings, fit_clusters
 from seasonvar.operators.statistics import with_history
+from seasonvar.sources import files
 from seasonvar.sources.datasets import dataset_path, read_dataset, read_output, write_dataset
 from seasonvar.sources.layout import CENSUS_FIELDS, WEATHER_FIELDS, with_archive_names
 from seasonvar.workspace import persisted, pinned, storage_level
@@ -57,6 +58,14 @@ def _features(spark: SparkSession, job: ClusterJob) -> DataFrame:
     return town_month_features(named_readings(weather), clean_census(census), job.threshold)
 
 
+def _require_apart(spark: SparkSession, job: ClusterJob) -> None:
+    inputs = [dataset_path(stem, job.file_format) for stem in (job.weather, job.census)]
+    result = dataset_path(job.output, job.result_format)
+    files.require_apart(spark, result, *inputs)
+    if job.model_path:
+        files.require_apart(spark, job.model_path, *inputs, result)
+
+
 def _require_history(features: DataFrame) -> None:
     sparse = features.where(F.col("std_avg").isNull()).first()
     if sparse is not None:
@@ -73,6 +82,7 @@ def run_cluster_job(spark: SparkSession, job: ClusterJob) -> DataFrame:
     Parquet results are returned as read back. CSV trims names, so there the rows are returned as
     they were handed to the writer.
     """
+    _require_apart(spark, job)
     with persisted(_features(spark, job), job.storage_level) as features:
         if not job.storage_level:
             features = pinned(features)
@@ -96,6 +106,7 @@ def convert_and_cluster(spark: SparkSession, job: ClusterJob, converted: str) ->
 
     A restart keeps the conversions that had finished and repeats the others.
     """
+    _require_apart(spark, job)
     on_parquet = replace(
         job, weather=f"{converted}/weather", census=f"{converted}/census", file_format="parquet"
     )

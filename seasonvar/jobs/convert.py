@@ -16,6 +16,7 @@ def convert_csv(spark: SparkSession, source: str, target: str) -> None:
     Values stay text and unchanged, and nothing is shuffled. If two column names collide, the
     converter stops before it has touched the target.
     """
+    files.require_apart(spark, target, source)
     write_parquet(sanitize_columns(read_csv(spark, source)), target)
 
 

@@ -7,6 +7,7 @@ the one received last counts, and then the one with the highest id, in whatever
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +43,15 @@ def _with_period(reports: DataFrame) -> DataFrame:
     return dated.withColumn("period", period).drop("_day")
 
 
-def _within(periods: Sequence[int] | None) -> Callable[[DataFrame], DataFrame]:
+def _periods_of(rows: DataFrame) -> list[int]:
+    """The periods that occur. Years have four digits, which bounds this list."""
+    return sorted(row.period for row in rows.select("period").distinct().collect())
+
+
+def _within(rows: DataFrame, periods: Sequence[int] | None) -> DataFrame:
     if periods is None:
-        return lambda rows: rows
-    return lambda rows: rows.where(F.col("period").isin(list(periods)))
+        return rows
+    return rows.where(f"period IN ({', '.join(map(str, periods)) or 'null'})")
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ class ReadingStore:
 
     A merge therefore writes only its own batch. Withdrawals are kept, so that an older delivery
     that comes late cannot revive a reading. Files are sorted by month, which lets a read of some
-    months skip the rest.
+    months skip the rest, and deliveries for months that the archive lacks never meet it in a join.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -70,6 +76,7 @@ class ReadingStore:
         self.corrections = KeyedTable(
             spark, f"{folder}/corrections", _CORRECTION_SCHEMA, IDENTITY, precedence=RECENCY
         )
+        self._archive_periods: list[int] | None = None
 
     def load(self, archive: DataFrame) -> None:
         """Store the archive, unless an earlier run has done so."""
@@ -82,37 +89,56 @@ class ReadingStore:
         batch = latest_deliveries(deliveries.select(*REPORT_COLUMNS, *RECENCY, "withdrawn"))
         self.corrections.upsert(_with_period(batch).sortWithinPartitions("period"))
 
-    def read(self, periods: Sequence[int] | None = None) -> DataFrame:
-        """The current readings with their ``period``; ``delivery_id`` is null for archive rows."""
-        corrections = self.corrections.read(narrow=_within(periods))
-        current = corrections.where(~F.col("withdrawn")).drop("received_at", "withdrawn")
-        archive = self._archive(periods)
-        if archive is None:
+    def read(self, periods: Sequence[int] | None = None, names: DataFrame | None = None) -> DataFrame:
+        """The current readings with their ``period``; ``delivery_id`` is null for archive rows.
+
+        The read can be limited to some periods, and within them to some pairs of name and period.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if names is None else lookup_join(rows, names, names.columns, "left_semi")
+
+        corrections = self.corrections.read(narrow=lambda rows: _within(rows, periods))
+        current = wanted(corrections.where("NOT withdrawn").drop("received_at", "withdrawn"))
+        archived = self._archived(periods)
+        if not archived:
             return current
-        corrected = _within(periods)(self.corrections.stored_rows()).select(*IDENTITY)
+        corrected = _within(self.corrections.stored_rows(), archived).select(*IDENTITY)
+        archive = wanted(_within(self._archive(), archived))
         untouched = lookup_join(archive, corrected, IDENTITY, "left_anti")
         return untouched.unionByName(current, allowMissingColumns=True)
 
     def periods_changed_since(self, version: int) -> list[int]:
-        """The months with a delivery after ``version``. Four-digit years keep this list bounded."""
-        periods = self.corrections.changes(after=version).select("period").distinct()
-        return sorted(row.period for row in periods.collect())
+        """The months with a delivery after ``version``."""
+        return _periods_of(self.corrections.changes(after=version))
 
     def names_changed_since(self, version: int, periods: Sequence[int]) -> DataFrame:
         """Each name and ``period`` that a later delivery gave a reading to or took one from."""
-        columns = [*IDENTITY, _NAME, "period"]
-        changes = self.corrections.changes(after=version).select(*columns)
-        before = _within(periods)(self.corrections.stored_rows(version)).select(*columns)
-        archive = self._archive(periods)
-        if archive is not None:
-            before = before.union(archive.select(*columns))
-        replaced = lookup_join(before, changes.select(*IDENTITY), IDENTITY, "left_semi")
-        return replaced.union(changes).select(_NAME, "period").dropna().distinct()
-
-    def _archive(self, periods: Sequence[int] | None) -> DataFrame | None:
-        if not files.is_complete(self.spark, self.archive_path):
-            return None
-        return _within(periods)(self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(self.archive_path))
+        changes = self.corrections.changes(after=version)
+        # Hashes are far smaller than identities, and a false match costs only a needless refresh.
+        identity = F.xxhash64(*IDENTITY)
+
+        def replaced_in(rows: DataFrame, months: Sequence[int]) -> DataFrame:
+            hashes = _within(changes, months).select(identity.alias("hash"))
+            return lookup_join(_within(rows, months), hashes, {"hash": identity}, "left_semi")
+
+        versions = [changes]
+        if version > 0:
+            versions.append(replaced_in(self.corrections.stored_rows(version), periods))
+        if archived := self._archived(periods):
+            versions.append(replaced_in(self._archive(), archived))
+        names = reduce(DataFrame.union, [rows.select(_NAME, "period") for rows in versions])
+        return names.dropna().distinct()
+
+    def _archive(self) -> DataFrame:
+        return self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(self.archive_path)
+
+    def _archived(self, periods: Sequence[int] | None) -> list[int]:
+        """Those of the periods that the archive has readings for."""
+        if self._archive_periods is None and files.is_complete(self.spark, self.archive_path):
+            self._archive_periods = _periods_of(self._archive())
+        held = self._archive_periods or []
+        return held if periods is None else sorted(set(held) & set(periods))
 
 
 class CorrectedStatistics:
@@ -150,7 +176,7 @@ class CorrectedStatistics:
         periods = self.readings.periods_changed_since(done)
         if periods:
             touched = pinned(self.readings.names_changed_since(done, periods))
-            rows = lookup_join(self.readings.read(periods), touched, touched.columns, "left_semi")
+            rows = self.readings.read(periods, touched)
             self.table.upsert(_or_deleted(self.statistics(named_readings(rows)), touched))
         files.touch(self.spark, f"{self._progress}/{merged}")
 

@@ -36,18 +36,17 @@ def _is_text(frame: DataFrame, name: str) -> bool:
 
 def as_integer(frame: DataFrame, name: str) -> Column:
     """A text or numeric column cut toward zero; null where that gives no 32-bit integer."""
-    column = F.col(quoted(name))
-    return whole_number(column) if _is_text(frame, name) else column.try_cast("int")
+    return whole_number(name) if _is_text(frame, name) else F.col(quoted(name)).try_cast("int")
 
 
 def as_day(frame: DataFrame, name: str) -> Column:
     """A text, date or timestamp column as a date; null where it is unreadable."""
-    column = F.col(quoted(name))
-    return written_day(column) if _is_text(frame, name) else column.try_cast("date")
+    return written_day(name) if _is_text(frame, name) else F.col(quoted(name)).try_cast("date")
 
 
-def with_year_and_month(frame: DataFrame, day: str = "obs_date") -> DataFrame:
-    return frame.withColumns({"year": F.year(day), "month": F.month(day)})
+def with_year_and_month(frame: DataFrame) -> DataFrame:
+    """Add the ``year`` and ``month`` of ``obs_date``."""
+    return frame.selectExpr("*", "year(obs_date) AS year", "month(obs_date) AS month")
 
 
 def clean_observations(
@@ -65,8 +64,8 @@ def clean_observations(
     typed = raw.select(
         *keep,
         as_day(raw, day).alias("obs_date"),
-        F.col(quoted(name)).cast("string").alias("entity"),
-        F.col(quoted(code)).cast("string").alias("code"),
+        F.expr(f"string({quoted(name)}) AS entity"),
+        F.expr(f"string({quoted(code)}) AS code"),
         as_integer(raw, value).alias("reading"),
     )
     return with_year_and_month(typed)

@@ -100,10 +100,11 @@ def surviving_range(
     in a single step. A wider one takes a few Spark jobs per pass, and gives the same result.
     """
     pools = histogram.groupBy(*keys, "reading").agg(F.sum("weight").alias("weight"))
-    wide = pools.groupBy(*keys).count().where(F.col("count") > max_bins).drop("count")
+    most_bins = F.expr("least(count(*), bigint(max(reading)) - min(reading) + 1)")
+    wide = histogram.groupBy(*keys).agg(most_bins.alias("bins")).where(F.col("bins") > max_bins)
     if wide.isEmpty():
         return _clip_within_rows(pools, keys)
-    pools, wide = pinned(pools), pinned(wide)
+    pools, wide = pinned(pools), pinned(wide.drop("bins"))
     narrow_ranges = _clip_within_rows(lookup_join(pools, wide, keys, "left_anti"), keys)
     wide_ranges = _clip_across_tasks(lookup_join(pools, wide, keys, "left_semi"), keys)
     return narrow_ranges.unionByName(wide_ranges)

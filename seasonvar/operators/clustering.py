@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -40,8 +41,8 @@ class KMeansSettings:
     seed: int = 1
 
 
-def _array_sql(items: Sequence[str], item_type: str) -> str:
-    return f"array({', '.join(items)})" if items else f"cast(array() as array<{item_type}>)"
+def _array_sql(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
 @dataclass(frozen=True)
@@ -51,37 +52,53 @@ class ClusterModel:
     features: tuple[str, ...]
     centres: tuple[Centre, ...]
 
-    def _squared_distance_sql(self, centre: Centre) -> str:
-        gaps = [f"({quoted(name)} - {value!r}D)" for name, value in zip(self.features, centre)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    def _centres(self) -> Column:
-        centres = [_array_sql([f"{value!r}D" for value in c], "double") for c in self.centres]
-        return F.expr(_array_sql(centres, "array<double>"))
+    def _centres_sql(self) -> str:
+        centres = _array_sql(_array_sql(f"{value!r}D" for value in c) for c in self.centres)
+        return f"cast({centres} AS array<array<double>>)"
 
-    def assign(self, points: DataFrame, label: str = "prediction") -> DataFrame:
-        """Add the label of the nearest centre. Of centres equally near, the first wins."""
-        if not self.centres:
-            return points.withColumn(label, F.lit(None).cast("int"))
-        distances = [f"_distance_{index}" for index in range(len(self.centres))]
-        measured = points.selectExpr(
-            "*", *[f"{self._squared_distance_sql(c)} AS {d}" for c, d in zip(self.centres, distances)]
-        )
-        least = f"least({', '.join(distances)}, double('inf')) + {NOISE!r}D AS _least"
-        nearest = " ".join(f"WHEN {d} <= _least THEN {index}" for index, d in enumerate(distances))
-        kept = map(quoted, points.columns)
-        return measured.selectExpr("*", least).selectExpr(*kept, f"CASE {nearest} END AS {label}")
+    def _squared_distance_sql(self, centre: str) -> str:
+        gaps = [f"({quoted(name)} - {centre}[{axis}])" for axis, name in enumerate(self.features)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    def squared_distance(self, label: str = "prediction") -> Column:
-        """Each row's squared distance to the centre that its label names."""
-        centre = F.get(self._centres(), F.col(label))
-        gaps = [F.col(quoted(name)) - centre[index] for index, name in enumerate(self.features)]
-        return sum((gap * gap for gap in gaps), F.lit(0.0))
+    def label(self) -> Column:
+        """The label of each row's nearest centre. Of centres equally near, the first wins."""
+        squared = f"transform({self._centres_sql()}, _c -> {self._squared_distance_sql('_c')})"
+        first_nearest = f"""
+            transform(array(array_min(_all) + {NOISE!r}D),
+                      _limit -> array_position(transform(_all, _one -> _one <= _limit), true))[0]"""
+        return F.expr(f"int(transform(array({squared}), _all -> {first_nearest})[0] - 1)")
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add each row's label as ``prediction``."""
+        return points.withColumn("prediction", self.label())
+
+    def centre(self) -> Column:
+        """The centre that each row's ``prediction`` names."""
+        return F.expr(f"get({self._centres_sql()}, prediction)")
+
+    def squared_distance(self) -> Column:
+        """Each row's squared distance to the centre that its ``prediction`` names."""
+        return F.expr(self._squared_distance_sql(f"get({self._centres_sql()}, prediction)"))
+
+    def cost(self, points: DataFrame) -> float:
+        """The sum of the points' squared distances to their nearest centres."""
+        return self.assign(points).agg(F.sum(self.squared_distance())).first()[0] or 0.0
+
+    def numbered_like(self, other: ClusterModel) -> ClusterModel:
+        """The same centres, each under the number of a near one of ``other``, nearest pairs first."""
+        places: dict[int, Centre] = {}
+        pairs = itertools.product(range(len(other.centres)), self.centres)
+        for label, centre in sorted(pairs, key=lambda p: math.dist(other.centres[p[0]], p[1])):
+            if label not in places and centre not in places.values():
+                places[label] = centre
+        inherited = [places[label] for label in sorted(places)]
+        added = [centre for centre in self.centres if centre not in inherited]
+        return ClusterModel(self.features, (*inherited, *added))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per cluster: ``prediction`` and ``centre``."""
         one_row = spark.range(1, numPartitions=1)
-        return one_row.select(F.posexplode(self._centres()).alias("prediction", "centre"))
+        return one_row.select(F.expr(f"posexplode({self._centres_sql()}) AS (prediction, centre)"))
 
     def describe(self, points: DataFrame) -> DataFrame:
         """One row per cluster: its ``centre``, its ``size`` and its ``cost``.
@@ -93,9 +110,8 @@ class ClusterModel:
         )
         placeholders = self.to_frame(points.sparkSession).select("prediction", F.lit(0), F.lit(0.0))
         totals = members.union(placeholders).groupBy("prediction")
-        return totals.agg(F.sum("size").alias("size"), F.sum("cost").alias("cost")).withColumn(
-            "centre", F.get(self._centres(), F.col("prediction"))
-        )
+        clusters = totals.agg(F.sum("size").alias("size"), F.sum("cost").alias("cost"))
+        return clusters.withColumn("centre", self.centre())
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a small Parquet table, replacing an earlier one."""
@@ -124,17 +140,13 @@ def assemble_features(points: DataFrame, features: Sequence[str] = DEVIATIONS) -
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
 
 
-def training_partitions(count: int) -> int:
-    """Into how many partitions ``count`` points are split while a model is fitted."""
-    return min(max(math.ceil(count / POINTS_PER_PARTITION), 1), MAX_PARTITIONS)
-
-
 def training_layout(points: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Arrange ``count`` points in a way that depends on their keys alone.
 
     The k-means|| start draws per partition, so a seed alone does not make a fit repeatable.
     """
-    return points.repartition(training_partitions(count), *keys).sortWithinPartitions(*keys)
+    partitions = min(math.ceil(count / POINTS_PER_PARTITION), MAX_PARTITIONS)
+    return points.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def fit_several(
@@ -155,7 +167,9 @@ def fit_several(
 
     @inheritable_thread_target(points.sparkSession)
     def fit(setting: KMeansSettings) -> ClusterModel:
+        # The block solver fails when there are fewer distinct points than centres.
         fitted = KMeans(
+            solver="row",
             k=setting.k,
             maxIter=setting.max_iterations,
             initSteps=setting.init_steps,

@@ -53,9 +53,9 @@ def identity_groups(links: DataFrame) -> DataFrame:
     """Group the codes that chains of ``entity``-``code`` links connect.
 
     Gives each ``code`` its ``group_code``, the least in its group, and the group's numbers of
-    different codes and names.
+    different codes and names. The links are read several times, and should be pinned.
     """
-    links = pinned(links.select("entity", "code").distinct())
+    links = links.select("entity", "code").distinct()
     names = links.groupBy("entity").agg(F.min("code").alias("low"), F.count("*").alias("codes"))
     shared_names = names.where(F.col("codes") > 1).drop("codes")
     edges = lookup_join(links, shared_names, ["entity"]).withColumnRenamed("code", "high")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seasonvar.functions.numbers import NOISE
 from seasonvar.operators.clustering import ClusterModel
+from seasonvar.workspace import pinned
 
 OUTLIER_FACTOR = 3
 
@@ -54,11 +55,11 @@ def label_overlaps(
     ``overlap`` is the Jaccard similarity of a point's two clusters. It is worked out on the table
     of label pairs, whose size depends on the number of centres and not on the points.
     """
-    for seed, model in models.items():
-        points = model.assign(points, f"label_{seed}")
-    labels = [part for seed in models for part in (F.lit(seed), F.col(f"label_{seed}"))]
-    labelled = points.select(
-        *keys, labels[1].alias("first"), F.explode(F.create_map(*labels)).alias("seed", "prediction")
+    labels = [part for seed, model in models.items() for part in (F.lit(seed), model.label())]
+    labelled = pinned(points.select(*keys, F.create_map(*labels).alias("labels"))).select(
+        *keys,
+        F.col("labels")[next(iter(models))].alias("first"),
+        F.explode("labels").alias("seed", "prediction"),
     )
 
     def members_by(label: str):

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
 
+from seasonvar.functions.names import quoted
+from seasonvar.workspace import pinned
+
 MIB = 1024 * 1024
 
 # The most that is broadcast, by what the caller says about the lookup table.
-BROADCAST_BYTES = {"auto": 64 * MIB, "small": 512 * MIB, "large": 0}
+BROADCAST_BYTES = {"auto": 64 * MIB, "small": 256 * MIB, "large": 0}
 
 _WORD_BYTES = 8
 _SLOTS = 65_536
@@ -21,22 +24,21 @@ _SHARES = 4_096
 _STREAM_SPLITS = 16
 
 
-def _size_of(value: Column, data_type: DataType) -> Column:
+def _size_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
-        variable = F.octet_length(value)
+        variable = f"octet_length({value})"
     elif isinstance(data_type, ArrayType):
-        variable = F.aggregate(
-            value, F.lit(0), lambda size, item: size + _size_of(item, data_type.elementType)
-        )
+        item = _size_sql("_item", data_type.elementType)
+        variable = f"aggregate({value}, 0, (_size, _item) -> _size + {item})"
     else:
-        return F.lit(_WORD_BYTES)
-    return F.coalesce(variable, F.lit(0)) + _WORD_BYTES
+        return str(_WORD_BYTES)
+    return f"{_WORD_BYTES} + coalesce({variable}, 0)"
 
 
 def measured_bytes(frame: DataFrame) -> int:
     """The frame's size in memory, counted from its rows and not estimated from its files."""
-    sizes = [_size_of(F.col(field.name), field.dataType) for field in frame.schema]
-    return frame.agg(F.sum(sum(sizes, F.lit(_WORD_BYTES)))).first()[0] or 0
+    sizes = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in frame.schema)
+    return frame.selectExpr(f"sum({_WORD_BYTES} + {sizes})").collect()[0][0] or 0
 
 
 def _may_broadcast(lookup: DataFrame, size: str) -> bool:
@@ -48,28 +50,57 @@ def _may_broadcast(lookup: DataFrame, size: str) -> bool:
     return measured_bytes(lookup) <= BROADCAST_BYTES[size]
 
 
-def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+def _all_equal(left: Sequence[Column], right: Sequence[str], null_safe: bool) -> Column:
+    pairs = zip(left, map(F.col, right))
+    return reduce(and_, [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs])
+
+
+def _slot(hashed: str) -> Column:
+    return F.expr(f"pmod({hashed}, {_SLOTS}) AS _slot")
 
 
-def _busy_slots(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _busy_slots(facts: DataFrame) -> DataFrame:
     """Hash slots with more than one share of the rows, and how many shares each of them has.
 
     There are fewer than ``_SHARES`` such slots, whatever the data.
     """
-    counts = facts.groupBy(_slot(keys).alias("_slot")).count()
+    counts = pinned(facts.groupBy(_slot("_fact_hash")).count())
     total = counts.agg(F.sum("count")).scalar()
     shares = F.ceil(F.col("count") / total * _SHARES).cast("int")
-    return counts.select("_slot", shares.alias("_splits")).where(F.col("_splits") > 1)
+    return counts.select("_slot", shares.alias("_splits")).where("_splits > 1")
 
 
-def _with_splits(frame: DataFrame, keys: Sequence[str], busy: DataFrame | None) -> DataFrame:
+def _with_splits(frame: DataFrame, hashed: str, busy: DataFrame | None) -> DataFrame:
     if busy is None:
         return frame.withColumn("_splits", F.lit(_STREAM_SPLITS))
-    slotted = frame.withColumn("_slot", _slot(keys)).join(F.broadcast(busy), "_slot", "left")
+    slotted = frame.select("*", _slot(hashed)).join(F.broadcast(busy), "_slot", "left")
     return slotted.drop("_slot").fillna(1, ["_splits"])
 
 
+def _spread_join(
+    facts: DataFrame, lookup: DataFrame, on: Mapping[str, Column], how: str, null_safe: bool
+) -> DataFrame:
+    types = dict(lookup.dtypes)
+    # Equal values have equal hashes only if they have the same type.
+    fact_keys = [expression.try_cast(types[name]) for name, expression in on.items()]
+    facts = facts.withColumn("_fact_hash", F.xxhash64(*fact_keys))
+    lookup = lookup.withColumn("_lookup_hash", F.xxhash64(*on))
+    busy = None if facts.isStreaming else _busy_slots(facts)
+
+    # Dealing by input partition also separates identical rows, and repeats itself in a retried task.
+    dealt = _with_splits(facts, "_fact_hash", busy).selectExpr(
+        "*", "spark_partition_id() % _splits AS _fact_salt"
+    )
+    copied = _with_splits(lookup, "_lookup_hash", busy).selectExpr(
+        "*", "explode(sequence(0, _splits - 1)) AS _lookup_salt"
+    )
+    # With the hash as first key, the sort seldom has to compare the keys themselves.
+    condition = F.expr("_fact_hash = _lookup_hash AND _fact_salt = _lookup_salt")
+    condition &= _all_equal(list(on.values()), list(on), null_safe)
+    joined = dealt.drop("_splits").join(copied.drop("_splits").hint("merge"), condition, how)
+    return joined.drop("_fact_hash", "_fact_salt", "_lookup_hash", "_lookup_salt")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -89,34 +120,13 @@ def lookup_join(
     beforehand, so there every key is dealt over a fixed number of tasks.
     """
     expressions = on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
-    fact_keys = [f"_fact_{name}" for name in expressions]
-    lookup_keys = [f"_lookup_{name}" for name in expressions]
-    lookup = lookup.withColumnsRenamed(dict(zip(expressions, lookup_keys)))
-
-    def matching(values: Sequence[Column]) -> Column:
-        pairs = zip(values, map(F.col, lookup_keys))
-        return reduce(and_, [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs])
-
+    keys = {f"_lookup_key_{index}": value for index, value in enumerate(expressions.values())}
+    lookup = lookup.withColumnsRenamed(dict(zip(expressions, keys)))
     if _may_broadcast(lookup, size):
-        joined = facts.join(F.broadcast(lookup), matching(list(expressions.values())), how)
-        return joined.drop(*lookup_keys)
-
-    key_types = dict(lookup.dtypes)
-    facts = facts.withColumns(
-        {
-            fact_key: expression.try_cast(key_types[lookup_key])
-            for fact_key, lookup_key, expression in zip(fact_keys, lookup_keys, expressions.values())
-        }
-    )
-    busy = None if facts.isStreaming else _busy_slots(facts, fact_keys)
-    # Dealing by input partition also separates identical rows, and repeats itself in a retried task.
-    dealt = _with_splits(facts, fact_keys, busy).withColumn(
-        "_fact_salt", F.spark_partition_id() % F.col("_splits")
-    )
-    copied = _with_splits(lookup, lookup_keys, busy).withColumn(
-        "_lookup_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
-    )
-    condition = matching([F.col(key) for key in fact_keys])
-    condition &= F.col("_fact_salt") == F.col("_lookup_salt")
-    joined = dealt.drop("_splits").join(copied.drop("_splits").hint("merge"), condition, how)
-    return joined.drop(*fact_keys, *lookup_keys, "_fact_salt", "_lookup_salt")
+        condition = _all_equal(list(keys.values()), list(keys), null_safe)
+        return facts.join(F.broadcast(lookup), condition, how).drop(*keys)
+
+    fact_keys = {f"_fact_key_{index}": value for index, value in enumerate(keys.values())}
+    computed = dict(zip(keys, map(F.col, fact_keys)))
+    joined = _spread_join(facts.withColumns(fact_keys), lookup, computed, how, null_safe)
+    return joined.drop(*keys, *fact_keys)

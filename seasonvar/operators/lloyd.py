@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonvar.functions.numbers import for_ranking
-from seasonvar.operators.clustering import ClusterModel, training_partitions
+from seasonvar.functions.numbers import NOISE, for_ranking
+from seasonvar.operators.clustering import (
+    ClusterModel,
+    KMeansSettings,
+    fit_clusters,
+    training_layout,
+)
 from seasonvar.operators.ranking import rows_at
 from seasonvar.operators.statistics import DEVIATIONS, TOWN_MONTH
 from seasonvar.workspace import persisted
 
+# How much costlier than a fresh fit a continued one may be before it is given up.
+STALE_COST_RATIO = 1.1
+
 
 def evenly_spaced_start(
     points: DataFrame,
@@ -34,30 +44,62 @@ def evenly_spaced_start(
     return ClusterModel(tuple(features), centres)
 
 
+def _cluster_totals(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Per centre, the number of points nearest to it, followed by the sums of their coordinates.
+
+    Each partition returns one small row. NumPy does the labelling because an expression over the
+    centres would have to be planned and compiled again for every pass.
+    """
+    shape = (len(centres), 1 + centres.shape[1])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            axes = [column.to_numpy() for column in batch.columns]
+            squared = sum((axis[:, None] - along) ** 2 for axis, along in zip(axes, centres.T))
+            labels = (squared <= squared.min(axis=1, keepdims=True) + NOISE).argmax(axis=1)
+            totals += np.transpose([np.bincount(labels, w, len(centres)) for w in (None, *axes)])
+        yield pa.record_batch({"totals": [totals.ravel()]})
+
+    partitions = points.mapInArrow(add_up, "totals array<double>").collect()
+    return np.sum([row.totals for row in partitions], axis=0).reshape(shape)
+
+
 def refine(
     points: DataFrame,
     start: ClusterModel,
     max_labellings: int = 100,
     keys: Sequence[str] = TOWN_MONTH,
 ) -> ClusterModel:
-    """Label the points and move each centre to its points' mean, until no label changes.
+    """Label cached or pinned points and move each centre to their mean, until no label changes.
 
     Returns the centres of the last labelling. A centre without points stays where it is, and labels
-    keep their numbers. Each pass is one aggregation that returns a row per cluster; a checksum of
-    the members' keys shows whether any of them has changed sides.
+    keep their numbers. The sums are taken in an order that the keys fix, so the same labels give
+    exactly the same means, whatever the cluster or the input's layout.
     """
-    members = points.select(F.xxhash64(*keys).alias("_member"), *start.features)
-    aggregates = [F.bit_xor("_member"), *[F.avg(name) for name in start.features]]
-    model, last_checksums = start, None
-    with persisted(members, "MEMORY_AND_DISK_DESER"):
-        members = members.coalesce(training_partitions(members.count()))
+    count = points.count()
+    if count == 0:
+        return start
+    centres = np.array(start.centres)
+    arranged = training_layout(points, keys, count).select(*start.features)
+    with persisted(arranged, "MEMORY_AND_DISK_DESER"):
         for _ in range(max_labellings - 1):
-            clusters = model.assign(members).groupBy("prediction").agg(*aggregates).collect()
-            checksums = {label: checksum for label, checksum, *_ in clusters}
-            if checksums == last_checksums:
+            sizes, sums = np.hsplit(_cluster_totals(arranged, centres), [1])
+            means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+            if np.array_equal(means, centres):
                 break
-            last_checksums = checksums
-            means = {label: tuple(mean) for label, _, *mean in clusters}
-            moved = [means.get(label, centre) for label, centre in enumerate(model.centres)]
-            model = replace(model, centres=tuple(moved))
-    return model
+            centres = means
+    return replace(start, centres=tuple(map(tuple, centres.tolist())))
+
+
+def continue_fit(points: DataFrame, previous: ClusterModel, settings: KMeansSettings) -> ClusterModel:
+    """Move the centres of an earlier fit to cached or pinned points, keeping the clusters' numbers.
+
+    Moved centres can get stuck where outliers used to be. A fresh fit shows when they have, and its
+    centres then take over, under the numbers of the nearest earlier ones.
+    """
+    fresh = fit_clusters(points, settings, previous.features).numbered_like(previous)
+    if len(previous.centres) < settings.k:
+        return fresh
+    moved = refine(points, previous, settings.max_iterations)
+    return moved if moved.cost(points) <= STALE_COST_RATIO * fresh.cost(points) else fresh

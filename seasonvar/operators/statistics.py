@@ -20,67 +20,67 @@ DEVIATIONS = ("std_avg", "std_min", "std_max")
 MONTHS = range(1, 13)
 YEAR_PROFILE = tuple(f"{name}_{month:02d}" for month in MONTHS for name in DEVIATIONS)
 
-_ADDITIVE = ("observations", "readings", "total")
 
+def _expressions(*sql: str) -> list[Column]:
+    return [F.expr(text) for text in sql]
 
-def summary_of(value: str = "reading", copies: str | None = None) -> list[Column]:
+
+def summary_of(value: str = "reading", copies: str = "1") -> list[Column]:
     """The aggregates that make a summary of ``value``, counting each row ``copies`` times."""
-    number = F.col(value).cast("double")
-    if copies is None:
-        additive = [F.count("*"), F.count(value), F.sum(number)]
-    else:
-        with_value = F.when(F.isnotnull(value), F.col(copies)).otherwise(0)
-        additive = [F.sum(copies), F.sum(with_value), F.sum(number * F.col(copies))]
-    return [
-        *[aggregate.alias(name) for name, aggregate in zip(_ADDITIVE, additive)],
-        F.min(value).alias("min_reading"),
-        F.max(value).alias("max_reading"),
-    ]
+    return _expressions(
+        f"sum({copies}) AS observations",
+        f"sum(if({value} IS NULL, 0, {copies})) AS readings",
+        f"sum(double({value}) * {copies}) AS total",
+        f"min({value}) AS min_reading",
+        f"max({value}) AS max_reading",
+    )
 
 
 def combined_summary() -> list[Column]:
     """The aggregates that combine several summaries into one, and add its ``avg_reading``."""
-    return [
-        *[F.sum(name).alias(name) for name in _ADDITIVE],
-        F.try_divide(F.sum("total"), F.sum("readings")).alias("avg_reading"),
-        F.min("min_reading").alias("min_reading"),
-        F.max("max_reading").alias("max_reading"),
-    ]
+    return _expressions(
+        "sum(observations) AS observations",
+        "sum(readings) AS readings",
+        "sum(total) AS total",
+        "min(min_reading) AS min_reading",
+        "max(max_reading) AS max_reading",
+        "try_divide(sum(total), sum(readings)) AS avg_reading",
+    )
 
 
-def summarize(
-    readings: DataFrame, keys: Sequence[str | Column], copies: str | None = None
-) -> DataFrame:
+def summarize(readings: DataFrame, keys: Sequence[str], copies: str = "1") -> DataFrame:
     """One summary of ``reading`` per key, with its ``avg_reading``."""
     summaries = readings.groupBy(*keys).agg(*summary_of(copies=copies))
-    return summaries.withColumn("avg_reading", F.try_divide("total", "readings"))
+    return summaries.selectExpr("*", "try_divide(total, readings) AS avg_reading")
 
 
-def combine(summaries: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+def combine(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine summaries into one per coarser key."""
     return summaries.groupBy(*keys).agg(*combined_summary())
 
 
 def repeated(summaries: DataFrame, copies: str = "copies") -> DataFrame:
     """The summaries as they would be if each of their rows occurred ``copies`` times."""
-    return summaries.withColumns({name: F.col(name) * F.col(copies) for name in _ADDITIVE})
+    additive = ("observations", "readings", "total")
+    return summaries.withColumns({name: F.expr(f"{name} * {copies}") for name in additive})
 
 
-def dated_and_measured(summaries: DataFrame, month: Column | str = "month") -> DataFrame:
+def dated_and_measured(summaries: DataFrame, month: str = "month") -> DataFrame:
     """Keep the summaries that have a month and at least one value."""
     # Kept as one condition: a test of the month alone would be pushed below the aggregation, where
     # it would parse every date a second time.
-    return summaries.where(F.least(F.coalesce(month, F.lit(0)), F.col("readings")) > 0)
+    return summaries.where(f"least(coalesce({month}, 0), readings) > 0")
 
 
 def deviations(window: WindowSpec | None = None) -> list[Column]:
     """``years`` with a value, and the sample standard deviation of each statistic across them."""
-    aggregates = {"years": F.count(F.when(F.isnotnull("avg_reading"), F.col("year")))}
-    aggregates |= {name: F.stddev_samp(source) for name, source in zip(DEVIATIONS, STATISTICS)}
+    years, *spreads = _expressions(
+        "count(year, avg_reading)", *[f"stddev_samp({statistic})" for statistic in STATISTICS]
+    )
     if window is not None:
-        aggregates = {name: value.over(window) for name, value in aggregates.items()}
-    aggregates["years"] = aggregates["years"].cast("int")
-    return [value.alias(name) for name, value in aggregates.items()]
+        years, spreads = years.over(window), [spread.over(window) for spread in spreads]
+    named = [spread.alias(name) for spread, name in zip(spreads, DEVIATIONS)]
+    return [years.cast("int").alias("years"), *named]
 
 
 def interannual_variability(monthly: DataFrame, keys: Sequence[str] = TOWN_MONTH) -> DataFrame:
@@ -93,15 +93,15 @@ def interannual_variability(monthly: DataFrame, keys: Sequence[str] = TOWN_MONTH
 
 def with_history(features: DataFrame) -> DataFrame:
     """Keep the rows that have deviations, which takes values in at least two years."""
-    return features.where(F.col("std_avg").isNotNull())
+    return features.where("std_avg IS NOT NULL")
 
 
 def year_profiles(features: DataFrame) -> DataFrame:
     """The ``YEAR_PROFILE`` columns for each name that has deviations in all twelve months."""
     cells = [
-        F.expr(f"max(if(month = {month}, {name}, null)) AS {name}_{month:02d}")
+        f"max(if(month = {month}, {name}, null)) AS {name}_{month:02d}"
         for month in MONTHS
         for name in DEVIATIONS
     ]
-    profiles = with_history(features).groupBy("entity").agg(F.count("*").alias("months"), *cells)
-    return profiles.where(F.col("months") == len(MONTHS)).drop("months")
+    profiles = with_history(features).groupBy("entity").agg(*_expressions("count(*) months", *cells))
+    return profiles.where(f"months = {len(MONTHS)}").drop("months")

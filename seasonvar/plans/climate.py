@@ -86,7 +86,7 @@ def temperature_rollup(spark: SparkSession, folder: str) -> DataFrame:
         "all": F.lit(None).cast("date"),
     }
     levels = F.create_map(*[part for level, start in starts.items() for part in (F.lit(level), start)])
-    periods = dated_and_measured(days, F.month(day)).select(
+    periods = dated_and_measured(days, month="month(obs_date)").select(
         "*", F.explode(levels).alias("level", "period_start")
     )
     keys = ["entity", "level", "period_start"]

@@ -55,7 +55,7 @@ def csv_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     text, surplus = F.col("line_text"), F.col("fields") - len(WEATHER_FIELDS)
     kind = (
         F.when(F.col("line_no") == HEADER_LINE, None)
-        .when(is_blank(text), "blank")
+        .when(is_blank("line_text"), "blank")
         .when(text == F.col("header"), "header")
         .when(surplus < 0, "short")
         .when(surplus > 0, "long")

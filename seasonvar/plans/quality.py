@@ -168,16 +168,21 @@ def sparse_town_months(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Reports that the archive holds more than once, and whether their temperatures disagree.
 
-    Versions are told apart by their temperature and a 128-bit fingerprint of the other values, so
-    that wide rows and long remarks stay out of the shuffles.
+    Most reports occur once, and are set aside by counting hashes of their station and time. The
+    versions of the others are told apart by their temperature and a 128-bit fingerprint of the
+    other values, so that wide rows and long remarks stay out of every shuffle.
     """
     report = ["station_id", "obs_date"]
     raw = Tables(spark, folder).read("weather_obs").dropna(subset=report)
+    hashes = raw.groupBy(F.xxhash64(*report).alias("hash")).count()
+    suspects = pinned(hashes.where(F.col("count") > 1).select("hash"))
     others = [name for name in raw.columns if name not in (*report, "temperature")]
     # The hash skips nulls, so their places are added to it.
-    content = [*others, *map(F.isnull, others)]
-    fingerprint = [F.xxhash64(F.lit(half), *content).alias(f"half_{half}") for half in (0, 1)]
-    versions = raw.groupBy(*report, "temperature", *fingerprint).count()
+    content = ", ".join([*others, *[f"isnull({name})" for name in others]])
+    halves = [f"xxhash64({half}, {content}) AS half_{half}" for half in (0, 1)]
+    slim = raw.selectExpr(*report, "temperature", *halves)
+    candidates = lookup_join(slim, suspects, {"hash": F.xxhash64(*report)}, "left_semi")
+    versions = candidates.groupBy(*slim.columns).count()
     reports = (
         versions.withColumn("degrees", decimal_number("temperature"))
         .groupBy(*report)
@@ -213,10 +218,9 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def town_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of town codes that shared names, renamings and mergers tie together."""
     named = Tables(spark, folder).readings().where(F.col("entity") != "")
-    spellings = named.groupBy("entity", "code").count()
-    # Parsing behind an aggregate keeps the filter below from being applied to every reading.
-    links = spellings.select("entity", whole_number(F.when(F.col("count") > 0, F.col("code"))))
-    return identity_groups(links.toDF("entity", "code").dropna())
+    # Pinning the distinct spellings first means that each is parsed once, not once per reading.
+    spellings = pinned(named.select("entity", "code").distinct())
+    return identity_groups(spellings.withColumn("code", whole_number("code")).dropna())
 
 
 def heavy_town_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,13 +229,9 @@ def heavy_town_codes(spark: SparkSession, folder: str) -> DataFrame:
     The counts are exact: partial aggregation shrinks a heavy code as well as a sketch would.
     """
     counts = _rows_per_town(Tables(spark, folder).read("weather_obs"), "communes__code_")
-    coded = counts.select(
-        F.col("town").alias("code"),
-        F.when(F.isnotnull("town"), F.col("observations")).otherwise(0).alias("estimated_rows"),
-    )
-    with_total = coded.withColumn("total_rows", coded.agg(F.sum("estimated_rows")).scalar())
-    least_heavy = F.greatest(F.col("total_rows") * HEAVY_PERCENT, F.lit(1))
-    return with_total.where(F.col("estimated_rows") * 100 >= least_heavy)
+    counts = pinned(counts).dropna().toDF("code", "estimated_rows")
+    with_total = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
+    return with_total.where(F.col("estimated_rows") * 100 >= F.col("total_rows") * HEAVY_PERCENT)
 
 
 def approx_monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:

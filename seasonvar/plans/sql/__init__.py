@@ -50,7 +50,12 @@ def stated() -> list[str]:
     return sorted({name.removesuffix(".sql") for name in names} - {_SHARED})
 
 
-def statement(name: str) -> str:
-    """One self-contained statement: the shared stages, followed by the named file."""
-    sql = f"{_text(_SHARED)}\nSELECT * FROM (\n{_text(name)}\n)"
+def with_stages(select: str) -> str:
+    """Make a query that uses the shared stages and text rules into a self-contained statement."""
+    sql = f"{_text(_SHARED)}\nSELECT * FROM (\n{select}\n)"
     return _CALL.sub(lambda call: f"({_CALLS[call[1]].replace('TEXT', call[2])})", sql)
+
+
+def statement(name: str) -> str:
+    """The self-contained statement of the named analysis."""
+    return with_stages(_text(name))

@@ -10,6 +10,10 @@ SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+class OverlappingPaths(ValueError):
+    """Writing an output would destroy an input, or add to it."""
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -37,3 +41,17 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one already."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an output that is one of the inputs, holds one or lies inside one."""
+
+    def as_folder(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    written = as_folder(output)
+    for source in inputs:
+        read = as_folder(source)
+        if read.startswith(written) or written.startswith(read):
+            raise OverlappingPaths(f"The output {output} overlaps the input {source}.")

@@ -9,9 +9,9 @@ from seasonvar.functions.parsing import whole_number
 from seasonvar.jobs.corrections import MONTHLY_SCHEMA, CorrectedStatistics
 from seasonvar.operators.census import POPULATION_THRESHOLD, large_towns
 from seasonvar.operators.cleaning import named_readings
-from seasonvar.operators.clustering import ClusterModel, KMeansSettings, fit_clusters
+from seasonvar.operators.clustering import ClusterModel, KMeansSettings
 from seasonvar.operators.joins import lookup_join
-from seasonvar.operators.lloyd import refine
+from seasonvar.operators.lloyd import continue_fit
 from seasonvar.operators.statistics import (
     DEVIATIONS,
     TOWN_MONTH,
@@ -84,8 +84,7 @@ class LiveVariability(LiveMonthlyStatistics):
 class LiveClusters(LiveVariability):
     """Also moves the cluster centres after each batch, starting from where they were.
 
-    A cluster thereby keeps its number from batch to batch. The model is fitted afresh only as long
-    as there are too few distinct points for all its centres. Each batch stores a model, and
+    A cluster thereby keeps its number from batch to batch. Each batch stores a model, and
     town-months get their labels from the latest one when they are read.
     """
 
@@ -111,12 +110,8 @@ class LiveClusters(LiveVariability):
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         super()._store(changed, batch_id)
-        previous, points = self.model(before_batch=batch_id), with_history(self.features.read())
-        if len(previous.centres) == self.kmeans.k:
-            model = refine(points, previous, self.kmeans.max_iterations)
-        else:
-            with persisted(points, "MEMORY_AND_DISK"):
-                model = fit_clusters(points, self.kmeans)
+        with persisted(with_history(self.features.read()), "MEMORY_AND_DISK") as points:
+            model = continue_fit(points, self.model(before_batch=batch_id), self.kmeans)
         if model.centres:
             model.save(self.spark, f"{self.folder}/models/{batch_id}")
 

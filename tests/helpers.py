@@ -5,9 +5,10 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
-from seasonvar.plans.sql import statement
+from seasonvar.plans.sql import statement, with_stages
 from tests.awkward_tables import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -24,6 +25,17 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, select: str) -> list[tuple]:
+    return database(folder).sql(with_stages(select)).fetchall()
+
+
+def year_profiles(folder: str) -> dict[str, np.ndarray]:
+    """The 36 deviations of each town that has them all."""
+    select = """SELECT entity, flatten(list([std_avg, std_min, std_max] ORDER BY month))
+                FROM points GROUP BY ALL HAVING count(*) = 12"""
+    return {entity: np.array(profile) for entity, profile in query(folder, select)}
+
+
 def stated_rows(folder: str, name: str) -> list[tuple]:
     return database(folder).sql(statement(name)).fetchall()
 
