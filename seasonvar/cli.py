@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
         "--storage-level", choices=[*STORAGE_LEVELS, _NO_CACHE], default=ClusterJob.storage_level
     )
     cluster.add_argument(
-        "--strict", action="store_true", help="stop on a town-month with under two years of readings"
+        "--strict", action="store_true", help="stop on a town-month with under two years of data"
     )
     cluster.add_argument("--model", metavar="PATH", help="also save the fitted model")
 

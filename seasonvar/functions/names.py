@@ -1,4 +1,4 @@
-"""Column names that every Parquet reader accepts."""
+"""Column names that every Parquet reader accepts, and town names that are spelled loosely."""
 
 from __future__ import annotations
 
@@ -29,6 +29,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def loosely_spelled(name: Column) -> Column:
+    """The name as a key that ignores padding, case and Unicode form, but not accents."""
+    return F.collate(F.btrim(name, F.lit(string.whitespace)), "UNICODE_CI")
+
+
 def quoted(name: str) -> str:
     """A column name in backticks, so that dots and spaces in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"

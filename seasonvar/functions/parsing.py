@@ -18,8 +18,9 @@ _BLANK = r"\A\s*+\z"
 
 
 def _whole_number_sql(text: str) -> str:
+    before_point = f"substring_index({text}, '.', 1)"
     return f"""
-        CASE WHEN {text} RLIKE r'{_WITH_DIGITS}' THEN try_cast(substring_index({text}, '.', 1) AS int)
+        CASE WHEN {text} RLIKE r'{_WITH_DIGITS}' THEN try_cast({before_point} AS int)
              WHEN {text} RLIKE r'{_FRACTION_ONLY}' THEN 0 END"""
 
 

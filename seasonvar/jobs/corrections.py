@@ -89,7 +89,9 @@ class ReadingStore:
         batch = latest_deliveries(deliveries.select(*REPORT_COLUMNS, *RECENCY, "withdrawn"))
         self.corrections.upsert(_with_period(batch).sortWithinPartitions("period"))
 
-    def read(self, periods: Sequence[int] | None = None, names: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, periods: Sequence[int] | None = None, names: DataFrame | None = None
+    ) -> DataFrame:
         """The current readings with their ``period``; ``delivery_id`` is null for archive rows.
 
         The read can be limited to some periods, and within them to some pairs of name and period.

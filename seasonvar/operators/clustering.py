@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -41,10 +42,6 @@ class KMeansSettings:
     seed: int = 1
 
 
-def _array_sql(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
-
-
 @dataclass(frozen=True)
 class ClusterModel:
     """Centres in the space of some feature columns. A cluster's label is its centre's index."""
@@ -52,40 +49,39 @@ class ClusterModel:
     features: tuple[str, ...]
     centres: tuple[Centre, ...]
 
-    def _centres_sql(self) -> str:
-        centres = _array_sql(_array_sql(f"{value!r}D" for value in c) for c in self.centres)
-        return f"cast({centres} AS array<array<double>>)"
-
-    def _squared_distance_sql(self, centre: str) -> str:
-        gaps = [f"({quoted(name)} - {centre}[{axis}])" for axis, name in enumerate(self.features)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    def label(self) -> Column:
-        """The label of each row's nearest centre. Of centres equally near, the first wins."""
-        squared = f"transform({self._centres_sql()}, _c -> {self._squared_distance_sql('_c')})"
-        first_nearest = f"""
-            transform(array(array_min(_all) + {NOISE!r}D),
-                      _limit -> array_position(transform(_all, _one -> _one <= _limit), true))[0]"""
-        return F.expr(f"int(transform(array({squared}), _all -> {first_nearest})[0] - 1)")
-
-    def assign(self, points: DataFrame) -> DataFrame:
-        """Add each row's label as ``prediction``."""
-        return points.withColumn("prediction", self.label())
+    def _all_centres(self) -> Column:
+        return F.from_json(F.lit(json.dumps(self.centres)), "array<array<double>>")
+
+    def _squared_distance_to(self, centre: Column) -> Column:
+        position = F.array(*map(quoted, self.features))
+        gaps = F.zip_with(position, centre, lambda a, b: a - b)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+    def assign(self, points: DataFrame, label: str = "prediction") -> DataFrame:
+        """Add the label of each row's nearest centre. Of centres equally near, the first wins."""
+        to_all = F.transform(self._all_centres(), self._squared_distance_to)
+        is_nearest = F.transform("_squared", lambda squared: squared <= F.col("_least") + NOISE)
+        return (
+            points.withColumn("_squared", to_all)
+            .withColumn("_least", F.array_min("_squared"))
+            .withColumn(label, (F.array_position(is_nearest, True) - 1).cast("int"))
+            .drop("_squared", "_least")
+        )
 
     def centre(self) -> Column:
         """The centre that each row's ``prediction`` names."""
-        return F.expr(f"get({self._centres_sql()}, prediction)")
+        return F.get(self._all_centres(), "prediction")
 
     def squared_distance(self) -> Column:
         """Each row's squared distance to the centre that its ``prediction`` names."""
-        return F.expr(self._squared_distance_sql(f"get({self._centres_sql()}, prediction)"))
+        return self._squared_distance_to(self.centre())
 
     def cost(self, points: DataFrame) -> float:
         """The sum of the points' squared distances to their nearest centres."""
         return self.assign(points).agg(F.sum(self.squared_distance())).first()[0] or 0.0
 
     def numbered_like(self, other: ClusterModel) -> ClusterModel:
-        """The same centres, each under the number of a near one of ``other``, nearest pairs first."""
+        """The same centres under the numbers of ``other``'s, matching the nearest pairs first."""
         places: dict[int, Centre] = {}
         pairs = itertools.product(range(len(other.centres)), self.centres)
         for label, centre in sorted(pairs, key=lambda p: math.dist(other.centres[p[0]], p[1])):
@@ -98,7 +94,7 @@ class ClusterModel:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per cluster: ``prediction`` and ``centre``."""
         one_row = spark.range(1, numPartitions=1)
-        return one_row.select(F.expr(f"posexplode({self._centres_sql()}) AS (prediction, centre)"))
+        return one_row.select(F.posexplode(self._all_centres()).alias("prediction", "centre"))
 
     def describe(self, points: DataFrame) -> DataFrame:
         """One row per cluster: its ``centre``, its ``size`` and its ``cost``.

@@ -34,7 +34,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = edges.unpivot([], ["high", "low"], "end", "node").groupBy("node")
-    degrees = ends.agg(F.count("*").alias("edges"), F.count_if(F.col("end") == "high").alias("down"))
+    downward = F.count_if(F.col("end") == "high")
+    degrees = ends.agg(F.count("*").alias("edges"), downward.alias("down"))
     return degrees.where("down > 0 AND edges > 1").isEmpty()
 
 

@@ -6,18 +6,19 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonvar.functions.numbers import NOISE
-from seasonvar.operators.clustering import ClusterModel
+from seasonvar.operators.clustering import ClusterModel, assemble_features
 from seasonvar.workspace import pinned
 
 OUTLIER_FACTOR = 3
 
 
 def standardized(points: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Replace each column in ``names`` with its z-score, under its new name; 0 if it is constant."""
+    """Replace each column in ``names`` with its z-score under its new name; 0 if constant."""
     moments = points.agg(*[F.array(F.avg(name), F.stddev_samp(name)) for name in names]).first()
     scores = {
         name: (F.col(name) - mean) / spread if spread and spread >= NOISE else F.lit(0.0)
@@ -47,6 +48,17 @@ def with_outliers(points: DataFrame, model: ClusterModel) -> DataFrame:
     )
 
 
+def silhouette(points: DataFrame, model: ClusterModel) -> float | None:
+    """From -1 to 1: how much nearer the points lie to their own cluster than to the next one.
+
+    Distances are squared, so Spark needs only each cluster's sums and no pairs of points. A model
+    with fewer than two centres has no score.
+    """
+    if len(model.centres) < 2:
+        return None
+    return ClusteringEvaluator().evaluate(assemble_features(model.assign(points), model.features))
+
+
 def label_overlaps(
     points: DataFrame, models: Mapping[int, ClusterModel], keys: Sequence[str]
 ) -> DataFrame:
@@ -55,17 +67,20 @@ def label_overlaps(
     ``overlap`` is the Jaccard similarity of a point's two clusters. It is worked out on the table
     of label pairs, whose size depends on the number of centres and not on the points.
     """
-    labels = [part for seed, model in models.items() for part in (F.lit(seed), model.label())]
-    labelled = pinned(points.select(*keys, F.create_map(*labels).alias("labels"))).select(
-        *keys,
-        F.col("labels")[next(iter(models))].alias("first"),
-        F.explode("labels").alias("seed", "prediction"),
+    seeds = [str(seed) for seed in models]
+    for seed, model in zip(seeds, models.values()):
+        points = model.assign(points, label=seed)
+    labelled = (
+        pinned(points.select(*keys, *seeds))
+        .withColumn("first", F.col(seeds[0]))
+        .unpivot([*keys, "first"], seeds, "seed", "prediction")
+        .withColumn("seed", F.col("seed").cast("int"))
     )
 
-    def members_by(label: str):
+    def members_by(label: str) -> Column:
         return F.sum("count").over(Window.partitionBy("seed", label))
 
     pair = ["seed", "prediction", "first"]
     either = members_by("prediction") + members_by("first") - F.col("count")
-    overlaps = labelled.groupBy(*pair).count().select(*pair, (F.col("count") / either).alias("overlap"))
+    overlaps = labelled.groupBy(*pair).count().withColumn("overlap", F.col("count") / either)
     return labelled.join(F.broadcast(overlaps), pair).select("seed", *keys, "prediction", "overlap")

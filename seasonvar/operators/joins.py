@@ -87,7 +87,7 @@ def _spread_join(
     lookup = lookup.withColumn("_lookup_hash", F.xxhash64(*on))
     busy = None if facts.isStreaming else _busy_slots(facts)
 
-    # Dealing by input partition also separates identical rows, and repeats itself in a retried task.
+    # Dealing by input partition also separates identical rows, and is the same in a retried task.
     dealt = _with_splits(facts, "_fact_hash", busy).selectExpr(
         "*", "spark_partition_id() % _splits AS _fact_salt"
     )

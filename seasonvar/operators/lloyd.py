@@ -1,4 +1,4 @@
-"""K-means from given centres, for fits that must be reproducible or must continue an earlier one."""
+"""K-means from given centres, for fits that must be reproducible or continue an earlier one."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seasonvar.functions.numbers import NOISE, for_ranking
 from seasonvar.operators.clustering import (
@@ -92,7 +91,9 @@ def refine(
     return replace(start, centres=tuple(map(tuple, centres.tolist())))
 
 
-def continue_fit(points: DataFrame, previous: ClusterModel, settings: KMeansSettings) -> ClusterModel:
+def continue_fit(
+    points: DataFrame, previous: ClusterModel, settings: KMeansSettings
+) -> ClusterModel:
     """Move the centres of an earlier fit to cached or pinned points, keeping the clusters' numbers.
 
     Moved centres can get stuck where outliers used to be. A fresh fit shows when they have, and its

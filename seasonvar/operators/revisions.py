@@ -28,8 +28,11 @@ def census_baseline(raw_census: DataFrame) -> DataFrame:
 
 
 def _typed(raw_revisions: DataFrame) -> DataFrame:
-    code, population = as_integer(raw_revisions, "codgeo"), as_integer(raw_revisions, "population")
-    typed = raw_revisions.select(code.alias("code"), population.alias("population"), *REVISION_ORDER)
+    typed = raw_revisions.select(
+        as_integer(raw_revisions, "codgeo").alias("code"),
+        as_integer(raw_revisions, "population").alias("population"),
+        *REVISION_ORDER,
+    )
     return typed.dropna(subset=["code", "population"])
 
 

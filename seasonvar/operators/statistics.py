@@ -103,5 +103,6 @@ def year_profiles(features: DataFrame) -> DataFrame:
         for month in MONTHS
         for name in DEVIATIONS
     ]
-    profiles = with_history(features).groupBy("entity").agg(*_expressions("count(*) months", *cells))
+    by_name = with_history(features).groupBy("entity")
+    profiles = by_name.agg(*_expressions("count(*) AS months", *cells))
     return profiles.where(f"months = {len(MONTHS)}").drop("months")

@@ -85,7 +85,7 @@ def temperature_rollup(spark: SparkSession, folder: str) -> DataFrame:
         "year": F.trunc(day, "year"),
         "all": F.lit(None).cast("date"),
     }
-    levels = F.create_map(*[part for level, start in starts.items() for part in (F.lit(level), start)])
+    levels = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     periods = dated_and_measured(days, month="month(obs_date)").select(
         "*", F.explode(levels).alias("level", "period_start")
     )
@@ -105,13 +105,14 @@ def clipped_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
     is_kept = F.col("reading").between(F.col("lowest"), F.col("highest"))
     kept = F.when(is_kept, F.col("reading"))
     kept_weight = F.sum(F.when(is_kept, F.col("weight")).otherwise(0))
+    kept_total = F.sum(kept.cast("double") * F.col("weight"))
     return (
         histogram.join(surviving_range(histogram, TOWN_MONTH), list(TOWN_MONTH))
         .groupBy(*TOWN_YEAR_MONTH)
         .agg(
             kept_weight.alias("kept"),
             (F.sum("weight") - kept_weight).alias("discarded"),
-            F.try_divide(F.sum(kept.cast("double") * F.col("weight")), kept_weight).alias("avg_reading"),
+            F.try_divide(kept_total, kept_weight).alias("avg_reading"),
             F.min(kept).alias("min_reading"),
             F.max(kept).alias("max_reading"),
         )

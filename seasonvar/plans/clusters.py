@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonvar.operators.clustering import ClusterModel, KMeansSettings, fit_clusters, fit_several
-from seasonvar.operators.diagnostics import label_overlaps, standardized, with_outliers
+from seasonvar.operators.diagnostics import label_overlaps, silhouette, standardized, with_outliers
 from seasonvar.operators.lloyd import evenly_spaced_start, refine
 from seasonvar.operators.statistics import (
     DEVIATIONS,
@@ -57,6 +57,14 @@ def cluster_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, fits)
 
 
+def cluster_count_silhouettes(spark: SparkSession, folder: str) -> DataFrame:
+    """A score per number of clusters that, unlike the cost, does not improve with each one more."""
+    points = Tables(spark, folder).points()
+    models = fit_several(points, [KMeansSettings(k=k) for k in CLUSTER_COUNTS])
+    scores = [(k, silhouette(points, model)) for k, model in zip(CLUSTER_COUNTS, models)]
+    return spark.createDataFrame(scores, "k int, silhouette double")
+
+
 def clusters_from_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
     """K-means from a start that the data defines, with the same labels on any cluster or layout."""
     points, settings = Tables(spark, folder).points(), KMeansSettings()
@@ -94,6 +102,16 @@ def saved_model_scoring(
     return ClusterModel.load(spark, model_path).assign(points)
 
 
+def cluster_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many town-months went from each cluster of the early years to each one of the late years.
+
+    A null label stands for a period in which the town-month has too little history.
+    """
+    labelled = saved_model_scoring(spark, folder)
+    moves = labelled.groupBy(*TOWN_MONTH).pivot("period", ["early", "late"]).max("prediction")
+    return moves.groupBy("early", "late").agg(F.count("*").alias("town_months"))
+
+
 def cluster_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Flag town-months far from their cluster's mean: likely faulty sensors or merged towns."""
     points = Tables(spark, folder).points()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seasonvar.functions.parsing import decimal_number, whole_number
+from seasonvar.functions.names import loosely_spelled
+from seasonvar.functions.parsing import decimal_number, whole_number, written_day
+from seasonvar.functions.temperatures import temperature_unit
 from seasonvar.jobs.quarantine import quarantine
 from seasonvar.operators.census import (
     POPULATION_THRESHOLD,
@@ -29,12 +31,20 @@ from seasonvar.workspace import pinned, scratch_path
 HEAVY_PERCENT = 1
 SKETCH_BITS = 14
 
+# Each class of delay with the most days between a reading and its delivery.
+DELAY_CLASSES = {"within_a_day": 1, "within_a_week": 7, "within_a_month": 31, "within_a_year": 366}
+
 
 def observation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the archive into accepted and rejected rows; return the rejected ones with the reason."""
-    output = scratch_path(spark, "quarantine")
-    quarantine(Tables(spark, folder).read("weather_obs"), f"{output}/accepted", f"{output}/rejected")
-    return spark.read.parquet(f"{output}/rejected")
+    """Split the archive into accepted and rejected rows; return the latter with the reason."""
+    accepted, rejected = scratch_path(spark, "accepted"), scratch_path(spark, "rejected")
+    quarantine(Tables(spark, folder).read("weather_obs"), accepted, rejected)
+    return spark.read.parquet(rejected)
+
+
+def _rows_where(condition: str) -> Column:
+    """How many rows meet the condition, where each row stands for ``count`` of them."""
+    return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
 
 
 def observation_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,19 +53,16 @@ def observation_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     Values are counted first, so each different text is examined once.
     """
     raw = Tables(spark, folder).read("weather_obs")
-    counts = raw.unpivot([], raw.columns, "column_name", "text").groupBy("column_name", "text").count()
+    cells = raw.unpivot([], raw.columns, "column_name", "text")
+    counts = cells.groupBy("column_name", "text").count()
     every_column = spark.range(1).select(F.explode(F.lit(raw.columns)), F.lit(None), F.lit(0))
     values = counts.union(every_column).withColumn("number", whole_number("text"))
-
-    def rows_where(condition: str):
-        return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
-
     return values.groupBy("column_name").agg(
-        rows_where("text IS NULL").alias("null_values"),
-        rows_where("text = ''").alias("empty_values"),
+        _rows_where("text IS NULL").alias("null_values"),
+        _rows_where("text = ''").alias("empty_values"),
         F.count("text").alias("distinct_values"),
         F.max(F.length("text")).alias("max_length"),
-        rows_where("number IS NOT NULL").alias("numeric_values"),
+        _rows_where("number IS NOT NULL").alias("numeric_values"),
         F.min("number").alias("min_number"),
         F.max("number").alias("max_number"),
     )
@@ -107,7 +114,8 @@ def unmatched_town_codes(spark: SparkSession, folder: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows are left after each stage of the main job, all counted in one scan."""
     tables = Tables(spark, folder)
-    summaries = summarize(clean_observations(tables.read("weather_obs")), ["code", *TOWN_YEAR_MONTH])
+    typed = clean_observations(tables.read("weather_obs"))
+    summaries = summarize(typed, ["code", *TOWN_YEAR_MONTH])
     named = F.when(F.isnotnull("entity"), F.col("observations")).otherwise(0)
     large_town = named * F.coalesce("passing_rows", F.lit(0))
     per_month = (
@@ -122,7 +130,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
 
-    def carried(*stages: str):
+    def carried(*stages: str) -> list[Column]:
         return [F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in stages]
 
     row_stages = ("read", "named", "joined", "large_town")
@@ -144,11 +152,64 @@ def namesake_towns(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     spellings = summarize(tables.readings(), ["entity", "code"])
     towns = combine(join_towns(spellings, large_towns(tables.census())), ["entity", "town"])
-    towns = pinned(towns.select("entity", F.col("town").alias("code"), "observations", "avg_reading"))
+    code = F.col("town").alias("code")
+    towns = pinned(towns.select("entity", code, "observations", "avg_reading"))
     names = towns.groupBy("entity").agg(F.count("*").alias("name_codes"))
     return lookup_join(towns, names.where(F.col("name_codes") > 1), ["entity"])
 
 
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings that the main job takes for other towns, each with the usual form of its name.
+
+    They differ from it in padding, case or Unicode form. The usual form has the most readings.
+    """
+    readings = Tables(spark, folder).readings()
+    counts = pinned(readings.groupBy("entity").agg(F.count("*").alias("observations")))
+    spellings = counts.withColumn("name", loosely_spelled(F.col("entity")))
+    most_used = F.min(F.struct(-F.col("observations"), "entity")).entity
+    usual = spellings.groupBy("name").agg(most_used.alias("usual_name"))
+    variants = spellings.join(usual, "name").where(F.col("entity") != F.col("usual_name"))
+    return variants.select("entity", "usual_name", "observations")
+
+
+def implausible_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """The stations that send Celsius or impossible values, which pass as readings in kelvin."""
+    raw = Tables(spark, folder).read("weather_obs")
+    texts = raw.groupBy("station_id", "temperature").count()
+    units = texts.withColumn("degrees", decimal_number("temperature")).select(
+        "station_id", "count", temperature_unit(F.col("degrees")).alias("unit")
+    )
+    stations = units.groupBy("station_id").agg(
+        _rows_where("unit IS NOT NULL").alias("readings"),
+        _rows_where("unit = 'celsius'").alias("in_celsius"),
+        _rows_where("unit = 'neither'").alias("impossible"),
+    )
+    return stations.where(F.col("in_celsius") + F.col("impossible") > 0)
+
+
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after their day the feed's readings arrive, and so when a month is final.
+
+    One row per month of receipt and class of delay.
+    """
+    feed = Tables(spark, folder).read("weather_feed")
+    deliveries = feed.groupBy("delivery_id", "received_at", "withdrawn", "obs_date").count()
+    days = F.datediff("received_at", "day")
+    delay = F.when(F.isnull("day"), "undated")
+    for name, limit in DELAY_CLASSES.items():
+        delay = delay.when(days <= limit, name)
+    return (
+        deliveries.withColumn("day", written_day("obs_date"))
+        .withColumn("delay", delay.otherwise("later"))
+        .groupBy(F.trunc("received_at", "month").alias("received"), "delay")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_if("withdrawn").alias("withdrawals"),
+            F.sum(F.col("count") - 1).alias("redeliveries"),
+        )
+    )
+
+
 def sparse_town_months(spark: SparkSession, folder: str) -> DataFrame:
     """The town-months with temperatures in fewer than two years, which stop a strict run."""
     usable_year = F.when(F.col("readings") > 0, F.col("year"))
@@ -203,7 +264,7 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     months = covered.select("entity", F.make_date("year", "month", F.lit(1)).alias("start"))
     previous = F.lag("start").over(Window.partitionBy("entity").orderBy("start"))
 
-    def month_number(day: str):
+    def month_number(day: str) -> Column:
         return F.year(day) * 12 + F.month(day)
 
     gaps = months.withColumn("previous", previous).select(
@@ -241,12 +302,14 @@ def approx_monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """
     readings = clean_observations(Tables(spark, folder).read("weather_obs"), keep=["station_id"])
 
-    def sketch(name: str):
+    def sketch(name: str) -> Column:
         # Sketches ignore empty text, so they are given its hash.
         return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
 
     months = readings.groupBy("year", "month").agg(
-        F.count("*").alias("rows"), sketch("station_id").alias("ids"), sketch("entity").alias("names")
+        F.count("*").alias("rows"),
+        sketch("station_id").alias("ids"),
+        sketch("entity").alias("names"),
     )
     periods = months.groupingSets([["year", "month"], ["year"]], "year", "month").agg(
         F.sum("rows").alias("observations"),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonvar.operators.census import POPULATION_THRESHOLD, with_population
@@ -38,7 +41,7 @@ def _export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_dataset(spark, Tables(spark, folder).restore(name), "csv")
 
 
-def _typed(spark: SparkSession, folder: str, keep=()) -> DataFrame:
+def _typed(spark: SparkSession, folder: str, keep: Sequence[Column] = ()) -> DataFrame:
     return clean_observations(Tables(spark, folder).read("weather_obs"), keep=keep)
 
 
@@ -49,8 +52,8 @@ def _written_and_read(frame: DataFrame, file_format: str) -> DataFrame:
 
 
 def _by_format(frames: dict[str, DataFrame]) -> DataFrame:
-    first, second = (rows.select(F.lit(name).alias("file_format"), "*") for name, rows in frames.items())
-    return first.unionByName(second)
+    tagged = [rows.select(F.lit(name).alias("file_format"), "*") for name, rows in frames.items()]
+    return reduce(DataFrame.unionByName, tagged)
 
 
 def weather_export_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +100,8 @@ def weather_export_with_safe_names(spark: SparkSession, folder: str) -> DataFram
 
 def typed_census_export(spark: SparkSession, folder: str) -> DataFrame:
     """Integer codes and populations, straight from the census exports' own headers."""
-    return clean_census(_export(spark, folder, "census_csv"), code="CODGEO", population="Population")
+    export = _export(spark, folder, "census_csv")
+    return clean_census(export, code="CODGEO", population="Population")
 
 
 def named_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from seasonvar.functions.numbers import denoised, for_ranking
 from seasonvar.functions.parsing import decimal_number, whole_number
+from seasonvar.functions.temperatures import in_kelvin
 from seasonvar.operators.census import (
     POPULATION_THRESHOLD,
     join_towns,
     large_town_summaries,
     large_towns,
+    town_month_features,
 )
 from seasonvar.operators.neighbours import approximate_neighbours, nearest_neighbours
 from seasonvar.operators.revisions import population_periods
@@ -46,7 +48,8 @@ def variability_by_code(spark: SparkSession, folder: str) -> DataFrame:
     """Variability per town code, so that namesakes stay apart and renamed towns stay whole."""
     tables = Tables(spark, folder)
     spellings = summarize(tables.readings(), ["code", "year", "month"])
-    monthly = combine(join_towns(spellings, large_towns(tables.census())), ["town", "year", "month"])
+    towns = join_towns(spellings, large_towns(tables.census()))
+    monthly = combine(towns, ["town", "year", "month"])
     return monthly.groupBy(F.col("town").alias("code"), "month").agg(*deviations())
 
 
@@ -60,8 +63,8 @@ def variability_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(F.col("code").alias("town"), "threshold")
         .agg(F.count("*").alias("copies"))
     )
-    summaries = repeated(join_towns(summarize(tables.readings(), ["code", *TOWN_YEAR_MONTH]), towns))
-    monthly = combine(summaries, ["threshold", *TOWN_YEAR_MONTH])
+    summaries = summarize(tables.readings(), ["code", *TOWN_YEAR_MONTH])
+    monthly = combine(repeated(join_towns(summaries, towns)), ["threshold", *TOWN_YEAR_MONTH])
     return interannual_variability(monthly, ["threshold", *TOWN_MONTH])
 
 
@@ -79,6 +82,40 @@ def variability_all_measures(spark: SparkSession, folder: str) -> DataFrame:
     return features.withColumns({name: denoised(F.col(name)) for name in DEVIATIONS})
 
 
+def repaired_variability(spark: SparkSession, folder: str) -> DataFrame:
+    """The features with Celsius converted, impossible values skipped and fractions kept.
+
+    A single 999.9 otherwise gives its town-month a deviation in the hundreds, and a cluster.
+    """
+    tables = Tables(spark, folder)
+    readings = tables.readings(keep=[decimal_number("temperature").alias("degrees")])
+    repaired = readings.withColumn("reading", in_kelvin(F.col("degrees")))
+    return town_month_features(repaired, tables.census())
+
+
+def influential_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Per town-month of three years or more, its most unusual year and the variability without it.
+
+    A deviation that collapses without that year shows one event or fault, not a variable climate.
+    """
+    all_years, mean = Window.partitionBy(*TOWN_MONTH), F.col("avg_reading")
+    oddest_first = all_years.orderBy(for_ranking(F.abs("anomaly")).desc(), "year")
+    return (
+        Tables(spark, folder)
+        .monthly_means()
+        .withColumn("anomaly", mean - F.avg(mean).over(all_years))
+        .withColumn("is_oddest", F.row_number().over(oddest_first) == 1)
+        .groupBy(*TOWN_MONTH)
+        .agg(
+            F.count("*").cast("int").alias("years"),
+            F.max(F.when(F.col("is_oddest"), F.col("year"))).alias("oddest_year"),
+            F.stddev_samp(mean).alias("std_avg"),
+            F.stddev_samp(F.when(~F.col("is_oddest"), mean)).alias("std_avg_without"),
+        )
+        .where(F.col("years") >= 3)
+    )
+
+
 def variability_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Variability of each calendar month per region and for the whole country, readings pooled."""
     tables = Tables(spark, folder)
@@ -130,10 +167,11 @@ def variability_population_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The features, counting a town only in the years in which it had at least 1000 inhabitants."""
     tables = Tables(spark, folder)
     periods = population_periods(tables.read("census_towns"), tables.read("census_revisions"))
+    # Without coalesce, Spark would infer a filter on the year and parse every date a second time.
+    in_period = F.expr("coalesce(year >= first_year AND year < end_year, false)")
     large_then = summarize(tables.readings(), ["code", *TOWN_YEAR_MONTH]).join(
         periods.where(F.col("population") >= POPULATION_THRESHOLD),
-        (whole_number("code") == F.col("town"))
-        & F.coalesce(F.col("year").between(F.col("first_year"), F.col("end_year") - 1), F.lit(False)),
+        (whole_number("code") == F.col("town")) & in_period,
     )
     return interannual_variability(combine(large_then, TOWN_YEAR_MONTH))
 

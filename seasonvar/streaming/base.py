@@ -52,7 +52,8 @@ class AppendingJob(StreamJob):
         """The rows to append."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.rows(stream).writeStream.format("parquet").option("path", f"{self.folder}/table")
+        writer = self.rows(stream).writeStream
+        return writer.format("parquet").option("path", f"{self.folder}/table")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")

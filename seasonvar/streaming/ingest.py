@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +26,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     within each Arrow batch first, so that a flood of redeliveries does not reach the shuffle.
     """
 
-    def without_copies(batches):
-        import numpy as np
-
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("delivery_id").to_numpy(zero_copy_only=False)
             yield batch.take(np.unique(ids, return_index=True)[1])

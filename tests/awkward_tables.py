@@ -46,7 +46,9 @@ ODD_NAMES = [
     "", " ", " Padded ", "padded", "\tTabbed", "Café", "Café", "Semi;colon", "Com,ma",
     "Back\\slash\\", "#hash", "\U0001f30d Globe", "～ Wave", "null",
 ]
-UNEXPORTABLE_NAMES = ['Quo"te', '"', "Two\nlines", "Two\r\nlines", "Carriage\rreturn", "\x01Bell\x07"]
+UNEXPORTABLE_NAMES = [
+    'Quo"te', '"', "Two\nlines", "Two\r\nlines", "Carriage\rreturn", "\x01Bell\x07",
+]
 ODD_NUMBERS = [
     None, "", " ", ".", "-.5", "5.", "+7", " 281.5\t", "-3.9", "0", "999.9", "285,65", "1e3", "NaN",
     "mq", "1 200", "1.2.3", "12 .5", "-", "2147483648", "\x01281", "٢٨١", " 281",
@@ -101,7 +103,8 @@ def _reports(rng: random.Random) -> list[tuple]:
     # Stuck sensors give a crowd of identical points.
     for index in range(9):
         for year in (2014, 2015, 2018, 2019):
-            rows.append((f"s{index}", f"{year}-01-15", f"Stuck {index}", "01002", "280", *[None] * 8))
+            report = (f"s{index}", f"{year}-01-15", f"Stuck {index}", "01002", "280")
+            rows.append((*report, *[None] * 8))
     rows += [rows[0]] * (len(rows) // 3) + rng.sample(rows, 60)
     rng.shuffle(rows)
     return rows
@@ -110,7 +113,8 @@ def _reports(rng: random.Random) -> list[tuple]:
 def _census(rng: random.Random) -> list[tuple]:
     codes = sorted({code for _, code in _towns()})
     rows = [(code.lstrip("0"), "x", "01", str(rng.choice([1000, 5000, 250000]))) for code in codes]
-    rows[-4:] = [(row[0], "x", "01", size) for row, size in zip(rows[-4:], ["999.9", "nd", None, "0"])]
+    failing = ["999.9", "nd", None, "0"]
+    rows[-4:] = [(row[0], "x", "01", size) for row, size in zip(rows[-4:], failing)]
     rows += [("01001", "x", "01", "20000.7"), ("1001", "x", "01", "12"), rows[5], rows[5], rows[-3]]
     rows += [(code, "x", "01", "3000") for code in ODD_CODES if code != "99999"]
     return [(*row, None, None, None) for row in rows]
@@ -165,9 +169,8 @@ def _revisions(rng: random.Random) -> list[tuple]:
 def _shipments(rng: random.Random) -> list[tuple]:
     quantities = [None, float("nan"), float("inf"), 3e9, -3.9, 1e7, 0.99, *range(1, 30)]
     days = [None, *[datetime(1995 + i % 4, 1 + i % 3, 1, 0, 30) for i in range(12)]]
-    return [
-        (rng.choice([None, *range(9)]), rng.choice(quantities), rng.choice(days)) for _ in range(600)
-    ]
+    suppliers = [None, *range(9)]
+    return [(rng.choice(suppliers), rng.choice(quantities), rng.choice(days)) for _ in range(600)]
 
 
 def write_awkward_tables(folder: Path) -> str:

@@ -41,6 +41,17 @@ def best_cost(points: np.ndarray, k: int) -> float:
     return min(costs)
 
 
+def silhouette_of(between: np.ndarray, labels: np.ndarray) -> float:
+    """The mean silhouette, from the distances between all points. A lone point scores zero."""
+    scores = []
+    for distances, label in zip(between, labels):
+        own = distances[labels == label]
+        inside = own.sum() / max(len(own) - 1, 1)
+        outside = min(distances[labels == other].mean() for other in set(labels) - {label})
+        scores.append((outside - inside) / max(inside, outside) if len(own) > 1 else 0)
+    return float(np.mean(scores))
+
+
 def assert_good_clusters(points: np.ndarray, labels: np.ndarray, k: int = 10) -> None:
     used = np.unique(labels)
     assert set(used) <= set(range(k))

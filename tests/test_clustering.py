@@ -17,7 +17,14 @@ from seasonvar.operators.lloyd import continue_fit, evenly_spaced_start, refine
 from seasonvar.operators.statistics import DEVIATIONS
 from seasonvar.plans import clusters, core, steps, streams
 from tests.helpers import assert_same_rows, query, year_profiles
-from tests.kmeans import assert_good_clusters, best_cost, lloyd, nearest, squared_distances
+from tests.kmeans import (
+    assert_good_clusters,
+    best_cost,
+    lloyd,
+    nearest,
+    silhouette_of,
+    squared_distances,
+)
 
 POINTS = "entity string, month int, std_avg double, std_min double, std_max double"
 
@@ -103,6 +110,23 @@ def test_the_sweep_describes_every_cluster_count(spark, folder):
         assert_described([row for row in rows if row.k == k], points, k)
 
 
+def test_silhouettes_equal_those_from_all_pairs(spark, folder):
+    points = np.array([point[2:] for point in points_of(folder)])
+    between = squared_distances(points, points)
+    fits = clusters.cluster_count_sweep(spark, folder).collect()
+    expected = []
+    for k in clusters.CLUSTER_COUNTS:
+        found = nearest(points, coordinates([r for r in fits if r.k == k], clusters.CENTRE_COLUMNS))
+        expected.append((k, silhouette_of(between, found)))
+    scores = clusters.cluster_count_silhouettes(spark, folder).collect()
+    assert np.array(scores) == pytest.approx(np.array(expected), abs=1e-6)
+
+
+def test_no_points_have_no_silhouette(spark, empty_folder):
+    scores = clusters.cluster_count_silhouettes(spark, empty_folder)
+    assert_same_rows(scores, [(k, None) for k in clusters.CLUSTER_COUNTS])
+
+
 def test_a_fixed_start_gives_the_labels_of_the_plain_loop(spark, folder):
     points = points_of(folder)
     positions = np.array([point[2:] for point in points])
@@ -117,15 +141,20 @@ def test_refining_stops_where_the_plain_loop_does(spark, monkeypatch, count, lab
     positions = np.random.default_rng(5).integers(0, 6, size=(count, 3)).astype(float)
     points = as_points(spark, positions)
     start = evenly_spaced_start(points, 10)
-    found = {row.entity: row.prediction for row in refine(points, start, labellings).assign(points).collect()}
+    labelled = refine(points, start, labellings).assign(points)
+    found = dict(labelled.select("entity", "prediction").collect())
     expected = lloyd(positions, np.array(start.centres), labellings)
     assert found == {f"p{index}": label for index, label in enumerate(expected)}
 
 
 @pytest.mark.parametrize(
     "previous, expected",
-    [([21, 1, 9], [20, 0, 10]), ([900, 15, 1], [20, 10, 0]), ([19], [20, 0, 10]), ([], [0, 10, 20])],
-    ids=["moved", "stuck at a vanished outlier", "too few centres", "first fit"],
+    [
+        pytest.param([21, 1, 9], [20, 0, 10], id="moved"),
+        pytest.param([900, 15, 1], [20, 10, 0], id="stuck at a vanished outlier"),
+        pytest.param([19], [20, 0, 10], id="too few centres"),
+        pytest.param([], [0, 10, 20], id="first fit"),
+    ],
 )
 def test_a_continued_fit_keeps_the_clusters_numbers(spark, previous, expected):
     points = as_points(spark, [(x + dx, 0, 0) for x in (0, 10, 20) for dx in (-1, 0, 1)])
@@ -139,7 +168,8 @@ def test_standardized_features_are_clustered_well(spark, folder):
     positions = np.array([point[2:] for point in points])
     scores = (positions - positions.mean(axis=0)) / positions.std(axis=0, ddof=1)
     rows = clusters.standardized_clusters(spark, folder).collect()
-    assert_same_rows([row[:5] for row in rows], [(*p[:2], *z) for p, z in zip(points, scores.tolist())])
+    expected = [(*point[:2], *score) for point, score in zip(points, scores.tolist())]
+    assert_same_rows([row[:5] for row in rows], expected)
     assert_good_clusters(coordinates(rows, clusters.Z_SCORES), labels(rows))
 
 
@@ -170,6 +200,12 @@ def test_the_saved_model_labels_the_later_years(spark, folder, tmp_path):
     centres = np.array(ClusterModel.load(spark, f"{tmp_path}/model").centres)
     assert (nearest(coordinates(rows), centres) == labels(rows)).all()
 
+    label = {row[:3]: row.prediction for row in rows}
+    town_months = {row[1:3] for row in rows}
+    moves = Counter((label.get(("early", *t)), label.get(("late", *t))) for t in town_months)
+    transitions = clusters.cluster_transitions(spark, folder)
+    assert_same_rows(transitions, [(*move, count) for move, count in moves.items()])
+
 
 def test_outliers_lie_far_from_their_clusters_mean(spark, folder):
     rows = clusters.cluster_outliers(spark, folder).collect()
@@ -189,7 +225,8 @@ def test_overlap_compares_each_seed_with_the_first(spark, folder):
     fits = {s: {row[1:3]: row.prediction for row in rows if row.seed == s} for s in clusters.SEEDS}
     assert len(rows) == len(positions) * len(clusters.SEEDS)
     for fit in fits.values():
-        assert_good_clusters(np.array([positions[key] for key in fit]), np.array(list(fit.values())))
+        fitted = np.array([positions[key] for key in fit])
+        assert_good_clusters(fitted, np.array(list(fit.values())))
 
     def cluster(seed, key):
         return {other for other, label in fits[seed].items() if label == fits[seed][key]}

@@ -67,7 +67,8 @@ def test_the_main_job_reads_a_written_sample(spark, sample_folder, tmp_path):
     raw = spark.read.parquet(f"{sample_folder}/weather_obs.parquet")
     write_town_sample(raw, f"{tmp_path}/sample", share=0.3)
     written = spark.read.parquet(f"{tmp_path}/sample.parquet")
-    assert_same_rows(written, raw.join(written, "communes__name_", "semi").select(*raw.columns).collect())
+    of_chosen_towns = raw.join(written, "communes__name_", "semi").select(*raw.columns)
+    assert_same_rows(written, of_chosen_towns.collect())
     job = ClusterJob(f"{tmp_path}/sample", f"{sample_folder}/census_towns", f"{tmp_path}/clusters")
     assert run_cluster_job(spark, job).count() > 0
 

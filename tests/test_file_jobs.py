@@ -42,7 +42,15 @@ n/a;2020-01-07;Alpha;01001
 3.9;2019-02-10;Twin;06006
 11;2018-03-10;Solo;07007
 """
-CENSUS = "CODGEO;Population\n1001;1000\n02002;999\n2A004;5000\n05005;2000\n06006;3000.7\n07007;4000\n"
+CENSUS = """\
+CODGEO;Population
+1001;1000
+02002;999
+2A004;5000
+05005;2000
+06006;3000.7
+07007;4000
+"""
 ALPHA = ("Alpha", 1, 4.0, 2.0, 6.0, 0)
 TWIN = ("Twin", 2, 18**0.5, 18**0.5, 18**0.5, 1)
 
@@ -116,7 +124,7 @@ def test_an_output_never_replaces_an_input(spark, job, tmp_path):
     assert Path(f"{job.weather}.csv").read_text("utf-8") == WEATHER
 
 
-def test_a_restart_repeats_only_unfinished_and_outdated_conversions(spark, job, tmp_path, monkeypatch):
+def test_a_restart_keeps_only_finished_current_conversions(spark, job, tmp_path, monkeypatch):
     converted, stop_after = [], {"census.csv"}
 
     def watched(session, source, target):
@@ -161,7 +169,7 @@ def test_a_long_export_is_restored_in_parts_that_each_have_its_header(spark, tmp
     assert [line for part in parts for line in part[1:]] == [text for _, _, text in lines[1:]]
 
 
-def test_the_quarantine_accepts_all_other_rows_and_replaces_both_outputs(spark, awkward_folder, tmp_path):
+def test_the_quarantine_accepts_the_rest_and_replaces_both_outputs(spark, awkward_folder, tmp_path):
     raw = spark.read.parquet(f"{awkward_folder}/weather_obs.parquet")
     for rows in raw.limit(50), raw:
         quarantine(rows, f"{tmp_path}/accepted", f"{tmp_path}/rejected")

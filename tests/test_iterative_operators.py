@@ -38,7 +38,8 @@ def test_clipping_equals_the_plain_loop(spark, max_bins):
     }
     rows = [(name, *bin_) for name, values in pools.items() for bin_ in Counter(values).items()]
     histogram = spark.createDataFrame(rows, "pool string, reading int, weight bigint")
-    expected = [(name, min(clipped(values)), max(clipped(values))) for name, values in pools.items()]
+    kept = {name: clipped(values) for name, values in pools.items()}
+    expected = [(name, min(values), max(values)) for name, values in kept.items()]
     assert_same_rows(surviving_range(histogram, ["pool"], max_bins), expected)
 
 
@@ -51,7 +52,8 @@ def test_a_long_chain_and_a_busy_name_take_few_passes(spark, monkeypatch):
     links += [("busy", code) for code in range(200)] + [("alone", -1), ("renamed", -1)]
     expected = [(code, min(chain), 300, 299) for code in chain]
     expected += [(code, 0, 200, 1) for code in range(200)] + [(-1, -1, 1, 2)]
-    assert_same_rows(identity_groups(spark.createDataFrame(links, "entity string, code int")), expected)
+    groups = identity_groups(spark.createDataFrame(links, "entity string, code int"))
+    assert_same_rows(groups, expected)
     assert len(passes) <= 9
 
 

@@ -56,9 +56,8 @@ def test_a_session_without_broadcasts_is_respected(configure, facts, lookup):
 
 
 def test_size_counts_text_and_arrays(spark):
-    short, long = (
-        spark.createDataFrame([("x" * n, ["y" * n] * 2)], "a string, b array<string>") for n in (0, 100)
-    )
+    schema = "a string, b array<string>"
+    short, long = (spark.createDataFrame([("x" * n, ["y" * n] * 2)], schema) for n in (0, 100))
     assert measured_bytes(long) - measured_bytes(short) == 300
     assert measured_bytes(long.limit(0)) == 0
 

@@ -39,8 +39,9 @@ def plain_day(text):
         return None
 
 
-def joined(*pieces: str):
-    return st.lists(st.sampled_from(pieces), max_size=7).map("".join)
+def texts_of(*pieces: str):
+    text = st.lists(st.sampled_from(pieces), max_size=7).map("".join)
+    return st.lists(text, min_size=300, max_size=400)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -67,19 +68,21 @@ def test_known_numbers_and_days(spark, configure, ansi):
 
 
 def test_decimals_keep_their_fraction(spark):
-    decimals = {"285.65": 285.65, " -.5\t": -0.5, "5.": 5.0, ".": 0.0, "1e3": None, "3000000000": None}
+    decimals = {
+        "285.65": 285.65, " -.5\t": -0.5, "5.": 5.0, ".": 0.0, "1e3": None, "3000000000": None,
+    }
     assert evaluate(spark, decimals, decimal_number("text")) == list(decimals.values())
 
 
 @in_bulk
-@given(st.lists(joined(*"0179.+-e, \t\n\x01\xa0", "21474836", "48"), min_size=300, max_size=400))
+@given(texts_of(*"0179.+-e, \t\n\x01\xa0", "21474836", "48"))
 def test_whole_numbers_follow_the_rule(spark, texts):
     texts = texts + ODD_NUMBERS + ODD_CODES
     assert evaluate(spark, texts, whole_number("text")) == list(map(plain_whole_number, texts))
 
 
 @in_bulk
-@given(st.lists(joined(*"T 1-+x\n\x01", "2016", "-02", "-29", "-3", "-31"), min_size=300, max_size=400))
+@given(texts_of(*"T 1-+x\n\x01", "2016", "-02", "-29", "-3", "-31"))
 def test_days_follow_the_rule(spark, texts):
     texts = texts + [f"2016{text}" for text in texts] + [f"2016-2-3{text}" for text in texts]
     texts += ODD_DAYS

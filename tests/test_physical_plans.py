@@ -20,6 +20,8 @@ SINGLE_PASS = [
     variability.variability_by_code,
     variability.variability_by_threshold,
     variability.variability_all_measures,
+    variability.repaired_variability,
+    variability.influential_years,
     variability.variability_by_region,
     variability.rolling_variability,
     variability.most_variable_towns,
