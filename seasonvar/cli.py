@@ -1,29 +1,79 @@
-"""The command line. Spark's own settings come from ``spark-submit`` or ``spark-defaults.conf``."""
+"""The command line. Spark's own settings come from ``spark-submit`` or ``spark-defaults.conf``.
+
+A *stem* is a path without its ``.parquet`` or ``.csv``.
+"""
 
 from __future__ import annotations
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from seasonvar.jobs.cluster import ClusterJob, SparseHistory, convert_and_cluster, run_cluster_job
+from seasonvar.jobs.census_store import CensusStore
+from seasonvar.jobs.cluster import ClusterJob, convert_and_cluster, run_cluster_job
 from seasonvar.jobs.convert import convert_csv
-from seasonvar.operators.cleaning import NameCollision
-from seasonvar.operators.clustering import KMeansSettings, NothingToCluster
+from seasonvar.jobs.corrections import CorrectedStatistics
+from seasonvar.jobs.quarantine import quarantine
+from seasonvar.jobs.sample import write_town_sample
+from seasonvar.operators.census import POPULATION_THRESHOLD, monthly_statistics
+from seasonvar.operators.cleaning import clean_census
+from seasonvar.operators.clustering import KMeansSettings
 from seasonvar.plans import analyses
-from seasonvar.sources.datasets import FORMATS, write_dataset
-from seasonvar.sources.files import OverlappingPaths
+from seasonvar.sources.datasets import (
+    FORMATS,
+    dataset_path,
+    read_census,
+    read_weather,
+    write_dataset,
+)
+from seasonvar.sources.files import require_apart
+from seasonvar.streaming.ingest import EnrichedFeed, ExportIngest, RecordAlerts
+from seasonvar.streaming.sources import watch_deliveries, watch_exports
+from seasonvar.streaming.statistics import (
+    LiveClusters,
+    LiveCorrectedStatistics,
+    LiveMonthlyStatistics,
+    LiveVariability,
+)
 from seasonvar.workspace import STORAGE_LEVELS
 
 _NO_CACHE = "NONE"
 
+# Each stream's job, what arrives for it, and the option that names its fixed table.
+_STREAMS = {
+    "readings": (ExportIngest, watch_exports, None),
+    "monthly": (LiveMonthlyStatistics, watch_exports, "census"),
+    "variability": (LiveVariability, watch_exports, "census"),
+    "clusters": (LiveClusters, watch_exports, "census"),
+    "feed": (EnrichedFeed, watch_deliveries, "census"),
+    "alerts": (RecordAlerts, watch_deliveries, "weather"),
+    "corrected": (LiveCorrectedStatistics, watch_deliveries, None),
+}
+
 
 def _session() -> SparkSession:
     return SparkSession.builder.appName("seasonvar").getOrCreate()
 
 
-def _cluster(arguments: argparse.Namespace) -> None:
+def _weather(arguments: Namespace) -> DataFrame:
+    return read_weather(_session(), arguments.weather, arguments.format)
+
+
+def _census(arguments: Namespace) -> DataFrame:
+    return read_census(_session(), arguments.census, arguments.format)
+
+
+def _hand_over(result: DataFrame, arguments: Namespace, *inputs: str) -> None:
+    if arguments.output is None:
+        result.show(truncate=40)
+        return
+    require_apart(_session(), dataset_path(arguments.output, arguments.output_format), *inputs)
+    write_dataset(result, arguments.output, arguments.output_format)
+
+
+def _cluster(arguments: Namespace) -> None:
     job = ClusterJob(
         weather=arguments.weather,
         census=arguments.census,
@@ -35,6 +85,7 @@ def _cluster(arguments: argparse.Namespace) -> None:
         storage_level=None if arguments.storage_level == _NO_CACHE else arguments.storage_level,
         strict=arguments.strict,
         model_path=arguments.model,
+        reuse_model=arguments.reuse_model,
     )
     if arguments.convert_to:
         convert_and_cluster(_session(), job, arguments.convert_to)
@@ -42,66 +93,139 @@ def _cluster(arguments: argparse.Namespace) -> None:
         run_cluster_job(_session(), job)
 
 
-def _convert(arguments: argparse.Namespace) -> None:
+def _convert(arguments: Namespace) -> None:
     convert_csv(_session(), arguments.source, arguments.target)
 
 
-def _run(arguments: argparse.Namespace) -> None:
-    result = analyses()[arguments.name](_session(), arguments.tables)
-    if arguments.output:
-        write_dataset(result, arguments.output, arguments.format)
+def _quarantine(arguments: Namespace) -> None:
+    weather = dataset_path(arguments.weather, arguments.format)
+    require_apart(_session(), arguments.accepted, weather, arguments.rejected)
+    require_apart(_session(), arguments.rejected, weather)
+    quarantine(_weather(arguments), arguments.accepted, arguments.rejected)
+
+
+def _sample(arguments: Namespace) -> None:
+    weather = dataset_path(arguments.weather, arguments.format)
+    require_apart(_session(), dataset_path(arguments.output, "parquet"), weather)
+    write_town_sample(_weather(arguments), arguments.output, arguments.share, arguments.seed)
+
+
+def _correct(arguments: Namespace) -> None:
+    statistics = partial(monthly_statistics, census=clean_census(_census(arguments)))
+    store = CorrectedStatistics(_session(), arguments.store, statistics)
+    store.load(_weather(arguments))
+    store.apply(_session().read.parquet(arguments.deliveries))
+    _hand_over(store.read(), arguments, arguments.store, arguments.deliveries)
+
+
+def _revise(arguments: Namespace) -> None:
+    store = CensusStore(_session(), arguments.store)
+    store.load(_census(arguments))
+    store.merge(_session().read.parquet(arguments.revisions))
+    _hand_over(store.read(), arguments, arguments.store, arguments.revisions)
+
+
+def _watch(arguments: Namespace) -> None:
+    job_class, watch, option = _STREAMS[arguments.stream]
+    if option and getattr(arguments, option) is None:
+        raise ValueError(f"The stream {arguments.stream!r} needs --{option}.")
+    require_apart(_session(), arguments.store, arguments.landing)
+    if option == "census":
+        job = job_class(_session(), arguments.store, clean_census(_census(arguments)))
+    elif option == "weather":
+        job = job_class(_session(), arguments.store, _weather(arguments))
     else:
-        result.show(truncate=40)
+        job = job_class(_session(), arguments.store)
+    stream = watch(_session(), arguments.landing)
+    if arguments.every:
+        job.start(stream, arguments.every).awaitTermination()
+    else:
+        _hand_over(job.catch_up(stream), arguments, arguments.store, arguments.landing)
+
+
+def _run(arguments: Namespace) -> None:
+    result = analyses()[arguments.name](_session(), arguments.tables)
+    _hand_over(result, arguments, arguments.tables)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
     for name, analysis in analyses().items():
         print(f"{name:33}{analysis.__doc__.splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="seasonvar", description="Year-to-year variability of weather readings, by town."
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(
+        prog="seasonvar",
+        description="Year-to-year variability of weather readings, by town.",
+        epilog="A stem is a path without its .parquet or .csv. Outputs are replaced.",
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    cluster = commands.add_parser("cluster", help="cluster town-months by their variability")
-    cluster.set_defaults(action=_cluster)
-    cluster.add_argument("weather", help="path of the readings, without extension")
-    cluster.add_argument("census", help="path of the census, without extension")
-    cluster.add_argument("output", help="path of the result, without extension; it is replaced")
-    source = cluster.add_mutually_exclusive_group()
-    source.add_argument("--format", choices=FORMATS, default=ClusterJob.file_format)
-    source.add_argument(
-        "--convert-to", metavar="FOLDER", help="the inputs are CSV: convert them there first"
-    )
-    cluster.add_argument("--output-format", choices=FORMATS, help="default: that of the inputs")
-    cluster.add_argument(
-        "--threshold", type=float, default=ClusterJob.threshold, help="least population of a town"
-    )
-    cluster.add_argument("--k", type=int, default=KMeansSettings.k, help="number of clusters")
-    cluster.add_argument("--seed", type=int, default=KMeansSettings.seed)
-    cluster.add_argument(
-        "--storage-level", choices=[*STORAGE_LEVELS, _NO_CACHE], default=ClusterJob.storage_level
-    )
-    cluster.add_argument(
-        "--strict", action="store_true", help="stop on a town-month with under two years of data"
-    )
-    cluster.add_argument("--model", metavar="PATH", help="also save the fitted model")
-
-    convert = commands.add_parser("convert", help="convert CSV exports to all-text Parquet")
-    convert.set_defaults(action=_convert)
-    convert.add_argument("source", help="a semicolon-separated file, or a folder of them")
-    convert.add_argument("target", help="the Parquet dataset; it is replaced")
-
-    run = commands.add_parser("run", help="run a named analysis on a folder of tables")
-    run.set_defaults(action=_run)
-    run.add_argument("name", choices=analyses(), metavar="name", help="see the list command")
-    run.add_argument("tables", help="folder with weather_obs.parquet and the other tables")
-    run.add_argument("--output", help="path without extension; default: show the first rows")
-    run.add_argument("--format", choices=FORMATS, default="parquet")
-
-    commands.add_parser("list", help="list the named analyses").set_defaults(action=_list)
+    reads = ArgumentParser(add_help=False)
+    reads.add_argument("--format", choices=FORMATS, default="parquet", help="of weather and census")
+    reports = ArgumentParser(add_help=False)
+    reports.add_argument("--output", metavar="STEM", help="default: show the first rows")
+    reports.add_argument("--output-format", choices=FORMATS, default="parquet")
+
+    def command(action: Callable, purpose: str, *parents: ArgumentParser) -> Callable:
+        name = action.__name__.lstrip("_")
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
+        added.set_defaults(action=action)
+        return added.add_argument
+
+    add = command(_cluster, "cluster town-months by their variability", reads)
+    add("weather", help="stem of the readings")
+    add("census", help="stem of the census")
+    add("output", help="stem of the result")
+    add("--convert-to", metavar="FOLDER", help="the inputs are CSV: convert them there first")
+    add("--output-format", choices=FORMATS, help="default: that of the inputs")
+    add("--threshold", type=float, default=POPULATION_THRESHOLD, help="least population of a town")
+    add("--k", type=int, default=KMeansSettings.k, help="number of clusters")
+    add("--seed", type=int, default=KMeansSettings.seed)
+    add("--storage-level", choices=[*STORAGE_LEVELS, _NO_CACHE], default=ClusterJob.storage_level)
+    add("--strict", action="store_true", help="stop on a town-month with under two years of data")
+    add("--model", metavar="PATH", help="also save the fitted model")
+    add("--reuse-model", action="store_true", help="label with the saved --model instead")
+
+    add = command(_convert, "convert CSV exports to all-text Parquet")
+    add("source", help="a semicolon-separated file, or a folder of them")
+    add("target", help="path of the Parquet dataset")
+
+    add = command(_quarantine, "split readings into usable and unusable ones", reads)
+    add("weather", help="stem of the readings")
+    add("accepted", help="path of the usable readings, typed")
+    add("rejected", help="path of the other rows, with the reason")
+
+    add = command(_sample, "draw towns with their whole histories, for trial runs", reads)
+    add("weather", help="stem of the readings")
+    add("output", help="stem of the sample")
+    add("--share", type=float, default=0.1, help="of the town names")
+    add("--seed", type=int, default=1)
+
+    add = command(_correct, "apply deliveries to stored readings and statistics", reads, reports)
+    add("weather", help="stem of the archive, which the first run stores")
+    add("census", help="stem of the census")
+    add("deliveries", help="path of a Parquet batch of the feed")
+    add("store", help="folder of the stored tables")
+
+    add = command(_revise, "merge population revisions into a stored census", reads, reports)
+    add("census", help="stem of the census")
+    add("revisions", help="path of a Parquet batch of revisions")
+    add("store", help="folder of the stored census")
+
+    add = command(_watch, "keep a result current from files that arrive", reads, reports)
+    add("stream", choices=_STREAMS, help="the first four read CSV exports, the others deliveries")
+    add("landing", help="folder in which the files arrive")
+    add("store", help="folder of the result and of the stream's progress")
+    add("--census", metavar="STEM", help="for monthly, variability, clusters and feed")
+    add("--weather", metavar="STEM", help="the archive, for alerts")
+    add("--every", metavar="INTERVAL", help="such as '1 minute'; default: catch up and stop")
+
+    add = command(_run, "run a named analysis on a folder of tables", reports)
+    add("name", choices=analyses(), metavar="name", help="see the list command")
+    add("tables", help="folder with weather_obs.parquet and the other tables")
+
+    command(_list, "list the named analyses")
     return parser
 
 
@@ -110,5 +234,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.action(arguments)
-    except (NameCollision, NothingToCluster, OverlappingPaths, SparseHistory) as problem:
+    except ValueError as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")

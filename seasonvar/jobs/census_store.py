@@ -20,7 +20,7 @@ class CensusStore:
         self.table = KeyedTable(spark, folder, _SCHEMA, ["code"], precedence=REVISION_ORDER)
 
     def load(self, raw_census: DataFrame) -> None:
-        """Store each code's largest population, for as long as it has no revision."""
+        """Store each code's largest population, which holds for as long as it has no revision."""
         self.table.upsert(census_baseline(raw_census))
 
     def merge(self, raw_revisions: DataFrame) -> None:

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from seasonvar.jobs.convert import convert_if_needed
 from seasonvar.operators.census import POPULATION_THRESHOLD, town_month_features
 from seasonvar.operators.cleaning import clean_census, named_readings
-from seasonvar.operators.clustering import KMeansSettings, fit_clusters
+from seasonvar.operators.clustering import ClusterModel, KMeansSettings, fit_clusters
 from seasonvar.operators.statistics import with_history
 from seasonvar.sources import files
-from seasonvar.sources.datasets import dataset_path, read_dataset, read_output, write_dataset
-from seasonvar.sources.layout import CENSUS_FIELDS, WEATHER_FIELDS, with_archive_names
+from seasonvar.sources.datasets import (
+    dataset_path,
+    read_census,
+    read_output,
+    read_weather,
+    write_dataset,
+)
 from seasonvar.workspace import persisted, pinned, storage_level
 
 
@@ -29,6 +34,9 @@ class ClusterJob:
     The result has the inputs' format unless ``output_format`` says otherwise. The features are
     cached at ``storage_level``, or kept in the shared folder if that is None. Town-months with
     temperatures in fewer than two years are left out, or stop the run if it is ``strict``.
+
+    The fitted model is saved at ``model_path``, if there is one. With ``reuse_model``, the model
+    saved there labels the town-months and nothing is fitted.
     """
 
     weather: str
@@ -41,11 +49,14 @@ class ClusterJob:
     storage_level: str | None = "MEMORY_ONLY"
     strict: bool = False
     model_path: str | None = None
+    reuse_model: bool = False
 
     def __post_init__(self) -> None:
         storage_level(self.storage_level)
         dataset_path(self.weather, self.file_format)
         dataset_path(self.output, self.result_format)
+        if self.reuse_model and not self.model_path:
+            raise ValueError("A model can only be reused if its path is given.")
 
     @property
     def result_format(self) -> str:
@@ -53,9 +64,9 @@ class ClusterJob:
 
 
 def _features(spark: SparkSession, job: ClusterJob) -> DataFrame:
-    weather = with_archive_names(read_dataset(spark, job.weather, job.file_format), WEATHER_FIELDS)
-    census = with_archive_names(read_dataset(spark, job.census, job.file_format), CENSUS_FIELDS)
-    return town_month_features(named_readings(weather), clean_census(census), job.threshold)
+    readings = named_readings(read_weather(spark, job.weather, job.file_format))
+    census = clean_census(read_census(spark, job.census, job.file_format))
+    return town_month_features(readings, census, job.threshold)
 
 
 def _require_apart(spark: SparkSession, job: ClusterJob) -> None:
@@ -75,6 +86,15 @@ def _require_history(features: DataFrame) -> None:
         )
 
 
+def _model(points: DataFrame, job: ClusterJob) -> ClusterModel:
+    if job.reuse_model:
+        return ClusterModel.load(points.sparkSession, job.model_path)
+    model = fit_clusters(points, job.kmeans).required(job.weather)
+    if job.model_path:
+        model.save(points.sparkSession, job.model_path)
+    return model
+
+
 def run_cluster_job(spark: SparkSession, job: ClusterJob) -> DataFrame:
     """Read, clean, aggregate, cluster and write; return the clustered town-months.
 
@@ -89,10 +109,7 @@ def run_cluster_job(spark: SparkSession, job: ClusterJob) -> DataFrame:
         if job.strict:
             _require_history(features)
         points = with_history(features)
-        model = fit_clusters(points, job.kmeans).required(job.weather)
-        if job.model_path:
-            model.save(spark, job.model_path)
-        clustered = model.assign(points)
+        clustered = _model(points, job).assign(points)
         if job.result_format == "csv":
             clustered = pinned(clustered)
         write_dataset(clustered, job.output, job.result_format)

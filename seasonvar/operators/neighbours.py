@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from seasonvar.functions.numbers import RANKING_DECIMALS, for_ranking
@@ -80,13 +80,18 @@ def _radii(positions: np.ndarray, k: int) -> np.ndarray:
     return radii * (1 + _SLACK) + _TIE
 
 
+def _drawn(points: DataFrame, count: int, wanted: int, purpose: str) -> list[Row]:
+    """About ``wanted`` of the ``count`` points, drawn by a hash and so the same in every run."""
+    ticket = F.pmod(F.xxhash64(F.lit(purpose), "pool", "entity"), F.lit(max(count, 1)))
+    return points.where(ticket < wanted).collect()
+
+
 def _sample_pivots(points: DataFrame, points_per_cell: int) -> Pivots:
     count = points.count()
     cells = min(count // points_per_cell, 8 * math.isqrt(count), MAX_CELLS)
-    drawn = points.orderBy(F.xxhash64("pool", "entity")).limit(cells).select("pool", "position")
     by_pool = defaultdict(list)
-    for pool, position in drawn.collect():
-        by_pool[pool].append(position)
+    for point in _drawn(points, count, cells, "pivots"):
+        by_pool[point.pool].append(point.position)
     return {pool: np.unique(positions, axis=0) for pool, positions in by_pool.items()}
 
 
@@ -262,9 +267,9 @@ def _cells_to_visit(
 ) -> int:
     """How many of its nearest cells a point must visit to find ``recall`` of its neighbours.
 
-    A fixed number of trial points visit every cell, which shows where their true neighbours are.
+    A few hundred trial points visit every cell, which shows where their true neighbours are.
     """
-    trial = points.orderBy(F.xxhash64("entity", F.lit("trial"))).limit(TRIAL_POINTS).collect()
+    trial = _drawn(points, points.count(), TRIAL_POINTS, "trial")
     positions = {row.entity: np.array(row.position) for row in trial}
     visitors, origins = np.array(list(positions), object), np.concatenate(list(positions.values()))
     unlimited = np.full(len(visitors), _FAR)

@@ -25,7 +25,11 @@ PERCENTILE_ACCURACY = 400
 
 
 def monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each large town's monthly mean against its normal for that calendar month."""
+    """Each large town's monthly mean against its normal for that calendar month.
+
+    The normal is the mean over all years, each counting equally. ``z_score`` gives the anomaly in
+    standard deviations, and is null where the month does not vary.
+    """
     all_years = Window.partitionBy(*TOWN_MONTH)
     mean, normal, spread = F.col("avg_reading"), F.col("normal"), F.col("spread")
     means = Tables(spark, folder).monthly_means()
@@ -42,7 +46,10 @@ def monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warming_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """The least-squares trend of each town-month's mean, in degrees per year."""
+    """The least-squares trend of each town-month's mean, in degrees per year.
+
+    A steady drift and mere scatter give the same deviation; the slope tells them apart.
+    """
     trends = (
         Tables(spark, folder)
         .monthly_means()
@@ -58,7 +65,11 @@ def warming_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def population_weighted_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly temperature that people experience: large towns' means weighted by population."""
+    """The monthly temperature that people experience: large towns' means weighted by population.
+
+    A town is a code here, with the largest of its census populations. ``plain_mean`` weighs all
+    towns the same, for comparison.
+    """
     tables = Tables(spark, folder)
     spellings = dated_and_measured(summarize(tables.readings(), ["code", "year", "month"]))
     towns = join_towns(spellings, large_towns(tables.census()))

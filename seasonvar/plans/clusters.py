@@ -39,7 +39,11 @@ def _described(model: ClusterModel, points: DataFrame) -> DataFrame:
 
 
 def cluster_centres(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Fit the ten clusters, save the model, and give each cluster's centre, size and cost."""
+    """Fit the ten clusters, save the model, and give each cluster's centre, size and cost.
+
+    The cost is the sum of the members' squared distances to the centre. Without ``model_path`` the
+    model goes to the shared folder.
+    """
     points = Tables(spark, folder).points()
     model = fit_clusters(points)
     model.save(spark, model_path or scratch_path(spark, "model"))
@@ -119,7 +123,11 @@ def cluster_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_stability(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each town-month's cluster stays the same when the random start changes."""
+    """How much of each town-month's cluster stays the same when the random start changes.
+
+    Five seeds give five fits. An ``overlap`` of 1 means the same fellow members as under the first
+    seed, and a low one a cluster that chance has drawn.
+    """
     points = Tables(spark, folder).points()
     models = fit_several(points, [KMeansSettings(seed=seed) for seed in SEEDS])
     return label_overlaps(points, dict(zip(SEEDS, models)), TOWN_MONTH)

@@ -23,7 +23,11 @@ BALANCE_THRESHOLD = 1000
 
 
 def town_month_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the large towns' months by how their temperature varies between years."""
+    """Cluster the large towns' months by how their temperature varies between years.
+
+    Each row has the standard deviations across years of the month's mean, minimum and maximum, and
+    its cluster as ``prediction``. The rows are those of the Parquet result that the job writes.
+    """
     tables = Tables(spark, folder)
     output = scratch_path(spark, "clusters")
     job = ClusterJob(tables.stem("weather_obs"), tables.stem("census_towns"), output)
@@ -41,13 +45,19 @@ def town_month_clusters_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def convert_then_cluster(spark: SparkSession, folder: str) -> DataFrame:
-    """Convert both exports to Parquet, then run the main job on the converted data."""
+    """Convert both exports to Parquet, then run the main job on the converted data.
+
+    The conversion pays off from the second run on, which reads four columns instead of every line.
+    """
     job = _job_on_exports(Tables(spark, folder))
     return convert_and_cluster(spark, job, scratch_path(spark, "converted"))
 
 
 def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings that have a town name, typed and with their year and month."""
+    """The readings that have a town name, typed and with their year and month.
+
+    A date or temperature that cannot be read becomes null, and its row stays.
+    """
     return Tables(spark, folder).readings()
 
 
@@ -68,18 +78,28 @@ def observations_with_population(
 
 
 def large_town_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared fact table: typed readings of the towns with at least 1000 inhabitants."""
+    """The prepared fact table: typed readings of the towns with at least 1000 inhabitants.
+
+    A reading occurs once for every census row of its code that reaches the threshold.
+    """
     tables = Tables(spark, folder)
     return of_large_towns(tables.readings(), tables.census())
 
 
 def monthly_temperature_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean, minimum and maximum temperature per large town, year and month."""
+    """Mean, minimum and maximum temperature per large town, year and month.
+
+    Readings without a readable date form one row per town, with a null year and month.
+    """
     return Tables(spark, folder).monthly().select(*TOWN_YEAR_MONTH, *STATISTICS)
 
 
 def interannual_variability(spark: SparkSession, folder: str) -> DataFrame:
-    """The three clustering features per large town and calendar month, sparse ones included."""
+    """The three clustering features per large town and calendar month, sparse ones included.
+
+    They are the sample standard deviations, across years, of the monthly mean, minimum and maximum.
+    With temperatures in fewer than two years they are null.
+    """
     return Tables(spark, folder).features()
 
 

@@ -28,7 +28,11 @@ def census_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sanitized_column_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The name that each export column will get in Parquet, and whether another gets it too."""
+    """The name that each export column will get in Parquet, and whether another gets it too.
+
+    One row per field of each file's first line. A collision would stop the converter, so this is
+    the check to run before a long conversion.
+    """
     tables = Tables(spark, folder)
     weather, census = (
         header_lines(tables.read(f"{source}_csv")).withColumn("source", F.lit(source))
@@ -50,7 +54,11 @@ def sanitized_column_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_line_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per weather export, the lines that a CSV reader would silently skip, pad or cut."""
+    """Per weather export, the lines that a CSV reader would silently skip, pad or cut.
+
+    Each line after the first counts as blank, a repeated header, short, long or good, whichever
+    fits first. ``first_bad_line`` says where to start looking.
+    """
     lines = Tables(spark, folder).read("weather_csv")
     text, surplus = F.col("line_text"), F.col("fields") - len(WEATHER_FIELDS)
     kind = (
@@ -77,7 +85,10 @@ def csv_line_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observations_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the typed readings as comma-separated files, and read them back."""
+    """Export the typed readings as comma-separated files, and read them back.
+
+    Names and codes lose their padding on the way; commas, quotes and line breaks in them survive.
+    """
     readings, stem = Tables(spark, folder).readings(), scratch_path(spark, "readings")
     write_dataset(readings, stem, "csv")
     return read_output(spark, stem, "csv", readings.schema)

@@ -76,7 +76,11 @@ def _rows_per_town(rows: DataFrame, code: str) -> DataFrame:
 
 
 def census_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Codes that the census holds more than once, and the extra readings that this causes."""
+    """Codes that the census holds more than once, and the extra readings that this causes.
+
+    The join repeats a reading for each census row that passes the threshold. ``extra_rows`` counts
+    the repeats, which tilt a name's mean when it is shared with other towns.
+    """
     tables = Tables(spark, folder)
     repeated = census_by_code(tables.census()).where(F.col("census_rows") > 1)
     joined = repeated.join(_rows_per_town(tables.readings(), "code"), "town", "left")
@@ -89,7 +93,11 @@ def census_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_town_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The codes whose readings never reach the statistics, with the reason and the number lost."""
+    """The codes whose readings never reach the statistics, with the reason and the number lost.
+
+    A code is unreadable, missing from the census, has no readable population there, or is too small
+    a town. ``first_name`` is one of its names, to recognize it by.
+    """
     tables = Tables(spark, folder)
     codes = (
         tables.readings()
@@ -112,7 +120,11 @@ def unmatched_town_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows are left after each stage of the main job, all counted in one scan."""
+    """How many rows are left after each stage of the main job, all counted in one scan.
+
+    Rows are ``read``, ``named``, ``joined`` to the census and of a ``large_town``. Their groups are
+    ``monthly`` statistics and ``town_months``, of which those with two years are ``clustered``.
+    """
     tables = Tables(spark, folder)
     typed = clean_observations(tables.read("weather_obs"))
     summaries = summarize(typed, ["code", *TOWN_YEAR_MONTH])
@@ -148,7 +160,11 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def namesake_towns(spark: SparkSession, folder: str) -> DataFrame:
-    """The different large towns that the main job merges because they share a name."""
+    """The different large towns that the main job merges because they share a name.
+
+    One row per name and code. Means far apart under one name show a merger that inflates its
+    variability.
+    """
     tables = Tables(spark, folder)
     spellings = summarize(tables.readings(), ["entity", "code"])
     towns = combine(join_towns(spellings, large_towns(tables.census())), ["entity", "town"])
@@ -259,7 +275,11 @@ def repeated_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs of months without a temperature inside each town's history."""
+    """The runs of months without a temperature inside each town's history.
+
+    A gap costs each of its calendar months a year of history. Its first and last month are given by
+    their first days.
+    """
     covered = dated_and_measured(summarize(Tables(spark, folder).readings(), TOWN_YEAR_MONTH))
     months = covered.select("entity", F.make_date("year", "month", F.lit(1)).alias("start"))
     previous = F.lag("start").over(Window.partitionBy("entity").orderBy("start"))
@@ -277,7 +297,11 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def town_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of town codes that shared names, renamings and mergers tie together."""
+    """The groups of town codes that shared names, renamings and mergers tie together.
+
+    A group of one code and one name is the same town whether readings are grouped by name or by
+    code. All other groups are where that choice matters.
+    """
     named = Tables(spark, folder).readings().where(F.col("entity") != "")
     # Pinning the distinct spellings first means that each is parsed once, not once per reading.
     spellings = pinned(named.select("entity", "code").distinct())

@@ -27,13 +27,15 @@ from seasonvar.operators.statistics import (
 )
 from seasonvar.plans.clusters import CENTRE_COLUMNS
 from seasonvar.plans.tables import Tables
-from seasonvar.sources.datasets import FORMATS, read_dataset, read_output, write_dataset
-from seasonvar.sources.layout import (
-    CENSUS_FIELDS,
-    REPORT_COLUMNS,
-    WEATHER_FIELDS,
-    with_archive_names,
+from seasonvar.sources.datasets import (
+    FORMATS,
+    read_census,
+    read_dataset,
+    read_output,
+    read_weather,
+    write_dataset,
 )
+from seasonvar.sources.layout import REPORT_COLUMNS
 from seasonvar.workspace import persisted, pinned, scratch_path
 
 
@@ -58,7 +60,7 @@ def _by_format(frames: dict[str, DataFrame]) -> DataFrame:
 
 def weather_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The weather exports as the CSV reader sees them, under the archive's column names."""
-    return with_archive_names(_export(spark, folder, "weather_csv"), WEATHER_FIELDS)
+    return read_weather(spark, Tables(spark, folder).restore("weather_csv"), "csv")
 
 
 def weather_archive_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +70,9 @@ def weather_archive_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_in_both_formats(spark: SparkSession, folder: str) -> DataFrame:
     """The Parquet census and the CSV census, each read from a path stem and a format."""
-    export = with_archive_names(_export(spark, folder, "census_csv"), CENSUS_FIELDS)
-    return _by_format({"parquet": Tables(spark, folder).read("census_towns"), "csv": export})
+    tables = Tables(spark, folder)
+    stems = {"parquet": tables.stem("census_towns"), "csv": tables.restore("census_csv")}
+    return _by_format({name: read_census(spark, stem, name) for name, stem in stems.items()})
 
 
 def readings_through_parquet(spark: SparkSession, folder: str) -> DataFrame:

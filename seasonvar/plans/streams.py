@@ -49,7 +49,11 @@ def stream_enriched_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_record_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts for live readings beyond the archive's records for their town and calendar month."""
+    """Alerts for live readings beyond the archive's records for their town and calendar month.
+
+    ``kind`` is ``low`` or ``high``. The feed itself sets no new records, and a redelivery raises no
+    second alert.
+    """
     tables = Tables(spark, folder)
     job = RecordAlerts(spark, scratch_path(spark, "alerts"), tables.read("weather_obs"))
     return job.catch_up(_feed_stream(tables))

@@ -21,7 +21,11 @@ def _feed_batches(tables: Tables) -> list[DataFrame]:
 
 
 def observation_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive after the feed's new readings, corrections and withdrawals are merged into it."""
+    """The archive after the feed's new readings, corrections and withdrawals are merged into it.
+
+    The feed is applied in batches, by day of receipt. ``delivery_id`` names the delivery that a row
+    comes from, and is null for the archive's own rows.
+    """
     tables, store = Tables(spark, folder), ReadingStore(spark, scratch_path(spark, "readings"))
     store.load(tables.read("weather_obs"))
     for batch in _feed_batches(tables):
@@ -30,7 +34,10 @@ def observation_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The large towns' monthly statistics, stored once and then corrected batch by batch."""
+    """The large towns' monthly statistics, stored once and then corrected batch by batch.
+
+    Each batch recomputes only the town-months that it gives a reading to or takes one from.
+    """
     tables = Tables(spark, folder)
     census = tables.census()
     store = CorrectedStatistics(
@@ -43,7 +50,11 @@ def monthly_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One current population per town code, after merging the revisions into the stored census."""
+    """One current population per town code, after merging the revisions into the stored census.
+
+    The revision of the latest year counts, and of those the one published last. A town without any
+    keeps its census figure and has a null ``census_year``.
+    """
     tables, store = Tables(spark, folder), CensusStore(spark, scratch_path(spark, "census"))
     store.load(tables.read("census_towns"))
     store.merge(tables.read("census_revisions"))

@@ -54,7 +54,11 @@ def variability_by_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def variability_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """The features at several population thresholds, from one scan of the readings."""
+    """The features at several population thresholds, from one scan of the readings.
+
+    A name changes its values between thresholds only where it stands for several towns or census
+    rows.
+    """
     tables = Tables(spark, folder)
     towns = (
         tables.census()
@@ -117,7 +121,11 @@ def influential_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def variability_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Variability of each calendar month per region and for the whole country, readings pooled."""
+    """Variability of each calendar month per region and for the whole country, readings pooled.
+
+    ``level`` tells the country's rows from those of readings without a region. Every reading weighs
+    the same, so a town with many stations counts for more.
+    """
     tables = Tables(spark, folder)
     keys = ["region_name", *TOWN_YEAR_MONTH]
     summaries = large_town_summaries(tables.readings(keep=["region_name"]), tables.census(), keys)
@@ -134,7 +142,11 @@ def variability_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_variability(spark: SparkSession, folder: str) -> DataFrame:
-    """Each town-month's variability over the five calendar years that end with each year."""
+    """Each town-month's variability over the five calendar years that end with each year.
+
+    A missing year shortens the period instead of reaching further back; ``years`` counts those
+    present.
+    """
     period = Window.partitionBy(*TOWN_MONTH).orderBy("year").rangeBetween(1 - ROLLING_YEARS, 0)
     return Tables(spark, folder).monthly_means().select(*TOWN_YEAR_MONTH, *deviations(period))
 
@@ -164,7 +176,10 @@ def town_variability_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def variability_population_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The features, counting a town only in the years in which it had at least 1000 inhabitants."""
+    """The features, counting a town only in the years in which it had at least 1000 inhabitants.
+
+    A year's population is that of the latest revision up to that year, or else the census figure.
+    """
     tables = Tables(spark, folder)
     periods = population_periods(tables.read("census_towns"), tables.read("census_revisions"))
     # Without coalesce, Spark would infer a filter on the year and parse every date a second time.
@@ -177,7 +192,10 @@ def variability_population_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_town_months(spark: SparkSession, folder: str) -> DataFrame:
-    """For every town-month, the five towns that vary most like it in that month. Exact."""
+    """For every town-month, the five towns that vary most like it in that month. Exact.
+
+    ``distance`` is Euclidean over the three deviations, and equal distances are ranked by name.
+    """
     points = with_history(Tables(spark, folder).features()).select(
         F.col("month").alias("pool"), "entity", F.array(*DEVIATIONS).alias("position")
     )
@@ -187,7 +205,11 @@ def similar_town_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_towns(spark: SparkSession, folder: str) -> DataFrame:
-    """For every town with a complete year, five towns with a close whole-year profile."""
+    """For every town with a complete year, five towns with a close whole-year profile.
+
+    A profile is the 36 deviations of the twelve months. Nearly all neighbours are among the true
+    five nearest, and every distance is exact.
+    """
     profiles = year_profiles(Tables(spark, folder).features())
     points = profiles.select("entity", F.array(*YEAR_PROFILE).alias("position"))
     return approximate_neighbours(points, NEIGHBOURS).drop("place")

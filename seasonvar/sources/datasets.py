@@ -8,7 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seasonvar.sources.layout import EXPORT_SEPARATOR
+from seasonvar.sources.layout import (
+    CENSUS_FIELDS,
+    EXPORT_SEPARATOR,
+    WEATHER_FIELDS,
+    with_archive_names,
+)
 
 FORMATS = ("parquet", "csv")
 OUTPUT_SEPARATOR = ","
@@ -35,6 +40,7 @@ def read_csv(spark: SparkSession, path: str, separator: str = EXPORT_SEPARATOR)
     """Read a CSV file, or all files below a folder, as text columns named by the header.
 
     Empty fields are null, short lines are padded, long lines are cut and blank lines are skipped.
+    As everywhere in Spark, a carriage return ends a line and control characters count as blank.
     """
     return spark.read.options(**EXPORT_OPTIONS).csv(path, sep=separator)
 
@@ -44,6 +50,16 @@ def read_dataset(spark: SparkSession, stem: str, file_format: str = "parquet") -
     return read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
 
 
+def read_weather(spark: SparkSession, stem: str, file_format: str = "parquet") -> DataFrame:
+    """Raw readings under the archive's column names, from an export, a conversion or an archive."""
+    return with_archive_names(read_dataset(spark, stem, file_format), WEATHER_FIELDS)
+
+
+def read_census(spark: SparkSession, stem: str, file_format: str = "parquet") -> DataFrame:
+    """A raw census under the archive's column names, from any of the same three."""
+    return with_archive_names(read_dataset(spark, stem, file_format), CENSUS_FIELDS)
+
+
 def write_parquet(frame: DataFrame, path: str, compression: str = "uncompressed") -> None:
     """Replace whatever is at the path, finished or not."""
     frame.write.parquet(path, mode="overwrite", compression=compression)

@@ -42,6 +42,11 @@ CENSUS_FIELDS = {
 # The raw columns that say who reported what, where and when; archive and feed share them.
 REPORT_COLUMNS = ("station_id", "obs_date", "communes__name_", "communes__code_", "temperature")
 
+# A delivery of the feed: a report that is new, corrects an earlier one or withdraws it.
+DELIVERY_SCHEMA = "delivery_id bigint, received_at timestamp_ntz, withdrawn boolean, " + ", ".join(
+    f"{name} string" for name in REPORT_COLUMNS
+)
+
 
 def export_schema(fields: Mapping[str, str]) -> StructType:
     """An all-text schema under the export's own headers."""

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from seasonvar.sources.datasets import EXPORT_OPTIONS
-from seasonvar.sources.layout import WEATHER_FIELDS, export_schema, with_archive_names
+from seasonvar.sources.layout import (
+    DELIVERY_SCHEMA,
+    WEATHER_FIELDS,
+    export_schema,
+    with_archive_names,
+)
 from seasonvar.workspace import scratch_path
 
 # Spark would otherwise ignore a file whose time lies a week behind that of the newest one.
@@ -35,6 +40,13 @@ def watch_exports(
     return with_archive_names(reader.options(**EXPORT_OPTIONS).csv(folder), fields)
 
 
+def watch_deliveries(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The feed's deliveries that arrive in a folder as Parquet files."""
+    return _file_stream(spark, files_per_batch).schema(DELIVERY_SCHEMA).parquet(folder)
+
+
 def replay(spark: SparkSession, path: str, columns: Sequence[str], batches: int) -> DataFrame:
     """Some columns of a stored Parquet table as a stream of about ``batches`` batches.
 

@@ -16,11 +16,12 @@ from seasonvar.jobs.convert import convert_csv
 from seasonvar.jobs.quarantine import quarantine
 from seasonvar.operators.cleaning import NameCollision
 from seasonvar.operators.clustering import ClusterModel, NothingToCluster
-from seasonvar.plans import analyses
+from seasonvar.plans.exports import sanitized_column_names
 from seasonvar.sources.datasets import read_csv
 from seasonvar.sources.exports import restore_files
 from seasonvar.sources.files import OverlappingPaths
 from seasonvar.workspace import STORAGE_LEVELS
+from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows, query
 
 # The towns and their readings are made up for the tests.
@@ -153,6 +154,22 @@ def test_colliding_names_stop_the_converter_before_it_writes(spark, job, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/target").count() == 6
 
 
+def test_the_header_check_foresees_collisions(spark, tmp_path):
+    lines = [(1, 1, 'a b;"A;b";;É=é;É=É;'), (2, 1, "a b"), (3, 2, "no header")]
+    write_table(tmp_path, "weather_csv", lines)
+    write_table(tmp_path, "census_csv", [(1, 1, " ")])
+    expected = [
+        (1, 1, "a b", "a_b", True),
+        (1, 2, "A;b", "A_b", True),
+        (1, 3, None, None, False),
+        (1, 4, "É=é", "É_é", False),
+        (1, 5, "É=É", "É_É", False),
+        (1, 6, None, None, False),
+        (2, 1, "a b", "a_b", False),
+    ]
+    assert_same_rows(sanitized_column_names(spark, str(tmp_path)).drop("source"), expected)
+
+
 def test_exports_with_different_column_orders_are_not_mixed(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a;b\n1;2\n")
     (tmp_path / "other.csv").write_text("b;a\n2;1\n")
@@ -190,16 +207,12 @@ def test_the_command_line_converts_clusters_and_saves_the_model(spark, job, tmp_
     assert_same_rows(spark.read.parquet(f"{job.output}.parquet"), [ALPHA, TWIN])
     assert len(ClusterModel.load(spark, f"{tmp_path}/model").centres) == 2
 
+    only_twin = ["--threshold", "1001", "--reuse-model"]
+    cli.main(["cluster", job.weather, job.census, job.output, *options, *only_twin])
+    assert_same_rows(spark.read.parquet(f"{job.output}.parquet"), [TWIN])
+
 
 def test_the_command_line_reports_a_stop_without_a_traceback(spark, job, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["cluster", job.weather, job.census, job.output, "--format", "csv", "--strict"])
     assert stop.value.code == 1 and "fewer than two years" in capsys.readouterr().err
-
-
-def test_the_command_line_lists_and_runs_analyses(spark, awkward_folder, tmp_path, capsys):
-    cli.main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(analyses())
-    cli.main(["run", "clean_census", awkward_folder, "--output", f"{tmp_path}/census"])
-    expected = query(awkward_folder, "SELECT * FROM census")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/census.parquet"), expected)
