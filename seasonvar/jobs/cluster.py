@@ -109,7 +109,8 @@ def run_cluster_job(spark: SparkSession, job: ClusterJob) -> DataFrame:
         if job.strict:
             _require_history(features)
         points = with_history(features)
-        clustered = _model(points, job).assign(points)
+        # A cache keeps every shuffle partition, each of which would become a tiny file.
+        clustered = _model(points, job).assign(points).hint("rebalance", "entity")
         if job.result_format == "csv":
             clustered = pinned(clustered)
         write_dataset(clustered, job.output, job.result_format)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seasonvar.functions.parsing import written_day
 from seasonvar.operators.cleaning import named_readings
-from seasonvar.operators.joins import lookup_join
+from seasonvar.operators.joins import lookup_join, thinned
 from seasonvar.operators.statistics import TOWN_YEAR_MONTH
 from seasonvar.sources import files
 from seasonvar.sources.keyed_table import DELETED, KeyedTable
@@ -94,11 +94,12 @@ class ReadingStore:
     ) -> DataFrame:
         """The current readings with their ``period``; ``delivery_id`` is null for archive rows.
 
-        The read can be limited to some periods, and within them to some pairs of name and period.
+        The read can be limited to some periods. ``names`` says which pairs of name and period are
+        needed; the others are left out where that is cheap.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if names is None else lookup_join(rows, names, names.columns, "left_semi")
+            return rows if names is None else thinned(rows, names, names.columns)
 
         corrections = self.corrections.read(narrow=lambda rows: _within(rows, periods))
         current = wanted(corrections.where("NOT withdrawn").drop("received_at", "withdrawn"))

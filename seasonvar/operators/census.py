@@ -66,7 +66,9 @@ def census_by_code(census: DataFrame, threshold: float = POPULATION_THRESHOLD) -
 
 def join_towns(grouped: DataFrame, towns: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows that are already grouped by ``code`` text to a table keyed by ``town`` number."""
-    return grouped.join(towns, whole_number("code") == F.col("town"), how)
+    # A catch-all code can have a great many names. Adaptive execution splits such a key only if
+    # both sides are shuffled for the join itself; without the cast, the towns' shuffle is reused.
+    return grouped.join(towns, whole_number("code") == F.col("town").cast("bigint"), how)
 
 
 def large_town_summaries(

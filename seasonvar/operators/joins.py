@@ -23,6 +23,8 @@ _SLOTS = 65_536
 _SHARES = 4_096
 _STREAM_SPLITS = 16
 
+Keys = Sequence[str] | Mapping[str, Column]
+
 
 def _size_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
@@ -77,14 +79,30 @@ def _with_splits(frame: DataFrame, hashed: str, busy: DataFrame | None) -> DataF
     return slotted.drop("_slot").fillna(1, ["_splits"])
 
 
+def _keyed(lookup: DataFrame, on: Keys) -> tuple[DataFrame, dict[str, Column]]:
+    """The lookup with its key columns under unmistakable names, and the facts' value for each."""
+    expressions = on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
+    keys = {f"_lookup_key_{index}": value for index, value in enumerate(expressions.values())}
+    return lookup.withColumnsRenamed(dict(zip(expressions, keys))), keys
+
+
+def _broadcast_join(
+    facts: DataFrame, lookup: DataFrame, on: Keys, how: str, null_safe: bool
+) -> DataFrame:
+    lookup, keys = _keyed(lookup, on)
+    condition = _all_equal(list(keys.values()), list(keys), null_safe)
+    return facts.join(F.broadcast(lookup), condition, how).drop(*keys)
+
+
 def _spread_join(
-    facts: DataFrame, lookup: DataFrame, on: Mapping[str, Column], how: str, null_safe: bool
+    facts: DataFrame, lookup: DataFrame, on: Keys, how: str, null_safe: bool
 ) -> DataFrame:
-    types = dict(lookup.dtypes)
+    lookup, keys = _keyed(lookup, on)
+    fact_keys = {f"_fact_key_{index}": value for index, value in enumerate(keys.values())}
     # Equal values have equal hashes only if they have the same type.
-    fact_keys = [expression.try_cast(types[name]) for name, expression in on.items()]
-    facts = facts.withColumn("_fact_hash", F.xxhash64(*fact_keys))
-    lookup = lookup.withColumn("_lookup_hash", F.xxhash64(*on))
+    alike = [F.col(a).try_cast(lookup.schema[b].dataType) for a, b in zip(fact_keys, keys)]
+    facts = facts.withColumns(fact_keys).withColumn("_fact_hash", F.xxhash64(*alike))
+    lookup = lookup.withColumn("_lookup_hash", F.xxhash64(*keys))
     busy = None if facts.isStreaming else _busy_slots(facts)
 
     # Dealing by input partition also separates identical rows, and is the same in a retried task.
@@ -96,15 +114,16 @@ def _spread_join(
     )
     # With the hash as first key, the sort seldom has to compare the keys themselves.
     condition = F.expr("_fact_hash = _lookup_hash AND _fact_salt = _lookup_salt")
-    condition &= _all_equal(list(on.values()), list(on), null_safe)
+    condition &= _all_equal(list(map(F.col, fact_keys)), list(keys), null_safe)
     joined = dealt.drop("_splits").join(copied.drop("_splits").hint("merge"), condition, how)
-    return joined.drop("_fact_hash", "_fact_salt", "_lookup_hash", "_lookup_salt")
+    helpers = ("_fact_hash", "_fact_salt", "_lookup_hash", "_lookup_salt")
+    return joined.drop(*helpers, *keys, *fact_keys)
 
 
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
-    on: Sequence[str] | Mapping[str, Column],
+    on: Keys,
     how: str = "inner",
     size: str = "auto",
     null_safe: bool = False,
@@ -119,14 +138,15 @@ def lookup_join(
     calls for, each with its own copy of that key's lookup rows. A stream cannot be counted
     beforehand, so there every key is dealt over a fixed number of tasks.
     """
-    expressions = on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
-    keys = {f"_lookup_key_{index}": value for index, value in enumerate(expressions.values())}
-    lookup = lookup.withColumnsRenamed(dict(zip(expressions, keys)))
-    if _may_broadcast(lookup, size):
-        condition = _all_equal(list(keys.values()), list(keys), null_safe)
-        return facts.join(F.broadcast(lookup), condition, how).drop(*keys)
+    join = _broadcast_join if _may_broadcast(lookup, size) else _spread_join
+    return join(facts, lookup, on, how, null_safe)
 
-    fact_keys = {f"_fact_key_{index}": value for index, value in enumerate(keys.values())}
-    computed = dict(zip(keys, map(F.col, fact_keys)))
-    joined = _spread_join(facts.withColumns(fact_keys), lookup, computed, how, null_safe)
-    return joined.drop(*keys, *fact_keys)
+
+def thinned(facts: DataFrame, lookup: DataFrame, on: Keys) -> DataFrame:
+    """Drop the facts that have no match if the lookup can be broadcast, and otherwise none.
+
+    For callers that discard those rows later anyway, and would gain nothing from a shuffle here.
+    """
+    if not _may_broadcast(lookup, "auto"):
+        return facts
+    return _broadcast_join(facts, lookup, on, "left_semi", null_safe=False)

@@ -17,7 +17,7 @@ from seasonvar.operators.census import (
 )
 from seasonvar.operators.cleaning import clean_observations
 from seasonvar.operators.components import identity_groups
-from seasonvar.operators.joins import lookup_join
+from seasonvar.operators.joins import lookup_join, thinned
 from seasonvar.operators.statistics import (
     TOWN_MONTH,
     TOWN_YEAR_MONTH,
@@ -258,7 +258,7 @@ def repeated_observations(spark: SparkSession, folder: str) -> DataFrame:
     content = ", ".join([*others, *[f"isnull({name})" for name in others]])
     halves = [f"xxhash64({half}, {content}) AS half_{half}" for half in (0, 1)]
     slim = raw.selectExpr(*report, "temperature", *halves)
-    candidates = lookup_join(slim, suspects, {"hash": F.xxhash64(*report)}, "left_semi")
+    candidates = thinned(slim, suspects, {"hash": F.xxhash64(*report)})
     versions = candidates.groupBy(*slim.columns).count()
     reports = (
         versions.withColumn("degrees", decimal_number("temperature"))

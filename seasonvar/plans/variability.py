@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonvar.functions.numbers import denoised, for_ranking
-from seasonvar.functions.parsing import decimal_number, whole_number
+from seasonvar.functions.parsing import decimal_number
 from seasonvar.functions.temperatures import in_kelvin
 from seasonvar.operators.census import (
     POPULATION_THRESHOLD,
@@ -15,6 +15,7 @@ from seasonvar.operators.census import (
     large_towns,
     town_month_features,
 )
+from seasonvar.operators.cleaning import filter_threshold
 from seasonvar.operators.neighbours import approximate_neighbours, nearest_neighbours
 from seasonvar.operators.revisions import population_periods
 from seasonvar.operators.statistics import (
@@ -184,10 +185,9 @@ def variability_population_as_of(spark: SparkSession, folder: str) -> DataFrame:
     periods = population_periods(tables.read("census_towns"), tables.read("census_revisions"))
     # Without coalesce, Spark would infer a filter on the year and parse every date a second time.
     in_period = F.expr("coalesce(year >= first_year AND year < end_year, false)")
-    large_then = summarize(tables.readings(), ["code", *TOWN_YEAR_MONTH]).join(
-        periods.where(F.col("population") >= POPULATION_THRESHOLD),
-        (whole_number("code") == F.col("town")) & in_period,
-    )
+    summaries = summarize(tables.readings(), ["code", *TOWN_YEAR_MONTH])
+    large = filter_threshold(periods, POPULATION_THRESHOLD)
+    large_then = join_towns(summaries, large).where(in_period)
     return interannual_variability(combine(large_then, TOWN_YEAR_MONTH))
 
 

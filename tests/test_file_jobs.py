@@ -98,6 +98,12 @@ def test_the_storage_level_changes_nothing_and_leaves_no_cache(spark, job, level
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
 
 
+def test_a_small_result_is_one_file(spark, configure, job):
+    configure("spark.sql.shuffle.partitions", "50")
+    run_cluster_job(spark, job)
+    assert len(list(Path(f"{job.output}.csv").glob("*.csv"))) == 1
+
+
 @pytest.mark.parametrize("setting", [{"storage_level": "TAPE"}, {"file_format": "json"}])
 def test_unknown_settings_are_rejected_before_any_work(job, setting):
     with pytest.raises(ValueError, match="Unknown"):

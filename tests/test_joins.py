@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seasonvar.operators import joins
-from seasonvar.operators.joins import lookup_join, measured_bytes
+from seasonvar.operators.census import census_by_code, join_towns
+from seasonvar.operators.joins import lookup_join, measured_bytes, thinned
 from tests.helpers import assert_same_rows, physical_plan
 
 
@@ -55,6 +56,26 @@ def test_a_session_without_broadcasts_is_respected(configure, facts, lookup):
     assert "SortMergeJoin" in physical_plan(lookup_join(facts, lookup, ["key"]))
 
 
+def test_facts_are_thinned_only_where_that_needs_no_shuffle(configure, facts, lookup):
+    assert_same_rows(thinned(facts, lookup, ["key"]), facts.join(lookup, "key", "semi").collect())
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert thinned(facts, lookup, ["key"]) is facts
+
+
+@pytest.mark.parametrize("how, busy_code", [("inner", "7"), ("left", "unreadable")])
+def test_a_code_with_very_many_names_is_split(spark, configure, how, busy_code):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    grouped = spark.range(9000, numPartitions=6).selectExpr(
+        f"if(id % 10 > 0, '{busy_code}', string(id)) AS code", "string(xxhash64(id)) AS entity"
+    )
+    census = spark.range(9000).selectExpr("int(id) AS code", "1000 AS population")
+    joined = join_towns(grouped, census_by_code(census), how)
+    assert len(joined.collect()) == 9000
+    assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+
+
 def test_size_counts_text_and_arrays(spark):
     schema = "a string, b array<string>"
     short, long = (spark.createDataFrame([("x" * n, ["y" * n] * 2)], schema) for n in (0, 100))

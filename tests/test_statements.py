@@ -16,6 +16,23 @@ def test_analysis_gives_its_stated_rows(spark, folder, name):
     assert_same_rows(result, stated_rows(folder, name))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "csv_line_audit",
+        "monthly_stats_refresh",
+        "namesake_towns",
+        "repeated_observations",
+        "similar_town_months",
+        "town_identity_groups",
+        "variability_population_as_of",
+    ],
+)
+def test_rows_stay_the_same_when_nothing_can_be_broadcast(spark, configure, awkward_folder, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(analyses()[name](spark, awkward_folder), stated_rows(awkward_folder, name))
+
+
 @pytest.mark.parametrize("name", stated())
 def test_analysis_copes_with_empty_tables(spark, empty_folder, name):
     assert_same_rows(analyses()[name](spark, empty_folder), stated_rows(empty_folder, name))
