@@ -103,6 +103,8 @@ def pre_tokens(texts: pa.Array) -> Words:
     after = data[spaces + 1]
     begins = np.zeros(len(data) + 1, bool)
     begins[spaces[(after > ord(" ")) & ~np.isin(after, _WIDE_SPACE_LEADS)]] = True
+    # What follows a text's last byte belongs to the next text.
+    begins[offsets[1:] - 1] = False
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
