@@ -8,6 +8,7 @@ their output by isotonic regression.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,10 +39,16 @@ SECOND_PERSON = """
 # Signs that are written for letters to slip past a filter.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "@": "a", "$": "s", "!": "i"}
 
+# Of equally good splits a tree takes the first, so the evidence of all lexicons together leads.
 FEATURES = (
-    "log_words",
-    *[f"{lexicon}_{measure}" for lexicon in ("listed", "word", "stem", "any") for measure in
-      ("weight", "density")],
+    "any_weight",
+    "any_density",
+    "listed_weight",
+    "listed_density",
+    "word_weight",
+    "word_density",
+    "stem_weight",
+    "stem_density",
     "strongest_term",
     "second_person_rate",
     "second_person_proximity",
@@ -49,10 +56,11 @@ FEATURES = (
     "punctuation_rate",
     "obfuscation_rate",
     "obfuscated_abuse",
+    "log_words",
 )
 
 _OBFUSCATED = r"^\pL+[01345@$!*#]+\pL+$"
-_PUNCTUATION = ".,;:!?\"'()[]{}<>«»“”‘’¡¿…-–—|"
+_PUNCTUATION = string.punctuation + "«»“”‘’¡¿…–—"
 _STEM_CHARS = (4, 6)
 _MAX_TERM_CHARS = 40
 _FOLDS = 4
@@ -75,6 +83,7 @@ class ToxicityTraining:
     min_precision: float = 0.8
     trees: int = 15
     depth: int = 3
+    min_leaf_rows: int = 15
     seed: int = 1
 
 
@@ -110,7 +119,9 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return distinct.per_text(distinct.vocabulary.take(distinct.codes))
 
 
-def _proximity(owners: np.ndarray, abusive: np.ndarray, addressed: np.ndarray, texts: int):
+def _proximity(
+    owners: np.ndarray, abusive: np.ndarray, addressed: np.ndarray, texts: int
+) -> np.ndarray:
     """Per text, one over the least distance in words from abuse to a second-person pronoun."""
     marked = np.flatnonzero(abusive | addressed)
     left, right = marked[:-1], marked[1:]
@@ -150,9 +161,8 @@ class Lexicon:
         np.maximum.at(strongest, owners, evidence)
         addressed = among(SECOND_PERSON)
         marks = sum(pc.count_substring(words.vocabulary, mark).to_numpy() for mark in "!?")
-        sums = [total(weights) for weights in (*lexicons, evidence)]
+        sums = [total(weights) for weights in (evidence, *lexicons)]
         values = [
-            np.log(sizes),
             *[measure for weight in sums for measure in (weight, weight / sizes)],
             strongest,
             total(addressed) / sizes,
@@ -161,6 +171,7 @@ class Lexicon:
             total(marks[codes]) / sizes,
             total(obfuscated[codes]) / sizes,
             total(obfuscated[codes] * evidence),
+            np.log(sizes),
         ]
         rows = pa.FixedSizeListArray.from_arrays(np.transpose(values).ravel(), len(FEATURES))
         return rows.cast(pa.list_(pa.float64()))
@@ -243,7 +254,12 @@ def fit_toxicity_model(
     features = lexicon.features(F.col("text"), F.col("fold")).alias("features")
     rows = pinned(examples.select(features, "label", "fold").repartition(_TRAINING_PARTITIONS))
     calibrated = len(seen) == 4
-    boosting = GBTClassifier(maxIter=training.trees, maxDepth=training.depth, seed=training.seed)
+    boosting = GBTClassifier(
+        maxIter=training.trees,
+        maxDepth=training.depth,
+        minInstancesPerNode=training.min_leaf_rows,
+        seed=training.seed,
+    )
     growing = rows.where("fold > 0") if calibrated else rows
     trees = boosting.fit(growing.withColumn("features", array_to_vector("features")))
     if not calibrated:
