@@ -4,8 +4,8 @@ Only DataFrame functions are used. The filters are those of Xiao et al., "Effici
 for Near Duplicate Detection" (WWW 2008), and the bitmap filter of Sandes et al. (2020). None of
 them can lose a match.
 
-1. Tokens are counted over all lines, and each line's are ordered from the rarest.
-2. Of lines with the same tokens only the first goes on.
+1. Of lines with the same text only the first goes on.
+2. Tokens are counted over all these lines, and each line's are ordered from the rarest.
 3. Similar lines share a token of their prefixes. A semi-join on these, under the filters, leaves
    the few suspects that have any partner, without listing a pair.
 4. Each suspect is verified against the first suspect of each token. That settles floods of variants.
@@ -26,7 +26,7 @@ from seasonvar.workspace import pinned
 
 # The white space between the tokens of a line.
 SEPARATORS = " \t\x0b\x0c\r"
-RARITY_SLOTS = 2**20
+RARITY_SLOT_BITS = 20
 
 # A token with over one in so many of all uses is too busy to be joined on without a salt.
 _BUSY_SHARE = 32_768
@@ -56,23 +56,28 @@ FROM lines LEFT JOIN repeats ON place = (doc_id, line_no) GROUP BY doc_id
 """
 
 
-def _blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(SEPARATORS)) == ""
-
-
 def _lines(rows: DataFrame) -> DataFrame:
     """Each ``line`` that takes part, with its place."""
     lines = rows.where("id IS NOT NULL").select(
         "id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    return lines.where(~_blank(F.col("line")))
+    return lines.where(F.btrim("line", F.lit(SEPARATORS)) != "")
+
 
+def _later_copies(lines: DataFrame) -> DataFrame:
+    """The places of the lines whose very text, by a 128-bit hash, has come before."""
+    digest = F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("digest")
+    digests = pinned(lines.select(digest, F.struct(*_PLACE).alias("place")))
+    copies = with_totals(digests, "digest", "place", first=(F.min, "place"))
+    return pinned(copies.where("place != first").select("place.*"))
 
-def _tokens() -> Column:
+
+def _pieces() -> Column:
+    """The tokens of ``line`` with their repeats, and an empty piece wherever separators meet."""
     line = F.lower("line")
     for separator in SEPARATORS[1:]:
         line = F.replace(line, F.lit(separator), F.lit(" "))
-    return F.array_remove(F.split(line, " "), "")
+    return F.split(line, " ")
 
 
 def _level(uses: Column) -> Column:
@@ -80,51 +85,53 @@ def _level(uses: Column) -> Column:
     return F.ceil(F.log2(uses) * 2)
 
 
-def _rarities(lines: DataFrame, slots: int) -> DataFrame:
+def _rarities(lines: DataFrame, slot_bits: int) -> DataFrame:
     """One row: the ``levels`` of use of each hash slot's tokens, and the level that is ``busy``.
 
     Any order of tokens gives the same matches. Counting by slot keeps the table at a fixed size, so
     that lines can be ordered where they lie, without shuffling their tokens.
     """
-    used = lines.select(F.explode_outer(_tokens()).alias("token")).select(
-        F.pmod(F.xxhash64("token"), F.lit(slots)).alias("slot")
-    )
-    counts = used.union(lines.sparkSession.range(slots)).groupBy("slot").count()
+    used = lines.select(F.explode_outer(_pieces()).alias("token"))
+    slots = used.selectExpr(f"xxhash64(token) >>> {64 - slot_bits} AS slot")
+    counts = slots.union(lines.sparkSession.range(2**slot_bits)).groupBy("slot").count()
     in_order = F.sort_array(F.collect_list(F.col("slot") * 128 + _level(F.col("count"))))
     return pinned(
         counts.agg(
-            F.transform(in_order, lambda packed: (packed % 128).cast("tinyint")).alias("levels"),
+            F.transform(in_order, lambda packed: (packed % 128).cast("int")).alias("levels"),
             _level(F.greatest(F.sum("count") / _BUSY_SHARE, F.lit(64))).alias("busy"),
         )
     )
 
 
-def _first_lines(lines: DataFrame, rarities: DataFrame, slots: int, share: Fraction) -> DataFrame:
-    """The first line with each set of tokens: its place, ``size``, ``prefix`` and bitmaps.
+def _prefix_entries(
+    lines: DataFrame, rarities: DataFrame, slot_bits: int, share: Fraction
+) -> DataFrame:
+    """A row per line and ``key`` of its prefix, with the line's ``size`` and bitmaps.
 
-    A token's key is its level of use followed by its hash. Each key flips one bit of ``bitmap``, and
-    half of the keys flip one of ``half_bitmap`` too.
+    A token's key is its level of use followed by its hash. Each token flips one bit of ``bitmap``, and
+    half of them flip one of ``half_bitmap`` too.
     """
-    hashes = F.array_distinct(F.transform(_tokens(), lambda token: F.xxhash64(token)))
+    hashes = F.array_distinct(F.transform(_pieces(), lambda token: F.xxhash64(token)))
     hashed = lines.select(
-        *_PLACE, hashes.alias("hashes"), rarities.select("levels").scalar().alias("levels")
+        *_PLACE,
+        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
+        rarities.select("levels").scalar().alias("levels"),
     )
-    keys = f"transform(hashes, h -> shiftleft(bigint(levels[pmod(h, {slots})]), 56) | (h >>> 8))"
-    keyed = hashed.selectExpr(*_PLACE, f"sort_array({keys}) AS keys")
-    least_overlap = f"(size(keys) * {share.numerator}L - 1) div {share.denominator} + 1"
+    key = f"shiftleft(bigint(levels[h >>> {64 - slot_bits}]), 56) | h & {2**56 - 1}"
+    keyed = hashed.selectExpr(*_PLACE, f"sort_array(transform(hashes, h -> {key})) AS keys")
     described = keyed.selectExpr(
-        "struct(id, line_no) AS place",
-        "xxhash64(keys) AS digest",
+        *_PLACE,
+        "keys",
         "size(keys) AS size",
         "aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(1L, int(key & 63))) AS bitmap",
-        f"""if(size(keys) >= {_LONG_LINE},
-            aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(key >> 6 & 1, int(key & 63))),
-            0L) AS half_bitmap""",
-        f"transform(slice(keys, 1, int(size(keys) - ({least_overlap}) + 1)), key -> key >> 24) AS prefix",
+        f"""if(size(keys) < {_LONG_LINE}, 0L,
+            aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(key >> 6 & 1L, int(key & 63)))
+        ) AS half_bitmap""",
     )
-    same_tokens = described.groupBy("digest", "size", "bitmap", "half_bitmap", "prefix")
-    firsts = same_tokens.agg(F.min("place").alias("place"))
-    return pinned(firsts.select("place.*", "size", "bitmap", "half_bitmap", "prefix"))
+    least_overlap = f"(size * {share.numerator}L - 1) div {share.denominator} + 1"
+    prefix = F.expr(f"slice(keys, 1, int(size - ({least_overlap}) + 1))")
+    entries = described.select("*", F.posexplode(prefix).alias("position", "key"))
+    return entries.select(F.shiftright("key", 24).alias("key"), *_ENTRY)
 
 
 def _may_match(share: Fraction) -> Column:
@@ -141,19 +148,18 @@ def _may_match(share: Fraction) -> Column:
     )
 
 
-def _suspects(firsts: DataFrame, busy_level: int, share: Fraction) -> DataFrame:
-    """The prefix entries that pass the filters with some other line's, and those of busy tokens."""
-    entries = firsts.select("*", F.posexplode("prefix").alias("position", "key")).select("key", *_ENTRY)
+def _suspects(entries: DataFrame, busy_level: int, share: Fraction) -> DataFrame:
+    """The entries that pass the filters with some other line's, and all those of busy tokens.
+
+    The latter meet only themselves. Both sides of the join are the same rows, shuffled once.
+    """
     busy = F.shiftright("key", 32) > busy_level
-    quiet = entries.where(~busy)
-    partnered = quiet.alias("a").join(
-        quiet.alias("b").hint("merge"),
-        F.expr("a.key = b.key")
-        & _may_match(share)
-        & F.expr("a.id != b.id OR a.line_no != b.line_no"),
-        "left_semi",
-    )
-    suspects = partnered.union(entries.where(busy))
+    salted = entries.withColumn("salt", F.when(busy, F.hash(*_PLACE).bitwiseOR(1)).otherwise(0))
+    other_line = F.expr("a.id != b.id OR a.line_no != b.line_no OR a.salt != 0")
+    # One expression, so that no filter is inferred from it for one side only.
+    passes = F.coalesce((_may_match(share) | F.expr("a.salt != 0")) & other_line, F.lit(False))
+    meet = F.expr("a.key = b.key AND a.salt = b.salt")
+    suspects = salted.alias("a").join(salted.alias("b").hint("merge"), meet & passes, "left_semi")
     return pinned(suspects.select("key", F.struct(*_ENTRY).alias("entry")))
 
 
@@ -176,7 +182,8 @@ def _near_repeats(lines: DataFrame, suspects: DataFrame, share: Fraction) -> Dat
     """The places of the suspects that are similar to an earlier one."""
     places = suspects.select("entry.id", "entry.line_no").distinct()
     sets = lookup_join(lines, places, _PLACE, "left_semi")
-    sets = pinned(sets.select(*_PLACE, F.array_distinct(_tokens()).alias("tokens")).distinct())
+    tokens = F.array_remove(F.array_distinct(_pieces()), "").alias("tokens")
+    sets = pinned(sets.select(*_PLACE, tokens).distinct())
 
     led = pinned(with_totals(suspects, "key", "entry", first=(F.min, "entry"), n=(F.sum, F.lit(1))))
     settled = _verified(led.selectExpr("entry AS a", "first AS b"), sets, share)
@@ -195,7 +202,7 @@ def remove_repeated_lines(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
-    rarity_slots: int = RARITY_SLOTS,
+    slot_bits: int = RARITY_SLOT_BITS,
 ) -> DataFrame:
     """Per row: its id, its text without the repeated lines, ``n_lines`` and ``n_removed``.
 
@@ -203,27 +210,25 @@ def remove_repeated_lines(
     Jaccard similarity with those of an earlier line, by id and line number, is ``threshold`` or more,
     whether or not that line stays. Blank lines stay. A null text is one empty line. A row with a null
     id is left as it is and takes no part. Rows that share an id are one document: a line number
-    stays in all of them or in none. Ids are whole numbers.
+    goes from all of them or from none. Ids are whole numbers. Rarity is counted in ``2**slot_bits``
+    slots, of which a larger vocabulary wants more.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     share = Fraction(str(threshold))
     rows = ids_and_texts(docs, id_col, text_col)
-    lines = _lines(rows)
-    rarities = _rarities(lines, rarity_slots)
-    firsts = _first_lines(lines, rarities, rarity_slots, share)
-    suspects = _suspects(firsts, rarities.select("busy").first().busy, share)
-    staying = lookup_join(
-        firsts.select(*_PLACE), _near_repeats(lines, suspects, share), _PLACE, "left_anti"
-    )
-    staying = pinned(staying.groupBy("id").agg(F.collect_set("line_no").alias("staying")))
-
-    split = lookup_join(rows, staying, ["id"], "left").select(
-        "id", F.split("text", "\n").alias("lines"), F.expr("coalesce(staying, array()) AS staying")
+    copies = _later_copies(_lines(rows))
+    lines = lookup_join(_lines(rows), copies, _PLACE, "left_anti")
+    rarities = _rarities(lines, slot_bits)
+    entries = _prefix_entries(lines, rarities, slot_bits, share)
+    suspects = _suspects(entries, rarities.select("busy").first().busy, share)
+    removed = copies.union(_near_repeats(_lines(rows), suspects, share))
+    removed = pinned(removed.groupBy("id").agg(F.collect_set("line_no").alias("removed")))
+
+    split = lookup_join(rows, removed, ["id"], "left").selectExpr(
+        "id", r"split(text, '\n') AS lines", "coalesce(removed, array()) AS removed"
     )
-    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-    exempt = F.filter(numbers, lambda at: F.col("id").isNull() | _blank(F.col("lines")[at]))
-    kept = F.sort_array(F.array_union(F.array_intersect(numbers, "staying"), exempt))
+    kept = F.expr("array_except(sequence(0, size(lines) - 1), removed)")
     return split.withColumn("kept", kept).select(
         F.col("id").alias(id_col),
         F.array_join(F.transform("kept", lambda at: F.col("lines")[at]), "\n").alias(text_col),
