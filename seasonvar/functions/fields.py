@@ -1,4 +1,4 @@
-"""Fields of a semicolon-separated line, for checks that must see what a CSV reader hides.
+"""Fields of a semicolon-separated line.
 
 A field wholly in double quotes may hold semicolons. Empty fields count, trailing ones too.
 """
@@ -18,13 +18,20 @@ def field_count(line: Column) -> Column:
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(";"))) + 1
 
 
-def split_fields(line: Column) -> Column:
-    """All fields of the line, without their quotes; empty ones are null."""
-    fields = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(f";({_QUOTED_FIELD}|[^;]*+)"))
+def written_fields(line: Column) -> Column:
+    """All fields of the line as they are written, quotes included."""
+    pattern = F.lit(f";({_QUOTED_FIELD}|[^;]*+)")
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(";"), line), pattern)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ";"))
+
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        text = F.when(field.rlike(r"\A" + _QUOTED_FIELD), inner).otherwise(field)
-        return F.when(text != "", text)
+def field_value(field: Column) -> Column:
+    """A written field without its quotes; null if it is empty."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.rlike(r"\A" + _QUOTED_FIELD)
+    return F.nullif(F.when(is_quoted, inner).otherwise(field), F.lit(""))
 
-    return F.transform(fields, unquoted)
+
+def split_fields(line: Column) -> Column:
+    """The values of all fields of the line."""
+    return F.transform(written_fields(line), field_value)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from seasonvar.operators.cleaning import sanitize_columns
 from seasonvar.sources import files
-from seasonvar.sources.datasets import read_csv, write_parquet
+from seasonvar.sources.datasets import write_parquet
+from seasonvar.sources.export_reader import read_csv
 
 
 def convert_csv(spark: SparkSession, source: str, target: str) -> None:

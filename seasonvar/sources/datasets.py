@@ -8,12 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seasonvar.sources.layout import (
-    CENSUS_FIELDS,
-    EXPORT_SEPARATOR,
-    WEATHER_FIELDS,
-    with_archive_names,
-)
+from seasonvar.sources.export_reader import read_csv
+from seasonvar.sources.layout import CENSUS_FIELDS, WEATHER_FIELDS, with_archive_names
 
 FORMATS = ("parquet", "csv")
 OUTPUT_SEPARATOR = ","
@@ -21,14 +17,6 @@ OUTPUT_SEPARATOR = ","
 # Quotes are escaped by doubling them, which leaves backslashes ordinary characters.
 _CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
 
-# Every file's header is checked, so one with another column order fails instead of mixing values.
-EXPORT_OPTIONS = {
-    **_CSV_DIALECT,
-    "sep": EXPORT_SEPARATOR,
-    "enforceSchema": "false",
-    "recursiveFileLookup": "true",
-}
-
 
 def dataset_path(stem: str, file_format: str) -> str:
     if file_format not in FORMATS:
@@ -36,15 +24,6 @@ def dataset_path(stem: str, file_format: str) -> str:
     return f"{stem}.{file_format}"
 
 
-def read_csv(spark: SparkSession, path: str, separator: str = EXPORT_SEPARATOR) -> DataFrame:
-    """Read a CSV file, or all files below a folder, as text columns named by the header.
-
-    Empty fields are null, short lines are padded, long lines are cut and blank lines are skipped.
-    As everywhere in Spark, a carriage return ends a line and control characters count as blank.
-    """
-    return spark.read.options(**EXPORT_OPTIONS).csv(path, sep=separator)
-
-
 def read_dataset(spark: SparkSession, stem: str, file_format: str = "parquet") -> DataFrame:
     path = dataset_path(stem, file_format)
     return read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)

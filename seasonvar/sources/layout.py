@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
 
 from seasonvar.functions.names import safe_name
 
@@ -48,11 +47,6 @@ DELIVERY_SCHEMA = "delivery_id bigint, received_at timestamp_ntz, withdrawn bool
 )
 
 
-def export_schema(fields: Mapping[str, str]) -> StructType:
-    """An all-text schema under the export's own headers."""
-    return StructType([StructField(header, StringType()) for header in fields])
-
-
 def with_archive_names(frame: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Give the archive's names to columns that still carry a raw or sanitized export header.
 

@@ -8,13 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from seasonvar.sources.datasets import EXPORT_OPTIONS
-from seasonvar.sources.layout import (
-    DELIVERY_SCHEMA,
-    WEATHER_FIELDS,
-    export_schema,
-    with_archive_names,
-)
+from seasonvar.sources.export_reader import export_rows
+from seasonvar.sources.layout import DELIVERY_SCHEMA, EXPORT_SEPARATOR, WEATHER_FIELDS
 from seasonvar.workspace import scratch_path
 
 # Spark would otherwise ignore a file whose time lies a week behind that of the newest one.
@@ -36,8 +31,8 @@ def watch_exports(
 
     A file has to appear whole, for example by being moved there.
     """
-    reader = _file_stream(spark, files_per_batch).schema(export_schema(fields))
-    return with_archive_names(reader.options(**EXPORT_OPTIONS).csv(folder), fields)
+    header, names = EXPORT_SEPARATOR.join(fields), list(fields.values())
+    return export_rows(lambda: _file_stream(spark, files_per_batch), folder, header, names)
 
 
 def watch_deliveries(

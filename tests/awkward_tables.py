@@ -44,11 +44,10 @@ SCHEMAS = {
 
 ODD_NAMES = [
     "", " ", " Padded ", "padded", "\tTabbed", "Café", "Café", "Semi;colon", "Com,ma",
-    "Back\\slash\\", "#hash", "\U0001f30d Globe", "～ Wave", "null",
-]
-UNEXPORTABLE_NAMES = [
-    'Quo"te', '"', "Two\nlines", "Two\r\nlines", "Carriage\rreturn", "\x01Bell\x07",
+    "Back\\slash\\", "#hash", "\U0001f30d Globe", "～ Wave", "null", "Carriage\rreturn",
+    "\x01Bell\x07",
 ]
+UNEXPORTABLE_NAMES = ['Quo"te', '"', "Two\nlines", "Two\r\nlines"]
 ODD_NUMBERS = [
     None, "", " ", ".", "-.5", "5.", "+7", " 281.5\t", "-3.9", "0", "999.9", "285,65", "1e3", "NaN",
     "mq", "1 200", "1.2.3", "12 .5", "-", "2147483648", "\x01281", "٢٨١", " 281",
@@ -127,7 +126,7 @@ def _export(rng: random.Random, fields: dict[str, str], rows: list[tuple]) -> li
 
     header = ";".join(fields)
     texts = [line(row) for row in rows if not set(row) & set(UNEXPORTABLE_NAMES)]
-    texts += ["", " \t", header, ";", '""', "lonely", texts[0] + ";one;too many"] * 3
+    texts += ["", " \t", header, ";", '""', "lonely", "\x1a", texts[0] + ";one;too many"] * 3
     rng.shuffle(texts)
     third = len(texts) // 3
     files = {

@@ -8,19 +8,24 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import StorageLevel
 
 from seasonvar import cli
-from seasonvar.jobs import convert
+from seasonvar.jobs import cluster, convert
 from seasonvar.jobs.cluster import ClusterJob, SparseHistory, convert_and_cluster, run_cluster_job
 from seasonvar.jobs.convert import convert_csv
 from seasonvar.jobs.quarantine import quarantine
 from seasonvar.operators.cleaning import NameCollision
 from seasonvar.operators.clustering import ClusterModel, NothingToCluster
+from seasonvar.plans import steps
 from seasonvar.plans.exports import sanitized_column_names
-from seasonvar.sources.datasets import read_csv
+from seasonvar.sources.export_reader import read_csv
 from seasonvar.sources.exports import restore_files
 from seasonvar.sources.files import OverlappingPaths
-from seasonvar.workspace import STORAGE_LEVELS
+from seasonvar.sources.layout import WEATHER_FIELDS
+from seasonvar.streaming.ingest import ExportIngest
+from seasonvar.streaming.sources import watch_exports
+from seasonvar.workspace import STORAGE_LEVELS, pinned
 from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows, query
 
@@ -68,6 +73,11 @@ def written_lines(folder: str) -> list[list[str]]:
     return [row for part in parts for row in csv.reader(part.read_text("utf-8").splitlines())]
 
 
+def cached_levels(spark) -> list[StorageLevel]:
+    levels = [rdd.getStorageLevel() for rdd in spark.sparkContext._jsc.getPersistentRDDs().values()]
+    return [StorageLevel(it.useDisk(), it.useMemory(), False, it.deserialized()) for it in levels]
+
+
 def codecs(folder: str) -> set[str]:
     footers = [pq.read_metadata(part) for part in Path(folder).glob("*.parquet")]
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
@@ -98,6 +108,51 @@ def test_the_storage_level_changes_nothing_and_leaves_no_cache(spark, job, level
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
 
 
+@pytest.mark.parametrize("level", STORAGE_LEVELS)
+def test_the_fit_and_the_labels_share_one_cached_scan(spark, job, monkeypatch, level):
+    fit, seen = cluster.fit_clusters, []
+
+    def fit_and_spoil_the_input(points, settings):
+        model = fit(points, settings)
+        seen.extend(cached_levels(spark))
+        # From here on, a second scan of the readings would find none.
+        Path(f"{job.weather}.csv").write_text(WEATHER.splitlines()[0], encoding="utf-8")
+        return model
+
+    monkeypatch.setattr(cluster, "fit_clusters", fit_and_spoil_the_input)
+    assert_same_rows(run_cluster_job(spark, replace(job, storage_level=level)), [ALPHA, TWIN])
+    assert getattr(StorageLevel, level) in seen
+
+
+@pytest.mark.parametrize("level", STORAGE_LEVELS)
+def test_cached_features_come_out_of_the_cache(spark, awkward_folder, monkeypatch, level):
+    seen = []
+    monkeypatch.setattr(steps, "pinned", lambda rows: seen.append(rows.storageLevel) or pinned(rows))
+    assert steps.cached_features(spark, awkward_folder, level).count() > 0
+    assert seen == [getattr(StorageLevel, level)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_damaged_lines_give_one_row_each_in_batch_and_in_a_stream(spark, tmp_path, line_end):
+    header, landing = ";".join(WEATHER_FIELDS), tmp_path / "landing"
+    # Damaged on purpose, each line with the fields that it starts with.
+    lines = {
+        "1;2018-01-01;Al\rpha;01001;280": ["1", "2018-01-01", "Al\rpha", "01001", "280"],
+        "\x01": ["\x01"],
+        "\x1a": ["\x1a"],
+        "2;;Wide" + ";x" * 21_000: ["2", None, "Wide", *"x" * 10],
+        '\x00;"";"Semi;colon"': ["\x00", None, "Semi;colon"],
+        header: list(WEATHER_FIELDS),
+    }
+    landing.mkdir()
+    (landing / "a.csv").write_bytes(line_end.join([header, " \t", *lines, "", header]).encode())
+    rows = [(*fields, *[None] * (13 - len(fields))) for fields in [*lines.values(), lines[header]]]
+    assert read_csv(spark, str(landing)).columns == list(WEATHER_FIELDS)
+    assert_same_rows(read_csv(spark, str(landing)), rows)
+    ingested = ExportIngest(spark, f"{tmp_path}/job").catch_up(watch_exports(spark, str(landing)))
+    assert_same_rows(ingested.select("entity", "code"), [row[2:4] for row in rows if row[2]])
+
+
 def test_a_small_result_is_one_file(spark, configure, job):
     configure("spark.sql.shuffle.partitions", "50")
     run_cluster_job(spark, job)
