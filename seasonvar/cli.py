@@ -17,7 +17,7 @@ from seasonvar.jobs.convert import convert_csv
 from seasonvar.jobs.corrections import CorrectedStatistics
 from seasonvar.jobs.quarantine import quarantine
 from seasonvar.jobs.sample import write_town_sample
-from seasonvar.operators.census import POPULATION_THRESHOLD, monthly_statistics
+from seasonvar.operators.census import POPULATION_THRESHOLD, large_town_statistics
 from seasonvar.operators.cleaning import clean_census
 from seasonvar.operators.clustering import KMeansSettings
 from seasonvar.plans import analyses
@@ -111,7 +111,7 @@ def _sample(arguments: Namespace) -> None:
 
 
 def _correct(arguments: Namespace) -> None:
-    statistics = partial(monthly_statistics, census=clean_census(_census(arguments)))
+    statistics = partial(large_town_statistics, census=clean_census(_census(arguments)))
     store = CorrectedStatistics(_session(), arguments.store, statistics)
     store.load(_weather(arguments))
     store.apply(_session().read.parquet(arguments.deliveries))

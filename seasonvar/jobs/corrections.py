@@ -9,17 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonvar.functions.parsing import written_day
-from seasonvar.operators.cleaning import named_readings
-from seasonvar.operators.joins import lookup_join, thinned
-from seasonvar.operators.statistics import TOWN_YEAR_MONTH
+from seasonvar.functions.parsing import whole_number, written_day
+from seasonvar.operators.statistics import CODE_YEAR_MONTH, TOWN_YEAR_MONTH, summarize
 from seasonvar.sources import files
 from seasonvar.sources.keyed_table import DELETED, KeyedTable
 from seasonvar.sources.layout import REPORT_COLUMNS
-from seasonvar.workspace import pinned
+from seasonvar.workspace import persisted
 
 IDENTITY = ("station_id", "obs_date")
 RECENCY = ("received_at", "delivery_id")
@@ -28,29 +26,47 @@ MONTHLY_SCHEMA = (
     "avg_reading double, min_reading int, max_reading int"
 )
 
-_NAME = "communes__name_"
-_ARCHIVE_SCHEMA = ", ".join(f"{name} string" for name in REPORT_COLUMNS) + ", period int"
+_TYPED = ", ".join(f"{name} string" for name in REPORT_COLUMNS) + ", reading int"
+_ARCHIVE_SCHEMA = f"{_TYPED}, replaced boolean"
 _CORRECTION_SCHEMA = (
-    f"{_ARCHIVE_SCHEMA}, received_at timestamp_ntz, delivery_id bigint, withdrawn boolean"
+    f"{_TYPED}, period int, received_at timestamp_ntz, delivery_id bigint, withdrawn boolean"
 )
+_TOWN_PERIOD = ["entity", "period"]
+_COUNT_KEY = [*_TOWN_PERIOD, "code", "reading"]
+_COUNT_SCHEMA = "entity string, period int, code string, reading int, copies bigint, as_of bigint"
 _UNDATED = 0
+_CACHE = "MEMORY_AND_DISK"
 
 
-def _with_period(reports: DataFrame) -> DataFrame:
-    """Add ``period``, the month as yyyymm. All versions of a reading have the same one."""
+def _typed(reports: DataFrame) -> DataFrame:
+    """Add ``reading``, and the month as yyyymm, ``period``, which a reading's versions all share."""
     period = F.coalesce(F.year("_day") * 100 + F.month("_day"), F.lit(_UNDATED))
-    dated = reports.withColumn("_day", written_day("obs_date"))
+    dated = reports.withColumns({"_day": written_day("obs_date"), "reading": whole_number("temperature")})
     return dated.withColumn("period", period).drop("_day")
 
 
+def _with_year_and_month(rows: DataFrame) -> DataFrame:
+    dated = F.when(F.col("period") != _UNDATED, F.col("period"))
+    return rows.withColumns({"year": F.floor(dated / 100).cast("int"), "month": dated % 100})
+
+
+def _counted(readings: DataFrame, copies: Column) -> DataFrame:
+    """The named readings under the columns of ``_COUNT_KEY``, each standing for some ``copies``."""
+    return readings.where("communes__name_ IS NOT NULL").select(
+        F.col("communes__name_").alias("entity"),
+        "period",
+        F.col("communes__code_").alias("code"),
+        "reading",
+        copies.cast("bigint").alias("copies"),
+    )
+
+
 def _periods_of(rows: DataFrame) -> list[int]:
     """The periods that occur. Years have four digits, which bounds this list."""
     return sorted(row.period for row in rows.select("period").distinct().collect())
 
 
-def _within(rows: DataFrame, periods: Sequence[int] | None) -> DataFrame:
-    if periods is None:
-        return rows
+def _within(rows: DataFrame, periods: Sequence[int]) -> DataFrame:
     return rows.where(f"period IN ({', '.join(map(str, periods)) or 'null'})")
 
 
@@ -63,93 +79,105 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 class ReadingStore:
-    """The archive, written once, and the corrections to it, which are applied when it is read.
+    """The archive, in a folder per month, and the deliveries that count, in a table of their own.
 
-    A merge therefore writes only its own batch. Withdrawals are kept, so that an older delivery
-    that comes late cannot revive a reading. Files are sorted by month, which lets a read of some
-    months skip the rest, and deliveries for months that the archive lacks never meet it in a join.
+    A merge writes only its own batch, and a read sets aside the archive rows that recent batches
+    replace. After ``max_unfolded`` batches, the months that they touch are written anew with those
+    rows marked, so that reads need no join for them. Withdrawals are kept for good, so that an older
+    delivery that comes late cannot revive a reading.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_unfolded: int = 16) -> None:
         self.spark = spark
-        self.archive_path = f"{folder}/archive"
+        self.max_unfolded = max_unfolded
         self.corrections = KeyedTable(
             spark, f"{folder}/corrections", _CORRECTION_SCHEMA, IDENTITY, precedence=RECENCY
         )
-        self._archive_periods: list[int] | None = None
+        self._archive = f"{folder}/archive"
 
     def load(self, archive: DataFrame) -> None:
         """Store the archive, unless an earlier run has done so."""
-        if not files.is_complete(self.spark, self.archive_path):
-            stored = _with_period(archive.select(*REPORT_COLUMNS)).sortWithinPartitions("period")
-            stored.write.options(**files.MARK_SUCCESS).parquet(self.archive_path, mode="overwrite")
+        if not self._editions():
+            typed = _typed(archive.select(*REPORT_COLUMNS))
+            self._write_edition(typed.withColumn("replaced", F.lit(False)), 0)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Merge a batch of new readings, corrections and withdrawals, all or nothing."""
         batch = latest_deliveries(deliveries.select(*REPORT_COLUMNS, *RECENCY, "withdrawn"))
-        self.corrections.upsert(_with_period(batch).sortWithinPartitions("period"))
-
-    def read(
-        self, periods: Sequence[int] | None = None, names: DataFrame | None = None
-    ) -> DataFrame:
-        """The current readings with their ``period``; ``delivery_id`` is null for archive rows.
-
-        The read can be limited to some periods. ``names`` says which pairs of name and period are
-        needed; the others are left out where that is cheap.
-        """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if names is None else thinned(rows, names, names.columns)
-
-        corrections = self.corrections.read(narrow=lambda rows: _within(rows, periods))
-        current = wanted(corrections.where("NOT withdrawn").drop("received_at", "withdrawn"))
-        archived = self._archived(periods)
-        if not archived:
-            return current
-        corrected = _within(self.corrections.stored_rows(), archived).select(*IDENTITY)
-        archive = wanted(_within(self._archive(), archived))
-        untouched = lookup_join(archive, corrected, IDENTITY, "left_anti")
-        return untouched.unionByName(current, allowMissingColumns=True)
-
-    def periods_changed_since(self, version: int) -> list[int]:
-        """The months with a delivery after ``version``."""
-        return _periods_of(self.corrections.changes(after=version))
-
-    def names_changed_since(self, version: int, periods: Sequence[int]) -> DataFrame:
-        """Each name and ``period`` that a later delivery gave a reading to or took one from."""
-        changes = self.corrections.changes(after=version)
-        # Hashes are far smaller than identities, and a false match costs only a needless refresh.
-        identity = F.xxhash64(*IDENTITY)
-
-        def replaced_in(rows: DataFrame, months: Sequence[int]) -> DataFrame:
-            hashes = _within(changes, months).select(identity.alias("hash"))
-            return lookup_join(_within(rows, months), hashes, {"hash": identity}, "left_semi")
-
-        versions = [changes]
-        if version > 0:
-            versions.append(replaced_in(self.corrections.stored_rows(version), periods))
-        if archived := self._archived(periods):
-            versions.append(replaced_in(self._archive(), archived))
-        names = reduce(DataFrame.union, [rows.select(_NAME, "period") for rows in versions])
-        return names.dropna().distinct()
-
-    def _archive(self) -> DataFrame:
-        return self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(self.archive_path)
-
-    def _archived(self, periods: Sequence[int] | None) -> list[int]:
-        """Those of the periods that the archive has readings for."""
-        if self._archive_periods is None and files.is_complete(self.spark, self.archive_path):
-            self._archive_periods = _periods_of(self._archive())
-        held = self._archive_periods or []
-        return held if periods is None else sorted(set(held) & set(periods))
+        self.corrections.upsert(_typed(batch).sortWithinPartitions("period"))
+        if self.corrections.version() - self._folded() >= self.max_unfolded:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the months that were corrected since the last time anew, and no others."""
+        version, recent = self.corrections.version(), self.corrections.changes(self._folded())
+        if self._editions() and version > self._folded():
+            corrected = recent.select(*IDENTITY, F.lit(True).alias("corrected")).distinct()
+            months = self.archived(_periods_of(recent)).join(corrected, list(IDENTITY), "left")
+            replaced = F.col("replaced") | F.col("corrected").isNotNull()
+            self._write_edition(months.withColumn("replaced", replaced).drop("corrected"), version)
+
+    def read(self) -> DataFrame:
+        """The current readings with their ``period``; ``delivery_id`` is null for archive rows."""
+        untouched = self.archived().where("NOT replaced")
+        if self.corrections.version() > self._folded():
+            recent = self.corrections.changes(after=self._folded())
+            untouched = untouched.join(recent, list(IDENTITY), "left_anti")
+        current = self.corrections.read().where("NOT withdrawn")
+        both = untouched.unionByName(current, allowMissingColumns=True)
+        return both.select(*REPORT_COLUMNS, "period", "delivery_id")
+
+    def archived(self, periods: Sequence[int] | None = None) -> DataFrame:
+        """The rows that were loaded, replaced or not. Only the given months' files are opened."""
+        schema, seen = f"{_ARCHIVE_SCHEMA}, period int", set()
+        parts = [self.spark.createDataFrame([], schema).limit(0)]
+        for edition in self._editions():
+            folder = f"{self._archive}/{edition}"
+            held = {name for name in files.children(self.spark, folder) if name.startswith("period=")}
+            wanted = held if periods is None else held & {f"period={period}" for period in periods}
+            if paths := [f"{folder}/{name}" for name in sorted(wanted - seen)]:
+                reader = self.spark.read.schema(schema).option("basePath", folder)
+                parts.append(reader.parquet(*paths))
+            seen |= held
+        return reduce(lambda left, right: left.union(right), parts)
+
+    def count_changes(self, version: int, periods: Sequence[int]) -> DataFrame:
+        """How merge ``version``, of these ``periods``, changed the ``copies`` of each named reading."""
+        batch = self.corrections.changes(version - 1, version)
+        earlier = _within(self.corrections.stored_rows(version - 1), periods)
+        earlier = latest_deliveries(earlier.join(batch, list(IDENTITY), "left_semi"))
+        pairs = batch.select(*IDENTITY, F.struct("*").alias("new")).join(
+            earlier.select(*IDENTITY, F.struct(*batch.columns).alias("old")), list(IDENTITY), "left"
+        )
+        new, old = (F.struct(*[F.col(f"{side}.{name}") for name in RECENCY]) for side in ("new", "old"))
+        winning = pairs.where(F.col("old").isNull() | (new > old))
+        both_sides = winning.selectExpr("stack(2, new, 1, old, -1) AS (report, sign)")
+        delivered = both_sides.select("report.*", "sign").where("NOT withdrawn")
+        first_corrected = batch.join(earlier, list(IDENTITY), "left_anti")
+        taken_back = self.archived(periods).join(first_corrected, list(IDENTITY), "left_semi")
+        return _counted(delivered, F.col("sign")).union(_counted(taken_back, F.lit(-1)))
+
+    def _editions(self) -> list[int]:
+        """Newest first, the versions of the corrections at which months of the archive were written."""
+        numbers = sorted(map(int, files.children(self.spark, self._archive)), reverse=True)
+        return [n for n in numbers if files.is_complete(self.spark, f"{self._archive}/{n}")]
+
+    def _folded(self) -> int:
+        return max(self._editions(), default=0)
+
+    def _write_edition(self, rows: DataFrame, edition: int) -> None:
+        writer = rows.hint("rebalance", "period").write.options(**files.MARK_SUCCESS)
+        writer.parquet(f"{self._archive}/{edition}", mode="overwrite", partitionBy="period")
 
 
 class CorrectedStatistics:
     """Monthly statistics per town, kept in step with a :class:`ReadingStore`.
 
-    ``statistics`` turns typed readings into one summary per name, year and month. A minimum cannot
-    be taken back by arithmetic, so the town-months that a batch touches are computed again from
-    their readings; all others stay as they are stored.
+    A minimum cannot be taken back by arithmetic, but a count can. So a table counts how often each
+    reading occurs per name, code and month. A correction adds one to a count and takes one from
+    another, and the town-months that it touches are summed up again from their counts.
+
+    ``statistics`` turns summaries per code, name, year and month into one per name, year and month.
     """
 
     def __init__(
@@ -158,14 +186,18 @@ class CorrectedStatistics:
         self.spark = spark
         self.statistics = statistics
         self.readings = ReadingStore(spark, f"{folder}/readings")
+        self.counts = KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, _COUNT_KEY)
         self.table = KeyedTable(spark, f"{folder}/monthly", MONTHLY_SCHEMA, TOWN_YEAR_MONTH)
         self._progress = f"{folder}/refreshed"
 
     def load(self, archive: DataFrame) -> None:
         """Store the archive and its statistics before the first batch, unless that is done."""
         self.readings.load(archive)
+        if self.counts.version() == 0:
+            counts = _counted(self.readings.archived(), F.lit(1)).groupBy(*_COUNT_KEY)
+            self._store_counts(counts.agg(F.sum("copies").alias("copies")), as_of=0)
         if self.table.version() == 0:
-            self.table.upsert(self.statistics(named_readings(archive)))
+            self.table.upsert(self._summed_up(self.counts.read()))
 
     def apply(self, deliveries: DataFrame) -> None:
         """Merge a batch and bring the statistics up to date. Doing so twice changes nothing."""
@@ -175,29 +207,42 @@ class CorrectedStatistics:
     def refresh(self) -> None:
         """Catch up with every merge since the last refresh, also one that a stop cut short."""
         done = max(map(int, files.children(self.spark, self._progress)), default=0)
-        merged = self.readings.corrections.version()
-        periods = self.readings.periods_changed_since(done)
-        if periods:
-            touched = pinned(self.readings.names_changed_since(done, periods))
-            rows = self.readings.read(periods, touched)
-            self.table.upsert(_or_deleted(self.statistics(named_readings(rows)), touched))
-        files.touch(self.spark, f"{self._progress}/{merged}")
+        for version in range(done + 1, self.readings.corrections.version() + 1):
+            if periods := _periods_of(self.readings.corrections.changes(version - 1, version)):
+                self._follow(version, periods)
+            files.touch(self.spark, f"{self._progress}/{version}")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _summed_up(self, counts: DataFrame) -> DataFrame:
+        present = _with_year_and_month(counts.where("copies > 0"))
+        return self.statistics(summarize(present, CODE_YEAR_MONTH, copies="copies"))
+
+    def _store_counts(self, counts: DataFrame, as_of: int) -> None:
+        self.counts.upsert(counts.withColumn("as_of", F.lit(as_of)).sortWithinPartitions("period"))
+
+    def _follow(self, version: int, periods: Sequence[int]) -> None:
+        changes = self.readings.count_changes(version, periods).groupBy(*_COUNT_KEY)
+        with persisted(changes.agg(F.sum("copies").alias("change")), _CACHE) as changes:
+            touched = changes.select(*_TOWN_PERIOD).distinct()
+            stored = self.counts.read(
+                narrow=lambda rows: _within(rows, periods).join(touched, _TOWN_PERIOD, "left_semi")
+            )
+            # A count that an interrupted refresh has stored already holds its change.
+            due = f"if(max(as_of) = {version}, 0, coalesce(sum(change), 0))"
+            counts = stored.unionByName(changes, allowMissingColumns=True).groupBy(*_COUNT_KEY)
+            counts = counts.agg(
+                F.expr(f"coalesce(sum(copies), 0) + {due} AS copies"), F.expr(f"{due} AS change")
+            )
+            with persisted(counts, _CACHE):
+                self._store_counts(counts.where("change != 0"), version)
+                self.table.upsert(_or_deleted(self._summed_up(counts), touched))
+
 
 def _or_deleted(statistics: DataFrame, touched: DataFrame) -> DataFrame:
     """A row for every touched town-month: its new statistics, or a deletion if it has none left."""
-    period = F.col("period")
-    fresh = statistics.withColumn(
-        "period", F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(_UNDATED))
-    )
-    dated = F.when(period != _UNDATED, period)
-    return (
-        touched.withColumnRenamed(_NAME, "entity")
-        .join(fresh.drop("year", "month"), ["entity", "period"], "left")
-        .withColumns(
-            {"year": F.floor(dated / 100), "month": dated % 100, DELETED: F.isnull("readings")}
-        )
-    )
+    period = F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(_UNDATED))
+    fresh = statistics.withColumn("period", period).drop("year", "month")
+    rows = _with_year_and_month(touched).join(fresh, _TOWN_PERIOD, "left")
+    return rows.withColumn(DELETED, F.isnull("readings"))

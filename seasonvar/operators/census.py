@@ -15,6 +15,7 @@ from seasonvar.functions.parsing import whole_number
 from seasonvar.operators.cleaning import filter_not_null, filter_threshold
 from seasonvar.operators.joins import lookup_join
 from seasonvar.operators.statistics import (
+    CODE_YEAR_MONTH,
     TOWN_YEAR_MONTH,
     combine,
     interannual_variability,
@@ -85,11 +86,19 @@ def large_town_summaries(
     return repeated(join_towns(summaries, large_towns(census, threshold)))
 
 
+def large_town_statistics(
+    summaries: DataFrame, census: DataFrame, threshold: float = POPULATION_THRESHOLD
+) -> DataFrame:
+    """From summaries per code, name, year and month, those per name of the large towns."""
+    return combine(repeated(join_towns(summaries, large_towns(census, threshold))), TOWN_YEAR_MONTH)
+
+
 def monthly_statistics(
     readings: DataFrame, census: DataFrame, threshold: float = POPULATION_THRESHOLD
 ) -> DataFrame:
     """One summary per name, year and month of the large towns. Towns sharing a name merge."""
-    return combine(large_town_summaries(readings, census, threshold=threshold), TOWN_YEAR_MONTH)
+    summaries = summarize(readings, CODE_YEAR_MONTH)
+    return large_town_statistics(summaries, census, threshold)
 
 
 def town_month_features(

@@ -140,13 +140,3 @@ def lookup_join(
     """
     join = _broadcast_join if _may_broadcast(lookup, size) else _spread_join
     return join(facts, lookup, on, how, null_safe)
-
-
-def thinned(facts: DataFrame, lookup: DataFrame, on: Keys) -> DataFrame:
-    """Drop the facts that have no match if the lookup can be broadcast, and otherwise none.
-
-    For callers that discard those rows later anyway, and would gain nothing from a shuffle here.
-    """
-    if not _may_broadcast(lookup, "auto"):
-        return facts
-    return _broadcast_join(facts, lookup, on, "left_semi", null_safe=False)

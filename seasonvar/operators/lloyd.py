@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from seasonvar.operators.ranking import rows_at
 from seasonvar.operators.statistics import DEVIATIONS, TOWN_MONTH
 from seasonvar.workspace import persisted
 
-# How much costlier than a fresh fit a continued one may be before it is given up.
-STALE_COST_RATIO = 1.1
+# The share of the cost that a step of a continued fit has to save to be worth taking.
+LEAST_GAIN = 0.01
 
 
 def evenly_spaced_start(
@@ -43,25 +44,46 @@ def evenly_spaced_start(
     return ClusterModel(tuple(features), centres)
 
 
-def _cluster_totals(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Per centre, the number of points nearest to it, followed by the sums of their coordinates.
+class _Labelling(NamedTuple):
+    """What labelling the points with their nearest ``centres`` shows, per centre."""
 
-    Each partition returns one small row. NumPy does the labelling because an expression over the
-    centres would have to be planned and compiled again for every pass.
+    centres: np.ndarray
+    means: np.ndarray
+    costs: np.ndarray
+    losses: np.ndarray  # what the cost would rise by without the centre
+    farthest: np.ndarray
+
+
+def _label(points: DataFrame, centres: np.ndarray) -> _Labelling:
+    """One pass over the points, in which each partition returns one small row.
+
+    NumPy does the labelling because an expression over the centres would have to be planned and
+    compiled again for every pass.
     """
-    shape = (len(centres), 1 + centres.shape[1])
+    k, dimensions = centres.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
+        totals, reach, farthest = np.zeros((k, 3 + dimensions)), np.zeros(k), centres.copy()
         for batch in batches:
             axes = [column.to_numpy() for column in batch.columns]
             squared = sum((axis[:, None] - along) ** 2 for axis, along in zip(axes, centres.T))
-            labels = (squared <= squared.min(axis=1, keepdims=True) + NOISE).argmax(axis=1)
-            totals += np.transpose([np.bincount(labels, w, len(centres)) for w in (None, *axes)])
-        yield pa.record_batch({"totals": [totals.ravel()]})
-
-    partitions = points.mapInArrow(add_up, "totals array<double>").collect()
-    return np.sum([row.totals for row in partitions], axis=0).reshape(shape)
+            least, second = np.sort(squared, axis=1)[:, [0, min(1, k - 1)]].T
+            labels = (squared <= least[:, None] + NOISE).argmax(axis=1)
+            weights = (None, least, second - least, *axes)
+            totals += np.transpose([np.bincount(labels, own, k) for own in weights])
+            np.maximum.at(reach, labels, least)
+            outermost = np.flatnonzero(least == reach[labels])
+            farthest[labels[outermost]] = np.transpose(axes)[outermost]
+        yield pa.record_batch({"found": [np.column_stack([reach, farthest, totals]).ravel()]})
+
+    rows = points.mapInArrow(add_up, "found array<double>").collect()
+    reach, farthest, totals = np.split(
+        np.reshape([row.found for row in rows], (len(rows), k, -1)), [1, 1 + dimensions], axis=2
+    )
+    sizes, costs, losses, sums = np.hsplit(totals.sum(axis=0), [1, 2, 3])
+    means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+    outermost = farthest[reach[..., 0].argmax(axis=0), np.arange(k)]
+    return _Labelling(centres, means, costs[:, 0], losses[:, 0], outermost)
 
 
 def refine(
@@ -83,24 +105,55 @@ def refine(
     arranged = training_layout(points, keys, count).select(*start.features)
     with persisted(arranged, "MEMORY_AND_DISK_DESER"):
         for _ in range(max_labellings - 1):
-            sizes, sums = np.hsplit(_cluster_totals(arranged, centres), [1])
-            means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+            means = _label(arranged, centres).means
             if np.array_equal(means, centres):
                 break
             centres = means
     return replace(start, centres=tuple(map(tuple, centres.tolist())))
 
 
+def _saves_enough(before: _Labelling, after: _Labelling) -> bool:
+    return after.costs.sum() < (1 - LEAST_GAIN) * before.costs.sum()
+
+
+def _settled(points: DataFrame, centres: np.ndarray, max_labellings: int) -> _Labelling:
+    """Move the centres to their points' means for as long as that pays."""
+    latest = _label(points, centres)
+    for _ in range(max_labellings - 1):
+        before, latest = latest, _label(points, latest.means)
+        if not _saves_enough(before, latest):
+            break
+    return latest
+
+
 def continue_fit(
-    points: DataFrame, previous: ClusterModel, settings: KMeansSettings
+    points: DataFrame,
+    previous: ClusterModel,
+    settings: KMeansSettings,
+    keys: Sequence[str] = TOWN_MONTH,
 ) -> ClusterModel:
     """Move the centres of an earlier fit to cached or pinned points, keeping the clusters' numbers.
 
-    Moved centres can get stuck where outliers used to be. A fresh fit shows when they have, and its
-    centres then take over, under the numbers of the nearest earlier ones.
+    Only while there are fewer than ``k`` centres is the fit a fresh one. Moved centres can get stuck
+    where outliers used to be, so the least useful one is then sent to the farthest point of the
+    costliest cluster, for as long as that lowers the cost.
     """
-    fresh = fit_clusters(points, settings, previous.features).numbered_like(previous)
     if len(previous.centres) < settings.k:
-        return fresh
-    moved = refine(points, previous, settings.max_iterations)
-    return moved if moved.cost(points) <= STALE_COST_RATIO * fresh.cost(points) else fresh
+        return fit_clusters(points, settings, previous.features, keys).numbered_like(previous)
+    count = points.count()
+    if count == 0:
+        return previous
+    arranged = training_layout(points, keys, count).select(*previous.features)
+    with persisted(arranged, "MEMORY_AND_DISK_DESER"):
+        best = _settled(arranged, np.array(previous.centres), settings.max_iterations)
+        for _ in range(settings.k - 1):
+            costliest = best.costs.argmax()
+            spare = next(label for label in np.argsort(best.losses) if label != costliest)
+            centres = best.means.copy()
+            centres[spare] = best.farthest[costliest]
+            trial = _settled(arranged, centres, settings.max_iterations)
+            if not _saves_enough(best, trial):
+                break
+            best = trial
+    moved = replace(previous, centres=tuple(map(tuple, best.means.tolist())))
+    return moved.numbered_like(previous)

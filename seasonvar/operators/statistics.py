@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 TOWN_MONTH = ("entity", "month")
 TOWN_YEAR_MONTH = ("entity", "year", "month")
+CODE_YEAR_MONTH = ("code", *TOWN_YEAR_MONTH)
 STATISTICS = ("avg_reading", "min_reading", "max_reading")
 DEVIATIONS = ("std_avg", "std_min", "std_max")
 MONTHS = range(1, 13)

@@ -17,7 +17,7 @@ from seasonvar.operators.census import (
 )
 from seasonvar.operators.cleaning import clean_observations
 from seasonvar.operators.components import identity_groups
-from seasonvar.operators.joins import lookup_join, thinned
+from seasonvar.operators.joins import lookup_join
 from seasonvar.operators.statistics import (
     TOWN_MONTH,
     TOWN_YEAR_MONTH,
@@ -245,21 +245,17 @@ def sparse_town_months(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Reports that the archive holds more than once, and whether their temperatures disagree.
 
-    Most reports occur once, and are set aside by counting hashes of their station and time. The
-    versions of the others are told apart by their temperature and a 128-bit fingerprint of the
-    other values, so that wide rows and long remarks stay out of every shuffle.
+    A report's versions are told apart by their temperature and a 128-bit fingerprint of the other
+    values, so that wide rows and long remarks stay out of the shuffles.
     """
     report = ["station_id", "obs_date"]
     raw = Tables(spark, folder).read("weather_obs").dropna(subset=report)
-    hashes = raw.groupBy(F.xxhash64(*report).alias("hash")).count()
-    suspects = pinned(hashes.where(F.col("count") > 1).select("hash"))
     others = [name for name in raw.columns if name not in (*report, "temperature")]
     # The hash skips nulls, so their places are added to it.
     content = ", ".join([*others, *[f"isnull({name})" for name in others]])
     halves = [f"xxhash64({half}, {content}) AS half_{half}" for half in (0, 1)]
     slim = raw.selectExpr(*report, "temperature", *halves)
-    candidates = thinned(slim, suspects, {"hash": F.xxhash64(*report)})
-    versions = candidates.groupBy(*slim.columns).count()
+    versions = slim.groupBy(*slim.columns).count()
     reports = (
         versions.withColumn("degrees", decimal_number("temperature"))
         .groupBy(*report)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonvar.jobs.census_store import CensusStore
 from seasonvar.jobs.corrections import CorrectedStatistics, ReadingStore
 from seasonvar.operators.batches import in_batches
-from seasonvar.operators.census import monthly_statistics
+from seasonvar.operators.census import large_town_statistics
 from seasonvar.plans.tables import Tables
 from seasonvar.workspace import scratch_path
 
@@ -39,10 +41,8 @@ def monthly_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Each batch recomputes only the town-months that it gives a reading to or takes one from.
     """
     tables = Tables(spark, folder)
-    census = tables.census()
-    store = CorrectedStatistics(
-        spark, scratch_path(spark, "monthly"), lambda readings: monthly_statistics(readings, census)
-    )
+    statistics = partial(large_town_statistics, census=tables.census())
+    store = CorrectedStatistics(spark, scratch_path(spark, "monthly"), statistics)
     store.load(tables.read("weather_obs"))
     for batch in _feed_batches(tables):
         store.apply(batch)

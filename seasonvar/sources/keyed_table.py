@@ -83,9 +83,10 @@ class KeyedTable:
         """The rows that make up the table, losers included, for checks that need no shuffle."""
         return self._scan(self._live(version)).select(*self.schema.names)
 
-    def changes(self, after: int) -> DataFrame:
-        """Every row upserted since version ``after``, whether it won or not."""
+    def changes(self, after: int, until: int | None = None) -> DataFrame:
+        """Every row upserted since version ``after`` and up to ``until``, whether it won or not."""
         later = [c for c in self._folders() if c.version > after and c.kind == "changes"]
+        later = [commit for commit in later if until is None or commit.version <= until]
         complete = [commit for commit in later if files.is_complete(self.spark, commit.path)]
         return self._scan(complete).select(*self.schema.names)
 

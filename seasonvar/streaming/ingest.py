@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +16,8 @@ _READINGS = "obs_date date, entity string, code string, reading int, year int, m
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each ``delivery_id`` once, however late it comes again.
-
-    Streaming deduplication sends all copies of an id to one task. Copies are therefore thinned out
-    within each Arrow batch first, so that a flood of redeliveries does not reach the shuffle.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("delivery_id").to_numpy(zero_copy_only=False)
-            yield batch.take(np.unique(ids, return_index=True)[1])
-
-    return deliveries.mapInArrow(without_copies, deliveries.schema).dropDuplicates(["delivery_id"])
+    """Each ``delivery_id`` once, however late it comes again."""
+    return deliveries.dropDuplicates(["delivery_id"])
 
 
 def _standing_readings(deliveries: DataFrame) -> DataFrame:

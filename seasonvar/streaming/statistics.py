@@ -4,36 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from seasonvar.functions.parsing import whole_number
 from seasonvar.jobs.corrections import MONTHLY_SCHEMA, CorrectedStatistics
-from seasonvar.operators.census import POPULATION_THRESHOLD, large_towns
+from seasonvar.operators.census import POPULATION_THRESHOLD, join_towns, large_towns
 from seasonvar.operators.cleaning import named_readings
 from seasonvar.operators.clustering import ClusterModel, KMeansSettings
 from seasonvar.operators.joins import lookup_join
 from seasonvar.operators.lloyd import continue_fit
 from seasonvar.operators.statistics import (
+    CODE_YEAR_MONTH,
     DEVIATIONS,
     TOWN_MONTH,
     TOWN_YEAR_MONTH,
+    combine,
     dated_and_measured,
     interannual_variability,
+    repeated,
     summarize,
     with_history,
 )
 from seasonvar.sources import files
 from seasonvar.sources.keyed_table import KeyedTable
 from seasonvar.streaming.base import StreamJob
-from seasonvar.workspace import persisted, pinned
+from seasonvar.workspace import persisted
 
+_SUMMARY_SCHEMA = (
+    "code string, entity string, year int, month int, observations bigint, readings bigint, "
+    "total double, min_reading int, max_reading int"
+)
 _FEATURE_SCHEMA = "entity string, month int, " + ", ".join(f"{name} double" for name in DEVIATIONS)
 
 
 class LiveMonthlyStatistics(StreamJob):
     """Keeps the monthly statistics of the large towns current while raw readings stream in.
 
-    Spark's state holds one running summary per name, year and month. Each batch stores the
-    summaries that it changed, as whole values, so a batch that is run again counts nothing twice.
+    Spark's state holds one running summary per code, name, year and month, so a busy town is reduced
+    before any shuffle, and only summaries meet the census. Each batch stores those that it changed,
+    as whole values, so a batch that is run again counts nothing twice.
     """
 
     def __init__(
@@ -45,19 +53,18 @@ class LiveMonthlyStatistics(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.towns = large_towns(census, threshold).select("town", "copies")
-        self.monthly = KeyedTable(spark, f"{folder}/monthly", MONTHLY_SCHEMA, TOWN_YEAR_MONTH)
+        self.summaries = KeyedTable(spark, f"{folder}/summaries", _SUMMARY_SCHEMA, CODE_YEAR_MONTH)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        towns = pinned(self.towns)
-        matched = lookup_join(named_readings(stream), towns, {"town": whole_number("code")})
-        running = summarize(matched, TOWN_YEAR_MONTH, copies="copies")
+        running = summarize(named_readings(stream), CODE_YEAR_MONTH)
         return running.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.monthly.upsert(changed)
+        self.summaries.upsert(repeated(join_towns(changed, self.towns)))
 
     def read(self) -> DataFrame:
-        return self.monthly.read()
+        monthly = combine(self.summaries.read(), TOWN_YEAR_MONTH)
+        return monthly.select(*StructType.fromDDL(MONTHLY_SCHEMA).names)
 
 
 class LiveVariability(LiveMonthlyStatistics):
@@ -68,14 +75,15 @@ class LiveVariability(LiveMonthlyStatistics):
         return KeyedTable(self.spark, f"{self.folder}/features", _FEATURE_SCHEMA, TOWN_MONTH)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        before = self.monthly.version()
+        before = self.summaries.version()
         super()._store(changed, batch_id)
-        touched = self.monthly.changes(after=before).select(*TOWN_MONTH)
+        touched = self.summaries.changes(after=before).select(*TOWN_MONTH)
 
         def of_touched(rows: DataFrame) -> DataFrame:
             return lookup_join(rows, touched, TOWN_MONTH, "left_semi", null_safe=True)
 
-        self.features.upsert(interannual_variability(self.monthly.read(narrow=of_touched)))
+        monthly = combine(self.summaries.read(narrow=of_touched), TOWN_YEAR_MONTH)
+        self.features.upsert(interannual_variability(monthly))
 
     def read(self) -> DataFrame:
         return self.features.read()
@@ -128,7 +136,7 @@ class LiveCorrectedStatistics(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.store = CorrectedStatistics(
-            spark, folder, lambda readings: dated_and_measured(summarize(readings, TOWN_YEAR_MONTH))
+            spark, folder, lambda by_code: dated_and_measured(combine(by_code, TOWN_YEAR_MONTH))
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -163,6 +163,16 @@ def test_a_continued_fit_keeps_the_clusters_numbers(spark, previous, expected):
     assert [centre[0] for centre in model.centres] == pytest.approx(expected)
 
 
+def test_a_fit_is_continued_from_its_own_centres_and_never_made_afresh(spark, monkeypatch):
+    monkeypatch.setattr("seasonvar.operators.lloyd.fit_clusters", None)
+    corners = as_points(spark, [(x, y, 0) for x in (0, 10) for y in (0, 10)])
+    # Both ways to halve a square cost the same, so only the start can decide between them.
+    for start in [((1, 5, 0), (9, 5, 0)), ((5, 9, 0), (5, 1, 0))]:
+        earlier = ClusterModel(DEVIATIONS, tuple(tuple(map(float, centre)) for centre in start))
+        halves = [tuple({1: 0, 9: 10}.get(value, value) for value in centre) for centre in start]
+        assert list(continue_fit(corners, earlier, KMeansSettings(k=2)).centres) == halves
+
+
 def test_standardized_features_are_clustered_well(spark, folder):
     points = points_of(folder)
     positions = np.array([point[2:] for point in points])

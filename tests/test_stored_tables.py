@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from seasonvar.jobs.census_store import CensusStore
 from seasonvar.jobs.corrections import CorrectedStatistics, ReadingStore
-from seasonvar.operators.census import monthly_statistics
+from seasonvar.operators.census import large_town_statistics
 from seasonvar.plans.tables import Tables
 from seasonvar.sources.keyed_table import DELETED, KeyedTable
-from tests.helpers import assert_same_rows, stated_rows
+from tests.helpers import assert_same_rows, physical_plan, stated_rows
 
 ROW = "key string, rank int, value int"
 
@@ -67,17 +69,18 @@ def test_revisions_may_come_in_any_order_and_twice(spark, tables, tmp_path):
     assert_same_rows(store.read(), stated_rows(tables.folder, "census_upsert"))
 
 
-def test_deliveries_may_come_in_any_order_and_twice(spark, tables, tmp_path):
+@pytest.mark.parametrize("max_unfolded", [3, 16])
+def test_deliveries_may_come_in_any_order_and_twice(spark, tables, tmp_path, max_unfolded):
     for batch in shuffled_batches(tables.read("weather_feed"), "delivery_id"):
-        store = ReadingStore(spark, str(tmp_path))
+        store = ReadingStore(spark, str(tmp_path), max_unfolded)
         store.load(tables.read("weather_obs"))
         store.merge(batch)
     assert_same_rows(store.read().drop("period"), stated_rows(tables.folder, "observation_upsert"))
 
 
 def stored_statistics(tables: Tables, folder) -> CorrectedStatistics:
-    census = tables.census()
-    store = CorrectedStatistics(tables.spark, str(folder), lambda r: monthly_statistics(r, census))
+    statistics = partial(large_town_statistics, census=tables.census())
+    store = CorrectedStatistics(tables.spark, str(folder), statistics)
     store.load(tables.read("weather_obs"))
     return store
 
@@ -87,18 +90,63 @@ def test_statistics_catch_up_after_a_stop_between_merge_and_refresh(tables, tmp_
     stored_statistics(tables, tmp_path).apply(first)
     stored_statistics(tables, tmp_path).readings.merge(second)
     store = stored_statistics(tables, tmp_path)
+    store.readings.compact()
     for batch in rest:
         store.apply(batch)
     expected = stated_rows(tables.folder, "monthly_stats_refresh")
     assert_same_rows(store.read().drop("readings"), expected)
 
 
-def test_a_correction_rewrites_only_the_months_it_touches(spark, tables, tmp_path):
-    store = stored_statistics(tables, tmp_path)
-    loaded = store.table.version()
+def moved_reading(tables: Tables):
+    """A correction that gives one reading of January 2014 to another town."""
     moved = (1, datetime(2021, 1, 1), False, "s0", "2014-01-15", "Stuck 1", "01002", "290")
-    store.apply(spark.createDataFrame([moved], tables.read("weather_feed").schema))
-    rewritten = store.table.changes(after=loaded).select("entity", "year", "month")
-    assert_same_rows(rewritten, [("Stuck 0", 2014, 1), ("Stuck 1", 2014, 1)])
+    return tables.spark.createDataFrame([moved], tables.read("weather_feed").schema)
+
+
+def assert_reading_has_moved(store: CorrectedStatistics) -> None:
     month = store.read().where("entity IN ('Stuck 0', 'Stuck 1') AND year = 2014")
     assert_same_rows(month.drop("readings"), [("Stuck 1", 2014, 1, 285.0, 280, 290)])
+
+
+@pytest.mark.parametrize("broadcasts", ["10MB", "-1"])
+def test_a_correction_costs_only_the_months_it_touches(spark, configure, tables, tmp_path, broadcasts):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    store = stored_statistics(tables, tmp_path)
+    loaded, statistics, summed_up = store.table.version(), store.statistics, []
+    for part in Path(tmp_path, "readings/archive").rglob("*.parquet"):
+        if part.parent.name != "period=201401":
+            # Corrupted on purpose: opening another month's file fails the test.
+            part.write_bytes(b"not Parquet")
+    store.statistics = lambda summaries: summed_up.extend(summaries.collect()) or statistics(summaries)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    checkpoints = set(shared.rglob("rdd-*"))
+
+    store.apply(moved_reading(tables))
+    rewritten = store.table.changes(after=loaded).select("entity", "year", "month")
+    assert_same_rows(rewritten, [("Stuck 0", 2014, 1), ("Stuck 1", 2014, 1)])
+    assert [(row.entity, row.year, row.month) for row in summed_up] == [("Stuck 1", 2014, 1)]
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    assert physical_plan(store.readings.count_changes(1, [201401])).count("/readings/archive/") == 1
+    assert set(shared.rglob("rdd-*")) <= checkpoints
+    assert_reading_has_moved(store)
+
+
+def test_a_stop_between_counts_and_statistics_counts_nothing_twice(tables, tmp_path, monkeypatch):
+    store = stored_statistics(tables, tmp_path)
+    monkeypatch.setattr(store.table, "upsert", lambda rows: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        store.apply(moved_reading(tables))
+    store = stored_statistics(tables, tmp_path)
+    store.refresh()
+    assert_reading_has_moved(store)
+
+
+def test_compaction_rewrites_the_corrected_months_and_spares_reads_the_join(spark, tables, tmp_path):
+    store = ReadingStore(spark, str(tmp_path))
+    store.load(tables.read("weather_obs"))
+    store.merge(moved_reading(tables))
+    before = store.read().collect()
+    store.compact()
+    assert [month.name for month in Path(tmp_path, "archive/1").glob("period=*")] == ["period=201401"]
+    assert "Join" not in physical_plan(store.read())
+    assert_same_rows(store.read(), before)
