@@ -1,26 +1,26 @@
 """Nearest neighbours without comparing all pairs.
 
 Points are rows of ``pool``, ``entity`` and ``position``, an array of doubles; neighbours come from
-the same pool. Space is cut into cells around sampled pivots, and a cell's points are packed into
-blocks of bounded size. Each point is sent to the cells that may hold its neighbours, Spark joins
-these visits to the blocks, and NumPy measures one block against its visitors. The exact search
-follows Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce" (VLDB 2012).
+the same pool. Spark brings together blocks of bounded size, and NumPy measures within them. In few
+dimensions each point visits the cells that may hold its neighbours, which is exact. In many, where
+hardly a cell can be ruled out, neighbours are introduced to each other until enough are right (Dong
+et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures", WWW 2011).
 """
 
 from __future__ import annotations
 
-import math
 import sys
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonvar.functions.numbers import RANKING_DECIMALS, for_ranking
+from seasonvar.functions.numbers import NOISE, RANKING_DECIMALS, for_ranking
+from seasonvar.operators.cells import CELL, Cells, packed
 from seasonvar.operators.joins import lookup_join
 from seasonvar.workspace import pinned
 
@@ -29,19 +29,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_CELL = 96
 POINTS_PER_BLOCK = 1_024
-MAX_CELLS = 65_536
 TRIAL_POINTS = 400
 
-_TIE = 2 * 10.0**-RANKING_DECIMALS
 _SLACK = 1e-12
 _FAR = 1e100
-_DISTANCES_AT_ONCE = 4_000_000
 _FEW_DIMENSIONS = 8
-_VISITS = "pool int, cell int, visitors array<string>, origins array<double>, radii array<double>"
-_FOUND = "pool int, cell int, entity string, neighbour string, distance double"
+_PROJECTIONS = 3
+_PROJECTED_AXES = 3
+_KEPT_PER_WANTED = 4
+# A round that adds less recall than this has stalled, and the next keeps twice the neighbours.
+_STALLED = 0.02
+_LINKS = "id long, neighbour long, distance double"
 
-Pivots = dict[int, np.ndarray]
-Router = Callable[[int, int, np.ndarray, np.ndarray], Iterable[tuple[int, np.ndarray]]]
+
+class Metric(NamedTuple):
+    """How a Euclidean distance is reported, and within what gap two may be reported as equal."""
+
+    reported: Callable[[Column], Column] = for_ranking
+    tie: float = 2 * 10.0**-RANKING_DECIMALS
 
 
 def _squared_distances(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -52,138 +57,64 @@ def _squared_distances(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.maximum(lengths - 2 * origins @ targets.T, 0)
 
 
-def _nearest_pivots(origins: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    chunks = np.array_split(origins, 1 + len(origins) * len(pivots) // _DISTANCES_AT_ONCE)
-    nearest = (np.argpartition(_squared_distances(c, pivots), count - 1, axis=1) for c in chunks)
-    return np.vstack([indices[:, :count].copy() for indices in nearest])
-
-
-def _closest(origins: np.ndarray, targets: np.ndarray, k: int):
+def _closest(origins: np.ndarray, targets: np.ndarray, k: int, tie: float):
     """Index pairs and distances of each origin's ``k + 1`` closest targets, ties included.
 
     One more than ``k`` is kept because the origin may be among the targets.
     """
     squared = _squared_distances(origins, targets)
     last = min(k, len(targets) - 1)
-    reach = np.sqrt(np.partition(squared, last, axis=1)[:, last]) * (1 + _SLACK) + _TIE
+    reach = np.sqrt(np.partition(squared, last, axis=1)[:, last]) * (1 + _SLACK) + tie
     rows, columns = np.nonzero(squared <= reach[:, None] ** 2)
     return rows, columns, np.linalg.norm(origins[rows] - targets[columns], axis=1)
 
 
-def _radii(positions: np.ndarray, k: int) -> np.ndarray:
-    """For each point of a block, a distance within which it is sure to have ``k`` neighbours."""
-    if len(positions) <= k:
-        return np.full(len(positions), _FAR)
-    rows, _, distances = _closest(positions, positions, k)
-    radii = np.zeros(len(positions))
-    np.maximum.at(radii, rows, distances)
-    return radii * (1 + _SLACK) + _TIE
+def _per_row(frame: DataFrame, measure: Callable[..., tuple], schema: str) -> DataFrame:
+    """The columns that ``measure`` makes of each row, one after another."""
 
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if found := [measure(*row) for row in batch.itertuples(index=False)]:
+                yield pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*found)))))
 
-def _drawn(points: DataFrame, count: int, wanted: int, purpose: str) -> list[Row]:
-    """About ``wanted`` of the ``count`` points, drawn by a hash and so the same in every run."""
-    ticket = F.pmod(F.xxhash64(F.lit(purpose), "pool", "entity"), F.lit(max(count, 1)))
-    return points.where(ticket < wanted).collect()
+    return frame.mapInPandas(apply, schema)
 
 
-def _sample_pivots(points: DataFrame, points_per_cell: int) -> Pivots:
-    count = points.count()
-    cells = min(count // points_per_cell, 8 * math.isqrt(count), MAX_CELLS)
-    by_pool = defaultdict(list)
-    for point in _drawn(points, count, cells, "pivots"):
-        by_pool[point.pool].append(point.position)
-    return {pool: np.unique(positions, axis=0) for pool, positions in by_pool.items()}
+def _flat(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("position", F.flatten("position"))
 
 
-def _in_cells(points: DataFrame, pivots: Broadcast) -> DataFrame:
-    """Add each point's ``cell`` and its distance from that cell's pivot."""
+def _with_radii(blocks: DataFrame, k: int, dimensions: int, tie: float) -> DataFrame:
+    """Each point with a ``radius`` within which its own block shows it to have ``k`` neighbours."""
 
-    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pool, rows in batch.groupby("pool"):
-                positions = np.stack(rows["position"].to_numpy())
-                # A pool too small to have drawn a pivot is a single cell.
-                own = pivots.value.get(pool, np.zeros_like(positions[:1]))
-                cells = _nearest_pivots(positions, own, 1)[:, 0]
-                yield rows.assign(cell=cells, offset=np.linalg.norm(positions - own[cells], axis=1))
-
-    schema = "pool int, entity string, position array<double>, cell int, offset double"
-    return points.select("pool", "entity", "position").mapInPandas(locate, schema)
-
-
-def _blocks(located: DataFrame) -> DataFrame:
-    """Pack each cell into evenly filled rows of at most ``POINTS_PER_BLOCK`` points."""
-    cell = Window.partitionBy("pool", "cell").orderBy("entity")
-    whole_cell = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    block = F.row_number().over(cell) % F.ceil(F.count("*").over(whole_cell) / POINTS_PER_BLOCK)
-    packed = (
-        located.withColumn("block", block)
-        .groupBy("pool", "cell", "block")
-        .agg(F.collect_list(F.struct("entity", "position")).alias("members"), F.max("offset"))
-    )
-    return packed.select(
-        "pool",
-        "cell",
-        F.col("members.entity").alias("names"),
-        F.flatten("members.position").alias("positions"),
-        F.col("`max(offset)`").alias("extent"),
-    )
-
-
-def _cell_extents(blocks: DataFrame, pivots: Pivots) -> dict[int, np.ndarray]:
-    """Per pool, how far each cell's points lie from its pivot at most; minus infinity if empty."""
-    extents = {pool: np.full(len(own), -np.inf) for pool, own in pivots.items()}
-    with_pivots = blocks.where(F.col("pool").isin(list(pivots)))
-    for pool, cell, extent in with_pivots.groupBy("pool", "cell").max("extent").collect():
-        extents[pool][cell] = extent
-    return extents
-
-
-def _visits(blocks: DataFrame, k: int, route: Router) -> DataFrame:
-    """One row per block and visited cell, with those of the block's points that go there."""
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pool, home, names, flat in batch.itertuples(index=False):
-                positions = flat.reshape(len(names), -1)
-                radii = _radii(positions, k)
-                yield pd.DataFrame(
-                    (pool, cell, names[going], positions[going].ravel(), radii[going])
-                    for cell, going in route(pool, home, positions, radii)
-                )
+    def measure(pool: int, names: np.ndarray, flat: np.ndarray) -> tuple:
+        positions = flat.reshape(len(names), -1)
+        radii = np.full(len(names), 0.0 if len(names) > k else _FAR)
+        rows, _, distances = _closest(positions, positions, k, tie)
+        np.maximum.at(radii, rows, distances * (1 + _SLACK) + tie)
+        return np.full(len(names), pool), names, radii, *positions.T
 
-    return blocks.select("pool", "cell", "names", "positions").mapInPandas(send, _VISITS)
+    axes = [f"axis_{axis}" for axis in range(dimensions)]
+    schema = ", ".join(["pool int, entity string, radius double", *[f"{a} double" for a in axes]])
+    points = _per_row(blocks.drop("cell"), measure, schema)
+    return points.withColumn("position", F.array(*axes)).drop(*axes)
 
 
-def _search(visits: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+def _measure_meetings(meetings: DataFrame, k: int, tie: float) -> DataFrame:
     """Measure every block against its visitors, and keep the few pairs that may make a top k."""
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for meeting in batch.itertuples(index=False):
-                rows, columns, distances = _closest(
-                    meeting.origins.reshape(len(meeting.visitors), -1),
-                    meeting.positions.reshape(len(meeting.names), -1),
-                    k,
-                )
-                near = distances <= meeting.radii[rows]
-                pairs = meeting.visitors[rows[near]], meeting.names[columns[near]], distances[near]
-                place = np.full(near.sum(), meeting.pool), np.full(near.sum(), meeting.cell)
-                found.append((*place, *pairs))
-            if found:
-                yield pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*found)))))
+    def measure(pool, visitors, origins, radii, names, positions) -> tuple:
+        origins, positions = origins.reshape(len(visitors), -1), positions.reshape(len(names), -1)
+        rows, columns, distances = _closest(origins, positions, k, tie)
+        near = (distances <= radii[rows]) & (visitors[rows] != names[columns])
+        return np.full(near.sum(), pool), visitors[rows[near]], names[columns[near]], distances[near]
 
-    meetings = visits.join(blocks.drop("extent"), ["pool", "cell"])
-    return meetings.mapInPandas(measure, _FOUND).where(F.col("entity") != F.col("neighbour"))
+    return _per_row(meetings, measure, "pool int, entity string, neighbour string, distance double")
 
 
-def _best(found: DataFrame, k: int, distance: Column) -> DataFrame:
-    nearest_first = Window.partitionBy("pool", "entity").orderBy("distance", "neighbour")
-    ranked = found.withColumn("distance", distance).withColumn(
-        "place", F.row_number().over(nearest_first)
-    )
-    return ranked.where(F.col("place") <= k)
+def _nearest(links: DataFrame, k: int, *origin: str) -> DataFrame:
+    nearest_first = Window.partitionBy(*origin).orderBy("distance", "neighbour")
+    return links.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= k)
 
 
 def _once_per_crowd(
@@ -210,122 +141,121 @@ def _once_per_crowd(
     return answers.union(shared.select(*columns))
 
 
-def _within_radius(cells: Broadcast) -> Router:
-    """Visit every cell that the triangle inequality cannot rule out."""
-
-    def route(pool: int, home: int, positions: np.ndarray, radii: np.ndarray):
-        yield home, np.arange(len(positions))
-        if pool not in cells.value:
-            return
-        pivots, extents = cells.value[pool]
-        to_home = np.linalg.norm(positions - pivots[home], axis=1)
-        gaps = np.linalg.norm(pivots - pivots[home], axis=1)
-        reach = (to_home + radii).max() * (1 + _SLACK)
-        for cell in np.flatnonzero(gaps <= reach + np.minimum(reach, extents)):
-            to_cell = np.linalg.norm(positions - pivots[cell], axis=1)
-            margin = _SLACK * (to_cell + radii) ** 2
-            crosses_border = to_cell**2 - to_home**2 <= 2 * gaps[cell] * radii + margin
-            touches_points = to_cell <= (extents[cell] + radii) * (1 + _SLACK)
-            going = np.flatnonzero(crosses_border & touches_points)
-            if cell != home and len(going):
-                yield cell, going
-
-    return route
-
-
 def nearest_neighbours(
-    points: DataFrame, k: int, points_per_cell: int = POINTS_PER_CELL
+    points: DataFrame,
+    k: int,
+    points_per_cell: int = POINTS_PER_CELL,
+    dimensions: int = 3,
+    metric: Metric = Metric(),
 ) -> DataFrame:
-    """The exact ``k`` nearest other points of each point's pool, for positions of few dimensions.
+    """The exact ``k`` nearest other points of each point's pool, in up to six ``dimensions``.
 
-    ``distance`` is Euclidean, to six decimals. ``place`` counts from 1, by distance and then by
-    ``neighbour`` name. A pool with ``k`` points or fewer gives all the others.
+    ``distance`` is by default Euclidean, to six decimals. ``place`` counts from 1, by distance and
+    then by ``neighbour`` name. A pool with ``k`` points or fewer gives all the others.
     """
-    context = points.sparkSession.sparkContext
 
     def search(seated: DataFrame) -> DataFrame:
-        pivots = _sample_pivots(seated, points_per_cell)
-        blocks = pinned(_blocks(_in_cells(seated, context.broadcast(pivots))))
-        extents = _cell_extents(blocks, pivots)
-        cells = context.broadcast({pool: (pivots[pool], extents[pool]) for pool in pivots})
-        found = _search(_visits(blocks, k, _within_radius(cells)), blocks, k)
-        return _best(found, k, for_ranking("distance"))
+        cells = Cells(seated, dimensions, points_per_cell)
+        blocks = pinned(_flat(packed(cells.points, "entity", POINTS_PER_BLOCK, "position")))
+        visits = cells.within_reach(_with_radii(blocks, k, dimensions, metric.tie))
+        visits = _flat(packed(visits, "entity", POINTS_PER_BLOCK, "position", "radius"))
+        meetings = visits.toDF(*CELL, "visitors", "origins", "radii").join(blocks, CELL).drop("cell")
+        found = _measure_meetings(meetings, k, metric.tie)
+        reported = found.withColumn("distance", metric.reported(F.col("distance")))
+        return _nearest(reported, k, "pool", "entity")
 
     return _once_per_crowd(points, k, search)
 
 
-def _recentred(points: DataFrame, pivots: np.ndarray) -> np.ndarray:
-    """Move pivots to the mean of their cells, which evens out cells in many dimensions."""
-    located = _in_cells(points, points.sparkSession.sparkContext.broadcast({0: pivots}))
-    means = ", ".join(f"avg(position[{axis}])" for axis in range(pivots.shape[1]))
-    centres = located.groupBy("cell").agg(F.expr(f"array({means})")).collect()
-    return np.array([centre for _, centre in sorted(centres)])
+def _measure_groups(groups: DataFrame, k: int) -> DataFrame:
+    """Within each group, the links from every member to its ``k`` closest that beat its ``bound``."""
 
+    def measure(ids: np.ndarray, flat: np.ndarray, bounds: np.ndarray) -> tuple:
+        positions = flat.reshape(len(ids), -1)
+        rows, columns, distances = _closest(positions, positions, k, 0)
+        better = (distances < bounds[rows]) & (rows != columns)
+        return ids[rows[better]], ids[columns[better]], distances[better]
 
-def _cells_to_visit(
-    points: DataFrame, blocks: DataFrame, pivots: np.ndarray, k: int, recall: float
-) -> int:
-    """How many of its nearest cells a point must visit to find ``recall`` of its neighbours.
+    return _per_row(_flat(groups.select("id", "position", "bound")), measure, _LINKS)
 
-    A few hundred trial points visit every cell, which shows where their true neighbours are.
-    """
-    trial = _drawn(points, points.count(), TRIAL_POINTS, "trial")
-    positions = {row.entity: np.array(row.position) for row in trial}
-    visitors, origins = np.array(list(positions), object), np.concatenate(list(positions.values()))
-    unlimited = np.full(len(visitors), _FAR)
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pool, cell in batch.itertuples(index=False):
-                yield pd.DataFrame([(pool, cell, visitors, origins, unlimited)])
+def _best_links(links: DataFrame, width: int) -> DataFrame:
+    distinct = links.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
+    return pinned(_nearest(distinct, width, "id"))
+
+
+def _first_groups(points: DataFrame, points_per_cell: int) -> DataFrame:
+    """The cells of a few random projections, and of one that is chance alone and so leaves no gaps."""
+    length = len(points.first().position)
+    directions = np.random.default_rng(0).normal(size=(_PROJECTIONS, _PROJECTED_AXES, length))
+
+    def along(direction: np.ndarray) -> str:
+        return " + ".join(f"position[{axis}] * {weight}D" for axis, weight in enumerate(direction))
 
-    visits = blocks.select("pool", "cell").distinct().mapInPandas(send, _VISITS)
-    truth = _best(_search(visits, blocks, k), k, F.col("distance"))
-    needed = []
-    for entity, cells in truth.groupBy("entity").agg(F.collect_list("cell")).collect():
-        squared = _squared_distances(positions[entity][None], pivots)[0]
-        needed += [(squared <= squared[cell]).sum() for cell in cells]
-    return int(np.quantile(needed, recall, method="higher"))
+    views = [", ".join(map(along, own)) for own in directions]
+    views.append(", ".join(f"double(hash(entity, {axis}))" for axis in range(_PROJECTED_AXES)))
+    listed = ", ".join(f"array({view})" for view in views)
+    projected = pinned(points.selectExpr("id", f"posexplode(array({listed})) AS (pool, position)"))
+    placed = Cells(projected, _PROJECTED_AXES, points_per_cell).points.drop("position")
+    members = placed.join(points.select("id", "position"), "id").withColumn("bound", F.lit(_FAR))
+    return packed(members, "id", POINTS_PER_BLOCK, "position", "bound")
 
 
-def _to_nearest_cells(cells: Broadcast, count: int) -> Router:
-    """Visit the point's own cell and the ``count`` occupied cells with the nearest pivots."""
+def _neighbourhoods(points: DataFrame, links: DataFrame, width: int) -> DataFrame:
+    """Around each point, its neighbours and the nearest ``width`` of those that it is one of."""
+    back = _nearest(links.selectExpr("neighbour AS id", "id AS neighbour", "distance"), width, "id")
+    members = links.unionByName(back).selectExpr("id AS hub", "neighbour AS id").distinct()
+    bounds = links.where(F.col("place") == width).selectExpr("id", "distance AS bound")
+    bounded = points.select("id", "position").join(bounds, "id", "left").fillna(_FAR, ["bound"])
+    member = F.struct("id", "position", "bound")
+    groups = members.join(bounded, "id").groupBy("hub").agg(F.collect_list(member).alias("all"))
+    return groups.select("all.id", "all.position", "all.bound")
+
+
+def _trial_reaches(points: DataFrame, count: int, k: int) -> dict[int, float]:
+    """For about ``TRIAL_POINTS`` points, the true distance of the ``k``-th neighbour."""
+    trial = points.where(F.pmod(F.xxhash64("entity"), F.lit(count)) < TRIAL_POINTS).collect()
+    ids, origins = np.array([row.id for row in trial]), np.array([row.position for row in trial])
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, columns, distances = _closest(origins, np.stack(batch["position"]), k, 0)
+            yield pd.DataFrame({0: ids[rows], 1: batch["id"].to_numpy()[columns], 2: distances})
+
+    links = points.select("id", "position").mapInPandas(measure, _LINKS).where("id != neighbour")
+    return dict(_nearest(links, k, "id").groupBy("id").max("distance").collect())
 
-    def route(_pool: int, home: int, positions: np.ndarray, _radii: np.ndarray):
-        yield home, np.arange(len(positions))
-        numbers, pivots = cells.value
-        if len(numbers):
-            nearest = numbers[_nearest_pivots(positions, pivots, min(count, len(numbers)))]
-            for cell, picks in pd.Series(nearest.ravel()).groupby(nearest.ravel()).indices.items():
-                if cell != home:
-                    yield cell, picks // nearest.shape[1]
 
-    return route
+def _recall(links: DataFrame, reaches: dict[int, float], k: int) -> float:
+    found = links.where(f"place <= {k} AND id IN ({', '.join(map(str, reaches))})").collect()
+    return float(np.mean([link.distance <= reaches[link.id] + NOISE for link in found]))
 
 
 def approximate_neighbours(
-    points: DataFrame, k: int, recall: float = 0.97, points_per_cell: int = POINTS_PER_CELL
+    points: DataFrame, k: int, recall: float = 0.93, points_per_cell: int = 4 * POINTS_PER_CELL
 ) -> DataFrame:
     """``k`` near other points for each ``entity``, for positions of many dimensions; no pools.
 
-    In many dimensions hardly a cell can be ruled out, so each point visits only its nearest cells.
-    Their number is measured on the data, such that about ``recall`` of the returned pairs are true
-    nearest neighbours. The distances returned are exact.
+    Each point keeps a few times ``k`` neighbours, first from its cells. Every round then measures the
+    neighbours of each point against each other, at a cost per point that the number of points does
+    not change. Rounds end once ``recall`` of a few hundred trial points' neighbours are true ones;
+    the default leaves room for chance in promising 90%. The distances returned are exact.
     """
-    context = points.sparkSession.sparkContext
 
     def search(seated: DataFrame) -> DataFrame:
-        pivots = _sample_pivots(seated, points_per_cell)
-        # Visiting k + 1 occupied cells is sure to find k other points.
-        count, needs_choice = k + 1, len(pivots.get(0, ())) > k + 1
-        if needs_choice:
-            pivots = {0: _recentred(seated, pivots[0])}
-        blocks = pinned(_blocks(_in_cells(seated, context.broadcast(pivots))))
-        if needs_choice:
-            count = max(count, _cells_to_visit(seated, blocks, pivots[0], k, recall))
-        occupied = np.flatnonzero(np.isfinite(_cell_extents(blocks, pivots).get(0, [])))
-        cells = context.broadcast((occupied, pivots[0][occupied] if pivots else None))
-        found = _search(_visits(blocks, k, _to_nearest_cells(cells, count)), blocks, k)
-        return _best(found, k, F.col("distance"))
+        seated = pinned(seated.withColumn("id", F.monotonically_increasing_id()))
+        count, width = seated.count(), _KEPT_PER_WANTED * k
+        links = seated.sparkSession.createDataFrame([], f"{_LINKS}, place int")
+        if count > 1:
+            reaches, before = _trial_reaches(seated, count, k), 0.0
+            links = _best_links(_measure_groups(_first_groups(seated, points_per_cell), width), width)
+            while (reached := _recall(links, reaches, k)) < recall:
+                found = _measure_groups(_neighbourhoods(seated, links, width), width // 2)
+                width, before = width * (2 if reached - before < _STALLED else 1), reached
+                links = _best_links(links.drop("place").union(found), width)
+        names = seated.select("id", "pool", "entity")
+        others = seated.selectExpr("id AS other", "entity AS neighbour")
+        best = links.where(F.col("place") <= k).withColumnRenamed("neighbour", "other")
+        return best.join(names, "id").join(others, "other")
 
     return _once_per_crowd(points.withColumn("pool", F.lit(0)), k, search).drop("pool")

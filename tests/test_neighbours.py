@@ -4,10 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seasonvar.operators import neighbours
 from seasonvar.operators.neighbours import approximate_neighbours, nearest_neighbours
 from seasonvar.plans.variability import approx_similar_towns
+from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows, year_profiles
 
 K = 5
@@ -82,5 +84,43 @@ def test_similar_towns_are_close_by_their_whole_year(spark, folder):
     assert_mostly_nearest(result.collect(), year_profiles(folder))
 
 
+def test_similar_towns_are_close_among_many_cells(spark, tmp_path):
+    rng, towns = np.random.default_rng(3), range(2500)
+    # Made-up towns whose months vary by chance alone, which is the hardest case.
+    reports = [
+        ("s", f"{year}-{month}", f"town {town}", "1", str(rng.integers(250, 320)), *[None] * 8)
+        for town in towns
+        for month in range(1, 13)
+        for year in (2015, 2016)
+    ]
+    write_table(tmp_path, "weather_obs", reports)
+    write_table(tmp_path, "census_towns", [("1", "x", "01", "1000", None, None, None)])
+    degrees = np.array([int(report[4]) for report in reports]).reshape(len(towns), 12, 2)
+    profiles = degrees.std(axis=2, ddof=1).repeat(3, axis=1)
+    rows = approx_similar_towns(spark, str(tmp_path)).collect()
+    assert_mostly_nearest(rows, {f"town {town}": profiles[town] for town in towns})
+
+
+@pytest.mark.parametrize(
+    "search, step, sides, dimensions",
+    [
+        (nearest_neighbours, "_measure_meetings", ("visitors", "entity"), 3),
+        (approximate_neighbours, "_measure_groups", ("id", "id"), 12),
+    ],
+)
+def test_pairs_grow_about_as_points_do(spark, monkeypatch, search, step, sides, dimensions):
+    measure, pairs = getattr(neighbours, step), Counter()
+
+    def counting(blocks, *settings):
+        pairs[count] += blocks.agg(F.sum(F.size(sides[0]) * F.size(sides[1]))).first()[0]
+        return measure(blocks, *settings)
+
+    monkeypatch.setattr(neighbours, step, counting)
+    for count in 3000, 12_000:
+        positions = np.abs(np.random.default_rng(4).normal(size=(count, dimensions)))
+        search(as_frame(spark, {0: positions}), K)
+    assert pairs[12_000] <= 6 * pairs[3000]
+
+
 def test_no_towns_have_no_neighbours(spark, empty_folder):
     assert approx_similar_towns(spark, empty_folder).collect() == []
