@@ -15,6 +15,7 @@ from seasonvar.plans import (
     clusters,
     core,
     exports,
+    histories,
     quality,
     steps,
     streams,
@@ -27,7 +28,8 @@ Analysis = Callable[[SparkSession, str], DataFrame]
 
 def analyses() -> dict[str, Analysis]:
     """All analyses by name."""
-    modules = (core, exports, quality, variability, climate, clusters, updates, streams, steps)
+    reports = (exports, quality, variability, climate, histories, clusters)
+    modules = (core, *reports, updates, streams, steps)
     return {
         name: function
         for module in modules
