@@ -83,7 +83,7 @@ class ClusterModel:
     def numbered_like(self, other: ClusterModel) -> ClusterModel:
         """The same centres under the numbers of ``other``'s, matching the nearest pairs first."""
         places: dict[int, Centre] = {}
-        pairs = itertools.product(range(len(other.centres)), self.centres)
+        pairs = itertools.product(range(len(other.centres)), sorted(self.centres))
         for label, centre in sorted(pairs, key=lambda p: math.dist(other.centres[p[0]], p[1])):
             if label not in places and centre not in places.values():
                 places[label] = centre
