@@ -39,9 +39,11 @@ _CACHE = "MEMORY_AND_DISK"
 
 
 def _typed(reports: DataFrame) -> DataFrame:
-    """Add ``reading``, and the month as yyyymm, ``period``, which a reading's versions all share."""
+    """Add ``reading``, and ``period``: the month as yyyymm, which all versions share."""
     period = F.coalesce(F.year("_day") * 100 + F.month("_day"), F.lit(_UNDATED))
-    dated = reports.withColumns({"_day": written_day("obs_date"), "reading": whole_number("temperature")})
+    dated = reports.withColumns(
+        {"_day": written_day("obs_date"), "reading": whole_number("temperature")}
+    )
     return dated.withColumn("period", period).drop("_day")
 
 
@@ -83,8 +85,8 @@ class ReadingStore:
 
     A merge writes only its own batch, and a read sets aside the archive rows that recent batches
     replace. After ``max_unfolded`` batches, the months that they touch are written anew with those
-    rows marked, so that reads need no join for them. Withdrawals are kept for good, so that an older
-    delivery that comes late cannot revive a reading.
+    rows marked, so that reads need no join for them. Withdrawals are kept for good, so that an
+    older delivery that comes late cannot revive a reading.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_unfolded: int = 16) -> None:
@@ -133,7 +135,9 @@ class ReadingStore:
         parts = [self.spark.createDataFrame([], schema).limit(0)]
         for edition in self._editions():
             folder = f"{self._archive}/{edition}"
-            held = {name for name in files.children(self.spark, folder) if name.startswith("period=")}
+            held = {
+                name for name in files.children(self.spark, folder) if name.startswith("period=")
+            }
             wanted = held if periods is None else held & {f"period={period}" for period in periods}
             if paths := [f"{folder}/{name}" for name in sorted(wanted - seen)]:
                 reader = self.spark.read.schema(schema).option("basePath", folder)
@@ -142,14 +146,16 @@ class ReadingStore:
         return reduce(lambda left, right: left.union(right), parts)
 
     def count_changes(self, version: int, periods: Sequence[int]) -> DataFrame:
-        """How merge ``version``, of these ``periods``, changed the ``copies`` of each named reading."""
+        """How merge ``version``, of these ``periods``, changed the ``copies`` of each reading."""
         batch = self.corrections.changes(version - 1, version)
         earlier = _within(self.corrections.stored_rows(version - 1), periods)
         earlier = latest_deliveries(earlier.join(batch, list(IDENTITY), "left_semi"))
         pairs = batch.select(*IDENTITY, F.struct("*").alias("new")).join(
             earlier.select(*IDENTITY, F.struct(*batch.columns).alias("old")), list(IDENTITY), "left"
         )
-        new, old = (F.struct(*[F.col(f"{side}.{name}") for name in RECENCY]) for side in ("new", "old"))
+        new, old = (
+            F.struct(*[F.col(f"{side}.{name}") for name in RECENCY]) for side in ("new", "old")
+        )
         winning = pairs.where(F.col("old").isNull() | (new > old))
         both_sides = winning.selectExpr("stack(2, new, 1, old, -1) AS (report, sign)")
         delivered = both_sides.select("report.*", "sign").where("NOT withdrawn")
@@ -158,7 +164,7 @@ class ReadingStore:
         return _counted(delivered, F.col("sign")).union(_counted(taken_back, F.lit(-1)))
 
     def _editions(self) -> list[int]:
-        """Newest first, the versions of the corrections at which months of the archive were written."""
+        """Newest first, the versions of the corrections at which archive months were written."""
         numbers = sorted(map(int, files.children(self.spark, self._archive)), reverse=True)
         return [n for n in numbers if files.is_complete(self.spark, f"{self._archive}/{n}")]
 

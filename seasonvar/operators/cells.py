@@ -37,7 +37,8 @@ def _descend(points: DataFrame, cuts: DataFrame, axis: int, radius: Column) -> D
     value = F.col("position")[axis]
     parts = F.sequence(_part(value - radius), _part(value + radius))
     within = lookup_join(points, cuts, CELL).withColumn("part", F.explode(parts))
-    return within.withColumn("cell", F.col("cell") * _QUANTILES + F.col("part")).drop("part", "cuts")
+    cell = F.col("cell") * _QUANTILES + F.col("part")
+    return within.withColumn("cell", cell).drop("part", "cuts")
 
 
 class Cells:

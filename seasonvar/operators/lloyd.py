@@ -134,9 +134,9 @@ def continue_fit(
 ) -> ClusterModel:
     """Move the centres of an earlier fit to cached or pinned points, keeping the clusters' numbers.
 
-    Only while there are fewer than ``k`` centres is the fit a fresh one. Moved centres can get stuck
-    where outliers used to be, so the least useful one is then sent to the farthest point of the
-    costliest cluster, for as long as that lowers the cost.
+    Only while there are fewer than ``k`` centres is the fit a fresh one. Moved centres can get
+    stuck where outliers used to be, so the least useful one is then sent to the farthest point of
+    the costliest cluster, for as long as that lowers the cost.
     """
     if len(previous.centres) < settings.k:
         return fit_clusters(points, settings, previous.features, keys).numbered_like(previous)

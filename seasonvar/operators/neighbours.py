@@ -4,7 +4,8 @@ Points are rows of ``pool``, ``entity`` and ``position``, an array of doubles; n
 the same pool. Spark brings together blocks of bounded size, and NumPy measures within them. In few
 dimensions each point visits the cells that may hold its neighbours, which is exact. In many, where
 hardly a cell can be ruled out, neighbours are introduced to each other until enough are right (Dong
-et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures", WWW 2011).
+et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures", WWW
+2011).
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ _FEW_DIMENSIONS = 8
 _PROJECTIONS = 3
 _PROJECTED_AXES = 3
 _KEPT_PER_WANTED = 4
-# A round that adds less recall than this has stalled, and the next keeps twice the neighbours.
+# A pass that adds less recall than this has stalled, and the next keeps twice the neighbours.
 _STALLED = 0.02
 _LINKS = "id long, neighbour long, distance double"
 
@@ -107,7 +108,8 @@ def _measure_meetings(meetings: DataFrame, k: int, tie: float) -> DataFrame:
         origins, positions = origins.reshape(len(visitors), -1), positions.reshape(len(names), -1)
         rows, columns, distances = _closest(origins, positions, k, tie)
         near = (distances <= radii[rows]) & (visitors[rows] != names[columns])
-        return np.full(near.sum(), pool), visitors[rows[near]], names[columns[near]], distances[near]
+        rows, columns = rows[near], columns[near]
+        return np.full(len(rows), pool), visitors[rows], names[columns], distances[near]
 
     return _per_row(meetings, measure, "pool int, entity string, neighbour string, distance double")
 
@@ -159,8 +161,8 @@ def nearest_neighbours(
         blocks = pinned(_flat(packed(cells.points, "entity", POINTS_PER_BLOCK, "position")))
         visits = cells.within_reach(_with_radii(blocks, k, dimensions, metric.tie))
         visits = _flat(packed(visits, "entity", POINTS_PER_BLOCK, "position", "radius"))
-        meetings = visits.toDF(*CELL, "visitors", "origins", "radii").join(blocks, CELL).drop("cell")
-        found = _measure_meetings(meetings, k, metric.tie)
+        meetings = visits.toDF(*CELL, "visitors", "origins", "radii").join(blocks, CELL)
+        found = _measure_meetings(meetings.drop("cell"), k, metric.tie)
         reported = found.withColumn("distance", metric.reported(F.col("distance")))
         return _nearest(reported, k, "pool", "entity")
 
@@ -168,7 +170,7 @@ def nearest_neighbours(
 
 
 def _measure_groups(groups: DataFrame, k: int) -> DataFrame:
-    """Within each group, the links from every member to its ``k`` closest that beat its ``bound``."""
+    """In each group, links from every member to its ``k`` closest that beat its ``bound``."""
 
     def measure(ids: np.ndarray, flat: np.ndarray, bounds: np.ndarray) -> tuple:
         positions = flat.reshape(len(ids), -1)
@@ -185,7 +187,7 @@ def _best_links(links: DataFrame, width: int) -> DataFrame:
 
 
 def _first_groups(points: DataFrame, points_per_cell: int) -> DataFrame:
-    """The cells of a few random projections, and of one that is chance alone and so leaves no gaps."""
+    """The cells of a few random projections, and random groups, which leave no point alone."""
     length = len(points.first().position)
     directions = np.random.default_rng(0).normal(size=(_PROJECTIONS, _PROJECTED_AXES, length))
 
@@ -236,10 +238,10 @@ def approximate_neighbours(
 ) -> DataFrame:
     """``k`` near other points for each ``entity``, for positions of many dimensions; no pools.
 
-    Each point keeps a few times ``k`` neighbours, first from its cells. Every round then measures the
-    neighbours of each point against each other, at a cost per point that the number of points does
-    not change. Rounds end once ``recall`` of a few hundred trial points' neighbours are true ones;
-    the default leaves room for chance in promising 90%. The distances returned are exact.
+    Each point keeps a few times ``k`` neighbours, first from its cells. Every pass then measures
+    the neighbours of each point against each other, at a cost per point that the number of points
+    does not change. Passes end once ``recall`` of a few hundred trial points' neighbours are true
+    ones; the default leaves room for chance in promising 90%. The distances returned are exact.
     """
 
     def search(seated: DataFrame) -> DataFrame:
@@ -248,7 +250,8 @@ def approximate_neighbours(
         links = seated.sparkSession.createDataFrame([], f"{_LINKS}, place int")
         if count > 1:
             reaches, before = _trial_reaches(seated, count, k), 0.0
-            links = _best_links(_measure_groups(_first_groups(seated, points_per_cell), width), width)
+            groups = _first_groups(seated, points_per_cell)
+            links = _best_links(_measure_groups(groups, width), width)
             while (reached := _recall(links, reaches, k)) < recall:
                 found = _measure_groups(_neighbourhoods(seated, links, width), width // 2)
                 width, before = width * (2 if reached - before < _STALLED else 1), reached

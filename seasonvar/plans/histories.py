@@ -40,15 +40,21 @@ def station_neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's monthly anomaly against those of its five nearest, to find faulty sensors.
 
     A station lies at its median coordinates, and an anomaly is a monthly mean less the median of
-    that calendar month's means. ``expected`` is the median anomaly of the ``neighbours`` that report
-    in the month. With three or more of them, a gap of over 10 kelvin is ``suspect``.
+    that calendar month's means. ``expected`` is the median anomaly of the ``neighbours`` that
+    report in the month. With three or more of them, a gap of over 10 kelvin is ``suspect``.
     """
-    measures = [decimal_number(name).alias(name) for name in ("temperature", "latitude", "longitude")]
+    measures = [
+        decimal_number(name).alias(name) for name in ("temperature", "latitude", "longitude")
+    ]
     raw = Tables(spark, folder).read("weather_obs")
     reports = raw.select("station_id", written_day("obs_date").alias("day"), *measures)
     # Grouped before it is filtered, so that nothing is parsed twice.
     summaries = reports.groupBy(
-        "station_id", F.year("day").alias("year"), F.month("day").alias("month"), "latitude", "longitude"
+        "station_id",
+        F.year("day").alias("year"),
+        F.month("day").alias("month"),
+        "latitude",
+        "longitude",
     ).agg(F.count("temperature").alias("readings"), F.sum("temperature").alias("total"))
     summaries = pinned(summaries).dropna().where("abs(latitude) <= 90 AND abs(longitude) <= 180")
 
@@ -57,7 +63,9 @@ def station_neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
         _on_the_globe(*middle).alias("position")
     )
     nearest = nearest_neighbours(
-        places.withColumn("pool", F.lit(0)), NEAREST_STATIONS, metric=Metric(_great_circle_metres, 2)
+        places.withColumn("pool", F.lit(0)),
+        NEAREST_STATIONS,
+        metric=Metric(_great_circle_metres, 2),
     )
 
     month = ["station_id", "year", "month"]
@@ -91,8 +99,9 @@ def filled_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     readings, keys = tables.readings(keep=["region_name"]), [*TOWN_YEAR_MONTH, "region_name"]
     summaries = pinned(dated_and_measured(large_town_summaries(readings, tables.census(), keys)))
-    mentions = summaries.dropna(subset=["region_name"]).groupBy("entity", "region_name").sum("readings")
-    most_named = F.min(F.struct(-F.col("`sum(readings)`"), "region_name"))["region_name"]
+    mentions = summaries.dropna(subset=["region_name"]).groupBy("entity", "region_name")
+    mentions = mentions.agg(F.sum("readings").alias("readings"))
+    most_named = F.min(F.struct(-F.col("readings"), "region_name"))["region_name"]
     regions = mentions.groupBy("entity").agg(most_named.alias("region"))
 
     means = combine(summaries, TOWN_YEAR_MONTH).select(*TOWN_YEAR_MONTH, "avg_reading")
@@ -105,7 +114,9 @@ def filled_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
         .join(means, list(TOWN_YEAR_MONTH), "left")
     )
     mean, normal = F.col("avg_reading"), F.col("normal")
-    months = pinned(months.withColumn("normal", F.median(mean).over(Window.partitionBy(*TOWN_MONTH))))
+    months = pinned(
+        months.withColumn("normal", F.median(mean).over(Window.partitionBy(*TOWN_MONTH)))
+    )
 
     region_month = ["region", "year", "month"]
     anomalies = months.select(*region_month, (mean - normal).alias("anomaly")).dropna()
@@ -137,15 +148,20 @@ def temperature_spells(spark: SparkSession, folder: str) -> DataFrame:
     season = Window.partitionBy("entity", F.month("obs_date"))
 
     def beyond_most(order: Column) -> Column:
-        return (F.rank().over(season.orderBy(order)) - 1) * 100 >= SPELL_PERCENT * F.count("*").over(season)
+        milder = F.rank().over(season.orderBy(order)) - 1
+        return milder * 100 >= SPELL_PERCENT * F.count("*").over(season)
 
-    marked = days.withColumns({"warm": beyond_most(F.asc("high")), "cold": beyond_most(F.desc("low"))})
+    marked = days.withColumns(
+        {"warm": beyond_most(F.asc("high")), "cold": beyond_most(F.desc("low"))}
+    )
     unusual = marked.selectExpr(
-        "entity", "obs_date", "stack(2, 'warm', warm, high, 'cold', cold, low) AS (kind, is_so, extreme)"
+        "entity",
+        "obs_date",
+        "stack(2, 'warm', warm, high, 'cold', cold, low) AS (kind, is_so, extreme)",
     ).where("is_so")
     place = F.row_number().over(Window.partitionBy("entity", "kind").orderBy("obs_date"))
-    runs = unusual.withColumn("run", F.unix_date("obs_date") - place).groupBy("entity", "kind", "run")
-    spells = runs.agg(
+    runs = unusual.withColumn("run", F.unix_date("obs_date") - place)
+    spells = runs.groupBy("entity", "kind", "run").agg(
         F.min("obs_date").alias("first_day"),
         F.max("obs_date").alias("last_day"),
         F.count("*").cast("int").alias("days"),

@@ -53,7 +53,9 @@ def export_rows(new_reader: NewReader, path: str, header: str, names: Sequence[s
     lines = _lines(new_reader, path).where(~is_header).union(copies)
     # Exploded so that a later filter on a field does not split the line a second time.
     split = lines.select(F.explode(F.array(written_fields(line))).alias("fields"))
-    return split.select(*[field_value(F.get("fields", at)).alias(name) for at, name in enumerate(names)])
+    return split.select(
+        *[field_value(F.get("fields", at)).alias(name) for at, name in enumerate(names)]
+    )
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -39,9 +39,9 @@ _FEATURE_SCHEMA = "entity string, month int, " + ", ".join(f"{name} double" for
 class LiveMonthlyStatistics(StreamJob):
     """Keeps the monthly statistics of the large towns current while raw readings stream in.
 
-    Spark's state holds one running summary per code, name, year and month, so a busy town is reduced
-    before any shuffle, and only summaries meet the census. Each batch stores those that it changed,
-    as whole values, so a batch that is run again counts nothing twice.
+    Spark's state holds one running summary per code, name, year and month, so a busy town is
+    reduced before any shuffle, and only summaries meet the census. Each batch stores those that it
+    changed, as whole values, so a batch that is run again counts nothing twice.
     """
 
     def __init__(

@@ -127,7 +127,9 @@ def test_the_fit_and_the_labels_share_one_cached_scan(spark, job, monkeypatch, l
 @pytest.mark.parametrize("level", STORAGE_LEVELS)
 def test_cached_features_come_out_of_the_cache(spark, awkward_folder, monkeypatch, level):
     seen = []
-    monkeypatch.setattr(steps, "pinned", lambda rows: seen.append(rows.storageLevel) or pinned(rows))
+    monkeypatch.setattr(
+        steps, "pinned", lambda rows: seen.append(rows.storageLevel) or pinned(rows)
+    )
     assert steps.cached_features(spark, awkward_folder, level).count() > 0
     assert seen == [getattr(StorageLevel, level)]
 

@@ -109,7 +109,9 @@ def assert_reading_has_moved(store: CorrectedStatistics) -> None:
 
 
 @pytest.mark.parametrize("broadcasts", ["10MB", "-1"])
-def test_a_correction_costs_only_the_months_it_touches(spark, configure, tables, tmp_path, broadcasts):
+def test_a_correction_costs_only_the_months_it_touches(
+    spark, configure, tables, tmp_path, broadcasts
+):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcasts)
     store = stored_statistics(tables, tmp_path)
     loaded, statistics, summed_up = store.table.version(), store.statistics, []
@@ -117,7 +119,9 @@ def test_a_correction_costs_only_the_months_it_touches(spark, configure, tables,
         if part.parent.name != "period=201401":
             # Corrupted on purpose: opening another month's file fails the test.
             part.write_bytes(b"not Parquet")
-    store.statistics = lambda summaries: summed_up.extend(summaries.collect()) or statistics(summaries)
+    store.statistics = (
+        lambda summaries: summed_up.extend(summaries.collect()) or statistics(summaries)
+    )
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     checkpoints = set(shared.rglob("rdd-*"))
 
@@ -141,12 +145,14 @@ def test_a_stop_between_counts_and_statistics_counts_nothing_twice(tables, tmp_p
     assert_reading_has_moved(store)
 
 
-def test_compaction_rewrites_the_corrected_months_and_spares_reads_the_join(spark, tables, tmp_path):
+def test_compaction_rewrites_corrected_months_and_spares_reads_the_join(spark, tables, tmp_path):
     store = ReadingStore(spark, str(tmp_path))
     store.load(tables.read("weather_obs"))
     store.merge(moved_reading(tables))
     before = store.read().collect()
     store.compact()
-    assert [month.name for month in Path(tmp_path, "archive/1").glob("period=*")] == ["period=201401"]
+    assert [
+        month.name for month in Path(tmp_path, "archive/1").glob("period=*")
+    ] == ["period=201401"]
     assert "Join" not in physical_plan(store.read())
     assert_same_rows(store.read(), before)
