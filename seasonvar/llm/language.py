@@ -145,9 +145,12 @@ def identify_languages(
 ) -> DataFrame:
     """Per row: its id, ``lang_pred`` and ``score``, as in :meth:`LanguageModel.identify`.
 
-    A null text is empty. Each row is judged by its text alone, so null and repeated ids pass through.
+    A null text is empty. Each row is judged by its text alone, so null and repeated ids pass
+    through.
     """
-    found = docs.select(column(id_col).alias("id"), model.identify(text_of(text_col)).alias("found"))
+    found = docs.select(
+        column(id_col).alias("id"), model.identify(text_of(text_col)).alias("found")
+    )
     return found.select(F.col("id").alias(id_col), "found.*")
 
 
@@ -157,7 +160,9 @@ def keep_identified(
     """The rows in a language that the model knows, with a score of ``min_score`` or more.
 
     The default keeps a text that is half in one language and half in another. Texts without a
-    letter always go, and so does every text if the model has learned no language.
+    letter always go. A model that has learned no language has no ground to reject any other.
     """
+    if not model.languages:
+        return docs.where(text_of(text_col).rlike(r"\p{L}"))
     score = model.identify(text_of(text_col))["score"]
     return docs.where(score >= max(min_score, np.finfo(float).tiny))

@@ -92,6 +92,8 @@ def test_without_labels_nothing_is_identified(spark, labelled):
     model = fit_language_model(labelled.limit(0))
     assert in_any_order(identify_languages(documents(spark, [(1, "a")]), model)) == [(1, "und", 0)]
     assert identify_languages(documents(spark, []), model).collect() == []
+    kept = keep_identified(documents(spark, [(1, "a"), (2, "12"), (3, None)]), model)
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_training_does_not_depend_on_the_layout(labelled):
