@@ -90,7 +90,14 @@ def encoding_checksums(
     """Checksums of each document's ids and of their decoding, to compare two encodings by."""
     codec = multilingual_codec(tokenizer_dir)
     checksums = codec.checksums(codec.encode(text_of("text"))).alias("checksums")
-    return table(spark, folder, "documents").select("doc_id", checksums).select("doc_id", "checksums.*")
+    docs = table(spark, folder, "documents")
+    return docs.select("doc_id", checksums).select("doc_id", "checksums.*")
+
+
+def chat_trees(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The conversations as prefix trees of token ids, with positions, attention and loss mask."""
+    turns = table(spark, folder, "conversations")
+    return conversation_trees(turns, multilingual_codec(tokenizer_dir))
 
 
 def chat_checksums(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -115,7 +122,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, and which."""
-    return contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return contamination_report(
+        table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    )
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
