@@ -46,8 +46,8 @@ class LeakSearch:
 
     A window of the item's length must reach ``threshold`` in weighted Jaccard similarity over
     shingles of ``shingle_words`` words. A shingle weighs its number of letters each time it occurs.
-    Candidates are windows within ``radius`` of 64 bits. The benchmark is sent to the tasks in shards
-    of about ``shard_bytes``, each of which takes a pass over the documents.
+    Candidates are windows within ``radius`` of 64 bits. The benchmark is sent to the tasks in
+    shards of about ``shard_bytes``, each of which takes a pass over the documents.
     """
 
     threshold: float = 0.8
@@ -146,14 +146,18 @@ class _Shard:
         for item in np.flatnonzero(words.counts):
             by_shape[window_shape(words.counts[item])].append(item)
         self._shapes = list(by_shape)
-        windows = [(size, _window_starts(words, size, 1, own)) for (size, _), own in by_shape.items()]
+        windows = [
+            (size, _window_starts(words, size, 1, own)) for (size, _), own in by_shape.items()
+        ]
         self._starts = [starts for _, starts in windows]
         self._indexes = [HammingIndex(own, search.radius) for own in simhashes(words, windows)]
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
         """For a text and an item, the words of the text at which the item may begin."""
         every = np.arange(len(words.counts))
-        windows = [(size, _window_starts(words, size, stride, every)) for size, stride in self._shapes]
+        windows = [
+            (size, _window_starts(words, size, stride, every)) for size, stride in self._shapes
+        ]
         texts, items, found = words.owners, self._words.owners, defaultdict(set)
         for (_, starts), prints, index, item_starts in zip(
             windows, simhashes(words, windows), self._indexes, self._starts
@@ -165,7 +169,9 @@ class _Shard:
                 found[text, item].add(int(start - words.offsets[text] - into_item))
         return found
 
-    def _best_window(self, words: Words, text: int, item: int, hints: set[int]) -> tuple[int, float]:
+    def _best_window(
+        self, words: Words, text: int, item: int, hints: set[int]
+    ) -> tuple[int, float]:
         """The most similar window of the item's length near the hints; the first one on a tie."""
         passage = _spelled(self._words, *self._words.offsets[item : item + 2])
         length, size = len(passage), min(len(passage), self._search.shingle_words)
@@ -206,7 +212,8 @@ def _leaks_of_shard(rows: DataFrame, items: list[tuple[int, str]], search: LeakS
             shard = shard or _Shard(items, search)
             for part in slices(batch["text"]):
                 leaks = shard.leaks(batch["id"][part].to_pylist(), batch["text"][part])
-                yield pa.RecordBatch.from_struct_array(pa.array(list(leaks), pa.struct(_LEAK_FIELDS)))
+                found = pa.array(list(leaks), pa.struct(_LEAK_FIELDS))
+                yield pa.RecordBatch.from_struct_array(found)
 
     return rows.mapInArrow(scan, "id long, item_id long, first_word int, similarity double")
 
@@ -236,7 +243,8 @@ def find_leaks(
         own = items.where(shard_of == shard).distinct().collect()
         return pinned(_leaks_of_shard(rows, list(map(tuple, own)), search))
 
-    return reduce(lambda left, right: left.union(right), map(of_shard, range(shards))).withColumnRenamed("id", id_col)
+    leaks = reduce(lambda left, right: left.union(right), map(of_shard, range(shards)))
+    return leaks.withColumnRenamed("id", id_col)
 
 
 def contamination_report(

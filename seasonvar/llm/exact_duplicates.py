@@ -54,7 +54,7 @@ def _misra_gries(rows: Iterator[tuple], counters: int) -> Iterator[tuple]:
         weights.update(digests)
         if len(weights) > counters:
             cut = heapq.nlargest(counters + 1, weights.values())[-1]
-            weights = Counter({key: weight - cut for key, weight in weights.items() if weight > cut})
+            weights = Counter({key: n - cut for key, n in weights.items() if n > cut})
     yield from weights.items()
 
 

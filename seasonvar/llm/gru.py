@@ -113,7 +113,8 @@ def train(
     for step, (windows, labels) in zip(range(1, steps + 1), batches):
         gradient = Network(*weights).gradient(windows, labels)
         norm = sum(float(np.square(part).sum()) for part in gradient) ** 0.5
-        size = rate * (1 - (step - 1) / steps) * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _DECAY**step)
+        unbiased = (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _DECAY**step)
+        size = rate * (1 - (step - 1) / steps) * unbiased
         for weight, mean, square, part in zip(weights, means, squares, gradient):
             part = part * (_CLIP / max(norm, _CLIP))
             mean += (1 - _DECAY) * (part - mean)

@@ -31,10 +31,14 @@ CLASSES = ("prose", UNKNOWN, *FAMILIES)
 
 # A line of at most this many bytes that ends no sentence is taken to be wrapped.
 _WRAP_BYTES = 100
-_LICENSE_CUES = r"(?i)licen[sc]|copyright|rights|rechte|droits|derechos|public domain|permission|cc.by"
+_LICENSE_CUES = (
+    r"(?i)licen[sc]|copyright|rights|rechte|droits|derechos|public domain|permission|cc.by"
+)
 _SAMPLE_CHARS = 2000
 _HELD_OUT_EVERY = 4
-_NOTICE = "struct<license: string, first_line: int, last_line: int, probability: double, similarity: double>"
+_NOTICE = (
+    "license: string, first_line: int, last_line: int, probability: double, similarity: double"
+)
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,7 @@ class NGrams:
         return left.astype(np.int64) * len(self._vocabulary) + right
 
     def present(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ones of the sparse matrix of texts by n-grams, as ascending rows and their columns."""
+        """The ones of the sparse matrix of texts by n-grams: ascending rows, and columns."""
         known = pc.index_in(words.vocabulary, value_set=self._vocabulary).fill_null(-1).to_numpy()
         at = np.flatnonzero(known[words.codes] >= 0)
         owners, unigrams = words.owners[at], known[words.codes[at]]
@@ -88,7 +92,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _logits(ngrams: NGrams, words: Words, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
     rows, columns = ngrams.present(words)
-    return np.transpose([np.bincount(rows, own[columns], len(words.counts)) for own in weights]) + bias
+    sums = [np.bincount(rows, own[columns], len(words.counts)) for own in weights]
+    return np.transpose(sums) + bias
 
 
 def _paragraphs(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -235,7 +240,7 @@ def scan_licenses(
     ``similarity`` the share of the best template's word pairs that it holds. Null and empty texts
     have none. Each row is judged by its text alone, so null and repeated ids pass through.
     """
-    scan = per_text(lambda texts: model.notices(texts, min_similarity), f"array<{_NOTICE}>")
+    scan = per_text(lambda texts: model.notices(texts, min_similarity), f"array<struct<{_NOTICE}>>")
     found = docs.select(column(id_col).alias("id"), scan(text_of(text_col)).alias("notices"))
     licenses = F.sort_array(F.array_distinct("notices.license")).alias("licenses")
     return found.select(F.col("id").alias(id_col), licenses, "notices")

@@ -62,7 +62,9 @@ def test_a_tree_worked_out_by_hand(spark):
         (26, 32, 1, [(0, 20)]),
     ]
     assert tree.position_ids == [*range(26), *range(20, 26)]
-    assert [token for token, learned in zip(tree.token_ids, tree.loss_mask) if learned] == [ord("a")]
+    assert [
+        token for token, learned in zip(tree.token_ids, tree.loss_mask) if learned
+    ] == [ord("a")]
     last_nodes = dict(tree.conversations)
     assert last_nodes[3] == last_nodes[4] == 1 and {last_nodes[1], last_nodes[2]} == {2, 3}
 
@@ -78,13 +80,16 @@ def test_every_conversation_reads_back_from_its_tree(spark, max_tokens, max_conv
     assert {key: list(map(tuple, row.turns)) for key, row in read.items()} == conversations
     for key, turns in conversations.items():
         assert read[key].loss_text == "".join(text for role, text in turns if role == "assistant")
-        assert read[key].formatted.count(TURN_START) == read[key].formatted.count(TURN_END) == len(turns)
+        markers = [read[key].formatted.count(marker) for marker in (TURN_START, TURN_END)]
+        assert markers == [len(turns)] * 2
 
 
 def test_shared_turns_are_emitted_once(spark):
     conversations = branching(150)
     trees = conversation_trees(as_rows(spark, conversations), BYTES, 10**6).collect()
-    prefixes = {tuple(turns[: n + 1]) for turns in conversations.values() for n in range(len(turns))}
+    prefixes = {
+        tuple(turns[: n + 1]) for turns in conversations.values() for n in range(len(turns))
+    }
     assert sum(len(tree.nodes) for tree in trees) == len(prefixes)
     for tree in trees:
         ids = pa.array([[token for token in tree.token_ids if token < 256]], pa.list_(pa.int32()))
@@ -92,8 +97,8 @@ def test_shared_turns_are_emitted_once(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 2, "b\n<|", "x"), (1, 2, "assistant", "y")]
-    rows += [(1, 2, "assistant", "y"), (None, 0, "user", "no id")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 2, "b\n<|", "x")]
+    rows += [(1, 2, "assistant", "y"), (1, 2, "assistant", "y"), (None, 0, "user", "no id")]
     found = by_id(chat_checksums(spark.createDataFrame(rows, SCHEMA)))
     turns = "\n\nassistant\ny\nassistant\ny\nb\n<|\nx\nuser\nlast\n"
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (turns, "yy")]

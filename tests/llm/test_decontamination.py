@@ -44,7 +44,9 @@ def best_similarity(text: str, item: str) -> float:
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     prints = rng.integers(2**64, size=60, dtype=np.uint64)
-    flips = [sum(1 << int(bit) for bit in rng.choice(64, n % 15, replace=False)) for n in range(3000)]
+    flips = [
+        sum(1 << int(bit) for bit in rng.choice(64, n % 15, replace=False)) for n in range(3000)
+    ]
     probes = rng.choice(prints, 3000) ^ np.array(flips, np.uint64)
     near = np.argwhere(np.bitwise_count(probes[:, None] ^ prints) <= radius)
     assert HammingIndex(prints, radius).within_radius(probes) == set(map(tuple, near.tolist()))
@@ -80,11 +82,16 @@ def test_leaks_equal_trying_every_window(spark, shard_bytes):
         lambda item: " ".join(reversed(item.split())),
     ]
     texts = [
-        f"{prose(rng.choice([0, 11, 40]), rng.random())} {form(item)} {prose(rng.choice([0, 9]), 99)}"
+        f"{prose(rng.choice([0, 11, 40]), rng.random())} {form(item)} "
+        f"{prose(rng.choice([0, 9]), 99)}"
         for item in items.values()
         for form in forms
     ]
-    best = {(n, key): best_similarity(text, item) for n, text in enumerate(texts) for key, item in items.items()}
+    best = {
+        (number, key): best_similarity(text, item)
+        for number, text in enumerate(texts)
+        for key, item in items.items()
+    }
     search = LeakSearch(shard_bytes=shard_bytes)
     leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items.items()), search)
     found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
@@ -105,7 +112,9 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "?!"), (4, prose(30, 2)), (5, item), (5, item), (None, item)]
     docs = documents(spark, rows)
     assert in_any_order(contamination_report(docs, items)) == in_any_order(
-        [(key, False, None, None) for key in range(1, 5)] + [(key, True, 8, 1.0) for key in (5, 5, None)]
+        [
+            (key, False, None, None) for key in range(1, 5)
+        ] + [(key, True, 8, 1.0) for key in (5, 5, None)]
     )
     assert in_any_order(drop_contaminated(docs, items)) == [(*row, *CLASHING) for row in rows[:4]]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(rows)

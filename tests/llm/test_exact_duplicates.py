@@ -19,7 +19,9 @@ def skewed_rows() -> list[tuple]:
     rng, long = random.Random(1), prose(30_000, 1)
     texts = [f"hot{rng.choice(['', ' ', '  ', chr(11)])}text" for _ in range(200)]
     texts += [f"text {rng.randrange(150)}" for _ in range(380)]
-    texts += [None, "", " \t\r\n\x0c", "a\xa0b", "ab", "AB", "😀 b", "😀b\n", long, f"{long}\n", f"{long}x"]
+    texts += [
+        None, "", " \t\r\n\x0c", "a\xa0b", "ab", "AB", "😀 b", "😀b\n", long, f"{long}\n", f"{long}x"
+    ]
     return list(zip(rng.sample(range(10_000), len(texts)), texts))
 
 

@@ -37,7 +37,9 @@ NO_NOTICES = [
 
 @pytest.fixture(scope="module")
 def model(spark):
-    corpus = [(n, f"{prose(30, n)} of the and to in a is for.\n{prose(9, -n)}.") for n in range(200)]
+    corpus = [
+        (n, f"{prose(30, n)} of the and to in a is for.\n{prose(9, -n)}.") for n in range(200)
+    ]
     return fit_license_model(documents(spark, corpus))
 
 

@@ -20,14 +20,17 @@ def corpus() -> list[tuple[int, str]]:
             kept = rng.sample(base, size - rng.randint(0, size // 5))
             own.append(" ".join(kept + words(rng.randint(0, 1 + size // 8), size * 100 + variant)))
     own += [edited(prose(20, 5), rng.randrange(20), mark=f"v{n}") for n in range(150)]
-    own += ["", "  ", "\t", "Same\tLINE\r", " line same same ", prose(9000, 2), edited(prose(9000, 2), 1)]
+    own += ["", "  ", "\t", "Same\tLINE\r", " line same same "]
+    own += [prose(9000, 2), edited(prose(9000, 2), 1)]
     rng.shuffle(own)
     ids = rng.sample(range(-20, 500), 120)
     return [(key, "\n".join(own[start::120])) for start, key in enumerate(ids)] + [(999, None)]
 
 
 @pytest.mark.parametrize("bits, block_rows, broadcasts", [(16, 1024, "10MB"), (4, 8, "-1")])
-def test_lines_removed_equal_comparing_all_pairs(spark, configure, monkeypatch, bits, block_rows, broadcasts):
+def test_lines_removed_equal_comparing_all_pairs(
+    spark, configure, monkeypatch, bits, block_rows, broadcasts
+):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcasts)
     monkeypatch.setattr(lines, "_BLOCK_ROWS", block_rows)
     rows = corpus()

@@ -11,7 +11,9 @@ from tests.llm.corpora import CLASHING, documents, edited, prose
 def write_tables(spark, folder, rows, items) -> None:
     docs = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "made-up"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame(
+        items, "item_id long, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
