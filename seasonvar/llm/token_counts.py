@@ -2,7 +2,8 @@
 
 The tokenizer runs once per different pre-token of the corpus. Those counts are joined to each
 document's pre-token frequencies and summed. The most used pre-tokens, up to a fixed number of
-bytes, are joined by broadcast, which takes every busy key out of the shuffle that joins the rest.
+bytes, are broadcast and joined within each task. That takes every busy key, and most rows, out of
+the shuffle that joins the rest.
 """
 
 from __future__ import annotations
@@ -100,6 +101,18 @@ def _least_broadcast_uses(pieces: DataFrame, limit: int) -> float:
     return 0
 
 
+def _frequencies(words: Words, common: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
+    """Per text, the pieces of its ``common`` pre-tokens in all, and the frequencies of the others."""
+    words, counts = words.frequencies()
+    found = pc.index_in(words.vocabulary, value_set=common["pre_token"])
+    pieces = common["pieces"].take(found).fill_null(-1).to_numpy()[words.codes]
+    rare = pieces < 0
+    sums = np.diff(offsets_of(np.where(rare, 0, pieces * counts))[words.offsets])
+    others = Words(words.vocabulary, words.codes[rare], offsets_of(rare)[words.offsets])
+    entries = [others.vocabulary.take(others.codes), pa.array(counts[rare], pa.int64())]
+    return sums, others.per_text(pa.StructArray.from_arrays(entries, ["pre_token", "n"]))
+
+
 def count_tokens(
     docs: DataFrame,
     tokenizer_path: str,
@@ -117,32 +130,28 @@ def count_tokens(
     definition, added = _read_tokenizer(tokenizer_path)
     rows = ids_and_texts(docs, id_col, text_col)
     pieces = _piece_counts(rows.select("text"), definition, added)
-    common = F.col("uses") >= _least_broadcast_uses(pieces, broadcast_bytes)
-
-    def frequencies(texts: pa.Array) -> pa.Array:
-        words, counts = _split(texts, added).frequencies()
-        entries = [words.vocabulary.take(words.codes), pa.array(counts, pa.int32())]
-        return words.per_text(pa.StructArray.from_arrays(entries, ["pre_token", "n"]))
-
-    listed = per_text(frequencies, "array<struct<pre_token: string, n: int>>", _SLICE_BYTES)
+    is_common = F.col("uses") >= _least_broadcast_uses(pieces, broadcast_bytes)
+    common = pieces.where(is_common).drop("uses").toArrow()
+    listed = per_text(
+        lambda texts: _frequencies(_split(texts, added), common),
+        "common long, rare array<struct<pre_token: string, n: long>>",
+        _SLICE_BYTES,
+    )
     document = ["id", "version", "n_bytes"]
-    entries = rows.select(
+    partial = rows.select(
         "id",
         F.xxhash64("text").alias("version"),
         F.octet_length("text").cast("long").alias("n_bytes"),
-        F.posexplode_outer(listed("text")),
-    ).select(*document, "col.*", F.expr("int(coalesce(pos, 0) = 0) AS copies"))
-
-    # A document's common pre-tokens shrink to one row here. Its id stands in as that row's key.
-    known = entries.join(F.broadcast(pieces.where(common).drop("uses")), "pre_token", "left")
-    rare = F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("pre_token")
-    partial = known.groupBy(*document, rare).agg(
-        F.sum(F.col("n").cast("long") * F.coalesce("pieces", F.lit(1))).alias("n"),
-        F.sum("copies").alias("copies"),
+        listed("text").alias("counts"),
+    )
+    # Each row has one entry without a pre-token for its common ones, spread by its document.
+    summed = F.struct(F.lit(None).cast("string").alias("pre_token"), F.col("counts.common").alias("n"))
+    entries = partial.select(*document, F.inline(F.array_prepend("counts.rare", summed)))
+    spread = F.when(F.col("pre_token").isNull(), F.xxhash64(*document)).otherwise(0)
+    rare = pieces.where(~is_common).select("pre_token", "pieces", F.lit(0).alias("spread"))
+    joined = entries.withColumn("spread", spread).join(
+        rare.hint("merge"), ["pre_token", "spread"], "left"
     )
-    partial = partial.withColumn("spread", F.expr("if(pre_token IS NULL, xxhash64(id, version), 0)"))
-    rare_pieces = pieces.where(~common).select("pre_token", "pieces", F.lit(0).alias("spread"))
-    totals = partial.join(rare_pieces.hint("merge"), ["pre_token", "spread"], "left")
-    tokens = F.expr("coalesce(sum(n * coalesce(pieces, 1)), 0) div sum(copies)")
-    counted = totals.groupBy(*document).agg(tokens.alias("n_tokens"))
+    tokens = F.expr("sum(n * coalesce(pieces, 1)) div count_if(pre_token IS NULL)")
+    counted = joined.groupBy(*document).agg(tokens.alias("n_tokens"))
     return counted.select(F.col("id").alias(id_col), "n_bytes", "n_tokens")

@@ -92,6 +92,10 @@ def plain_words(texts: pa.Array) -> Words:
     return spaced_words(texts).split(_plain_parts)
 
 
+def _matches(chunk: str) -> list[str]:
+    return [chunk] if chunk[0] == " " and chunk[1:].isalpha() else _PRE_TOKEN.findall(chunk)
+
+
 def pre_tokens(texts: pa.Array) -> Words:
     """The matches of ``SPLIT_PATTERN``, which together are the whole text.
 
@@ -108,4 +112,4 @@ def pre_tokens(texts: pa.Array) -> Words:
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return _encoded(chunks, np.searchsorted(cuts, offsets)).split(_PRE_TOKEN.findall)
+    return _encoded(chunks, np.searchsorted(cuts, offsets)).split(_matches)
