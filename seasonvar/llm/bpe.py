@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,13 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from seasonvar.llm.texts import MIB, column, offsets_of, per_text, text_of, utf8_bytes
+from seasonvar.llm.texts import MIB, column, offsets_of, per_text, slices, text_of, utf8_bytes
 from seasonvar.llm.words import pre_tokens
 
 _NO_RANK = 2**31 - 1
 _WORD_BITS = 64
-_SLICE_BYTES = 12 * MIB
+_SLICE_BYTES = 6 * MIB
 _LISTS_AT_ONCE = 256
 
 
@@ -70,7 +72,7 @@ class RankQueue:
 
 
 class BytePairCodec:
-    """A vocabulary of byte strings, in which a token's rank is both its id and its turn to merge."""
+    """A vocabulary of byte strings, in which a token's rank is its id and its turn to merge."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -85,7 +87,8 @@ class BytePairCodec:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
-        self._pairs, self._pair_ranks = np.array([*pairs, ((self.size + 1) ** 2, _NO_RANK)]).T.copy()
+        beyond_all = ((self.size + 1) ** 2, _NO_RANK)
+        self._pairs, self._pair_ranks = np.array([*pairs, beyond_all]).T.copy()
 
     @classmethod
     def from_file(cls, path: str) -> BytePairCodec:
@@ -112,8 +115,8 @@ class BytePairCodec:
         due = at[(order - np.maximum.accumulate(np.where(overlaps, 0, order))) % 2 == 0]
         merged, beyond = np.full(len(due), rank), after[after[due]]
         left = np.where(np.append(False, beyond[:-1] == due[1:]), rank, ids[before[due]])
-        sooner = np.minimum(self._ranks_of(left, merged), self._ranks_of(merged, ids[beyond])) < rank
-        stops = np.append(-1, due[sooner])
+        made = np.minimum(self._ranks_of(left, merged), self._ranks_of(merged, ids[beyond]))
+        stops = np.append(-1, due[made < rank])
 
         def waits(positions: np.ndarray) -> np.ndarray:
             return owners[stops[np.searchsorted(stops, positions) - 1]] == owners[positions]
@@ -187,7 +190,7 @@ class BytePairCodec:
         return F.arrow_udf(decoded, "binary")(ids)
 
     def checksums(self, ids: Column) -> Column:
-        """``n_tokens``, and SHA-256 of the ids as little-endian 32 bits and of what they decode to."""
+        """``n_tokens``, and SHA-256 of the ids as little-endian 32 bits and of their decoding."""
 
         def summed(lists: pa.Array) -> pa.Array:
             rows = []
@@ -197,7 +200,9 @@ class BytePairCodec:
                     packed = own.values.to_numpy().astype("<u4")
                     digests = [hashlib.sha256(data).hexdigest() for data in (packed, decoded)]
                     rows.append((len(packed), *digests))
-            fields = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+            fields = {
+                "n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()
+            }
             return pa.array(rows, pa.struct(fields))
 
         return F.arrow_udf(summed, "n_tokens long, ids_sha256 string, decoded_sha256 string")(ids)
@@ -211,15 +216,17 @@ def encode_documents(
     A null text is empty and has no ids. Rows are encoded where they lie, each on its own, so null
     and repeated ids pass through.
     """
-
-    def round_trip(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        ids = codec.encode_texts(texts)
-        return ids, pc.equal(codec.decode_lists(ids), texts.cast(pa.binary()))
-
-    encoded = per_text(round_trip, "ids array<int>, lossless boolean", _SLICE_BYTES)
-    return docs.select(column(id_col).alias("id"), encoded(text_of(text_col)).alias("out")).select(
-        F.col("id").alias(id_col),
-        F.col("out.ids").alias("token_ids"),
-        F.size("out.ids").cast("long").alias("n_tokens"),
-        "out.lossless",
-    )
+    rows = docs.select(column(id_col), text_of(text_col))
+    added = StructType.fromDDL("token_ids array<int>, n_tokens long, lossless boolean")
+    schema = StructType([rows.schema[0], *added])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch[1], _SLICE_BYTES):
+                keys, texts = batch[part].columns
+                ids = codec.encode_texts(texts)
+                lossless = pc.equal(codec.decode_lists(ids), texts.cast(pa.binary()))
+                sizes = pc.list_value_length(ids).cast(pa.int64())
+                yield pa.record_batch([keys, ids, sizes, lossless], schema.names)
+
+    return rows.mapInArrow(encode, schema)

@@ -41,14 +41,19 @@ def wrapped(docs: DataFrame, **columns: Column) -> DataFrame:
     )
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
-    """Even runs of whole texts with about ``size`` bytes at most; a longer text is not cut."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Even runs of whole texts with about ``size`` bytes at most; a longer text is not cut.
+
+    After the last, freed memory goes back to the system. A worker would otherwise keep the most
+    that it ever used, while the executor's next job needs it.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    if not len(ends):
-        return []
-    shares = np.linspace(0, ends[-1], -(-ends[-1] // size) + 1)
-    cuts = np.unique(np.searchsorted(ends, shares, side="right")).tolist()
-    return [slice(start, stop) for start, stop in pairwise(cuts)]
+    if len(ends):
+        shares = np.linspace(0, ends[-1], -(-ends[-1] // size) + 1)
+        cuts = np.unique(np.searchsorted(ends, shares, side="right")).tolist()
+        yield from (slice(start, stop) for start, stop in pairwise(cuts))
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
 
 
 def per_text(

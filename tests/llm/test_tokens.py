@@ -28,7 +28,9 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,9 +46,9 @@ def codec() -> BytePairCodec:
 
 def test_slices_cover_all_texts_once():
     texts = pa.array(["x" * size for size in (0, 5, 300, 0, 40, 40, 40, 1, 0)])
-    parts = slices(texts, 100)
+    parts = list(slices(texts, 100))
     assert [text for part in parts for text in texts[part]] == list(texts) and len(parts) > 1
-    assert slices(texts[:0]) == []
+    assert list(slices(texts[:0])) == []
 
 
 def test_pre_tokens_are_the_matches_of_the_pattern():
@@ -59,14 +61,17 @@ def test_pre_tokens_are_the_matches_of_the_pattern():
 def test_counts_are_the_librarys_whatever_is_broadcast(spark, broadcast_bytes):
     path, texts = tokenizer_file(COUNTING_TOKENIZER), awkward_texts()
     encoded = Tokenizer.from_file(path).encode_batch(list(texts), add_special_tokens=False)
-    expected = [(n, len(text.encode()), len(ids)) for n, (text, ids) in enumerate(zip(texts, encoded))]
+    expected = [
+        (n, len(text.encode()), len(ids)) for n, (text, ids) in enumerate(zip(texts, encoded))
+    ]
     counts = count_tokens(documents(spark, enumerate(texts)), path, broadcast_bytes=broadcast_bytes)
     assert in_any_order(counts) == in_any_order(expected)
 
 
 def test_counts_of_odd_rows(spark):
     path = tokenizer_file(COUNTING_TOKENIZER)
-    rows = [(1, None), (2, "a b"), (2, "a b"), (2, "a b c"), (None, "a"), (None, "a b"), (3, ""), (3, "")]
+    rows = [(1, None), (2, "a b"), (2, "a b"), (2, "a b c"), (None, "a"), (None, "a b")]
+    rows += [(3, ""), (3, "")]
     assert in_any_order(count_tokens(documents(spark, rows), path)) == in_any_order(
         [(1, 0, 0), (2, 3, 2), (2, 5, 3), (None, 1, 1), (None, 3, 2), (3, 0, 0)]
     )
@@ -90,7 +95,7 @@ def test_the_queue_gives_the_least_rank_across_all_levels():
 
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_merge_as_in_the_library(seed):
-    """With made-up ranks, a merge often makes a pair that has to go before pairs already waiting."""
+    """With made-up ranks, a merge often makes a pair that goes before those already waiting."""
     rng = random.Random(seed)
     longer = [bytes(token) for size in range(2, 6) for token in product(b"ab", repeat=size)]
     ranks = SINGLE_BYTES | {token: 256 + n for n, token in enumerate(rng.sample(longer, 35))}
