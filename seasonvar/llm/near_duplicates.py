@@ -60,6 +60,8 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 # The odd 64-bit constant of Fibonacci hashing, by which word hashes are folded into a shingle's.
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 256
+# Texts cost more to compare than signatures, so their blocks hold this many times fewer rows.
+_TEXT_COST = 8
 
 
 @dataclass(frozen=True)
@@ -110,9 +112,9 @@ class MinHash:
         return [np.delete(own, np.flatnonzero(own[1:] == own[:-1])) for own in ordered]
 
     def sketch(self, texts: pa.Array) -> tuple[list, list, list]:
-        """Per text, the size and a digest of its set, and one byte of each multiply-shift minimum."""
-        factors = np.random.default_rng(self.seed).integers(2**64, size=self.hashes, dtype=np.uint64)
-        factors |= np.uint64(1)
+        """Per text, its set's size and digest, and one byte of each multiply-shift minimum."""
+        rng = np.random.default_rng(self.seed)
+        factors = rng.integers(2**64, size=self.hashes, dtype=np.uint64) | np.uint64(1)
         sets, signatures = self._shingle_sets(texts), []
         for shingles in sets:
             minima = np.full(self.hashes, 2**64 - 1, np.uint64)
@@ -160,7 +162,9 @@ def _families(representatives: DataFrame, method: MinHash, block_rows: int) -> D
     links = links_within_groups(
         buckets, signatures, lambda payloads: method.by_signature(payloads, least), block_rows
     )
-    members = connected_components(links).selectExpr("stack(2, id, root, root, root) AS (id, group)")
+    members = connected_components(links).selectExpr(
+        "stack(2, id, root, root, root) AS (id, group)"
+    )
     return pinned(members.distinct().join(representatives.select("id", "n_bytes"), "id"))
 
 
@@ -194,7 +198,8 @@ def near_duplicate_groups(
     )
     texts = rows.where(F.col("text").rlike(r"\S")).selectExpr("id", "binary(text) AS payload")
     families = _families(representatives, method, block_rows)
-    confirmed = links_within_groups(families, texts, method.by_shingles, block_rows)
+    text_rows = max(1, block_rows // _TEXT_COST)
+    confirmed = links_within_groups(families, texts, method.by_shingles, text_rows)
 
     roots = connected_components(confirmed.union(copies.select("id", "root")))
     return sketches.join(roots, "id", "left").select(

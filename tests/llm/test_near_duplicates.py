@@ -34,16 +34,20 @@ def least_reachable(links) -> dict[int, int]:
 def test_groups_equal_comparing_all_pairs(spark):
     rng, base, long = random.Random(1), prose(150, 1), prose(20_000, 2)
     # Variants on both sides of the threshold, too many for one block, and a chain that drifts away.
-    flood = [edited(base, *rng.sample(range(150), rng.randint(1, 4)), mark=f"v{n}") for n in range(90)]
+    flood = [
+        edited(base, *rng.sample(range(150), rng.randint(1, 4)), mark=f"v{n}") for n in range(90)
+    ]
     chain = [edited(prose(100, 3), *range(5, 5 + 10 * steps, 10)) for steps in range(9)]
     passage = [f"{prose(60, 4)} {prose(12, 10 + n)}" for n in range(30)]
     edge = prose(24, 5).split()
     at_threshold = [" ".join(edge), " ".join(edge[:21]), " ".join(edge[4:])]
-    short = ["One two", "one\tTWO\n", "two one", "É", "é", "a b c d", "a b c d e", "x " * 50, "x " * 5]
+    short = [
+        "One two", "one\tTWO\n", "two one", "É", "é", "a b c d", "a b c d e", "x " * 50, "x " * 5
+    ]
     texts = [*flood, *chain, *passage, *at_threshold, *short, long, edited(long, -3), base, base]
     texts += [None, None, "", " \n"]
     rows = list(zip(rng.sample(range(-50, 10_000), len(texts)), texts))
-    found = near_duplicate_groups(documents(spark, rows), STRICT, block_rows=16)
+    found = near_duplicate_groups(documents(spark, rows), STRICT, block_rows=64)
     expected = stated(NEAR_DUPLICATE_GROUPS_SQL, rows)
     assert in_any_order(found) == expected
     assert 30 < max(Counter(row[2] for row in expected).values()) < 90
@@ -51,7 +55,9 @@ def test_groups_equal_comparing_all_pairs(spark):
 
 def test_null_and_repeated_ids_and_other_columns(spark):
     text, other = prose(80, 1), prose(80, 2)
-    rows = [(5, text), (5, text), (None, text), (9, edited(text, 0)), (7, other), (7, None), (8, "")]
+    rows = [
+        (5, text), (5, text), (None, text), (9, edited(text, 0)), (7, other), (7, None), (8, "")
+    ]
     kept = in_any_order(drop_near_duplicates(documents(spark, rows)))
     assert kept == in_any_order((*row, *CLASHING) for row in rows if row[0] != 9)
 
@@ -68,7 +74,9 @@ def test_bands_and_signature_test_keep_to_the_chance_of_a_miss():
 
 
 def test_signatures_estimate_the_similarity():
-    pairs = [(prose(204, seed), edited(prose(204, seed), *range(10, 200, 20))) for seed in range(40)]
+    pairs = [
+        (prose(204, seed), edited(prose(204, seed), *range(10, 200, 20))) for seed in range(40)
+    ]
     _, _, signatures = MinHash().sketch(pa.array([text for pair in pairs for text in pair]))
     minima = np.frombuffer(b"".join(signatures), np.uint8).reshape(40, 2, -1)
     assert (minima[:, 0] == minima[:, 1]).mean() == pytest.approx(150 / 250, abs=0.02)
