@@ -91,7 +91,7 @@ def _piece_counts(texts: DataFrame, definition: str, added: list[str]) -> DataFr
 
 
 def _least_broadcast_uses(pieces: DataFrame, limit: int) -> float:
-    """The fewest uses, a power of two, from which all pre-tokens together fit in ``limit`` bytes."""
+    """The fewest uses, a power of two, from which all pre-tokens fit in ``limit`` bytes."""
     level = F.length(F.bin("uses")) - 1
     sizes = pieces.groupBy(level).agg(F.sum(F.octet_length("pre_token") + _ROW_BYTES)).collect()
     for level, size in sorted(sizes, reverse=True):
@@ -102,7 +102,7 @@ def _least_broadcast_uses(pieces: DataFrame, limit: int) -> float:
 
 
 def _frequencies(words: Words, common: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
-    """Per text, the pieces of its ``common`` pre-tokens in all, and the frequencies of the others."""
+    """Per text, the pieces of all its ``common`` pre-tokens, and the others' frequencies."""
     words, counts = words.frequencies()
     found = pc.index_in(words.vocabulary, value_set=common["pre_token"])
     pieces = common["pieces"].take(found).fill_null(-1).to_numpy()[words.codes]
@@ -145,7 +145,9 @@ def count_tokens(
         listed("text").alias("counts"),
     )
     # Each row has one entry without a pre-token for its common ones, spread by its document.
-    summed = F.struct(F.lit(None).cast("string").alias("pre_token"), F.col("counts.common").alias("n"))
+    summed = F.struct(
+        F.lit(None).cast("string").alias("pre_token"), F.col("counts.common").alias("n")
+    )
     entries = partial.select(*document, F.inline(F.array_prepend("counts.rare", summed)))
     spread = F.when(F.col("pre_token").isNull(), F.xxhash64(*document)).otherwise(0)
     rare = pieces.where(~is_common).select("pre_token", "pieces", F.lit(0).alias("spread"))
