@@ -8,7 +8,7 @@ them can lose a match.
 2. Tokens are counted over all these lines, and each line's are ordered from the rarest.
 3. Similar lines share a token of their prefixes. A semi-join on these, under the filters, leaves
    the few suspects that have any partner, without listing a pair.
-4. Each suspect is verified against the first suspect of each token. That settles floods of variants.
+4. Each suspect is verified against the first suspect of its tokens, which settles floods.
 5. What is left is verified against all earlier suspects.
 """
 
@@ -72,9 +72,9 @@ def _later_copies(lines: DataFrame) -> DataFrame:
     return pinned(copies.where("place != first").select("place.*"))
 
 
-def _pieces() -> Column:
-    """The tokens of ``line`` with their repeats, and an empty piece wherever separators meet."""
-    line = F.lower("line")
+def _pieces(name: str = "line") -> Column:
+    """The tokens of a line with their repeats, and an empty piece wherever separators meet."""
+    line = F.lower(name)
     for separator in SEPARATORS[1:]:
         line = F.replace(line, F.lit(separator), F.lit(" "))
     return F.split(line, " ")
@@ -108,8 +108,8 @@ def _prefix_entries(
 ) -> DataFrame:
     """A row per line and ``key`` of its prefix, with the line's ``size`` and bitmaps.
 
-    A token's key is its level of use followed by its hash. Each token flips one bit of ``bitmap``, and
-    half of them flip one of ``half_bitmap`` too.
+    A token's key is its level of use followed by its hash. Each token flips one bit of ``bitmap``,
+    and half of them flip one of ``half_bitmap`` too.
     """
     hashes = F.array_distinct(F.transform(_pieces(), lambda token: F.xxhash64(token)))
     hashed = lines.select(
@@ -135,16 +135,16 @@ def _prefix_entries(
 
 
 def _may_match(share: Fraction) -> Column:
-    """The filters on entries ``a`` and ``b`` of a token, which hold if it is the first they share."""
+    """The filters on entries ``a`` and ``b``, which hold at the first token that a match shares."""
     p, q = share.numerator, share.denominator
     both = "(bigint(a.size) + b.size)"
     flipped, half = "(a.bitmap ^ b.bitmap)", "(a.half_bitmap ^ b.half_bitmap)"
+    in_halves = f"(bit_count({half}) + bit_count({half} ^ {flipped}))"
     return F.expr(
         f"""bit_count({flipped}) * {q + p}L <= {both} * {q - p}
         AND least(a.size, b.size) * {q}L >= greatest(a.size, b.size) * {p}L
         AND least(a.size - a.position, b.size - b.position) * {q + p}L >= {both} * {p}
-        AND (least(a.size, b.size) < {_LONG_LINE}
-            OR (bit_count({half}) + bit_count({half} ^ {flipped})) * {q + p}L <= {both} * {q - p})"""
+        AND (least(a.size, b.size) < {_LONG_LINE} OR {in_halves} * {q + p}L <= {both} * {q - p})"""
     )
 
 
@@ -163,30 +163,29 @@ def _suspects(entries: DataFrame, busy_level: int, share: Fraction) -> DataFrame
     return pinned(suspects.select("key", F.struct(*_ENTRY).alias("entry")))
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """The places of the entries ``a`` whose tokens are similar to those of an earlier entry ``b``."""
+def _verified(candidates: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
+    """The places of the entries ``a`` whose lines are similar to that of an earlier entry ``b``."""
     earlier = F.expr("(b.id, b.line_no) < (a.id, a.line_no)")
     pairs = candidates.where(_may_match(share) & earlier).selectExpr(
         "a.id", "a.line_no", "b.id AS other_id", "b.line_no AS other_line_no"
     )
-    other_sets = sets.toDF("other_id", "other_line_no", "other_tokens")
-    pairs = lookup_join(pinned(pairs.distinct()), other_sets, ["other_id", "other_line_no"])
-    pairs = lookup_join(pairs, sets, _PLACE)
-    common = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    both = F.size("tokens").cast("long") + F.size("other_tokens")
-    similar = common * (share.denominator + share.numerator) >= both * share.numerator
+    other_texts = texts.toDF("other_id", "other_line_no", "other_line")
+    pairs = lookup_join(pinned(pairs.distinct()), other_texts, ["other_id", "other_line_no"])
+    pairs = lookup_join(pairs, texts, _PLACE)
+    one, other = (F.array_remove(_pieces(name), "") for name in ("line", "other_line"))
+    common = F.size(F.array_intersect(one, other)).cast("long")
+    either = F.size(F.array_union(one, other)).cast("long")
+    similar = common * share.denominator >= either * share.numerator
     return pinned(pairs.where(similar).select(*_PLACE).distinct())
 
 
 def _near_repeats(lines: DataFrame, suspects: DataFrame, share: Fraction) -> DataFrame:
     """The places of the suspects that are similar to an earlier one."""
     places = suspects.select("entry.id", "entry.line_no").distinct()
-    sets = lookup_join(lines, places, _PLACE, "left_semi")
-    tokens = F.array_remove(F.array_distinct(_pieces()), "").alias("tokens")
-    sets = pinned(sets.select(*_PLACE, tokens).distinct())
+    texts = pinned(lookup_join(lines, places, _PLACE, "left_semi").distinct())
 
     led = pinned(with_totals(suspects, "key", "entry", first=(F.min, "entry"), n=(F.sum, F.lit(1))))
-    settled = _verified(led.selectExpr("entry AS a", "first AS b"), sets, share)
+    settled = _verified(led.selectExpr("entry AS a", "first AS b"), texts, share)
 
     # Every open entry meets all blocks of its token, but each block in a task of its own.
     led = led.withColumn("blocks", F.ceil(F.col("n") / _BLOCK_ROWS))
@@ -194,7 +193,7 @@ def _near_repeats(lines: DataFrame, suspects: DataFrame, share: Fraction) -> Dat
     still_open = lookup_join(led.where("entry != first"), settled, at_place, "left_anti")
     probes = still_open.selectExpr("key", "explode(sequence(0, blocks - 1)) AS block", "entry AS a")
     blocks = led.selectExpr("key", "pmod(xxhash64(entry), blocks) AS block", "entry AS b")
-    return settled.union(_verified(probes.join(blocks, ["key", "block"]), sets, share))
+    return settled.union(_verified(probes.join(blocks, ["key", "block"]), texts, share))
 
 
 def remove_repeated_lines(
@@ -206,12 +205,12 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Per row: its id, its text without the repeated lines, ``n_lines`` and ``n_removed``.
 
-    A line's tokens are its different runs between ASCII white space, in lower case. It goes if their
-    Jaccard similarity with those of an earlier line, by id and line number, is ``threshold`` or more,
-    whether or not that line stays. Blank lines stay. A null text is one empty line. A row with a null
-    id is left as it is and takes no part. Rows that share an id are one document: a line number
-    goes from all of them or from none. Ids are whole numbers. Rarity is counted in ``2**slot_bits``
-    slots, of which a larger vocabulary wants more.
+    A line's tokens are its different runs between ASCII white space, in lower case. It goes if
+    their Jaccard similarity with those of an earlier line, by id and line number, is ``threshold``
+    or more, whether or not that line stays. Blank lines stay. A null text is one empty line. A row
+    with a null id is left as it is and takes no part. Rows that share an id are one document: a
+    line number goes from all of them or from none. Ids are whole numbers. Rarity is counted in
+    ``2**slot_bits`` slots, of which a larger vocabulary wants more.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
