@@ -5,8 +5,8 @@ the sort spreads a popular opening over as many tasks as it needs. Neighbours ar
 trees of bounded size. With a tree's position ids and attention intervals, a model computes for each
 token what it would in the conversation alone.
 
-A turn is ``<|im_start|>``, its role, a line break, its text, ``<|im_end|>`` and a line break. The two
-markers are the ids after the vocabulary's last.
+A turn is ``<|im_start|>``, its role, a line break, its text, ``<|im_end|>`` and a line break. The
+two markers are the ids after the vocabulary's last.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonvar.llm.bpe import BytePairCodec
-from seasonvar.llm.texts import SLICE_BYTES, column, map_rows, text_of
+from seasonvar.llm.texts import MIB, column, map_rows, text_of
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
@@ -35,6 +35,7 @@ TREE_SCHEMA = """
     conversations array<struct<conv_id: long, last_node: int>>
 """
 _TREES_AT_ONCE = 64
+_RUN_CHARS = 12 * MIB
 
 _OPENER = re.compile(r"<(\\*)\|")
 _ESCAPED_OPENER = re.compile(r"<\\(\\*)\|")
@@ -77,7 +78,8 @@ class _Tree:
             if parent is not None:
                 start, stop, _, above = self._nodes[parent]
                 adjacent = bool(above) and above[-1][1] == start
-                ancestors = [*above[:-1], (above[-1][0], stop)] if adjacent else [*above, (start, stop)]
+                own = (above[-1][0] if adjacent else start, stop)
+                ancestors = [*(above[:-1] if adjacent else above), own]
             ids, learned = tokens[turn]
             depth = sum(stop - start for start, stop in ancestors)
             self._columns.append((ids, np.arange(depth, depth + len(ids), dtype=np.int32), learned))
@@ -105,12 +107,12 @@ def _tokenized(turns: set[Turn], codec: BytePairCodec) -> dict[Turn, _Tokens]:
 
 
 def _in_runs(rows: Iterator[tuple]) -> Iterator[list[tuple[int, list[Turn]]]]:
-    """Conversations in runs with about a slice of text, which are encoded together."""
+    """Conversations in runs of bounded size, whose texts are encoded together."""
     run, size = [], 0
     for conv_id, turns in rows:
         run.append((conv_id, [(turn["role"], turn["text"]) for turn in turns]))
         size += sum(len(turn["text"]) + len(TURN_START) for turn in turns)
-        if size >= SLICE_BYTES:
+        if size >= _RUN_CHARS:
             yield run
             run, size = [], 0
     if run:
@@ -129,13 +131,14 @@ def conversation_trees(
 ) -> DataFrame:
     """One row of ``TREE_SCHEMA`` per tree, from one row per turn.
 
-    A node is a turn. Its tokens attend to the intervals of its ancestors, ``attends_to``, and causally
-    to its own. ``loss_mask`` covers the assistant's texts. A full tree is followed by another that
-    repeats the shared turns; a conversation of over ``max_tokens`` stays whole in its own.
+    A node is a turn. Its tokens attend to the intervals of its ancestors, ``attends_to``, and
+    causally to its own. ``loss_mask`` covers the assistant's texts. A full tree is followed by
+    another that repeats the shared turns; a conversation of over ``max_tokens`` stays whole in its
+    own.
 
-    Null roles and texts are empty. Turns go by ``order_col``, nulls last, and then by role and text;
-    repeated rows are repeated turns. Rows with a null id form one conversation. A conversation, as one
-    training example, has to fit in a task. Ids are whole numbers.
+    Null roles and texts are empty. Turns go by ``order_col``, nulls last, and then by role and
+    text; repeated rows are repeated turns. Rows with a null id form one conversation. A
+    conversation, as one training example, has to fit in a task. Ids are whole numbers.
     """
     order = column(order_col)
     turn = F.struct(
@@ -158,7 +161,8 @@ def conversation_trees(
                 shared = tree.shared(own)
                 added = sum(len(tokens[turn].ids) for turn in islice(own, shared, None))
                 full = added and tree.size + added > max_tokens
-                if tree.size and (not shared or full or len(tree.conversations) == max_conversations):
+                crowded = len(tree.conversations) == max_conversations
+                if tree.size and (not shared or full or crowded):
                     yield tree.row()
                     tree = _Tree()
                 tree.add(conv_id, own, tokens)
@@ -190,14 +194,15 @@ def read_conversations(trees: DataFrame, codec: BytePairCodec) -> DataFrame:
     """
 
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *columns, nodes, conversations in rows:
-            ids, positions, learned = map(np.array, columns)
+        for ids, positions, learned, nodes, conversations in rows:
             paths = {}
             for conversation in conversations:
                 last = conversation["last_node"]
                 if last not in paths:
                     intervals = [*nodes[last]["attends_to"], nodes[last]]
-                    seen = np.concatenate([np.arange(own["start"], own["stop"]) for own in intervals])
+                    seen = np.concatenate(
+                        [np.arange(own["start"], own["stop"]) for own in intervals]
+                    )
                     if not np.array_equal(positions[seen], np.arange(len(seen))):
                         raise ValueError(f"Position ids do not count up in {conversation}.")
                     paths[last] = _read_path(ids[seen], learned[seen], codec)

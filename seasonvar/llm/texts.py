@@ -88,15 +88,22 @@ def map_rows(
     schema: str,
     batch_rows: int = 512,
 ) -> DataFrame:
-    """Stream each partition's rows, as tuples and in order, through ``transform``."""
+    """Stream each partition's rows, as tuples and in order, through ``transform``.
+
+    Lists of numbers or booleans come as NumPy arrays, and other values as Python's own.
+    """
     spark_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(spark_type)
 
+    def values_of(cells: pa.Array) -> Sequence:
+        numeric = pa.types.is_list(cells.type) and pa.types.is_primitive(cells.type.value_type)
+        return cells.to_numpy(zero_copy_only=False) if numeric else cells.to_pylist()
+
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for start in range(0, len(batch), batch_rows):
                 part = batch.slice(start, batch_rows)
-                yield from zip(*[values.to_pylist() for values in part.columns])
+                yield from zip(*map(values_of, part.columns))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
