@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -42,13 +43,16 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each vocabulary entry."""
-        entries = self.vocabulary.cast(pa.binary()).to_pylist()
+        entries = _objects(self.vocabulary.cast(pa.binary()))
         return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
 
     def split(self, parts_of: Callable[[str], list[str]]) -> Words:
-        """Replace every word with its parts."""
-        parts = pa.array(map(parts_of, self.vocabulary.to_pylist()), pa.list_(pa.string()))
-        inner = _listed(parts)
+        """Replace every word with its parts, none of which may be empty."""
+        parts, offsets = [], [0]
+        for word in _objects(self.vocabulary):
+            parts += parts_of(word)
+            offsets.append(len(parts))
+        inner = _encoded(pa.array(parts, pa.string()), np.array(offsets))
         sizes = inner.counts[self.codes]
         codes = inner.codes[spans(inner.offsets[self.codes], sizes)]
         return Words(inner.vocabulary, codes, offsets_of(sizes)[self.offsets])
@@ -65,25 +69,26 @@ class Words(NamedTuple):
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), values)
 
 
+def _objects(words: pa.Array) -> np.ndarray:
+    """The words as Python objects; several times faster than ``to_pylist``."""
+    return words.to_numpy(zero_copy_only=False)
+
+
 def _encoded(words: pa.Array, offsets: np.ndarray) -> Words:
     encoded = words.dictionary_encode()
     return Words(encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), offsets)
 
 
-def _listed(lists: pa.ListArray) -> Words:
-    words = lists.flatten()
-    offsets = offsets_of(pc.list_value_length(lists).to_numpy())
-    filled = pc.binary_length(words).to_numpy() > 0
-    return _encoded(words.filter(filled), offsets_of(filled)[offsets])
-
-
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, as they are written."""
-    return _listed(pc.ascii_split_whitespace(texts))
+    lists = pc.ascii_split_whitespace(texts)
+    words, offsets = lists.flatten(), offsets_of(pc.list_value_length(lists).to_numpy())
+    filled = pc.binary_length(words).to_numpy() > 0
+    return _encoded(words.filter(filled), offsets_of(filled)[offsets])
 
 
 def _plain_parts(word: str) -> list[str]:
-    folded = word.casefold()
+    folded = word.casefold().strip(string.punctuation)
     return [folded] if folded.isalpha() else _PLAIN_WORD.findall(folded)
 
 
