@@ -169,8 +169,11 @@ def _verified(candidates: DataFrame, texts: DataFrame, share: Fraction) -> DataF
     pairs = candidates.where(_may_match(share) & earlier).selectExpr(
         "a.id", "a.line_no", "b.id AS other_id", "b.line_no AS other_line_no"
     )
+    pairs = pinned(pairs.distinct())
+    ends = pairs.selectExpr("stack(2, id, line_no, other_id, other_line_no) AS (id, line_no)")
+    texts = pinned(lookup_join(texts, ends.distinct(), _PLACE, "left_semi"))
     other_texts = texts.toDF("other_id", "other_line_no", "other_line")
-    pairs = lookup_join(pinned(pairs.distinct()), other_texts, ["other_id", "other_line_no"])
+    pairs = lookup_join(pairs, other_texts, ["other_id", "other_line_no"])
     pairs = lookup_join(pairs, texts, _PLACE)
     one, other = (F.array_remove(_pieces(name), "") for name in ("line", "other_line"))
     common = F.size(F.array_intersect(one, other)).cast("long")
