@@ -1,40 +1,57 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-Only DataFrame functions are used. The filters are those of Xiao et al., "Efficient Similarity Joins
-for Near Duplicate Detection" (WWW 2008), and the bitmap filter of Sandes et al. (2020). None of
-them can lose a match.
-
-1. Of lines with the same text only the first goes on.
-2. Tokens are counted over all these lines, and each line's are ordered from the rarest.
-3. Similar lines share a token of their prefixes. A semi-join on these, under the filters, leaves
-   the few suspects that have any partner, without listing a pair.
+The filters are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
+(WWW 2008), and the bitmap filter of Sandes et al. (2020). None of them can lose a match.
+
+1. Tokens are counted over all lines, and each line's are ordered from the rarest.
+2. Of lines with the same text only the first goes on.
+3. Similar lines share a token of their prefixes. These entries are shuffled by token, and the
+   filters leave the few suspects that have any partner. No pair leaves its task.
 4. Each suspect is verified against the first suspect of its tokens, which settles floods.
 5. What is left is verified against all earlier suspects.
+
+The work per token is done in NumPy: Spark interprets array functions element by element, which
+took several times as long.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonvar.llm.groups import with_totals
-from seasonvar.llm.texts import ids_and_texts
+from seasonvar.llm.tallies import PACKED, packed, slot_counts, unpacked
+from seasonvar.llm.texts import MIB, ids_and_texts, offsets_of, per_text, slices, spans
+from seasonvar.llm.words import word_hashes
 from seasonvar.operators.joins import lookup_join
 from seasonvar.workspace import pinned
 
-# The white space between the tokens of a line.
-SEPARATORS = " \t\x0b\x0c\r"
 RARITY_SLOT_BITS = 20
 
-# A token with over one in so many of all uses is too busy to be joined on without a salt.
-_BUSY_SHARE = 32_768
+# A token is too busy for one task if its slot has so many uses, and so many times the average.
+_BUSY_USES = 4096
+_BUSY_RATIO = 64
+_BUCKET_USES = 2**20
 _BLOCK_ROWS = 1024
+_PAIRS_AT_ONCE = 2**15
+_SLICE_BYTES = MIB // 2
 # From this many tokens on, a line gets a second 64 bits of bitmap.
 _LONG_LINE = 56
+# A token's key is its level of use, followed by this many bits of its hash.
+_HASH_BITS = 50
+_KEY_BITS = _HASH_BITS + 7
 _PLACE = ["id", "line_no"]
 _ENTRY = [*_PLACE, "size", "position", "bitmap", "half_bitmap"]
+_RECORD = np.dtype(list(zip(["key", *_ENTRY], ["i8", "i8", "i4", "i4", "i4", "i8", "i8"])))
+_SIGNATURE = """id long, line_no long, digest binary, size long, bitmap long, half_bitmap long,
+    prefix array<long>"""
 
 # For lower-cased tokens and a similarity of 0.8: the lines that each document loses, in DuckDB.
 REPEATED_LINES_SQL = r"""
@@ -56,82 +73,94 @@ FROM lines LEFT JOIN repeats ON place = (doc_id, line_no) GROUP BY doc_id
 """
 
 
-def _lines(rows: DataFrame) -> DataFrame:
-    """Each ``line`` that takes part, with its place."""
-    lines = rows.where("id IS NOT NULL").select(
-        "id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    return lines.where(F.btrim("line", F.lit(SEPARATORS)) != "")
+def _token_uses(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
+    for rows in slices(batch["text"], _SLICE_BYTES):
+        yield word_hashes(pc.utf8_lower(batch["text"][rows]), _HASH_BITS)[0], 1
 
 
-def _later_copies(lines: DataFrame) -> DataFrame:
-    """The places of the lines whose very text, by a 128-bit hash, has come before."""
-    digest = F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("digest")
-    digests = pinned(lines.select(digest, F.struct(*_PLACE).alias("place")))
-    copies = with_totals(digests, "digest", "place", first=(F.min, "place"))
-    return pinned(copies.where("place != first").select("place.*"))
+def _level(uses: np.ndarray | float) -> np.ndarray:
+    """A count on a logarithmic scale of seven bits."""
+    return np.ceil(np.log2(uses + 1) * 2).astype(np.int8)
 
 
-def _pieces(name: str = "line") -> Column:
-    """The tokens of a line with their repeats, and an empty piece wherever separators meet."""
-    line = F.lower(name)
-    for separator in SEPARATORS[1:]:
-        line = F.replace(line, F.lit(separator), F.lit(" "))
-    return F.split(line, " ")
+def _ordered_keys(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each line's different tokens from the rarest on, and how many each line has.
 
+    Any order of tokens gives the same matches. Counting by slot keeps ``levels`` at a fixed size,
+    so that lines can be ordered where they lie, without shuffling their tokens.
+    """
+    keys, offsets = word_hashes(pc.utf8_lower(lines), _HASH_BITS)
+    keys |= levels.take(keys & len(levels) - 1).astype(np.int64) << _HASH_BITS
+    # The bits above the key tell the lines of a run apart, so one sort orders them all.
+    run = 2 ** (63 - _KEY_BITS)
+    keys |= np.repeat(np.arange(len(lines)) % run << _KEY_BITS, np.diff(offsets))
+    for part in np.split(keys, offsets[run::run]):
+        part.sort()
+    new = np.ones(len(keys) + 1, bool)
+    new[1:-1] = keys[1:] != keys[:-1]
+    new[offsets] = True
+    kept = np.flatnonzero(new[:-1])
+    return keys.take(kept) & 2**_KEY_BITS - 1, np.diff(np.searchsorted(kept, offsets))
+
+
+def _signatures_of(docs: pa.RecordBatch, levels: np.ndarray, share: Fraction) -> pa.RecordBatch:
+    """Each token flips one bit of ``bitmap``, and half of them flip one of ``half_bitmap`` too."""
+    split = pc.split_pattern(docs["text"], "\n")
+    lines, n_lines = split.flatten(), pc.list_value_length(split).to_numpy()
+    keys, sizes = _ordered_keys(lines, levels)
+    filled = sizes > 0
+    sizes = sizes[filled]
+    starts = offsets_of(sizes)[:-1]
+    bits = 1 << (keys & 63)
+    half_bitmaps = np.bitwise_xor.reduceat(bits * (keys >> 6 & 1), starts)
+    lengths = sizes * (share.denominator - share.numerator) // share.denominator + 1
+    texts = lines.filter(filled).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return pa.record_batch(
+        {
+            "id": np.repeat(docs["id"].to_numpy(), n_lines)[filled],
+            "line_no": spans(np.zeros_like(n_lines), n_lines)[filled],
+            "digest": pa.array(map(xxhash.xxh3_128_digest, texts), pa.binary()),
+            "size": sizes,
+            "bitmap": np.bitwise_xor.reduceat(bits, starts),
+            "half_bitmap": half_bitmaps * (sizes >= _LONG_LINE),
+            "prefix": pa.ListArray.from_arrays(
+                offsets_of(lengths).astype(np.int32), keys[spans(starts, lengths)]
+            ),
+        }
+    )
 
-def _level(uses: Column) -> Column:
-    """A count on a logarithmic scale of seven bits."""
-    return F.ceil(F.log2(uses) * 2)
 
+def _signatures(rows: DataFrame, levels: np.ndarray, share: Fraction) -> DataFrame:
+    """A row per line that is not blank, with all that the filters need to know of it."""
 
-def _rarities(lines: DataFrame, slot_bits: int) -> DataFrame:
-    """One row: the ``levels`` of use of each hash slot's tokens, and the level that is ``busy``.
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], _SLICE_BYTES):
+                yield _signatures_of(batch[part], levels, share)
 
-    Any order of tokens gives the same matches. Counting by slot keeps the table at a fixed size, so
-    that lines can be ordered where they lie, without shuffling their tokens.
-    """
-    used = lines.select(F.explode_outer(_pieces()).alias("token"))
-    slots = used.selectExpr(f"xxhash64(token) >>> {64 - slot_bits} AS slot")
-    counts = slots.union(lines.sparkSession.range(2**slot_bits)).groupBy("slot").count()
-    in_order = F.sort_array(F.collect_list(F.col("slot") * 128 + _level(F.col("count"))))
-    return pinned(
-        counts.agg(
-            F.transform(in_order, lambda packed: (packed % 128).cast("int")).alias("levels"),
-            _level(F.greatest(F.sum("count") / _BUSY_SHARE, F.lit(64))).alias("busy"),
-        )
-    )
+    return pinned(rows.mapInArrow(describe, _SIGNATURE))
 
 
-def _prefix_entries(
-    lines: DataFrame, rarities: DataFrame, slot_bits: int, share: Fraction
-) -> DataFrame:
-    """A row per line and ``key`` of its prefix, with the line's ``size`` and bitmaps.
+def _later_copies(signatures: DataFrame) -> DataFrame:
+    """The places of the lines whose very text, by a 128-bit hash, has come before."""
+    digests = signatures.select("digest", F.struct(*_PLACE).alias("place"))
+    # Most lines occur once, which a count of short hashes shows at a fraction of the cost.
+    short = F.xxhash64("digest")
+    repeated = digests.groupBy(short.alias("short")).count().where("count > 1").drop("count")
+    digests = pinned(lookup_join(digests, pinned(repeated), {"short": short}, "left_semi"))
+    copies = with_totals(digests, "digest", "place", first=(F.min, "place"))
+    return pinned(copies.where("place != first").select("place.*"))
 
-    A token's key is its level of use followed by its hash. Each token flips one bit of ``bitmap``,
-    and half of them flip one of ``half_bitmap`` too.
-    """
-    hashes = F.array_distinct(F.transform(_pieces(), lambda token: F.xxhash64(token)))
-    hashed = lines.select(
-        *_PLACE,
-        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
-        rarities.select("levels").scalar().alias("levels"),
-    )
-    key = f"shiftleft(bigint(levels[h >>> {64 - slot_bits}]), 56) | h & {2**56 - 1}"
-    keyed = hashed.selectExpr(*_PLACE, f"sort_array(transform(hashes, h -> {key})) AS keys")
-    described = keyed.selectExpr(
-        *_PLACE,
-        "keys",
-        "size(keys) AS size",
-        "aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(1L, int(key & 63))) AS bitmap",
-        f"""if(size(keys) < {_LONG_LINE}, 0L,
-            aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(key >> 6 & 1L, int(key & 63)))
-        ) AS half_bitmap""",
-    )
-    least_overlap = f"(size * {share.numerator}L - 1) div {share.denominator} + 1"
-    prefix = F.expr(f"slice(keys, 1, int(size - ({least_overlap}) + 1))")
-    entries = described.select("*", F.posexplode(prefix).alias("position", "key"))
-    return entries.select(F.shiftright("key", 24).alias("key"), *_ENTRY)
+
+def _prefix_entries(signatures: pa.RecordBatch) -> np.ndarray:
+    """A record per line and key of its prefix."""
+    lengths = pc.list_value_length(signatures["prefix"]).to_numpy()
+    entries = np.empty(lengths.sum(), _RECORD)
+    entries["key"] = signatures["prefix"].flatten().to_numpy()
+    entries["position"] = spans(np.zeros_like(lengths), lengths)
+    for name in (*_PLACE, "size", "bitmap", "half_bitmap"):
+        entries[name] = np.repeat(signatures[name].to_numpy(), lengths)
+    return entries
 
 
 def _may_match(share: Fraction) -> Column:
@@ -148,19 +177,82 @@ def _may_match(share: Fraction) -> Column:
     )
 
 
-def _suspects(entries: DataFrame, busy_level: int, share: Fraction) -> DataFrame:
+def _with_partners(entries: np.ndarray, share: Fraction) -> np.ndarray:
+    """The entries that pass the filters of ``_may_match`` with another entry of their key.
+
+    By length and position, an entry's partners have ``reach`` tokens at most. Ordered by key and
+    size, the larger ones therefore follow it in one run.
+    """
+    p, q = share.numerator, share.denominator
+    groups = np.unique(entries["key"], return_inverse=True)[1] << 32
+    order = np.argsort(groups | entries["size"])
+    groups = groups[order]
+    size, position = (entries[name][order].astype(np.int64) for name in ("size", "position"))
+    bitmap, half_bitmap = (entries[name][order].view(np.uint64) for name in _ENTRY[-2:])
+    reach = np.clip((size - position) * (q + p) // p - size, 0, 0xFFFFFFFF)
+    most_flipped = (size + reach) * (q - p) // (q + p)
+    following = np.arange(1, len(size) + 1)
+    runs = np.maximum(np.searchsorted(groups | size, groups | reach, "right") - following, 0)
+    cuts = np.flatnonzero(np.diff(np.cumsum(runs) // _PAIRS_AT_ONCE)) + 1
+    found = np.zeros(len(size), bool)
+    for probes in np.split(following - 1, cuts):
+        a, b = np.repeat(probes, runs[probes]), spans(probes + 1, runs[probes])
+        flipped = bitmap.take(a) ^ bitmap.take(b)
+        near = np.flatnonzero(np.bitwise_count(flipped) <= most_flipped.take(a))
+        a, b, flipped = a[near], b[near], flipped[near]
+        most = (size[a] + size[b]) * (q - p) // (q + p)
+        half = half_bitmap[a] ^ half_bitmap[b]
+        in_halves = np.bitwise_count(half) + np.bitwise_count(half ^ flipped)
+        unshared = np.where(size[a] < _LONG_LINE, np.bitwise_count(flipped), in_halves)
+        passes = (size[a] <= reach[b]) & (unshared <= most)
+        found[a[passes]] = found[b[passes]] = True
+    return entries[order[found]]
+
+
+def _suspects(signatures: DataFrame, uses: np.ndarray, share: Fraction) -> DataFrame:
     """The entries that pass the filters with some other line's, and all those of busy tokens.
 
-    The latter meet only themselves. Both sides of the join are the same rows, shuffled once.
+    The latter are never gathered by token. The others are, in buckets of about the same size
+    whatever the size of the corpus.
     """
-    busy = F.shiftright("key", 32) > busy_level
-    salted = entries.withColumn("salt", F.when(busy, F.hash(*_PLACE).bitwiseOR(1)).otherwise(0))
-    other_line = F.expr("a.id != b.id OR a.line_no != b.line_no OR a.salt != 0")
-    # One expression, so that no filter is inferred from it for one side only.
-    passes = F.coalesce((_may_match(share) | F.expr("a.salt != 0")) & other_line, F.lit(False))
-    meet = F.expr("a.key = b.key AND a.salt = b.salt")
-    suspects = salted.alias("a").join(salted.alias("b").hint("merge"), meet & passes, "left_semi")
-    return pinned(suspects.select("key", F.struct(*_ENTRY).alias("entry")))
+    first_busy = int(_level(max(uses.mean() * _BUSY_RATIO, _BUSY_USES))) + 1 << _HASH_BITS
+    partitions = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(int(uses.sum()) // _BUCKET_USES, 4 * partitions)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["prefix"], _BUCKET_USES // 4, pc.list_value_length):
+                entries = _prefix_entries(batch[part])
+                entries = entries.compress(entries["key"] < first_busy)
+                yield packed(entries, entries["key"] % buckets)
+
+    def sift(bucket: pa.Table) -> pa.Table:
+        found = _with_partners(unpacked(bucket, _RECORD), share)
+        return pa.table({name: found[name].astype(np.int64) for name in _RECORD.names})
+
+    dealt = signatures.drop("digest").mapInArrow(deal, PACKED).repartition(buckets // 4, "bucket")
+    columns = ", ".join(f"{name} long" for name in _RECORD.names)
+    rare = dealt.groupBy("bucket").applyInArrow(sift, columns)
+    busy = signatures.where(F.array_max("prefix") >= first_busy)
+    busy = busy.select("*", F.posexplode("prefix").alias("position", "key"))
+    busy = busy.where(F.col("key") >= first_busy).select(*_RECORD.names)
+    return pinned(rare.union(busy).select("key", F.struct(*_ENTRY).alias("entry")))
+
+
+def _similar(share: Fraction) -> Column:
+    """Whether the tokens of ``line`` and ``other_line``, not their hashes, are alike enough."""
+
+    def tokens(lines: pa.Array) -> Iterator[set[bytes]]:
+        lowered = pc.utf8_lower(lines).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return (set(line.split()) for line in lowered)
+
+    def alike(one: set[bytes], other: set[bytes]) -> bool:
+        common = len(one & other)
+        either = len(one) + len(other) - common
+        return common > 0 and common * share.denominator >= either * share.numerator
+
+    compare = per_text(lambda a, b: list(map(alike, tokens(a), tokens(b))), "boolean")
+    return compare("line", "other_line")
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
@@ -175,17 +267,26 @@ def _verified(candidates: DataFrame, texts: DataFrame, share: Fraction) -> DataF
     other_texts = texts.toDF("other_id", "other_line_no", "other_line")
     pairs = lookup_join(pairs, other_texts, ["other_id", "other_line_no"])
     pairs = lookup_join(pairs, texts, _PLACE)
-    one, other = (F.array_remove(_pieces(name), "") for name in ("line", "other_line"))
-    common = F.size(F.array_intersect(one, other)).cast("long")
-    either = F.size(F.array_union(one, other)).cast("long")
-    similar = common * share.denominator >= either * share.numerator
-    return pinned(pairs.where(similar).select(*_PLACE).distinct())
+    return pinned(pairs.where(_similar(share)).select(*_PLACE).distinct())
+
+
+def _line_numbers(places: DataFrame) -> DataFrame:
+    """The ``numbers`` of each document's lines among ``places``."""
+    return pinned(places.groupBy("id").agg(F.expr("collect_set(int(line_no)) AS numbers")))
+
+
+def _lines_at(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``line`` at each of these places. Documents without one are not split."""
+    lines = lookup_join(rows, _line_numbers(places), ["id"]).selectExpr(
+        "id", "numbers", r"split(text, '\n') AS lines"
+    )
+    wanted = "inline(transform(numbers, n -> struct(bigint(n) AS line_no, get(lines, n) AS line)))"
+    return lines.selectExpr("id", wanted).where("line IS NOT NULL")
 
 
-def _near_repeats(lines: DataFrame, suspects: DataFrame, share: Fraction) -> DataFrame:
+def _near_repeats(rows: DataFrame, suspects: DataFrame, share: Fraction) -> DataFrame:
     """The places of the suspects that are similar to an earlier one."""
-    places = suspects.select("entry.id", "entry.line_no").distinct()
-    texts = pinned(lookup_join(lines, places, _PLACE, "left_semi").distinct())
+    texts = pinned(_lines_at(rows, suspects.select("entry.id", "entry.line_no")).distinct())
 
     led = pinned(with_totals(suspects, "key", "entry", first=(F.min, "entry"), n=(F.sum, F.lit(1))))
     settled = _verified(led.selectExpr("entry AS a", "first AS b"), texts, share)
@@ -219,21 +320,25 @@ def remove_repeated_lines(
         raise ValueError("The threshold must be above 0 and at most 1.")
     share = Fraction(str(threshold))
     rows = ids_and_texts(docs, id_col, text_col)
-    copies = _later_copies(_lines(rows))
-    lines = lookup_join(_lines(rows), copies, _PLACE, "left_anti")
-    rarities = _rarities(lines, slot_bits)
-    entries = _prefix_entries(lines, rarities, slot_bits, share)
-    suspects = _suspects(entries, rarities.select("busy").first().busy, share)
-    removed = copies.union(_near_repeats(_lines(rows), suspects, share))
-    removed = pinned(removed.groupBy("id").agg(F.collect_set("line_no").alias("removed")))
+    known = rows.where("id IS NOT NULL")
+    uses = slot_counts(known.select("text"), _token_uses, slot_bits)
+    signatures = _signatures(known, _level(uses), share)
+    copies = _later_copies(signatures)
+    suspects = _suspects(lookup_join(signatures, copies, _PLACE, "left_anti"), uses, share)
+    removed = _line_numbers(copies.union(_near_repeats(known, suspects, share)))
 
     split = lookup_join(rows, removed, ["id"], "left").selectExpr(
-        "id", r"split(text, '\n') AS lines", "coalesce(removed, array()) AS removed"
+        "id",
+        "text",
+        "numbers",
+        r"octet_length(text) - octet_length(replace(text, '\n', '')) + 1 AS n_lines",
+        r"if(numbers IS NULL, NULL, split(text, '\n')) AS lines",
     )
-    kept = F.expr("array_except(sequence(0, size(lines) - 1), removed)")
+    kept = F.expr("array_except(sequence(0, n_lines - 1), numbers)")
+    rest = F.array_join(F.transform("kept", lambda at: F.col("lines")[at]), "\n")
     return split.withColumn("kept", kept).select(
         F.col("id").alias(id_col),
-        F.array_join(F.transform("kept", lambda at: F.col("lines")[at]), "\n").alias(text_col),
-        F.size("lines").alias("n_lines"),
-        (F.size("lines") - F.size("kept")).alias("n_removed"),
+        F.coalesce(rest, "text").alias(text_col),
+        "n_lines",
+        F.coalesce(F.col("n_lines") - F.array_size("kept"), F.lit(0)).alias("n_removed"),
     )

@@ -41,13 +41,17 @@ def wrapped(docs: DataFrame, **columns: Column) -> DataFrame:
     )
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(
+    texts: pa.Array, size: int = SLICE_BYTES, length: Callable | None = None
+) -> Iterator[slice]:
     """Even runs of whole texts with about ``size`` bytes at most; a longer text is not cut.
 
+    ``length`` measures values other than texts, such as lists.
+
     After the last, freed memory goes back to the system. A worker would otherwise keep the most
     that it ever used, while the executor's next job needs it.
     """
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    ends = np.cumsum((length or pc.binary_length)(texts).to_numpy() + 1, dtype=np.int64)
     if len(ends):
         shares = np.linspace(0, ends[-1], -(-ends[-1] // size) + 1)
         cuts = np.unique(np.searchsorted(ends, shares, side="right")).tolist()

@@ -20,6 +20,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# An odd multiplier that spreads bits well: 2**64 divided by the golden ratio.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 _PLAIN_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
@@ -87,6 +91,38 @@ def spaced_words(texts: pa.Array) -> Words:
     return _encoded(words.filter(filled), offsets_of(filled)[offsets])
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for shift in np.uint64(32), np.uint64(29):
+        values *= _SPREAD
+        values ^= values >> shift
+    return values
+
+
+def word_hashes(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every run between ASCII white space, and the offsets of the texts among them.
+
+    The bytes are hashed where they lie, eight at a time. Where words are many and seldom repeated,
+    that is several times faster than finding the different ones first.
+    """
+    data, offsets = utf8_bytes(pc.binary_join_element_wise(texts, "", " "))
+    data = np.concatenate([data, np.full(8, ord(" "), np.uint8)])
+    filled = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    edges = np.flatnonzero(np.diff(filled, prepend=False))
+    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    hashes = _mixed(eights[starts] & _FIRST_BYTES.take(sizes, mode="clip"))
+    hashes += sizes.view(np.uint64)
+    long = np.flatnonzero(sizes > 8)
+    counts = (sizes[long] - 1) // 8
+    owners, skipped = np.repeat(long, counts), spans(np.ones_like(counts), counts) * 8
+    rest = eights[starts[owners] + skipped]
+    rest &= _FIRST_BYTES.take(sizes[owners] - skipped, mode="clip")
+    np.add.at(hashes, owners, _mixed(_mixed(rest) + skipped.view(np.uint64)))
+    hashes = _mixed(hashes) >> np.uint64(64 - bits)
+    return hashes.view(np.int64), np.searchsorted(starts, offsets)
+
+
 def _plain_parts(word: str) -> list[str]:
     folded = word.casefold().strip(string.punctuation)
     return [folded] if folded.isalpha() else _PLAIN_WORD.findall(folded)
