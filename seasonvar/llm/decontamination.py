@@ -4,7 +4,8 @@ Items of similar length share a window size and a stride. Every such window of a
 and documents are read at that stride, so any copy of an item has a window in common with it. The
 index splits fingerprints into blocks (Norouzi et al., "Fast Search in Hamming Space with
 Multi-Index Hashing", CVPR 2012): within the radius some block must be nearly equal, so none is
-missed. Each candidate is then verified on the words themselves.
+missed. A shortened or edited copy can lie beyond the radius, so every stretch that holds enough of
+an item's shingles is a candidate too. Each candidate is then verified on the words themselves.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ _HEAVIEST_WORD = 12
 _WORDS_AT_ONCE = 16_384
 _SIZE_RATIO = 1.25
 _STRIDES_PER_WINDOW = 5
+_KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_BITS = 22
 _LEAK_FIELDS = {
     "id": pa.int64(),
     "item_id": pa.int64(),
@@ -46,8 +49,9 @@ class LeakSearch:
 
     A window of the item's length must reach ``threshold`` in weighted Jaccard similarity over
     shingles of ``shingle_words`` words. A shingle weighs its number of letters each time it occurs.
-    Candidates are windows within ``radius`` of 64 bits. The benchmark is sent to the tasks in
-    shards of about ``shard_bytes``, each of which takes a pass over the documents.
+    Candidates are windows within ``radius`` of 64 bits, and those whose shingles could reach the
+    threshold. The benchmark is sent to the tasks in shards of about ``shard_bytes``, each of which
+    takes a pass over the documents.
     """
 
     threshold: float = 0.8
@@ -66,8 +70,11 @@ def window_shape(length: int) -> tuple[int, int]:
 
 
 def _window_starts(words: Words, size: int, stride: int, texts: np.ndarray) -> np.ndarray:
-    counts = np.maximum((words.counts[texts] - size) // stride + 1, 0)
-    return np.repeat(words.offsets[texts], counts) + spans(np.zeros_like(counts), counts) * stride
+    """Every ``stride``-th window of these texts, and the one that ends with the text."""
+    lasts = words.counts[texts] - size
+    counts = np.where(lasts < 0, 0, -(-lasts // stride) + 1)
+    within = np.minimum(spans(np.zeros_like(counts), counts) * stride, np.repeat(lasts, counts))
+    return np.repeat(words.offsets[texts], counts) + within
 
 
 def simhashes(words: Words, windows: Sequence[tuple[int, np.ndarray]]) -> list[np.ndarray]:
@@ -125,6 +132,58 @@ class HammingIndex:
         return pairs
 
 
+def _shingle_keys(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` codes from each position on."""
+    keys = np.zeros(max(len(codes) - size + 1, 0), np.uint64)
+    for shift in range(size):
+        keys += codes[shift : shift + len(keys)]
+        keys *= _KEY_FACTOR
+    return keys
+
+
+class _ShingleIndex:
+    """Finds the stretches of texts that hold a share of an item's shingles, by weight.
+
+    A window is at most as similar as the share of the item that it holds, so none that reaches the
+    threshold is passed over. Equal hashes of different shingles can only add stretches.
+    """
+
+    def __init__(self, words: Words, items: np.ndarray, size: int) -> None:
+        self._words, self._items, self._size = words, items, size
+        counts = words.counts[items] - size + 1
+        starts, self._offsets = spans(words.offsets[items], counts), offsets_of(counts)
+        self._keys = _shingle_keys(words.codes.astype(np.uint64), size)[starts]
+        self._weights = self._weights_at(words, starts)
+        self._totals = np.add.reduceat(self._weights, self._offsets[:-1])
+        self._used = np.zeros(2**_SLOT_BITS, bool)
+        self._used[self._slots(self._keys)] = True
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+    def _weights_at(self, words: Words, starts: np.ndarray) -> np.ndarray:
+        letters = pc.utf8_length(words.vocabulary).to_numpy().astype(np.int64)
+        return sum(letters[words.codes[starts + shift]] for shift in range(self._size))
+
+    def stretches(self, words: Words, share: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Items, each with the words at which the first shared shingle of a stretch begins."""
+        vocabulary = self._words.vocabulary
+        known = pc.index_in(words.vocabulary, value_set=vocabulary).fill_null(len(vocabulary))
+        keys = _shingle_keys(known.to_numpy().astype(np.uint64)[words.codes], self._size)
+        at = np.flatnonzero(self._used[self._slots(keys)])
+        at = at[np.isin(keys[at], self._keys)]
+        keys, weights = keys[at], self._weights_at(words, at)
+        needed = np.floor(share * self._totals)
+        held = np.add.reduceat(self._weights * np.isin(self._keys, keys), self._offsets[:-1])
+        for place in np.flatnonzero(held >= needed):
+            own = self._keys[self._offsets[place] : self._offsets[place + 1]]
+            shared = np.isin(keys, own)
+            starts, sums = at[shared], offsets_of(weights[shared])
+            within = sums[np.searchsorted(starts, starts + len(own))] - sums[:-1]
+            yield self._items[place], starts[within >= needed[place]]
+
+
 def _weighted_shingles(words: Sequence[str], size: int) -> Counter:
     weights = Counter()
     for shingle in zip(*[words[shift:] for shift in range(size)]):
@@ -137,7 +196,7 @@ def _spelled(words: Words, start: int, stop: int) -> list[str]:
 
 
 class _Shard:
-    """Some benchmark items, with an index per window shape."""
+    """Some benchmark items, with an index per window shape and per shingle size."""
 
     def __init__(self, items: Sequence[tuple[int, str]], search: LeakSearch) -> None:
         self._search, self._ids = search, [item_id for item_id, _ in items]
@@ -151,6 +210,11 @@ class _Shard:
         ]
         self._starts = [starts for _, starts in windows]
         self._indexes = [HammingIndex(own, search.radius) for own in simhashes(words, windows)]
+        sizes = np.minimum(words.counts, search.shingle_words)
+        self._shingles = [
+            _ShingleIndex(words, np.flatnonzero(sizes == size), size)
+            for size in np.unique(sizes[sizes > 0]).tolist()
+        ]
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
         """For a text and an item, the words of the text at which the item may begin."""
@@ -167,6 +231,12 @@ class _Shard:
                 text, item = texts[start], items[item_start]
                 into_item = item_start - self._words.offsets[item]
                 found[text, item].add(int(start - words.offsets[text] - into_item))
+        for index in self._shingles:
+            for item, starts in index.stretches(words, self._search.threshold):
+                # The window begins up to an item's length before its first shared shingle.
+                hints = starts - words.offsets[texts[starts]] - self._words.counts[item] // 2
+                for text, hint in zip(texts[starts], hints.tolist()):
+                    found[text, item].add(hint)
         return found
 
     def _best_window(
@@ -230,8 +300,8 @@ def find_leaks(
     """Per row and item found in it: the id, ``item_id``, ``first_word`` and ``similarity``.
 
     Case and punctuation play no role. An item with fewer words than a shingle has to occur whole.
-    Null and wordless texts and items match nothing; repeated items count once. Verbatim copies are
-    always found, and edited ones if a window stays within the radius. Ids are whole numbers.
+    Null and wordless texts and items match nothing; repeated items count once. Every copy that
+    reaches the threshold is found, be it verbatim, shortened or edited. Ids are whole numbers.
     """
     rows = ids_and_texts(docs, id_col, text_col)
     items = ids_and_texts(benchmark, item_id_col, item_text_col)

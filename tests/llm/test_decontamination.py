@@ -99,6 +99,27 @@ def test_leaks_equal_trying_every_window(spark, shard_bytes):
     assert sum(value < 1 for value in found.values()) >= 8
 
 
+@pytest.mark.parametrize("before, after", [(31, 0), (31, 20), (0, 0)])
+def test_shortened_items_are_found_at_every_offset(spark, before, after):
+    items = {size: prose(size, size) for size in (18, 33, 51)}
+    # The last words of this one weigh so little that a copy shorter than a window still counts.
+    items[41] = f"{prose(33, 41)} a b c d e f g h"
+    cases = [
+        (key, f"{prose(before + shift, -1)} {item.rsplit(maxsplit=cut)[0]} {prose(after, -2)}")
+        for key, item in items.items()
+        for shift in range(window_shape(key)[1])
+        for cut in range(1, key // 4)
+    ]
+    best = {(n, key): best_similarity(text, items[key]) for n, (key, text) in enumerate(cases)}
+    expected = {pair: value for pair, value in best.items() if value >= 0.8}
+    docs = documents(spark, enumerate(text for _, text in cases))
+    wanted = benchmark(spark, items.items())
+    leaks = find_leaks(docs, wanted).collect()
+    assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == pytest.approx(expected)
+    kept = {row.doc_id for row in drop_contaminated(docs, wanted).collect()}
+    assert kept == {n for n, _ in best.keys() - expected.keys()} != set()
+
+
 def test_case_and_punctuation_hide_nothing_at_the_end_of_a_long_text(spark):
     item = f"Straße, {prose(20, 1)}?"
     text = f"{prose(50_000, 2)}\n“{item.upper().replace(' ', '!!  ')}”"
