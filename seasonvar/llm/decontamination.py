@@ -326,17 +326,25 @@ def contamination_report(
 ) -> DataFrame:
     """Per row: its id, ``contaminated``, and the ``item_id`` and ``similarity`` of its worst leak.
 
-    The least item wins a tie. Rows that share an id, even a null one, are one document.
+    The least item wins a tie. ``item_ids`` are the sorted ids of all items found, each once, and
+    ``item_count`` is their number. Rows that share an id, even a null one, are one document.
     """
     rows = ids_and_texts(docs, id_col, text_col)
     worst = F.min(F.struct(-F.col("similarity"), "item_id", "similarity")).alias("worst")
-    leaks = find_leaks(rows, benchmark, search, "id").groupBy("id").agg(worst)
-    leaks = leaks.select("id", "worst.item_id", "worst.similarity")
+    # A set of bare ids would leave out a null one.
+    every = F.sort_array(F.collect_set(F.struct("item_id"))).alias("every")
+    leaks = find_leaks(rows, benchmark, search, "id").groupBy("id").agg(worst, every)
+    leaks = leaks.select(
+        "id", "worst.item_id", "worst.similarity", F.col("every.item_id").alias("item_ids")
+    )
+    item_ids = F.coalesce("item_ids", F.array().cast("array<long>"))
     return lookup_join(rows.select("id"), leaks, ["id"], "left", null_safe=True).select(
         F.col("id").alias(id_col),
         F.col("similarity").isNotNull().alias("contaminated"),
         "item_id",
         "similarity",
+        item_ids.alias("item_ids"),
+        F.size(item_ids).alias("item_count"),
     )
 
 

@@ -127,15 +127,26 @@ def test_case_and_punctuation_hide_nothing_at_the_end_of_a_long_text(spark):
     assert in_any_order(leaks) == [(1, 7, 50_000, 1.0)]
 
 
+def test_the_report_lists_every_item_of_a_document(spark):
+    items = {7: prose(30, 7), 2: prose(60, 2), 5: prose(20, 5), None: prose(25, 1)}
+    rows = [(1, f"{items[7]} {edited(items[2], 0)} {items[7]}"), (2, items[5]), (2, items[None])]
+    docs = documents(spark, [*rows, (3, prose(40, 3))])
+    report = contamination_report(docs, benchmark(spark, items.items()))
+    assert in_any_order(report.select("doc_id", "item_id", "item_ids", "item_count")) == [
+        (1, 7, [2, 7], 2),
+        *[(2, None, [None, 5], 2)] * 2,
+        (3, None, [], 0),
+    ]
+
+
 def test_odd_rows(spark):
     item = prose(20, 1)
     items = benchmark(spark, [(9, item), (9, item), (8, item), (1, None), (2, ""), (3, "?!")])
     rows = [(1, None), (2, ""), (3, "?!"), (4, prose(30, 2)), (5, item), (5, item), (None, item)]
     docs = documents(spark, rows)
     assert in_any_order(contamination_report(docs, items)) == in_any_order(
-        [
-            (key, False, None, None) for key in range(1, 5)
-        ] + [(key, True, 8, 1.0) for key in (5, 5, None)]
+        [(key, False, None, None, [], 0) for key in range(1, 5)]
+        + [(key, True, 8, 1.0, [8, 9], 2) for key in (5, 5, None)]
     )
     assert in_any_order(drop_contaminated(docs, items)) == [(*row, *CLASHING) for row in rows[:4]]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(rows)
