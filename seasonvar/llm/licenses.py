@@ -3,13 +3,14 @@
 A multinomial logistic regression over word unigrams and bigrams tells the licence families from
 ``unknown``, a notice of some other licence, and from ordinary prose. It is trained on notices put
 together from ``license_notices`` and on a bounded sample of the corpus as prose. Held-out examples
-calibrate its temperature and the odds of ``unknown``. A predicted family stands only if the
-paragraph also holds most of one of that family's templates; otherwise the notice is ``unknown``.
+calibrate its temperature and the odds of ``unknown``. A paragraph taken for a notice gives
+every family that it holds most of a template of; if there is none, the notice is ``unknown``.
 """
 
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -31,6 +32,8 @@ CLASSES = ("prose", UNKNOWN, *FAMILIES)
 
 # A line of at most this many bytes that ends no sentence is taken to be wrapped.
 _WRAP_BYTES = 100
+_TAG = "SPDX-License-Identifier:"
+_OPENINGS = [f" {words.lower()} " for words in (*LEAD_INS, "SPDX License Identifier")]
 _LICENSE_CUES = (
     r"(?i)licen[sc]|copyright|rights|rechte|droits|derechos|public domain|permission|cc.by"
 )
@@ -96,8 +99,8 @@ def _logits(ngrams: NGrams, words: Words, weights: np.ndarray, bias: np.ndarray)
     return np.transpose(sums) + bias
 
 
-def _paragraphs(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of each paragraph, its first line among all lines, and each text's first line."""
+def _paragraphs(texts: pa.Array) -> tuple[pa.Array, Words, np.ndarray, np.ndarray]:
+    """All lines, each paragraph's words and first line among them, and each text's first line."""
     split = pc.split_pattern(texts, "\n")
     lines, text_starts = split.flatten(), offsets_of(pc.list_value_length(split).to_numpy())
     words = plain_words(lines)
@@ -107,33 +110,98 @@ def _paragraphs(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     begins = np.concatenate([[True], ~wrapped[:-1] | (words.counts[1:] == 0), [True]])
     begins[text_starts] = True
     firsts = np.flatnonzero(begins)
-    return words._replace(offsets=words.offsets[firsts]), firsts, text_starts
+    return lines, words._replace(offsets=words.offsets[firsts]), firsts, text_starts
+
+
+def _sentences(paragraph: str) -> list[str]:
+    """Split after sentences and before tags; each licence of an SPDX expression gets a tag."""
+    tagged = re.sub(f"{_TAG}.*", lambda line: re.sub(" (OR|AND) ", f" {_TAG} ", line[0]), paragraph)
+    return re.split(rf"(?<=[.!?])\s+|\s(?={_TAG})", tagged)
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated weights by class and n-gram, and the word pairs of each family's templates."""
+    """Calibrated weights by class and n-gram, and each family's templates: words and word pairs."""
 
     ngrams: NGrams
     weights: np.ndarray
     bias: np.ndarray
-    templates: dict[str, list[set[tuple[str, str]]]]
+    templates: dict[str, list[tuple[list[str], set[tuple[str, str]]]]]
+
+    def _probabilities(self, words: Words) -> np.ndarray:
+        return _softmax(_logits(self.ngrams, words, self.weights, self.bias))
+
+    def _confirmed(
+        self, words: list[str], odds: dict[str, float], min_similarity: float
+    ) -> tuple[dict[str, float], dict[str, float], set[int]]:
+        """Similarities of the confirmed families and of all, and the words that confirm them.
+
+        Families share wording: "CC BY" stands in "CC BY-SA". So the closest and longest templates
+        go first, a verbatim one needs a place that none has taken, and any other needs a word that
+        the families confirmed so far do not use.
+        """
+        pairs, matches, closest = set(pairwise(words)), [], dict.fromkeys(CLASSES, 0.0)
+        for family, templates in self.templates.items():
+            for template, own in templates:
+                held = own & pairs
+                similarity = len(held) / len(own)
+                closest[family] = max(closest[family], similarity)
+                if similarity >= min_similarity:
+                    matches.append((similarity, len(held), odds[family], family, template, held))
+        confirmed, taken, used = {}, set(), set()
+        for similarity, *_, family, template, held in sorted(matches, reverse=True):
+            size = len(template)
+            starts = [at for at, word in enumerate(words) if word == template[0]]
+            starts = [at for at in starts if words[at : at + size] == template]
+            places = {at + shift for at in starts for shift in range(size)}
+            stands = bool(places - taken)
+            if not starts:
+                starts = [at for at, pair in enumerate(pairwise(words)) if pair in held]
+                places = {at + shift for at in starts for shift in (0, 1)}
+                stands = any(words[at] not in used for at in places)
+            if stands or family in confirmed:
+                confirmed.setdefault(family, similarity)
+                taken |= places
+                used.update(*[own for own, _ in self.templates[family]])
+        return confirmed, closest, taken
+
+    def _named(
+        self, whole: np.ndarray, sentences: list[list[str]], each: np.ndarray, min_similarity: float
+    ) -> list[tuple[str, float, float]]:
+        """A paragraph's notices, from its class probabilities as a whole and by sentence."""
+        odds = dict(zip(CLASSES, np.maximum(whole, each.max(axis=0))))
+        words = [word for sentence in sentences for word in sentence]
+        confirmed, closest, taken = self._confirmed(words, odds, min_similarity)
+        if not confirmed:
+            return [(UNKNOWN, odds[UNKNOWN], closest[CLASSES[1 + whole[1:].argmax()]])]
+        named = [(family, odds[family], similarity) for family, similarity in confirmed.items()]
+        bounds = pairwise(offsets_of([len(sentence) for sentence in sentences]))
+        for sentence, own, (start, stop) in zip(sentences, each, bounds):
+            unexplained = sentence and taken.isdisjoint(range(start, stop))
+            if unexplained and CLASSES[own.argmax()] == UNKNOWN:
+                # "See the LICENSE file" belongs to the notice before it, and opens no other.
+                opens = any(opening in f" {' '.join(sentence)} " for opening in _OPENINGS)
+                if opens or CLASSES[whole.argmax()] == UNKNOWN:
+                    return [*named, (UNKNOWN, odds[UNKNOWN], 0.0)]
+        return named
 
     def notices(self, texts: pa.Array, min_similarity: float) -> list[list[tuple]]:
-        words, firsts, text_starts = _paragraphs(texts)
-        probabilities = _softmax(_logits(self.ngrams, words, self.weights, self.bias))
+        lines, words, firsts, text_starts = _paragraphs(texts)
+        probabilities = self._probabilities(words)
+        marked = np.flatnonzero((probabilities[:, 0] < 0.5) & (words.counts > 0))
+        split = [
+            _sentences("\n".join(lines[firsts[at] : firsts[at + 1]].to_pylist()))
+            for at in marked
+        ]
+        sentences = plain_words(pa.array([part for own in split for part in own], pa.string()))
+        spelled = sentences.per_text(sentences.vocabulary.take(sentences.codes)).to_pylist()
+        each, bounds = self._probabilities(sentences), offsets_of([len(own) for own in split])
         found = [[] for _ in range(len(texts))]
-        for paragraph in np.flatnonzero((probabilities[:, 0] < 0.5) & (words.counts > 0)):
-            best = 1 + probabilities[paragraph, 1:].argmax()
-            codes = words.codes[words.offsets[paragraph] : words.offsets[paragraph + 1]]
-            pairs = set(pairwise(words.vocabulary.take(codes).to_pylist()))
-            templates = self.templates.get(CLASSES[best], [])
-            similarity = max((len(own & pairs) / len(own) for own in templates), default=0.0)
-            best = best if similarity >= min_similarity else CLASSES.index(UNKNOWN)
+        for paragraph, own in zip(marked, map(slice, bounds, bounds[1:])):
             text = np.searchsorted(text_starts, firsts[paragraph], side="right") - 1
             first, stop = firsts[paragraph : paragraph + 2] - text_starts[text]
-            probability = probabilities[paragraph, best]
-            found[text].append((CLASSES[best], first, stop - 1, probability, similarity))
+            named = self._named(probabilities[paragraph], spelled[own], each[own], min_similarity)
+            found[text] += [(name, first, stop - 1, *scores) for name, *scores in named]
         return found
 
 
@@ -221,7 +289,8 @@ def fit_license_model(
     held_out = _logits(ngrams, plain_words(pa.array(texts)), weights, bias)
     factor, shift = _calibration(held_out, np.array(labels))
     templates = {
-        name: [set(pairwise(words)) for words in _word_lists(own)] for name, own in wording.items()
+        name: [(words, set(pairwise(words))) for words in _word_lists(own)]
+        for name, own in wording.items()
     }
     return LicenseModel(ngrams, weights * factor, bias * factor + shift, templates)
 
@@ -235,10 +304,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: its id, its sorted ``licenses``, and the ``notices`` that they come from.
 
-    A paragraph is a line, or a run of short lines that were wrapped within a sentence, and has one
-    notice at most. A notice has its lines, counted from 0, the ``probability`` of its class, and as
-    ``similarity`` the share of the best template's word pairs that it holds. Null and empty texts
-    have none. Each row is judged by its text alone, so null and repeated ids pass through.
+    A paragraph is a line, or a run of short lines that were wrapped within a sentence. It has a
+    notice for each family that it names, and an ``unknown`` one if a further sentence reads as one.
+    A notice has the paragraph's lines, counted from 0, the highest ``probability`` of its class in
+    the paragraph or a sentence of it, and as ``similarity`` the share of the best template's word
+    pairs that it holds. Null and empty texts have none. Each row is judged by its text alone, so
+    null and repeated ids pass through.
     """
     scan = per_text(lambda texts: model.notices(texts, min_similarity), f"array<struct<{_NOTICE}>>")
     found = docs.select(column(id_col).alias("id"), scan(text_of(text_col)).alias("notices"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 
+from seasonvar.llm.license_notices import FAMILIES
 from seasonvar.llm.licenses import fit_license_model, scan_licenses
 from seasonvar.llm.queries import document_licenses, table
 from tests.llm.corpora import by_id, documents, in_any_order, prose
@@ -50,6 +51,32 @@ def test_unseen_wordings_get_their_family(model):
     assert dict(zip([*NOTICES, *NO_NOTICES], found)) == dict(zip([*NOTICES, *NO_NOTICES], expected))
 
 
+def test_a_paragraph_gives_every_licence_that_it_names_and_no_relative(model):
+    tag = "SPDX-License-Identifier:"
+    expected = {
+        f"{tag} MIT\n{tag} GPL-3.0": ["GPL", "MIT"],
+        f"{tag} MIT OR Apache-2.0": ["Apache", "MIT"],
+        f"{tag} Apache-2.0 OR MIT OR Zlib": ["Apache", "MIT", "unknown"],
+        "Released under the MIT License. See the LICENSE file for details.": ["MIT"],
+        "All rights reserved. Use of this source code is governed by a BSD-style license.": [
+            "BSD",
+            "rights-reserved",
+        ],
+        "Released under the MIT License or the GNU General Public License.": ["GPL", "MIT"],
+        "Text is licensed under CC BY-SA 4.0 and photos under CC BY 2.0.": ["CC-BY", "CC-BY-SA"],
+        "Licensed under the Zebra Public License. All rights reserved.": [
+            "rights-reserved",
+            "unknown",
+        ],
+        f"{tag} CC-BY-NC-SA-4.0": ["CC-BY-NC"],
+    }
+    for name, own in FAMILIES.items():
+        notices = [f"Licensed under the {called}." for called in own.names]
+        expected |= {text: [name] for text in [*notices, *own.tags, *own.sentences]}
+    found = model.notices(pa.array(list(expected)), 0.7)
+    assert dict(zip(expected, [sorted(notice[0] for notice in own) for own in found])) == expected
+
+
 def test_a_prediction_that_no_template_confirms_is_unknown(model):
     texts = pa.array(["Licensed under the Mozilla Public terms."])
     assert [model.notices(texts, least)[0][0][0] for least in (0.5, 0.7)] == ["MPL", "unknown"]
