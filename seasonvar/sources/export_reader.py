@@ -1,68 +1,54 @@
 """Semicolon-separated exports as rows of text, in batch or as a stream.
 
 Spark's CSV reader ends a line at a carriage return, skips lines of control characters and fails on
-very many fields. So the exports are read as lines of text, and split here. That cannot tell a
-file's first line from a later copy of the header, which is data. The CSV reader can, and supplies
-only those copies; it also stops the job if some file starts with another header.
+very many fields. So the exports are read as lines of text, once, and split here.
 """
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from seasonvar.functions.fields import field_value, written_fields
-from seasonvar.functions.parsing import is_blank
-from seasonvar.sources.layout import EXPORT_SEPARATOR
+from seasonvar.functions.fields import field_value, split_fields, written_fields
+from seasonvar.sources.text_lines import first_line, read_lines
 
-NewReader = Callable[[], DataFrameReader | DataStreamReader]
 
-# With a separator that no line can hold, the CSV reader gives whole lines after the header.
-_WHOLE_LINES = {"header": "true", "enforceSchema": "false", "sep": "\r", "quote": ""}
+def fields_of(lines: DataFrame, names: Sequence[str], line: str = "line") -> DataFrame:
+    """The fields of each line under these ``names``.
 
-
-def _lines(new_reader: NewReader, path: str) -> DataFrame:
-    """Each ``line`` that is not blank, without its line feed or carriage return and line feed."""
-    text = new_reader().text(path, lineSep="\n", recursiveFileLookup=True)
-    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
-    return text.where((F.col("value") >= "!") | ~is_blank("value")).select(line)
+    Empty fields are null, short lines are padded and long lines are cut.
+    """
+    # Exploded so that a later filter on a field does not split the line a second time.
+    split = lines.select(F.explode(F.array(written_fields(F.col(line)))).alias("fields"))
+    return split.select(
+        *[field_value(F.get("fields", at)).alias(name) for at, name in enumerate(names)]
+    )
 
 
-def export_rows(new_reader: NewReader, path: str, header: str, names: Sequence[str]) -> DataFrame:
-    """One row per data line of the files at or below ``path``, which all start with ``header``.
+def export_rows(lines: DataFrame, header: str, names: Sequence[str]) -> DataFrame:
+    """One row for each of the ``lines`` of some files but their first.
 
-    Empty fields are null, short lines are padded, long lines are cut and blank lines are skipped.
+    A later copy of the header is data. A file that does not start with ``header``, in whatever
+    case, stops the job, as its columns may mean something else.
     """
-    line = F.col("line")
-    # Spark's check of the headers ignores case.
-    is_header = (F.octet_length(line) == len(header.encode())) & (
-        F.lower(line) == F.lower(F.lit(header))
-    )
-    after_headers = (
-        new_reader()
-        .schema(StructType([StructField(header, StringType())]))
-        .options(**_WHOLE_LINES)
-        .csv(path, recursiveFileLookup=True)
+    complaint = F.format_string(
+        "CSV header does not conform in %s: expected %s but found %s", "file", F.lit(header), "line"
     )
-    copies = after_headers.toDF("line").where(is_header)
-    lines = _lines(new_reader, path).where(~is_header).union(copies)
-    # Exploded so that a later filter on a field does not split the line a second time.
-    split = lines.select(F.explode(F.array(written_fields(line))).alias("fields"))
-    return split.select(
-        *[field_value(F.get("fields", at)).alias(name) for at, name in enumerate(names)]
+    is_data = (
+        F.when(~F.col("starts_file"), True)
+        .when(F.lower("line") == F.lower(F.lit(header)), False)
+        .otherwise(F.raise_error(complaint))
     )
+    return fields_of(lines.where(is_data), names)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export, or all below a folder, as text columns named by the header."""
-    first = _lines(lambda: spark.read, path).head()
-    if first is None:
+    header = first_line(spark, path)
+    if header is None:
         raise ValueError(f"There is no header at {path}.")
-    names = next(csv.reader([first.line], delimiter=EXPORT_SEPARATOR))
-    names = [name or f"_c{at}" for at, name in enumerate(names)]
-    return export_rows(lambda: spark.read, path, first.line, names)
+    (fields,) = spark.sql("VALUES (0)").select(split_fields(F.lit(header))).head()
+    names = [name or f"_c{at}" for at, name in enumerate(fields)]
+    return export_rows(read_lines(spark, path), header, names)

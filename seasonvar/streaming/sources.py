@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from seasonvar.sources.export_reader import export_rows
 from seasonvar.sources.layout import DELIVERY_SCHEMA, EXPORT_SEPARATOR, WEATHER_FIELDS
+from seasonvar.sources.text_lines import stream_lines
 from seasonvar.workspace import scratch_path
 
 # Spark would otherwise ignore a file whose time lies a week behind that of the newest one.
@@ -32,7 +33,7 @@ def watch_exports(
     A file has to appear whole, for example by being moved there.
     """
     header, names = EXPORT_SEPARATOR.join(fields), list(fields.values())
-    return export_rows(lambda: _file_stream(spark, files_per_batch), folder, header, names)
+    return export_rows(stream_lines(_file_stream(spark, files_per_batch), folder), header, names)
 
 
 def watch_deliveries(
