@@ -7,14 +7,14 @@ the one received last counts, and then the one with the highest id, in whatever
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seasonvar.functions.parsing import whole_number, written_day
-from seasonvar.operators.statistics import CODE_YEAR_MONTH, TOWN_YEAR_MONTH, summarize
-from seasonvar.sources import files
+from seasonvar.operators.statistics import summary_of
+from seasonvar.sources import editions, files
 from seasonvar.sources.keyed_table import DELETED, KeyedTable
 from seasonvar.sources.layout import REPORT_COLUMNS
 from seasonvar.workspace import persisted
@@ -26,50 +26,34 @@ MONTHLY_SCHEMA = (
     "avg_reading double, min_reading int, max_reading int"
 )
 
-_TYPED = ", ".join(f"{name} string" for name in REPORT_COLUMNS) + ", reading int"
+_TYPED = ", ".join(f"{name} string" for name in REPORT_COLUMNS) + ", reading int, period int"
 _ARCHIVE_SCHEMA = f"{_TYPED}, replaced boolean"
-_CORRECTION_SCHEMA = (
-    f"{_TYPED}, period int, received_at timestamp_ntz, delivery_id bigint, withdrawn boolean"
-)
+_CORRECTION_SCHEMA = f"{_TYPED}, received_at timestamp_ntz, delivery_id bigint, withdrawn boolean"
 _TOWN_PERIOD = ["entity", "period"]
-_COUNT_KEY = [*_TOWN_PERIOD, "code", "reading"]
-_COUNT_SCHEMA = "entity string, period int, code string, reading int, copies bigint, as_of bigint"
-_UNDATED = 0
-_CACHE = "MEMORY_AND_DISK"
+
+# A period is a month as yyyymm, or 0 for readings without a readable day.
+_PERIOD = "coalesce(year * 100 + month, 0) AS period"
+_YEAR_AND_MONTH = ("int(nullif(period, 0) div 100) AS year", "nullif(period, 0) % 100 AS month")
 
 
 def _typed(reports: DataFrame) -> DataFrame:
-    """Add ``reading``, and ``period``: the month as yyyymm, which all versions share."""
-    period = F.coalesce(F.year("_day") * 100 + F.month("_day"), F.lit(_UNDATED))
+    """Add ``reading``, and ``period``, which all versions of a reading share."""
     dated = reports.withColumns(
-        {"_day": written_day("obs_date"), "reading": whole_number("temperature")}
+        {"day": written_day("obs_date"), "reading": whole_number("temperature")}
     )
-    return dated.withColumn("period", period).drop("_day")
-
+    dated = dated.selectExpr("*", "year(day) AS year", "month(day) AS month")
+    return dated.selectExpr("*", _PERIOD).drop("day", "year", "month")
 
-def _with_year_and_month(rows: DataFrame) -> DataFrame:
-    dated = F.when(F.col("period") != _UNDATED, F.col("period"))
-    return rows.withColumns({"year": F.floor(dated / 100).cast("int"), "month": dated % 100})
 
-
-def _counted(readings: DataFrame, copies: Column) -> DataFrame:
-    """The named readings under the columns of ``_COUNT_KEY``, each standing for some ``copies``."""
-    return readings.where("communes__name_ IS NOT NULL").select(
-        F.col("communes__name_").alias("entity"),
-        "period",
-        F.col("communes__code_").alias("code"),
-        "reading",
-        copies.cast("bigint").alias("copies"),
+def _summaries(versions: DataFrame) -> DataFrame:
+    """Per code, name and period: a summary of the ``current`` readings, and if any is ``touched``."""
+    named = versions.where("communes__name_ IS NOT NULL").withColumnsRenamed(
+        {"communes__name_": "entity", "communes__code_": "code"}
     )
-
-
-def _periods_of(rows: DataFrame) -> list[int]:
-    """The periods that occur. Years have four digits, which bounds this list."""
-    return sorted(row.period for row in rows.select("period").distinct().collect())
-
-
-def _within(rows: DataFrame, periods: Sequence[int]) -> DataFrame:
-    return rows.where(f"period IN ({', '.join(map(str, periods)) or 'null'})")
+    summaries = named.groupBy("code", *_TOWN_PERIOD).agg(
+        *summary_of("if(current, reading, null)", "int(current)"), F.max("touched").alias("touched")
+    )
+    return summaries.selectExpr("*", *_YEAR_AND_MONTH)
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -93,7 +77,12 @@ class ReadingStore:
         self.spark = spark
         self.max_unfolded = max_unfolded
         self.corrections = KeyedTable(
-            spark, f"{folder}/corrections", _CORRECTION_SCHEMA, IDENTITY, precedence=RECENCY
+            spark,
+            f"{folder}/corrections",
+            _CORRECTION_SCHEMA,
+            IDENTITY,
+            precedence=RECENCY,
+            partition="period",
         )
         self._archive = f"{folder}/archive"
 
@@ -106,7 +95,7 @@ class ReadingStore:
     def merge(self, deliveries: DataFrame) -> None:
         """Merge a batch of new readings, corrections and withdrawals, all or nothing."""
         batch = latest_deliveries(deliveries.select(*REPORT_COLUMNS, *RECENCY, "withdrawn"))
-        self.corrections.upsert(_typed(batch).sortWithinPartitions("period"))
+        self.corrections.upsert(_typed(batch))
         if self.corrections.version() - self._folded() >= self.max_unfolded:
             self.compact()
 
@@ -115,7 +104,8 @@ class ReadingStore:
         version, recent = self.corrections.version(), self.corrections.changes(self._folded())
         if self._editions() and version > self._folded():
             corrected = recent.select(*IDENTITY, F.lit(True).alias("corrected")).distinct()
-            months = self.archived(_periods_of(recent)).join(corrected, list(IDENTITY), "left")
+            months = self.archived(editions.partitions_of(recent, "period"))
+            months = months.join(corrected, list(IDENTITY), "left")
             replaced = F.col("replaced") | F.col("corrected").isNotNull()
             self._write_edition(months.withColumn("replaced", replaced).drop("corrected"), version)
 
@@ -131,37 +121,33 @@ class ReadingStore:
 
     def archived(self, periods: Sequence[int] | None = None) -> DataFrame:
         """The rows that were loaded, replaced or not. Only the given months' files are opened."""
-        schema, seen = f"{_ARCHIVE_SCHEMA}, period int", set()
-        parts = [self.spark.createDataFrame([], schema).limit(0)]
-        for edition in self._editions():
-            folder = f"{self._archive}/{edition}"
-            held = {
-                name for name in files.children(self.spark, folder) if name.startswith("period=")
-            }
-            wanted = held if periods is None else held & {f"period={period}" for period in periods}
-            if paths := [f"{folder}/{name}" for name in sorted(wanted - seen)]:
-                reader = self.spark.read.schema(schema).option("basePath", folder)
-                parts.append(reader.parquet(*paths))
-            seen |= held
-        return reduce(lambda left, right: left.union(right), parts)
-
-    def count_changes(self, version: int, periods: Sequence[int]) -> DataFrame:
-        """How merge ``version``, of these ``periods``, changed the ``copies`` of each reading."""
-        batch = self.corrections.changes(version - 1, version)
-        earlier = _within(self.corrections.stored_rows(version - 1), periods)
-        earlier = latest_deliveries(earlier.join(batch, list(IDENTITY), "left_semi"))
-        pairs = batch.select(*IDENTITY, F.struct("*").alias("new")).join(
-            earlier.select(*IDENTITY, F.struct(*batch.columns).alias("old")), list(IDENTITY), "left"
+        folders = [f"{self._archive}/{edition}" for edition in self._editions()]
+        schema = StructType.fromDDL(_ARCHIVE_SCHEMA)
+        return editions.read_editions(self.spark, folders, schema, "period", periods)
+
+    def versions(self, periods: Sequence[int], since: int) -> DataFrame:
+        """Name, code, ``period`` and ``reading`` of every stored version in these periods.
+
+        ``current`` says whether a version counts, and ``touched`` whether a merge after version
+        ``since`` of the corrections was about its reading.
+        """
+        earlier = self.corrections.stored_rows(since, periods).withColumn("touched", F.lit(False))
+        later = self.corrections.changes(since).withColumn("touched", F.lit(True))
+        # A reading has one delivery per folder at most, which bounds these windows.
+        same = Window.partitionBy(*IDENTITY)
+        place = F.row_number().over(same.orderBy(*map(F.desc, RECENCY)))
+        delivered = earlier.union(later).withColumns(
+            {"latest": place == 1, "touched": F.max("touched").over(same)}
         )
-        new, old = (
-            F.struct(*[F.col(f"{side}.{name}") for name in RECENCY]) for side in ("new", "old")
+        # With the period as a key both sides are shuffled for the join itself, and only then can
+        # adaptive execution split a reading that the archive repeats very often.
+        keys = [*IDENTITY, "period"]
+        corrected = delivered.where("latest").select(*keys, "touched")
+        columns = ["communes__name_", "communes__code_", "period", "reading"]
+        archived = self.archived(periods).join(corrected, keys, "left")
+        return delivered.selectExpr(*columns, "latest AND NOT withdrawn AS current", "touched").union(
+            archived.selectExpr(*columns, "touched IS NULL", "touched IS TRUE")
         )
-        winning = pairs.where(F.col("old").isNull() | (new > old))
-        both_sides = winning.selectExpr("stack(2, new, 1, old, -1) AS (report, sign)")
-        delivered = both_sides.select("report.*", "sign").where("NOT withdrawn")
-        first_corrected = batch.join(earlier, list(IDENTITY), "left_anti")
-        taken_back = self.archived(periods).join(first_corrected, list(IDENTITY), "left_semi")
-        return _counted(delivered, F.col("sign")).union(_counted(taken_back, F.lit(-1)))
 
     def _editions(self) -> list[int]:
         """Newest first, the versions of the corrections at which archive months were written."""
@@ -172,16 +158,16 @@ class ReadingStore:
         return max(self._editions(), default=0)
 
     def _write_edition(self, rows: DataFrame, edition: int) -> None:
-        writer = rows.hint("rebalance", "period").write.options(**files.MARK_SUCCESS)
-        writer.parquet(f"{self._archive}/{edition}", mode="overwrite", partitionBy="period")
+        editions.write_edition(rows, f"{self._archive}/{edition}", "period")
 
 
 class CorrectedStatistics:
     """Monthly statistics per town, kept in step with a :class:`ReadingStore`.
 
-    A minimum cannot be taken back by arithmetic, but a count can. So a table counts how often each
-    reading occurs per name, code and month. A correction adds one to a count and takes one from
-    another, and the town-months that it touches are summed up again from their counts.
+    A minimum cannot be taken back by arithmetic. So a refresh reads the months of its batch, once,
+    and stores anew the town-months that any version of a corrected reading belongs to. Readings,
+    corrections and statistics are all stored and compacted by month, and other months' files are
+    neither read nor written.
 
     ``statistics`` turns summaries per code, name, year and month into one per name, year and month.
     """
@@ -192,18 +178,16 @@ class CorrectedStatistics:
         self.spark = spark
         self.statistics = statistics
         self.readings = ReadingStore(spark, f"{folder}/readings")
-        self.counts = KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, _COUNT_KEY)
-        self.table = KeyedTable(spark, f"{folder}/monthly", MONTHLY_SCHEMA, TOWN_YEAR_MONTH)
+        schema = f"{MONTHLY_SCHEMA}, period int"
+        self.table = KeyedTable(spark, f"{folder}/monthly", schema, _TOWN_PERIOD, partition="period")
         self._progress = f"{folder}/refreshed"
 
     def load(self, archive: DataFrame) -> None:
         """Store the archive and its statistics before the first batch, unless that is done."""
         self.readings.load(archive)
-        if self.counts.version() == 0:
-            counts = _counted(self.readings.archived(), F.lit(1)).groupBy(*_COUNT_KEY)
-            self._store_counts(counts.agg(F.sum("copies").alias("copies")), as_of=0)
-        if self.table.version() == 0:
-            self.table.upsert(self._summed_up(self.counts.read()))
+        if not self.table.version():
+            versions = self.readings.archived().selectExpr("*", "true AS current", "true AS touched")
+            self.table.load(self._summed_up(_summaries(versions)))
 
     def apply(self, deliveries: DataFrame) -> None:
         """Merge a batch and bring the statistics up to date. Doing so twice changes nothing."""
@@ -211,44 +195,24 @@ class CorrectedStatistics:
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with every merge since the last refresh, also one that a stop cut short."""
+        """Catch up with all merges since the last refresh, also one that a stop cut short."""
         done = max(map(int, files.children(self.spark, self._progress)), default=0)
-        for version in range(done + 1, self.readings.corrections.version() + 1):
-            if periods := _periods_of(self.readings.corrections.changes(version - 1, version)):
-                self._follow(version, periods)
-            files.touch(self.spark, f"{self._progress}/{version}")
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _summed_up(self, counts: DataFrame) -> DataFrame:
-        present = _with_year_and_month(counts.where("copies > 0"))
-        return self.statistics(summarize(present, CODE_YEAR_MONTH, copies="copies"))
-
-    def _store_counts(self, counts: DataFrame, as_of: int) -> None:
-        self.counts.upsert(counts.withColumn("as_of", F.lit(as_of)).sortWithinPartitions("period"))
-
-    def _follow(self, version: int, periods: Sequence[int]) -> None:
-        changes = self.readings.count_changes(version, periods).groupBy(*_COUNT_KEY)
-        with persisted(changes.agg(F.sum("copies").alias("change")), _CACHE) as changes:
-            touched = changes.select(*_TOWN_PERIOD).distinct()
-            stored = self.counts.read(
-                narrow=lambda rows: _within(rows, periods).join(touched, _TOWN_PERIOD, "left_semi")
-            )
-            # A count that an interrupted refresh has stored already holds its change.
-            due = f"if(max(as_of) = {version}, 0, coalesce(sum(change), 0))"
-            counts = stored.unionByName(changes, allowMissingColumns=True).groupBy(*_COUNT_KEY)
-            counts = counts.agg(
-                F.expr(f"coalesce(sum(copies), 0) + {due} AS copies"), F.expr(f"{due} AS change")
-            )
-            with persisted(counts, _CACHE):
-                self._store_counts(counts.where("change != 0"), version)
-                self.table.upsert(_or_deleted(self._summed_up(counts), touched))
-
-
-def _or_deleted(statistics: DataFrame, touched: DataFrame) -> DataFrame:
-    """A row for every touched town-month: its new statistics, or a deletion if it has none left."""
-    period = F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(_UNDATED))
-    fresh = statistics.withColumn("period", period).drop("year", "month")
-    rows = _with_year_and_month(touched).join(fresh, _TOWN_PERIOD, "left")
-    return rows.withColumn(DELETED, F.isnull("readings"))
+        corrections = self.readings.corrections
+        version = corrections.version()
+        if periods := editions.partitions_of(corrections.changes(done), "period"):
+            summaries = _summaries(self.readings.versions(periods, done))
+            anywhere = F.max("touched").over(Window.partitionBy(*_TOWN_PERIOD))
+            touched = summaries.withColumn("touched", anywhere).where("touched")
+            with persisted(touched, "MEMORY_AND_DISK"):
+                fresh = self._summed_up(touched.where("observations > 0")).drop("year", "month")
+                rows = touched.select(*_TOWN_PERIOD).distinct().join(fresh, _TOWN_PERIOD, "left")
+                gone = f"readings IS NULL AS {DELETED}"
+                self.table.upsert(rows.selectExpr("*", *_YEAR_AND_MONTH, gone))
+        files.touch(self.spark, f"{self._progress}/{version}")
+
+    def read(self, periods: Sequence[int] | None = None) -> DataFrame:
+        """The statistics of all months, or of some, given as yyyymm."""
+        return self.table.read(partitions=periods).drop("period")
+
+    def _summed_up(self, summaries: DataFrame) -> DataFrame:
+        return self.statistics(summaries).selectExpr("*", _PERIOD)

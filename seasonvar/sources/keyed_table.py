@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from seasonvar.sources import files
+from seasonvar.sources import editions, files
 
 DELETED = "_deleted"
 _VERSION = "_version"
@@ -23,6 +23,13 @@ class _Commit(NamedTuple):
     path: str
 
 
+class _State(NamedTuple):
+    """The folders that make up the table at some version, newest first."""
+
+    changes: list[str]
+    snapshots: list[str]
+
+
 class KeyedTable:
     """Upserts for plain Parquet, at a cost that follows the batch and not the table.
 
@@ -31,8 +38,11 @@ class KeyedTable:
     the winning row of each key: the greatest by ``precedence``, then the latest written. Upserting
     the same rows again changes nothing. Nulls in a key compare equal.
 
-    Once ``max_folders`` folders make up the table, they are folded into one snapshot. Nothing is
-    ever removed; :meth:`superseded` lists what may be. A table has one writer at a time.
+    Once a key may lie in ``max_folders`` folders, they are folded into a snapshot. ``partition``
+    names a column of whole numbers, such as a month, that is never null and follows from the key.
+    A snapshot then holds only the partitions that have changed, each in a folder of its own, and
+    the others stay where they are. Nothing is ever removed; :meth:`superseded` lists what may be.
+    A table has one writer at a time.
     """
 
     def __init__(
@@ -43,6 +53,7 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         max_folders: int = 16,
+        partition: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -50,81 +61,111 @@ class KeyedTable:
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.max_folders = max_folders
+        self.partition = partition
+        self._stored = StructType(list(self.schema))
+        self._stored.add(DELETED, BooleanType()).add(_VERSION, LongType())
 
     def version(self) -> int:
         """Number of the last complete write, or 0 before the first."""
-        return max((commit.version for commit in self._live()), default=0)
+        complete = (own for own in self._folders() if files.is_complete(self.spark, own.path))
+        return next((commit.version for commit in complete), 0)
+
+    def load(self, rows: DataFrame) -> None:
+        """Store the first rows, which are unique by key, as a snapshot; unless there are some."""
+        if not self.version():
+            self._write(rows, "snapshot")
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows that are unique by key. A row with a true ``DELETED`` removes its key."""
         self._write(rows, "changes")
-        if len(self._live()) >= self.max_folders:
+        state = self._state()
+        if len(state.changes) + bool(state.snapshots) >= self.max_folders:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the table into one snapshot, which can be read without a shuffle."""
-        live = self._live()
-        if len(live) > 1:
-            self._write(self._winners(live), "snapshot")
+        """Fold the changes into a snapshot, after which the table is read without a shuffle."""
+        state = self._state()
+        if state.changes:
+            self._write(self._winners(self._scan(state, self._changed(state))), "snapshot")
 
     def read(
         self,
         version: int | None = None,
         narrow: Callable[[DataFrame], DataFrame] | None = None,
+        partitions: Sequence[int] | None = None,
     ) -> DataFrame:
-        """The table as it is now, or as it was at ``version``.
+        """The table, or some ``partitions`` of it, as it is now or as it was at ``version``.
 
         ``narrow`` picks the wanted keys from the stored rows before any of them is shuffled.
+        Partitions without a change since their snapshot are not shuffled at all.
         """
-        winners = self._winners(self._live(version), narrow)
-        return winners.where(~F.col(DELETED)).select(*self.schema.names)
-
-    def stored_rows(self, version: int | None = None) -> DataFrame:
+        state = self._state(version)
+        rows = self._scan(state, partitions)
+        if narrow:
+            rows = narrow(rows)
+        if self.partition and state.changes and state.snapshots:
+            changed = F.expr(editions.among(self.partition, self._changed(state)))
+            rows = self._winners(rows.where(changed)).union(rows.where(~changed))
+        elif len(state.changes) + bool(state.snapshots) > 1:
+            rows = self._winners(rows)
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
+
+    def stored_rows(
+        self, version: int | None = None, partitions: Sequence[int] | None = None
+    ) -> DataFrame:
         """The rows that make up the table, losers included, for checks that need no shuffle."""
-        return self._scan(self._live(version)).select(*self.schema.names)
+        return self._scan(self._state(version), partitions).select(*self.schema.names)
 
     def changes(self, after: int, until: int | None = None) -> DataFrame:
         """Every row upserted since version ``after`` and up to ``until``, whether it won or not."""
         later = [c for c in self._folders() if c.version > after and c.kind == "changes"]
-        later = [commit for commit in later if until is None or commit.version <= until]
-        complete = [commit for commit in later if files.is_complete(self.spark, commit.path)]
-        return self._scan(complete).select(*self.schema.names)
+        later = [commit.path for commit in later if until is None or commit.version <= until]
+        complete = [path for path in later if files.is_complete(self.spark, path)]
+        return self._scan(_State(complete, [])).select(*self.schema.names)
 
     def superseded(self) -> list[str]:
-        """Folders older than the last snapshot, which only reads of earlier versions need."""
-        oldest = min((commit.version for commit in self._live()), default=0)
-        return [commit.path for commit in self._folders() if commit.version < oldest]
+        """Folders that later snapshots replace, which only reads of earlier versions need."""
+        changes, snapshots = self._state()
+        if self.partition:
+            held = editions.current_partitions(self.spark, snapshots, self.partition)
+            snapshots = [*snapshots[:1], *[path for path, current in held if current]]
+        version, needed = self.version(), {*changes, *snapshots}
+        return [c.path for c in self._folders() if c.version < version and c.path not in needed]
 
     def _folders(self) -> list[_Commit]:
         matches = map(_FOLDER_NAME.fullmatch, files.children(self.spark, self.path))
         found = [_Commit(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m]
         return sorted(found, reverse=True)
 
-    def _live(self, version: int | None = None) -> list[_Commit]:
-        live = []
+    def _state(self, version: int | None = None) -> _State:
+        state = _State([], [])
         for commit in self._folders():
+            is_snapshot = commit.kind == "snapshot"
+            counts = not state.snapshots or (is_snapshot and self.partition)
             wanted = version is None or commit.version <= version
-            if wanted and files.is_complete(self.spark, commit.path):
-                live.append(commit)
-                if commit.kind == "snapshot":
-                    break
-        return live
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        stored = StructType(list(self.schema)).add(DELETED, BooleanType()).add(_VERSION, LongType())
-        if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(stored).parquet(*[commit.path for commit in commits])
-
-    def _winners(
-        self, commits: Sequence[_Commit], narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        rows = self._scan(commits)
-        if narrow:
-            rows = narrow(rows)
-        if len(commits) <= 1:
-            return rows
+            if counts and wanted and files.is_complete(self.spark, commit.path):
+                (state.snapshots if is_snapshot else state.changes).append(commit.path)
+        return state
+
+    def _changed(self, state: _State) -> list[int] | None:
+        if not self.partition:
+            return None
+        return editions.partitions_of(self._scan(_State(state.changes, [])), self.partition)
+
+    def _scan(self, state: _State, partitions: Sequence[int] | None = None) -> DataFrame:
+        plain = state.changes if self.partition else [*state.changes, *state.snapshots]
+        reader = self.spark.read.schema(self._stored)
+        rows = reader.parquet(*plain) if plain else editions.no_rows(self.spark, self._stored)
+        if partitions is not None:
+            rows = rows.where(editions.among(self.partition, partitions))
+        if self.partition and state.snapshots:
+            folded = editions.read_editions(
+                self.spark, state.snapshots, self._stored, self.partition, partitions
+            )
+            rows = rows.union(folded)
+        return rows
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         # A key occurs once per folder, so these windows hold at most max_folders rows.
         best_first = [F.desc_nulls_last(name) for name in [*self.precedence, _VERSION]]
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*best_first))
@@ -132,9 +173,16 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         version = 1 + max((commit.version for commit in self._folders()), default=0)
+        folder = f"{self.path}/{version:010d}-{kind}"
         stored = rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self.schema],
             (F.col(DELETED) if DELETED in rows.columns else F.lit(False)).alias(DELETED),
             F.lit(version).cast("bigint").alias(_VERSION),
         )
-        stored.write.options(**files.MARK_SUCCESS).parquet(f"{self.path}/{version:010d}-{kind}")
+        if self.partition and kind == "snapshot":
+            editions.write_edition(stored, folder, self.partition)
+            return
+        if self.partition:
+            # A file per partition and batch would be tiny. Sorted, Parquet's statistics prune them.
+            stored = stored.sortWithinPartitions(self.partition)
+        stored.write.options(**files.MARK_SUCCESS).parquet(folder)

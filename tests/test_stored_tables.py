@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -17,6 +18,7 @@ from seasonvar.sources.keyed_table import DELETED, KeyedTable
 from tests.helpers import assert_same_rows, physical_plan, stated_rows
 
 ROW = "key string, rank int, value int"
+DATED = "key string, month int, value int"
 
 
 @pytest.fixture
@@ -61,6 +63,46 @@ def test_a_write_that_stops_halfway_is_never_read(spark, table):
     assert_same_rows(table.changes(after=1), [("a", 2, 2)])
 
 
+@pytest.fixture
+def by_month(spark, tmp_path) -> KeyedTable:
+    table = KeyedTable(spark, str(tmp_path), DATED, ["key", "month"], max_folders=3, partition="month")
+    table.load(spark.createDataFrame([(key, month, 0) for key in "ab" for month in (1, 2, 3)], DATED))
+    return table
+
+
+def test_compaction_neither_reads_nor_writes_other_partitions(spark, by_month, tmp_path):
+    others = {part: part.read_bytes() for part in tmp_path.glob("*/month=[13]/*.parquet")}
+    for part in others:
+        # Corrupted on purpose: opening another month's file fails the test.
+        part.write_bytes(b"not Parquet")
+    by_month.upsert(spark.createDataFrame([("a", 2, 1)], DATED))
+    by_month.upsert(spark.createDataFrame([("c", 4, 1)], DATED))
+    written = sorted(month.name for month in tmp_path.glob("*4-snapshot/month=*"))
+    assert len(others) == 2 and written == ["month=2", "month=4"]
+    changed = [("a", 2, 1), ("b", 2, 0), ("c", 4, 1)]
+    assert_same_rows(by_month.read(partitions=[2, 4]), changed)
+
+    for part, content in others.items():
+        part.write_bytes(content)
+    assert_same_rows(by_month.read(), [*changed, *[(key, m, 0) for key in "ab" for m in (1, 3)]])
+    assert "Exchange" not in physical_plan(by_month.read())
+
+
+def test_a_partitioned_table_follows_a_dictionary_through_its_compactions(spark, by_month):
+    rng, state = random.Random(1), {(key, month): 0 for key in "ab" for month in (1, 2, 3)}
+    history = {}
+    for value, months in enumerate([[1], [1], [2], [], [3, 4], [1], [2]], start=1):
+        batch = {(rng.choice("abc"), month): rng.random() < 0.3 for month in months * 2}
+        rows = [(*key, value, deleted) for key, deleted in batch.items()]
+        by_month.upsert(spark.createDataFrame(rows, f"{DATED}, {DELETED} boolean"))
+        state = {key: n for key, n in (state | dict.fromkeys(batch, value)).items() if not batch.get(key)}
+        history[by_month.version()] = [(*key, n) for key, n in state.items()]
+        first_snapshot_needed = value < 6
+        assert any("01-snapshot" in path for path in by_month.superseded()) != first_snapshot_needed
+    for version, rows in history.items():
+        assert_same_rows(by_month.read(version), rows)
+
+
 def test_revisions_may_come_in_any_order_and_twice(spark, tables, tmp_path):
     store = CensusStore(spark, str(tmp_path))
     for batch in shuffled_batches(tables.read("census_revisions"), "revision_id"):
@@ -130,14 +172,16 @@ def test_a_correction_costs_only_the_months_it_touches(
     assert_same_rows(rewritten, [("Stuck 0", 2014, 1), ("Stuck 1", 2014, 1)])
     assert [(row.entity, row.year, row.month) for row in summed_up] == [("Stuck 1", 2014, 1)]
     configure("spark.sql.maxMetadataStringLength", "1000")
-    assert physical_plan(store.readings.count_changes(1, [201401])).count("/readings/archive/") == 1
+    assert physical_plan(store.readings.versions([201401], 0)).count("/readings/archive/") == 1
     assert set(shared.rglob("rdd-*")) <= checkpoints
     assert_reading_has_moved(store)
 
 
-def test_a_stop_between_counts_and_statistics_counts_nothing_twice(tables, tmp_path, monkeypatch):
+@pytest.mark.parametrize("written", [False, True])
+def test_a_stop_within_a_refresh_counts_nothing_twice(tables, tmp_path, monkeypatch, written):
     store = stored_statistics(tables, tmp_path)
-    monkeypatch.setattr(store.table, "upsert", lambda rows: 1 / 0)
+    upsert = store.table.upsert
+    monkeypatch.setattr(store.table, "upsert", lambda rows: (written and upsert(rows), 1 / 0))
     with pytest.raises(ZeroDivisionError):
         store.apply(moved_reading(tables))
     store = stored_statistics(tables, tmp_path)
