@@ -8,7 +8,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from seasonvar.functions.names import quoted
 from seasonvar.workspace import pinned
@@ -21,7 +21,6 @@ BROADCAST_BYTES = {"auto": 64 * MIB, "small": 256 * MIB, "large": 0}
 _WORD_BYTES = 8
 _SLOTS = 65_536
 _SHARES = 4_096
-_STREAM_SPLITS = 16
 
 Keys = Sequence[str] | Mapping[str, Column]
 
@@ -31,7 +30,13 @@ def _size_sql(value: str, data_type: DataType) -> str:
         variable = f"octet_length({value})"
     elif isinstance(data_type, ArrayType):
         item = _size_sql("_item", data_type.elementType)
-        variable = f"aggregate({value}, 0, (_size, _item) -> _size + {item})"
+        summed = f"aggregate({value}, 0, (_size, _item) -> _size + {item})"
+        variable = f"array_size({value}) * {item}" if item.isdigit() else summed
+    elif isinstance(data_type, MapType):
+        sides = {"map_keys": data_type.keyType, "map_values": data_type.valueType}
+        variable = " + ".join(_size_sql(f"{f}({value})", ArrayType(t)) for f, t in sides.items())
+    elif isinstance(data_type, StructType) and data_type.fields:
+        variable = " + ".join(_size_sql(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)
     else:
         return str(_WORD_BYTES)
     return f"{_WORD_BYTES} + coalesce({variable}, 0)"
@@ -43,13 +48,13 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(f"sum({_WORD_BYTES} + {sizes})").collect()[0][0] or 0
 
 
-def _may_broadcast(lookup: DataFrame, size: str) -> bool:
+def _may_broadcast(lookup: DataFrame, size: str, known_bytes: int | None) -> bool:
     if size not in BROADCAST_BYTES:
         raise ValueError(f"Unknown size {size!r}; use one of {', '.join(BROADCAST_BYTES)}.")
     threshold = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     if size == "large" or (size == "auto" and threshold.startswith("-")):
         return False
-    return measured_bytes(lookup) <= BROADCAST_BYTES[size]
+    return (measured_bytes(lookup) if known_bytes is None else known_bytes) <= BROADCAST_BYTES[size]
 
 
 def _all_equal(left: Sequence[Column], right: Sequence[str], null_safe: bool) -> Column:
@@ -72,9 +77,7 @@ def _busy_slots(facts: DataFrame) -> DataFrame:
     return counts.select("_slot", shares.alias("_splits")).where("_splits > 1")
 
 
-def _with_splits(frame: DataFrame, hashed: str, busy: DataFrame | None) -> DataFrame:
-    if busy is None:
-        return frame.withColumn("_splits", F.lit(_STREAM_SPLITS))
+def _with_splits(frame: DataFrame, hashed: str, busy: DataFrame) -> DataFrame:
     slotted = frame.select("*", _slot(hashed)).join(F.broadcast(busy), "_slot", "left")
     return slotted.drop("_slot").fillna(1, ["_splits"])
 
@@ -103,7 +106,7 @@ def _spread_join(
     alike = [F.col(a).try_cast(lookup.schema[b].dataType) for a, b in zip(fact_keys, keys)]
     facts = facts.withColumns(fact_keys).withColumn("_fact_hash", F.xxhash64(*alike))
     lookup = lookup.withColumn("_lookup_hash", F.xxhash64(*keys))
-    busy = None if facts.isStreaming else _busy_slots(facts)
+    busy = _busy_slots(facts)
 
     # Dealing by input partition also separates identical rows, and is the same in a retried task.
     dealt = _with_splits(facts, "_fact_hash", busy).selectExpr(
@@ -127,6 +130,7 @@ def lookup_join(
     how: str = "inner",
     size: str = "auto",
     null_safe: bool = False,
+    known_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, giving the facts' columns and the lookup's other columns.
 
@@ -135,8 +139,9 @@ def lookup_join(
 
     The lookup is measured, and broadcast if it is within ``BROADCAST_BYTES[size]``. Otherwise both
     sides are shuffled, and the rows of a busy key are dealt over as many tasks as their number
-    calls for, each with its own copy of that key's lookup rows. A stream cannot be counted
-    beforehand, so there every key is dealt over a fixed number of tasks.
+    calls for, each with its own copy of that key's lookup rows. That takes a count of the facts,
+    so streams are joined batch by batch. For a lookup that is used repeatedly, pass its
+    :func:`measured_bytes` as ``known_bytes``.
     """
-    join = _broadcast_join if _may_broadcast(lookup, size) else _spread_join
+    join = _broadcast_join if _may_broadcast(lookup, size, known_bytes) else _spread_join
     return join(facts, lookup, on, how, null_safe)

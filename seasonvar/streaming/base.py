@@ -7,6 +7,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from seasonvar.sources import files
+from seasonvar.workspace import persisted
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its result and its progress below ``folder``.
@@ -57,3 +60,39 @@ class AppendingJob(StreamJob):
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
+
+
+class JoiningJob(StreamJob):
+    """A job that joins each batch to a table that does not stream, and appends the result.
+
+    Unlike a stream, a batch can be counted, so the join gives every busy key the number of tasks
+    that it needs in this very batch. Each batch has a folder of its own, which counts once it is
+    complete and is replaced if the batch is run again.
+    """
+
+    schema: str
+
+    @abstractmethod
+    def rows(self, stream: DataFrame) -> DataFrame:
+        """The rows to join."""
+
+    @abstractmethod
+    def joined(self, batch: DataFrame) -> DataFrame:
+        """The rows to append for a batch of those."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.rows(stream).writeStream.foreachBatch(self._append)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch, "MEMORY_AND_DISK"):
+            writer = self.joined(batch).write.options(**files.MARK_SUCCESS)
+            # Spark commits a batch's state only as it is read, which a join to nothing would skip.
+            batch.write.format("noop").mode("append").save()
+            writer.parquet(f"{self.folder}/table/{batch_id}", mode="overwrite")
+
+    def read(self) -> DataFrame:
+        batches = sorted(map(int, files.children(self.spark, f"{self.folder}/table")))
+        paths = [f"{self.folder}/table/{batch_id}" for batch_id in batches]
+        if paths and not files.is_complete(self.spark, paths[-1]):
+            paths.pop()
+        return self.spark.read.schema(self.schema).parquet(*paths)

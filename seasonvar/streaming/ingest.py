@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from seasonvar.operators.census import POPULATION_THRESHOLD, of_large_towns
 from seasonvar.operators.cleaning import filter_not_null, filter_threshold, named_readings
-from seasonvar.operators.joins import lookup_join
+from seasonvar.operators.joins import lookup_join, measured_bytes
 from seasonvar.operators.statistics import TOWN_MONTH, dated_and_measured, summarize
-from seasonvar.streaming.base import AppendingJob
+from seasonvar.streaming.base import AppendingJob, JoiningJob
 from seasonvar.workspace import pinned
 
 _READINGS = "obs_date date, entity string, code string, reading int, year int, month int"
@@ -21,7 +21,12 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def _standing_readings(deliveries: DataFrame) -> DataFrame:
-    return named_readings(deliveries.where(~F.col("withdrawn")), keep=["delivery_id"])
+    """The typed readings of the deliveries that have a name and withdraw nothing, once each."""
+    standing = filter_not_null(deliveries.where(~F.col("withdrawn")), "communes__name_")
+    raw = standing.select(
+        "delivery_id", "obs_date", "communes__name_", "communes__code_", "temperature"
+    )
+    return named_readings(first_deliveries(raw), keep=["delivery_id"])
 
 
 class ExportIngest(AppendingJob):
@@ -33,7 +38,7 @@ class ExportIngest(AppendingJob):
         return named_readings(stream)
 
 
-class EnrichedFeed(AppendingJob):
+class EnrichedFeed(JoiningJob):
     """Appends each delivery of a large town once, typed and with the town's population.
 
     Corrections are rows of their own, and withdrawals add and remove nothing.
@@ -49,24 +54,20 @@ class EnrichedFeed(AppendingJob):
         threshold: float = POPULATION_THRESHOLD,
     ) -> None:
         super().__init__(spark, folder)
-        self.census = census
+        self.census = pinned(filter_threshold(census, threshold))
         self.threshold = threshold
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        census = pinned(filter_threshold(self.census, self.threshold))
-        standing = filter_not_null(stream.where(~F.col("withdrawn")), "communes__name_")
-        raw = standing.select(
-            "delivery_id", "obs_date", "communes__name_", "communes__code_", "temperature"
-        )
-        readings = named_readings(first_deliveries(raw), keep=["delivery_id"])
-        return of_large_towns(readings, census, self.threshold)
+        return _standing_readings(stream)
+
+    def joined(self, batch: DataFrame) -> DataFrame:
+        return of_large_towns(batch, self.census, self.threshold)
 
 
-class RecordAlerts(AppendingJob):
+class RecordAlerts(JoiningJob):
     """Appends an alert for each delivery outside the archive's range for its town and month.
 
-    The archive is reduced to its records once, when the job starts. Only alerts reach the state
-    that suppresses redeliveries.
+    The archive is reduced to its records once, when the job is made.
     """
 
     schema = (
@@ -76,15 +77,17 @@ class RecordAlerts(AppendingJob):
 
     def __init__(self, spark: SparkSession, folder: str, archive: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.archive = archive
+        ranges = dated_and_measured(summarize(named_readings(archive), TOWN_MONTH))
+        records = ranges.select(*TOWN_MONTH, "min_reading", "max_reading")
+        self.records = pinned(records.toDF(*TOWN_MONTH, "record_low", "record_high"))
+        self._record_bytes = measured_bytes(self.records)
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        ranges = dated_and_measured(summarize(named_readings(self.archive), TOWN_MONTH))
+        return _standing_readings(stream)
+
+    def joined(self, batch: DataFrame) -> DataFrame:
         low, high, reading = F.col("record_low"), F.col("record_high"), F.col("reading")
-        records = ranges.select(*TOWN_MONTH, "min_reading", "max_reading")
-        records = pinned(records.toDF(*TOWN_MONTH, "record_low", "record_high"))
-        kind = F.when(reading < low, "low").when(reading > high, "high")
-        alerts = lookup_join(_standing_readings(stream), records, TOWN_MONTH).select(
-            "delivery_id", "entity", "obs_date", "reading", kind.alias("kind"), low, high
-        )
-        return first_deliveries(filter_not_null(alerts, "kind"))
+        kind = F.when(reading < low, "low").when(reading > high, "high").alias("kind")
+        compared = lookup_join(batch, self.records, TOWN_MONTH, known_bytes=self._record_bytes)
+        alerts = compared.select("delivery_id", "entity", "obs_date", "reading", kind, low, high)
+        return filter_not_null(alerts, "kind")

@@ -77,6 +77,15 @@ def test_size_counts_text_and_arrays(spark):
     assert measured_bytes(long.limit(0)) == 0
 
 
+def test_size_counts_what_structs_and_maps_hold(spark):
+    schema = "a struct<b: string, c: array<struct<d: string>>>, e map<string, array<long>>"
+    short, long = (
+        spark.createDataFrame([(("x" * n, [("y" * n,)]), {"z" * n: [1] * n}), (None, None)], schema)
+        for n in (0, 100)
+    )
+    assert measured_bytes(long) - measured_bytes(short) == 300 + 800
+
+
 def test_an_unknown_size_is_rejected(facts, lookup):
     with pytest.raises(ValueError, match="Unknown size"):
         lookup_join(facts, lookup, ["key"], size="tiny")
