@@ -10,9 +10,10 @@ from seasonvar.functions.names import ascii_lower, safe_name_of
 from seasonvar.functions.parsing import is_blank
 from seasonvar.jobs.sample import write_town_sample
 from seasonvar.operators.joins import lookup_join
+from seasonvar.operators.reconciliation import reconcile_reports
 from seasonvar.plans.tables import Tables
 from seasonvar.sources.datasets import read_dataset, read_output, write_dataset
-from seasonvar.sources.exports import HEADER_LINE, header_lines
+from seasonvar.sources.exports import HEADER_LINE, data_rows, header_lines
 from seasonvar.sources.layout import CENSUS_FIELDS, WEATHER_FIELDS
 from seasonvar.workspace import scratch_path
 
@@ -84,6 +85,17 @@ def csv_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that the main job would gain, lose or see changed if exports replaced the archive.
+
+    One row per station and time on either side, to be looked at before a conversion overwrites the
+    archive. Other spellings of the same code or whole temperature are no change.
+    """
+    tables = Tables(spark, folder)
+    exported = data_rows(tables.read("weather_csv"), list(WEATHER_FIELDS.values()))
+    return reconcile_reports(tables.read("weather_obs"), exported)
+
+
 def observations_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the typed readings as comma-separated files, and read them back.
 

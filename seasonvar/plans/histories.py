@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seasonvar.functions.names import name_key
 from seasonvar.functions.numbers import NOISE, denoised
-from seasonvar.functions.parsing import decimal_number, written_day
+from seasonvar.functions.parsing import decimal_number, whole_number, written_day
 from seasonvar.operators.census import large_town_summaries
 from seasonvar.operators.joins import lookup_join
 from seasonvar.operators.medians import medians
 from seasonvar.operators.neighbours import Metric, nearest_neighbours
+from seasonvar.operators.series import runs, strongest_steps
 from seasonvar.operators.statistics import TOWN_MONTH, TOWN_YEAR_MONTH, combine, dated_and_measured
 from seasonvar.plans.tables import Tables
 from seasonvar.workspace import pinned
@@ -23,6 +25,8 @@ SUSPECT_KELVIN = 10
 SPELL_DAYS = 3
 SPELL_PERCENT = 90
 
+LASTING_MONTHS = 12
+
 
 def _on_the_globe(latitude: Column, longitude: Column) -> Column:
     """A position in metres, between which straight lines rank as great circles do."""
@@ -168,3 +172,69 @@ def temperature_spells(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("kind") == "warm", F.max("extreme")).otherwise(F.min("extreme")).alias("peak"),
     )
     return spells.where(F.col("days") >= SPELL_DAYS).drop("run")
+
+
+def station_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The towns that each station has reported for, to date the renamings and mergers.
+
+    A town is a whole-number code and a ``name_key``, which ignores padding, case and Unicode form.
+    A station's day goes to the town of most of its reports, then the least code and name. Each run
+    of reporting days with one town is a ``version``, and ``change`` says what is new in it:
+    ``first``, ``name``, ``code`` or ``both``. Reports without station, day, code or name play no role.
+    """
+    raw = Tables(spark, folder).read("weather_obs")
+    spellings = raw.groupBy(
+        "station_id",
+        written_day("obs_date").alias("day"),
+        whole_number("communes__code_").alias("code"),
+        "communes__name_",
+    ).count()
+    keyed = spellings.withColumn("name_key", name_key(F.col("communes__name_")))
+    towns = keyed.dropna().where("name_key != ''").groupBy("station_id", "day", "code", "name_key")
+    most_reported = Window.partitionBy("station_id", "day").orderBy(
+        F.desc("reports"), "code", "name_key"
+    )
+    days = (
+        towns.agg(F.sum("count").alias("reports"))
+        .withColumn("place", F.row_number().over(most_reported))
+        .where("place = 1")
+        .selectExpr("station_id", "day", "struct(code, name_key) AS town")
+    )
+    return runs(days, "station_id", "day", "town").selectExpr(
+        "station_id",
+        "version",
+        "town.*",
+        "valid_from",
+        "valid_to",
+        "days",
+        """CASE WHEN previous IS NULL THEN 'first'
+                WHEN previous.code = town.code THEN 'name'
+                WHEN previous.name_key = town.name_key THEN 'code'
+                ELSE 'both' END AS change""",
+    )
+
+
+def temperature_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each large town's strongest lasting step in temperature that other towns do not share.
+
+    Such a step hints at a new station or a merger, and the main job would take it for variability.
+    The series are monthly means, less the town's mean for that calendar month, less the median of
+    what that leaves for all towns in that month. A step needs twelve of the town's ``months`` on
+    either side, and ``break_month`` is the first after it.
+    """
+    normal = F.avg("avg_reading").over(Window.partitionBy(*TOWN_MONTH))
+    anomalies = pinned(
+        Tables(spark, folder)
+        .monthly_means()
+        .select(
+            "entity",
+            F.make_date("year", "month", F.lit(1)).alias("month"),
+            (F.col("avg_reading") - normal).alias("anomaly"),
+        )
+    )
+    weather = pinned(medians(anomalies, ["month"], "anomaly"))
+    residuals = lookup_join(anomalies, weather, ["month"]).selectExpr(
+        "entity", "month", "anomaly - median AS residual"
+    )
+    steps = strongest_steps(residuals, "entity", "month", "residual", LASTING_MONTHS)
+    return steps.withColumnsRenamed({"n": "months", "month": "break_month"})

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonvar.functions.parsing import is_blank
 from seasonvar.sources import files
+from seasonvar.sources.export_reader import fields_of
 from seasonvar.sources.layout import EXPORT_SEPARATOR
 
 HEADER_LINE = 1
@@ -21,6 +22,12 @@ def header_lines(lines: DataFrame) -> DataFrame:
     return first.select("file_id", F.col("line_text").alias("header"))
 
 
+def data_rows(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows that reading the exports as files would give, under these column ``names``."""
+    data = lines.where((F.col("line_no") != HEADER_LINE) & ~is_blank("line_text"))
+    return fields_of(data, names, "line_text")
+
+
 def restore_files(
     lines: DataFrame, folder: str, headers: Iterable[str], lines_per_part: int = LINES_PER_PART
 ) -> None:
