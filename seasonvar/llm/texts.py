@@ -29,6 +29,13 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
+def spaced(text: Column, others: str = "\t\n\x0b\x0c\r") -> Column:
+    """The text with a space for these other blanks, so that it can be split without a pattern."""
+    for blank in others:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return text
+
+
 def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only ``id`` and ``text``, so that no other column can clash with an operator's own."""
     return docs.select(column(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-from pathlib import Path
-
 import duckdb
 import pytest
 
@@ -14,11 +12,6 @@ from seasonvar.llm.near_duplicates import NEAR_DUPLICATE_GROUPS_SQL
 from tests.llm.corpora import in_any_order, stated
 
 
-@pytest.fixture
-def small_folder(sample_folder) -> str:
-    return str(Path(sample_folder).with_name("sf0.001"))
-
-
 @pytest.mark.parametrize(
     "query, sql",
     [
