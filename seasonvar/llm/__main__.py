@@ -22,6 +22,9 @@ QUERIES = {
         queries.token_counts,
         queries.encoding_checksums,
         queries.chat_trees,
+        queries.filter_interactions,
+        queries.token_file_checksums,
+        queries.best_documents,
     )
 }
 

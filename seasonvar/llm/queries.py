@@ -15,18 +15,25 @@ from pyspark.sql import functions as F
 from seasonvar.llm.bpe import BytePairCodec
 from seasonvar.llm.chat import conversation_trees, read_conversations
 from seasonvar.llm.decontamination import contamination_report
+from seasonvar.llm.encoders import TextEncoder
 from seasonvar.llm.exact_duplicates import exact_duplicate_groups
+from seasonvar.llm.filter_audit import audit_filters
 from seasonvar.llm.language import fit_language_model, identify_languages
 from seasonvar.llm.licenses import fit_license_model, scan_licenses
 from seasonvar.llm.lines import remove_repeated_lines
 from seasonvar.llm.near_duplicates import MinHash, near_duplicate_groups
+from seasonvar.llm.search import rank_documents
 from seasonvar.llm.texts import text_of
 from seasonvar.llm.token_counts import count_tokens
+from seasonvar.llm.token_files import ids_crc32, write_token_files
 from seasonvar.llm.toxicity import fit_toxicity_model, score_toxicity
 from seasonvar.sources.datasets import read_dataset
+from seasonvar.workspace import scratch_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
+FILE_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 CONTEXT_TOKENS = 512
 TOXIC_FROM = 0.3
 
@@ -130,3 +137,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line of the corpus."""
     return remove_repeated_lines(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the five standard filters removes from each source, in all their orders."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def token_file_checksums(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's place, size and checksum, as read back from newly written token files."""
+    encoder = TextEncoder.from_file(_vocabulary_file(FILE_TOKENIZER, tokenizer_dir))
+    docs, target = table(spark, folder, "documents"), scratch_path(spark, "tokens")
+    stored = write_token_files(docs, encoder, target, END_ID).documents()
+    return stored.withColumn("ids_crc32", ids_crc32("token_ids")).drop("token_ids")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
