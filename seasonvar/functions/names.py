@@ -38,7 +38,9 @@ def name_key(name: Column) -> Column:
     """The name without padding, in lower case and in Unicode NFC; empty for null."""
     plain = F.lower(F.btrim(F.coalesce(name, F.lit("")), F.lit(string.whitespace)))
     # Spark has no function for NFC, but it comes with ICU.
-    return F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), plain, F.lit(False))
+    return F.java_method(
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), plain, F.lit(False)
+    )
 
 
 def quoted(name: str) -> str:

@@ -46,7 +46,7 @@ def _typed(reports: DataFrame) -> DataFrame:
 
 
 def _summaries(versions: DataFrame) -> DataFrame:
-    """Per code, name and period: a summary of the ``current`` readings, and if any is ``touched``."""
+    """Per code, name and period: a summary of ``current`` readings, and if any is ``touched``."""
     named = versions.where("communes__name_ IS NOT NULL").withColumnsRenamed(
         {"communes__name_": "entity", "communes__code_": "code"}
     )
@@ -145,9 +145,8 @@ class ReadingStore:
         corrected = delivered.where("latest").select(*keys, "touched")
         columns = ["communes__name_", "communes__code_", "period", "reading"]
         archived = self.archived(periods).join(corrected, keys, "left")
-        return delivered.selectExpr(*columns, "latest AND NOT withdrawn AS current", "touched").union(
-            archived.selectExpr(*columns, "touched IS NULL", "touched IS TRUE")
-        )
+        delivered = delivered.selectExpr(*columns, "latest AND NOT withdrawn AS current", "touched")
+        return delivered.union(archived.selectExpr(*columns, "touched IS NULL", "touched IS TRUE"))
 
     def _editions(self) -> list[int]:
         """Newest first, the versions of the corrections at which archive months were written."""
@@ -179,14 +178,18 @@ class CorrectedStatistics:
         self.statistics = statistics
         self.readings = ReadingStore(spark, f"{folder}/readings")
         schema = f"{MONTHLY_SCHEMA}, period int"
-        self.table = KeyedTable(spark, f"{folder}/monthly", schema, _TOWN_PERIOD, partition="period")
+        self.table = KeyedTable(
+            spark, f"{folder}/monthly", schema, _TOWN_PERIOD, partition="period"
+        )
         self._progress = f"{folder}/refreshed"
 
     def load(self, archive: DataFrame) -> None:
         """Store the archive and its statistics before the first batch, unless that is done."""
         self.readings.load(archive)
         if not self.table.version():
-            versions = self.readings.archived().selectExpr("*", "true AS current", "true AS touched")
+            versions = self.readings.archived().selectExpr(
+                "*", "true AS current", "true AS touched"
+            )
             self.table.load(self._summed_up(_summaries(versions)))
 
     def apply(self, deliveries: DataFrame) -> None:

@@ -45,8 +45,8 @@ def strongest_steps(
     This is the standard normal homogeneity test (Alexandersson, 1986). With ``k`` of ``n`` values
     before the split, a ``shift`` of the mean and the sample variance ``v`` of all values, the
     ``score`` is ``k (n - k) shift² / (n v)``. ``day`` is the first of the later values, and the
-    earliest split wins a tie. Both sides need ``least_side`` values; keys with fewer, or with values
-    that do not vary, get no row.
+    earliest split wins a tie. Both sides need ``least_side`` values; keys with fewer, or with
+    values that do not vary, get no row.
     """
     whole = Window.partitionBy(key)
     so_far = whole.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)

@@ -86,7 +86,7 @@ def csv_line_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """The reports that the main job would gain, lose or see changed if exports replaced the archive.
+    """The reports that would be gained, lost or changed if the exports replaced the archive.
 
     One row per station and time on either side, to be looked at before a conversion overwrites the
     archive. Other spellings of the same code or whole temperature are no change.

@@ -180,7 +180,8 @@ def station_history(spark: SparkSession, folder: str) -> DataFrame:
     A town is a whole-number code and a ``name_key``, which ignores padding, case and Unicode form.
     A station's day goes to the town of most of its reports, then the least code and name. Each run
     of reporting days with one town is a ``version``, and ``change`` says what is new in it:
-    ``first``, ``name``, ``code`` or ``both``. Reports without station, day, code or name play no role.
+    ``first``, ``name``, ``code`` or ``both``. Reports without station, day, code or name play no
+    role.
     """
     raw = Tables(spark, folder).read("weather_obs")
     spellings = raw.groupBy(

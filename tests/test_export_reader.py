@@ -70,7 +70,9 @@ def test_the_converter_stores_the_same_rows_without_a_shuffle(
 ):
     write, plans = convert.write_parquet, []
     monkeypatch.setattr(
-        convert, "write_parquet", lambda rows, at: plans.append(physical_plan(rows)) or write(rows, at)
+        convert,
+        "write_parquet",
+        lambda rows, at: plans.append(physical_plan(rows)) or write(rows, at),
     )
     convert.convert_csv(spark, str(damaged), f"{tmp_path}/export.parquet")
     assert [(scans(plan), "Exchange" in plan) for plan in plans] == [(1, False)]

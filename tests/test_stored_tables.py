@@ -65,8 +65,12 @@ def test_a_write_that_stops_halfway_is_never_read(spark, table):
 
 @pytest.fixture
 def by_month(spark, tmp_path) -> KeyedTable:
-    table = KeyedTable(spark, str(tmp_path), DATED, ["key", "month"], max_folders=3, partition="month")
-    table.load(spark.createDataFrame([(key, month, 0) for key in "ab" for month in (1, 2, 3)], DATED))
+    table = KeyedTable(
+        spark, str(tmp_path), DATED, ["key", "month"], max_folders=3, partition="month"
+    )
+    table.load(
+        spark.createDataFrame([(key, month, 0) for key in "ab" for month in (1, 2, 3)], DATED)
+    )
     return table
 
 
@@ -95,7 +99,9 @@ def test_a_partitioned_table_follows_a_dictionary_through_its_compactions(spark,
         batch = {(rng.choice("abc"), month): rng.random() < 0.3 for month in months * 2}
         rows = [(*key, value, deleted) for key, deleted in batch.items()]
         by_month.upsert(spark.createDataFrame(rows, f"{DATED}, {DELETED} boolean"))
-        state = {key: n for key, n in (state | dict.fromkeys(batch, value)).items() if not batch.get(key)}
+        state = {
+            key: n for key, n in (state | dict.fromkeys(batch, value)).items() if not batch.get(key)
+        }
         history[by_month.version()] = [(*key, n) for key, n in state.items()]
         first_snapshot_needed = value < 6
         assert any("01-snapshot" in path for path in by_month.superseded()) != first_snapshot_needed
