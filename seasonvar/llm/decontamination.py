@@ -1,38 +1,40 @@
 """Finding benchmark items inside documents, by SimHash over windows of about the items' size.
 
 Items of similar length share a window size and a stride. Every such window of an item is indexed,
-and documents are read at that stride, so any copy of an item has a window in common with it. The
-index splits fingerprints into blocks (Norouzi et al., "Fast Search in Hamming Space with
-Multi-Index Hashing", CVPR 2012): within the radius some block must be nearly equal, so none is
-missed. A shortened or edited copy can lie beyond the radius, so every stretch that holds enough of
-an item's shingles is a candidate too. Each candidate is then verified on the words themselves.
+and documents are read at that stride, so any copy of an item has a window in common with it. All
+fingerprints within a Hamming radius are candidates. A shortened or edited copy can lie beyond the
+radius, so stretches that hold enough of an item's shingles are candidates too. Each candidate is
+then verified on the words themselves.
+
+The corpus is scanned and fingerprinted once, whatever the benchmark's size. A small benchmark is
+sent to the tasks of that scan. A large one stays distributed, and is joined to the fingerprints.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonvar.llm.texts import column, ids_and_texts, offsets_of, slices, spans, wrapped
+from seasonvar.llm.fingerprints import (
+    HammingIndex,
+    hamming_join,
+    simhashes,
+    window_shape,
+    window_starts,
+)
+from seasonvar.llm.groups import with_totals
+from seasonvar.llm.texts import MIB, column, ids_and_texts, offsets_of, slices, spans, wrapped
 from seasonvar.llm.words import Words, plain_words
-from seasonvar.operators.joins import lookup_join
+from seasonvar.operators.joins import lookup_join, measured_bytes
 from seasonvar.workspace import pinned
 
-_BLOCKS = 4
-_BLOCK_VALUES = 2**16
-_HEAVIEST_WORD = 12
-_WORDS_AT_ONCE = 16_384
-_SIZE_RATIO = 1.25
-_STRIDES_PER_WINDOW = 5
 _KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_BITS = 22
 _LEAK_FIELDS = {
@@ -41,6 +43,12 @@ _LEAK_FIELDS = {
     "first_word": pa.int32(),
     "similarity": pa.float64(),
 }
+_LEAK = "id long, item_id long, first_word int, similarity double"
+_HASHED = """owner long, size int, stride int, starts array<int>, prints array<long>,
+    weights array<long>"""
+
+# For a size and a stride, the words at which such windows start.
+_Windows = dict[tuple[int, int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -49,87 +57,42 @@ class LeakSearch:
 
     A window of the item's length must reach ``threshold`` in weighted Jaccard similarity over
     shingles of ``shingle_words`` words. A shingle weighs its number of letters each time it occurs.
-    Candidates are windows within ``radius`` of 64 bits, and those whose shingles could reach the
-    threshold. The benchmark is sent to the tasks in shards of about ``shard_bytes``, each of which
-    takes a pass over the documents.
+    Candidates are windows within ``radius`` of 64 bits and, with ``shingle_screen``, those whose
+    shingles could reach the threshold. Without it every verbatim copy is still found. A benchmark
+    of up to ``broadcast_bytes`` is sent to the tasks, which changes the plan but no result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     radius: int = 11
-    shard_bytes: int = 256 * 1024
+    shingle_screen: bool = True
+    broadcast_bytes: int = MIB
 
 
-def window_shape(length: int) -> tuple[int, int]:
-    """A size and a stride, such that any run of ``length`` words holds a whole window."""
-    least = 1
-    while (larger := max(least + 1, int(least * _SIZE_RATIO))) <= length:
-        least = larger
-    stride = max(1, least // _STRIDES_PER_WINDOW)
-    return least - stride + 1, stride
+def _item_windows(words: Words) -> _Windows:
+    """Every window of each item, in the shape that its length calls for."""
+    by_shape = defaultdict(list)
+    for item in np.flatnonzero(words.counts):
+        by_shape[window_shape(words.counts[item])].append(item)
+    return {shape: window_starts(words, shape[0], 1, own) for shape, own in by_shape.items()}
 
 
-def _window_starts(words: Words, size: int, stride: int, texts: np.ndarray) -> np.ndarray:
-    """Every ``stride``-th window of these texts, and the one that ends with the text."""
-    lasts = words.counts[texts] - size
-    counts = np.where(lasts < 0, 0, -(-lasts // stride) + 1)
-    within = np.minimum(spans(np.zeros_like(counts), counts) * stride, np.repeat(lasts, counts))
-    return np.repeat(words.offsets[texts], counts) + within
+def _text_windows(words: Words, shapes: Iterable[tuple[int, int]]) -> _Windows:
+    return {shape: window_starts(words, *shape, np.arange(len(words.counts))) for shape in shapes}
 
 
-def simhashes(words: Words, windows: Sequence[tuple[int, np.ndarray]]) -> list[np.ndarray]:
-    """For each size with its ascending starts, the fingerprints of those windows.
+def _prints(words: Words, windows: _Windows) -> list[np.ndarray]:
+    return simhashes(words, [(size, starts) for (size, _), starts in windows.items()])
 
-    Each word votes with its length, as long words are the rarer ones. A window's votes are the
-    difference of two running sums, which hold four 16-bit counters to a machine word.
-    """
-    weights = np.minimum(pc.utf8_length(words.vocabulary).to_numpy(), _HEAVIEST_WORD)
-    bits = np.unpackbits(words.hashes().view(np.uint8)).reshape(-1, 64)
-    votes = (bits * weights.astype(np.uint16)[:, None]).view(np.uint64)
-    totals = offsets_of(weights[words.codes])
-    longest = max((size for size, _ in windows), default=0)
-    prints = [np.empty(len(starts), np.uint64) for _, starts in windows]
-    for first in range(0, len(words.codes), _WORDS_AT_ONCE):
-        codes = words.codes[first : first + _WORDS_AT_ONCE + longest]
-        sums = np.zeros((len(codes) + 1, votes.shape[1]), np.uint64)
-        np.cumsum(votes.take(codes, axis=0), axis=0, out=sums[1:])
-        for (size, starts), out in zip(windows, prints):
-            here = slice(*np.searchsorted(starts, [first, first + _WORDS_AT_ONCE]))
-            at = starts[here]
-            ayes = sums.take(at - first + size, axis=0) - sums.take(at - first, axis=0)
-            halves = ((totals[at + size] - totals[at]) // 2).astype(np.uint16)
-            out[here] = np.packbits(ayes.view(np.uint16) > halves[:, None]).view(np.uint64)
-    return prints
-
-
-class HammingIndex:
-    """Finds all of its fingerprints within a radius of another one."""
-
-    def __init__(self, prints: np.ndarray, radius: int) -> None:
-        self._prints, self._radius = prints, radius
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._tables = []
-        for block in prints.view(np.uint16).reshape(-1, _BLOCKS).T:
-            near = (block[:, None] ^ flips).ravel()
-            sizes = np.bincount(near, minlength=_BLOCK_VALUES)
-            entries = (np.argsort(near, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((offsets_of(sizes).astype(np.int32), entries))
-
-    def within_radius(self, probes: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of the positions of a probe and of a fingerprint."""
-        pairs = set()
-        for first in range(0, len(probes), _WORDS_AT_ONCE):
-            part = probes[first : first + _WORDS_AT_ONCE]
-            blocks = part.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp)
-            for block, (offsets, entries) in zip(blocks, self._tables):
-                starts = offsets[block]
-                sizes = offsets[block + 1] - starts
-                hit = np.flatnonzero(sizes)
-                probe, entry = np.repeat(hit, sizes[hit]), entries[spans(starts[hit], sizes[hit])]
-                close = np.bitwise_count(part[probe] ^ self._prints[entry]) <= self._radius
-                pairs.update(zip((probe[close] + first).tolist(), entry[close].tolist()))
-        return pairs
+
+def _shingle_weights(words: Words, starts: np.ndarray, size: int) -> np.ndarray:
+    letters = pc.utf8_length(words.vocabulary).to_numpy().astype(np.int64)
+    return sum(letters[words.codes[starts + shift]] for shift in range(size))
+
+
+def _items_by_shingle_size(words: Words, search: LeakSearch) -> dict[int, np.ndarray]:
+    sizes = np.minimum(words.counts, search.shingle_words * search.shingle_screen)
+    return {size: np.flatnonzero(sizes == size) for size in np.unique(sizes[sizes > 0]).tolist()}
 
 
 def _shingle_keys(codes: np.ndarray, size: int) -> np.ndarray:
@@ -153,7 +116,7 @@ class _ShingleIndex:
         counts = words.counts[items] - size + 1
         starts, self._offsets = spans(words.offsets[items], counts), offsets_of(counts)
         self._keys = _shingle_keys(words.codes.astype(np.uint64), size)[starts]
-        self._weights = self._weights_at(words, starts)
+        self._weights = _shingle_weights(words, starts, size)
         self._totals = np.add.reduceat(self._weights, self._offsets[:-1])
         self._used = np.zeros(2**_SLOT_BITS, bool)
         self._used[self._slots(self._keys)] = True
@@ -162,10 +125,6 @@ class _ShingleIndex:
     def _slots(keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
-    def _weights_at(self, words: Words, starts: np.ndarray) -> np.ndarray:
-        letters = pc.utf8_length(words.vocabulary).to_numpy().astype(np.int64)
-        return sum(letters[words.codes[starts + shift]] for shift in range(self._size))
-
     def stretches(self, words: Words, share: float) -> Iterator[tuple[int, np.ndarray]]:
         """Items, each with the words at which the first shared shingle of a stretch begins."""
         vocabulary = self._words.vocabulary
@@ -173,7 +132,7 @@ class _ShingleIndex:
         keys = _shingle_keys(known.to_numpy().astype(np.uint64)[words.codes], self._size)
         at = np.flatnonzero(self._used[self._slots(keys)])
         at = at[np.isin(keys[at], self._keys)]
-        keys, weights = keys[at], self._weights_at(words, at)
+        keys, weights = keys[at], _shingle_weights(words, at, self._size)
         needed = np.floor(share * self._totals)
         held = np.add.reduceat(self._weights * np.isin(self._keys, keys), self._offsets[:-1])
         for place in np.flatnonzero(held >= needed):
@@ -195,36 +154,49 @@ def _spelled(words: Words, start: int, stop: int) -> list[str]:
     return words.vocabulary.take(words.codes[start:stop]).to_pylist()
 
 
-class _Shard:
-    """Some benchmark items, with an index per window shape and per shingle size."""
+def _best_window(
+    words: Words, text: int, passage: list[str], hints: Iterable[int], search: LeakSearch
+) -> tuple[int, float]:
+    """The most similar window of the passage's length near the hints; the first one on a tie."""
+    length, size = len(passage), min(len(passage), search.shingle_words)
+    wanted = _weighted_shingles(passage, size)
+    first, end = words.offsets[text : text + 2]
+    slack, tried, best = length // 2, -length, (0, 0.0)
+    for hint in sorted(hints):
+        starts = range(max(hint - slack, tried + 1), hint + slack + 1)
+        tried, left = starts.stop - 1, max(starts.start, 0)
+        region = _spelled(words, first + left, min(first + tried + length, end))
+        if (wanted & _weighted_shingles(region, size)).total() < search.threshold * wanted.total():
+            continue
+        for start in starts:
+            window = region[max(start, 0) - left : start + length - left]
+            if window == passage:
+                return max(start, 0), 1.0
+            own = _weighted_shingles(window, size)
+            common = (own & wanted).total()
+            similarity = common / (own.total() + wanted.total() - common)
+            if similarity > best[1]:
+                best = max(start, 0), similarity
+    return best
+
+
+class _SmallBenchmark:
+    """All items in one task's memory, with an index per window shape and per shingle size."""
 
     def __init__(self, items: Sequence[tuple[int, str]], search: LeakSearch) -> None:
         self._search, self._ids = search, [item_id for item_id, _ in items]
         self._words = words = plain_words(pa.array([text for _, text in items], pa.string()))
-        by_shape = defaultdict(list)
-        for item in np.flatnonzero(words.counts):
-            by_shape[window_shape(words.counts[item])].append(item)
-        self._shapes = list(by_shape)
-        windows = [
-            (size, _window_starts(words, size, 1, own)) for (size, _), own in by_shape.items()
-        ]
-        self._starts = [starts for _, starts in windows]
-        self._indexes = [HammingIndex(own, search.radius) for own in simhashes(words, windows)]
-        sizes = np.minimum(words.counts, search.shingle_words)
-        self._shingles = [
-            _ShingleIndex(words, np.flatnonzero(sizes == size), size)
-            for size in np.unique(sizes[sizes > 0]).tolist()
-        ]
+        self._windows = _item_windows(words)
+        self._indexes = [HammingIndex(own, search.radius) for own in _prints(words, self._windows)]
+        by_size = _items_by_shingle_size(words, search)
+        self._shingles = [_ShingleIndex(words, own, size) for size, own in by_size.items()]
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
         """For a text and an item, the words of the text at which the item may begin."""
-        every = np.arange(len(words.counts))
-        windows = [
-            (size, _window_starts(words, size, stride, every)) for size, stride in self._shapes
-        ]
+        windows = _text_windows(words, self._windows)
         texts, items, found = words.owners, self._words.owners, defaultdict(set)
-        for (_, starts), prints, index, item_starts in zip(
-            windows, simhashes(words, windows), self._indexes, self._starts
+        for starts, prints, index, item_starts in zip(
+            windows.values(), _prints(words, windows), self._indexes, self._windows.values()
         ):
             for probe, entry in index.within_radius(prints):
                 start, item_start = starts[probe], item_starts[entry]
@@ -239,53 +211,135 @@ class _Shard:
                     found[text, item].add(hint)
         return found
 
-    def _best_window(
-        self, words: Words, text: int, item: int, hints: set[int]
-    ) -> tuple[int, float]:
-        """The most similar window of the item's length near the hints; the first one on a tie."""
-        passage = _spelled(self._words, *self._words.offsets[item : item + 2])
-        length, size = len(passage), min(len(passage), self._search.shingle_words)
-        wanted = _weighted_shingles(passage, size)
-        first, end = words.offsets[text : text + 2]
-        slack, tried, best = length // 2, -length, (0, 0.0)
-        for hint in sorted(hints):
-            starts = range(max(hint - slack, tried + 1), hint + slack + 1)
-            tried, left = starts.stop - 1, max(starts.start, 0)
-            region = _spelled(words, first + left, min(first + tried + length, end))
-            if (wanted & _weighted_shingles(region, size)).total() < (
-                self._search.threshold * wanted.total()
-            ):
-                continue
-            for start in starts:
-                window = region[max(start, 0) - left : start + length - left]
-                if window == passage:
-                    return max(start, 0), 1.0
-                own = _weighted_shingles(window, size)
-                common = (own & wanted).total()
-                similarity = common / (own.total() + wanted.total() - common)
-                if similarity > best[1]:
-                    best = max(start, 0), similarity
-        return best
-
     def leaks(self, ids: list[int], texts: pa.Array) -> Iterator[tuple]:
         words = plain_words(texts)
         for (text, item), hints in self._candidates(words).items():
-            start, similarity = self._best_window(words, text, item, hints)
-            if similarity >= self._search.threshold:
-                yield ids[text], self._ids[item], start, similarity
+            passage = _spelled(self._words, *self._words.offsets[item : item + 2])
+            yield ids[text], self._ids[item], *_best_window(
+                words, text, passage, hints, self._search
+            )
 
 
-def _leaks_of_shard(rows: DataFrame, items: list[tuple[int, str]], search: LeakSearch) -> DataFrame:
+def _as_batch(leaks: Iterable[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(list(leaks), pa.struct(_LEAK_FIELDS)))
+
+
+def _verified_in_the_scan(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    held = list(map(tuple, items.distinct().collect()))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = None
+        benchmark = None
         for batch in batches:
-            shard = shard or _Shard(items, search)
+            benchmark = benchmark or _SmallBenchmark(held, search)
             for part in slices(batch["text"]):
-                leaks = shard.leaks(batch["id"][part].to_pylist(), batch["text"][part])
-                found = pa.array(list(leaks), pa.struct(_LEAK_FIELDS))
-                yield pa.RecordBatch.from_struct_array(found)
+                yield _as_batch(benchmark.leaks(batch["id"][part].to_pylist(), batch["text"][part]))
+
+    return rows.mapInArrow(scan, _LEAK)
 
-    return rows.mapInArrow(scan, "id long, item_id long, first_word int, similarity double")
+
+def _hashed(
+    texts: DataFrame,
+    windows_of: Callable[[Words], _Windows],
+    shingled: Callable[[Words], dict[int, np.ndarray]],
+) -> DataFrame:
+    """Per ``owner`` and shape: where its windows start, with their ``prints`` and ``weights``.
+
+    Shingles come as windows of stride 0, with plain hashes. Only their weights are filled in.
+    """
+
+    def rows_of(owners: pa.Array, words: Words) -> Iterator[pa.RecordBatch]:
+        windows, hashes = windows_of(words), words.hashes()[words.codes]
+        found = [(*own, prints, 0) for own, prints in zip(windows.items(), _prints(words, windows))]
+        for size, chosen in shingled(words).items():
+            at = window_starts(words, size, 1, chosen)
+            found.append(
+                ((size, 0), at, _shingle_keys(hashes, size)[at], _shingle_weights(words, at, size))
+            )
+        for shape, starts, prints, weights in found:
+            offsets = np.searchsorted(starts, words.offsets).astype(np.int32)
+            within = starts - np.repeat(words.offsets[:-1], np.diff(offsets))
+            values = within.astype(np.int32), prints.view(np.int64), weights + np.zeros_like(starts)
+            columns = [owners, *[np.full(len(owners), number, np.int32) for number in shape]]
+            columns += [pa.ListArray.from_arrays(offsets, own) for own in values]
+            names = ["owner", "size", "stride", "starts", "prints", "weights"]
+            yield pa.record_batch(columns, names).filter(np.diff(offsets) > 0)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], MIB):
+                yield from rows_of(batch["owner"][part], plain_words(batch["text"][part]))
+
+    return texts.mapInArrow(describe, _HASHED)
+
+
+def _window_rows(hashed: DataFrame) -> DataFrame:
+    return hashed.where("stride > 0").selectExpr(
+        "owner", "size + stride AS shape", "inline(arrays_zip(starts, prints)) AS (start, print)"
+    )
+
+
+def _telling_shingles(items: DataFrame, threshold: float) -> DataFrame:
+    """Each item's rarest shingles: just enough that a window without any misses the threshold."""
+    shingles = items.where("stride = 0").selectExpr(
+        "owner AS item",
+        "size(starts) + size - 1 AS length",
+        "inline(arrays_zip(starts, prints, weights)) AS (at, print, weight)",
+    )
+    counted = with_totals(shingles, "print", "item", uses=(F.sum, F.lit(1)))
+    item = Window.partitionBy("item")
+    from_here_on = F.sum("weight").over(item.orderBy(F.desc("uses"), "at"))
+    needed = from_here_on >= F.floor(F.sum("weight").over(item) * threshold)
+    return pinned(
+        counted.withColumn("needed", needed).where("needed").select("print", "item", "length")
+    )
+
+
+def _joined_candidates(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each ``owner`` of a text with an ``item``, and ``hints`` at where in it that may begin."""
+    items = pinned(_hashed(items, _item_windows, lambda own: _items_by_shingle_size(own, search)))
+    # Sizes grow geometrically, so there are fewer than a hundred shapes.
+    shapes = items.select("size", "stride").distinct().collect()
+    windows, sizes = [tuple(own) for own in shapes if own.stride], [
+        n for n, step in shapes if not step
+    ]
+    texts = _hashed(
+        texts,
+        lambda words: _text_windows(words, windows),
+        lambda words: dict.fromkeys(sizes, np.arange(len(words.counts))),
+    )
+    texts = pinned(texts.drop("weights"))
+    near = hamming_join(_window_rows(texts), _window_rows(items), search.radius)
+    hints = near.selectExpr("owner", "indexed_owner AS item", "start - indexed_start AS hint")
+    if search.shingle_screen:
+        shingles = texts.where("stride = 0").selectExpr(
+            "owner", "posexplode(prints) AS (start, print)"
+        )
+        shared = lookup_join(shingles, _telling_shingles(items, search.threshold), ["print"])
+        hints = hints.union(shared.selectExpr("owner", "item", "start - length div 2"))
+    return pinned(hints.groupBy("owner", "item").agg(F.collect_set("hint").alias("hints")))
+
+
+def _verified_after_a_join(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    owner = F.monotonically_increasing_id().alias("owner")
+    texts, items = pinned(rows.select(owner, "*")), pinned(items.distinct().select(owner, "*"))
+    pairs = _joined_candidates(texts, items, search)
+    texts = pinned(lookup_join(texts, pairs.select("owner").distinct(), ["owner"], "left_semi"))
+    pairs = lookup_join(pairs, items.toDF("item", "item_id", "passage"), ["item"])
+
+    def leaks(some: pa.RecordBatch) -> Iterator[tuple]:
+        different = some["text"].dictionary_encode()
+        words, passages = plain_words(different.dictionary), plain_words(some["passage"])
+        columns = different.indices, some["id"], some["item_id"], some["hints"]
+        for at, (text, *ids, hints) in enumerate(zip(*[own.to_pylist() for own in columns])):
+            passage = _spelled(passages, *passages.offsets[at : at + 2])
+            yield *ids, *_best_window(words, text, passage, hints, search)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (
+            _as_batch(leaks(batch[part])) for batch in batches for part in slices(batch["text"])
+        )
+
+    return lookup_join(pairs, texts, ["owner"]).mapInArrow(verify, _LEAK)
 
 
 def find_leaks(
@@ -301,20 +355,16 @@ def find_leaks(
 
     Case and punctuation play no role. An item with fewer words than a shingle has to occur whole.
     Null and wordless texts and items match nothing; repeated items count once. Every copy that
-    reaches the threshold is found, be it verbatim, shortened or edited. Ids are whole numbers.
+    reaches the threshold is found, be it verbatim, shortened or edited; of equally similar ones in
+    a text, the first. Ids are whole numbers. A text has to fit in a task, and is never cut.
     """
     rows = ids_and_texts(docs, id_col, text_col)
     items = ids_and_texts(benchmark, item_id_col, item_text_col)
-    size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    shards = math.ceil(size / search.shard_bytes)
-    shard_of = F.pmod(F.xxhash64("id", "text"), F.lit(shards))
-
-    def of_shard(shard: int) -> DataFrame:
-        own = items.where(shard_of == shard).distinct().collect()
-        return pinned(_leaks_of_shard(rows, list(map(tuple, own)), search))
-
-    leaks = reduce(lambda left, right: left.union(right), map(of_shard, range(shards)))
-    return leaks.withColumnRenamed("id", id_col)
+    small = measured_bytes(items) <= search.broadcast_bytes
+    verified = (_verified_in_the_scan if small else _verified_after_a_join)(rows, items, search)
+    return pinned(
+        verified.where(F.col("similarity") >= search.threshold)
+    ).withColumnRenamed("id", id_col)
 
 
 def contamination_report(
@@ -338,7 +388,7 @@ def contamination_report(
         "id", "worst.item_id", "worst.similarity", F.col("every.item_id").alias("item_ids")
     )
     item_ids = F.coalesce("item_ids", F.array().cast("array<long>"))
-    return lookup_join(rows.select("id"), leaks, ["id"], "left", null_safe=True).select(
+    return lookup_join(rows.select("id"), pinned(leaks), ["id"], "left", null_safe=True).select(
         F.col("id").alias(id_col),
         F.col("similarity").isNotNull().alias("contaminated"),
         "item_id",
@@ -358,5 +408,5 @@ def drop_contaminated(
     """The rows that :func:`contamination_report` finds clean."""
     leaks = find_leaks(ids_and_texts(docs, id_col, text_col), benchmark, search, "id")
     rows = wrapped(docs, id=column(id_col).cast("long"))
-    clean = lookup_join(rows, leaks.select("id").distinct(), ["id"], "left_anti", null_safe=True)
-    return clean.select("row.*")
+    leaking = pinned(leaks.select("id").distinct())
+    return lookup_join(rows, leaking, ["id"], "left_anti", null_safe=True).select("row.*")

@@ -9,15 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from seasonvar.llm import fingerprints
 from seasonvar.llm.decontamination import (
-    HammingIndex,
     LeakSearch,
     contamination_report,
     drop_contaminated,
     find_leaks,
-    simhashes,
-    window_shape,
 )
+from seasonvar.llm.fingerprints import HammingIndex, hamming_join, simhashes, window_shape
 from seasonvar.llm.words import plain_words
 from tests.llm.corpora import CLASHING, documents, edited, in_any_order, prose
 
@@ -52,6 +51,44 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert HammingIndex(prints, radius).within_radius(probes) == set(map(tuple, near.tolist()))
 
 
+def test_the_join_finds_exactly_the_fingerprints_within_the_radius(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "INDEXED_AT_ONCE", 60)
+    monkeypatch.setattr(fingerprints, "PROBES_AT_ONCE", 100)
+    rng = np.random.default_rng(1)
+    prints = rng.integers(2**64, size=200, dtype=np.uint64)
+    prints[:140] = prints[0]
+    flips = [
+        sum(1 << int(bit) for bit in rng.choice(64, n % 15, replace=False)) for n in range(600)
+    ]
+    probes = rng.choice(prints[100:], 600) ^ np.array(flips, np.uint64)
+    probes[:250] = prints[-1]
+    windows = [
+        spark.createDataFrame(
+            [(at, 0, at % 2, own) for at, own in enumerate(side.view(np.int64).tolist())],
+            "owner long, start int, shape int, print long",
+        )
+        for side in (probes, prints)
+    ]
+    found = hamming_join(*windows, 11).select("owner", "indexed_owner").collect()
+    near = np.argwhere(np.bitwise_count(probes[:, None] ^ prints) <= 11).tolist()
+    assert set(map(tuple, found)) == {(a, b) for a, b in near if a % 2 == b % 2}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_fingerprints_alone_find_copies_in_one_scan_of_the_corpus(spark, broadcast_bytes):
+    items = [(size, prose(size, size)) for size in (1, 4, 20, 75, 200)]
+    rows = [(key, f"{prose(key % 7, 31)} {item} {prose(9, 32)}") for key, item in items]
+    rows += [(None, edited(items[-1][1], 90)), rows[0], (2, None), (3, prose(300, 3))]
+    scanned = spark.sparkContext.accumulator(0)
+    docs = documents(spark, rows).select("doc_id", "text")
+    docs = docs.mapInArrow(lambda some: (scanned.add(len(own)) or own for own in some), docs.schema)
+    search = LeakSearch(shingle_screen=False, broadcast_bytes=broadcast_bytes)
+    leaks = find_leaks(docs, benchmark(spark, [*items, items[2], (5, None), (6, "?")]), search)
+    expected = [(None, 200, 0), (1, 1, 1), *[(key, key, key % 7) for key, _ in items]]
+    assert in_any_order(leaks.drop("similarity")) == in_any_order(expected)
+    assert scanned.value == len(rows)
+
+
 def test_fingerprints_are_the_weighted_votes_of_their_words():
     words = plain_words(pa.array([prose(40_000, 1)]))
     starts = np.array([0, 7, 16_380, 16_384, 39_970])
@@ -69,8 +106,8 @@ def test_every_copy_holds_a_whole_window_of_most_of_its_length():
         assert 0.6 * length < size and size + stride - 1 <= length
 
 
-@pytest.mark.parametrize("shard_bytes", [1500, 10**6])
-def test_leaks_equal_trying_every_window(spark, shard_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [1500, 10**6])
+def test_leaks_equal_trying_every_window(spark, broadcast_bytes):
     rng = random.Random(1)
     items = {number: prose(size, number) for number, size in enumerate([3, 5, 14, 37, 60, 60, 130])}
     forms = [
@@ -92,7 +129,7 @@ def test_leaks_equal_trying_every_window(spark, shard_bytes):
         for number, text in enumerate(texts)
         for key, item in items.items()
     }
-    search = LeakSearch(shard_bytes=shard_bytes)
+    search = LeakSearch(broadcast_bytes=broadcast_bytes)
     leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items.items()), search)
     found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
     assert found == pytest.approx({pair: value for pair, value in best.items() if value >= 0.8})
