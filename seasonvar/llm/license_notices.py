@@ -2,90 +2,115 @@
 
 from __future__ import annotations
 
+import random
+from collections.abc import Iterator, Sequence
+from importlib.resources import files
+from itertools import product
 from typing import NamedTuple
 
+from seasonvar.llm.spdx import TAG
+
+UNKNOWN = "unknown"
+# Stands for any word that the classifier does not know.
+STRANGE_WORD = "xxx"
+
 
 class Family(NamedTuple):
-    """The ``names`` that notices call a licence by, and standard ``sentences`` of its text."""
+    """What notices call a licence, and standard ``sentences`` of theirs.
+
+    ``names`` are notices by themselves, while ``short_names`` are so only in the right company.
+    """
 
-    names: tuple[str, ...] = ()
-    identifiers: tuple[str, ...] = ()
-    sentences: tuple[str, ...] = ()
+    names: Sequence[str] = ()
+    short_names: Sequence[str] = ()
+    identifiers: Sequence[str] = ()
+    sentences: Sequence[str] = ()
 
     @property
     def tags(self) -> list[str]:
-        return [f"SPDX-License-Identifier: {identifier}" for identifier in self.identifiers]
+        return [f"{TAG} {identifier}" for identifier in self.identifiers]
 
+    @property
+    def texts(self) -> list[str]:
+        """The whole licences that ``license_texts`` holds under the family's identifiers."""
+        paths = [files(__package__) / "license_texts" / f"{own}.txt" for own in self.identifiers]
+        return [path.read_text(encoding="utf-8") for path in paths if path.is_file()]
+
+
+def _gnu(short: str, kinds: Sequence[str], versions: Sequence[str]) -> Family:
+    names = [f"{gnu}{kind}General Public License" for gnu in ("GNU ", "") for kind in kinds]
+    grant = (
+        "free software: you can redistribute it and/or modify it under the terms of the "
+        f"{names[0]} as published by the Free Software Foundation"
+    )
+    identifiers = [f"{short}-{n}{end}" for n in versions for end in ("", "-only", "-or-later")]
+    return Family([*names, f"GNU {short}", f"{short} license"], [short], identifiers, [grant])
+
+
+# The conditions of Creative Commons licences, as they have been spelled over the years.
+_CONDITIONS = {
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivs", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
+
+
+def _creative_commons(*codes: str) -> Family:
+    names = [f"{maker} {code}" for maker in ("CC", "Creative Commons") for code in codes]
+    names += [f"creativecommons.org/licenses/{code.lower()}" for code in codes]
+    for code in codes:
+        spellings = product(["Attribution"], *[_CONDITIONS[own] for own in code.split("-")[1:]])
+        names += [f"Creative Commons {'-'.join(own)}" for own in spellings]
+    return Family(names, identifiers=[f"CC-{code}-4.0" for code in codes])
 
-_GNU_GRANT = (
-    "free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
-    "Public License as published by the Free Software Foundation"
-)
 
 # Names, SPDX identifiers and standard sentences of the licence families.
 FAMILIES = {
-    "AGPL": Family(
-        ("GNU Affero General Public License", "GNU AGPL"),
-        ("AGPL-3.0",),
-        (_GNU_GRANT.format("Affero "),),
-    ),
+    "AGPL": _gnu("AGPL", ["Affero "], ["3.0"]),
     "Apache": Family(
         ("Apache License", "Apache Software License", "Apache 2.0 license"),
+        ("Apache",),
         ("Apache-2.0",),
         ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",),
     ),
     "BSD": Family(
-        ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-style license"),
-        ("BSD-2-Clause", "BSD-3-Clause"),
+        ("BSD License", "BSD 3-Clause License", "3-clause BSD license", "BSD-style license"),
+        ("BSD", "New BSD", "Simplified BSD"),
+        ("BSD-2-Clause", "BSD-3-Clause", "0BSD"),
         (
             "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met",
         ),
     ),
-    "CC-BY": Family(("CC BY", "Creative Commons Attribution"), ("CC-BY-4.0",)),
-    "CC-BY-NC": Family(
-        (
-            "CC BY-NC",
-            "CC BY-NC-ND",
-            "CC BY-NC-SA",
-            "Creative Commons Attribution-NonCommercial",
-            "Creative Commons Attribution-NonCommercial-NoDerivatives",
-            "Creative Commons Attribution-NonCommercial-ShareAlike",
-        ),
-        ("CC-BY-NC-4.0",),
-    ),
-    "CC-BY-ND": Family(
-        ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"), ("CC-BY-ND-4.0",)
-    ),
-    "CC-BY-SA": Family(("CC BY-SA", "Creative Commons Attribution-ShareAlike"), ("CC-BY-SA-4.0",)),
-    "EPL": Family(("Eclipse Public License",), ("EPL-1.0", "EPL-2.0")),
-    "GPL": Family(
-        ("GNU General Public License", "GNU GPL"), ("GPL-2.0", "GPL-3.0"), (_GNU_GRANT.format(""),)
-    ),
+    "CC-BY": _creative_commons("BY"),
+    "CC-BY-NC": _creative_commons("BY-NC", "BY-NC-ND", "BY-NC-SA"),
+    "CC-BY-ND": _creative_commons("BY-ND"),
+    "CC-BY-SA": _creative_commons("BY-SA"),
+    "EPL": Family(("Eclipse Public License",), ("EPL",), ("EPL-1.0", "EPL-2.0")),
+    "GPL": _gnu("GPL", [""], ["2.0", "3.0"]),
     "ISC": Family(
         ("ISC License",),
         ("ISC",),
+        ("ISC",),
         (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with "
             "or without fee is hereby granted",
         ),
     ),
-    "LGPL": Family(
-        ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"),
-        ("LGPL-2.1", "LGPL-3.0"),
-        (_GNU_GRANT.format("Lesser "),),
-    ),
+    "LGPL": _gnu("LGPL", ["Lesser ", "Library "], ["2.1", "3.0"]),
     "MIT": Family(
-        ("MIT License", "MIT Licence"),
+        ("MIT License", "MIT Licence", "MIT-style license"),
+        ("MIT",),
         ("MIT",),
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files",
         ),
     ),
-    "MPL": Family(("Mozilla Public License",), ("MPL-2.0",)),
+    "MPL": Family(("Mozilla Public License",), ("MPL",), ("MPL-2.0",)),
     "public-domain": Family(
-        ("CC0 1.0 Universal", "CC0 Public Domain Dedication"),
+        ("CC0 1.0 Universal", "CC0 Public Domain Dedication", "Creative Commons Zero"),
+        ("CC0", "Unlicense"),
         ("CC0-1.0", "Unlicense"),
         (
             "This is free and unencumbered software released into the public domain",
@@ -102,42 +127,121 @@ FAMILIES = {
     ),
 }
 
-# How notices introduce a licence's name, and what they put after it.
-LEAD_INS = (
-    "Licensed under",
-    "Licensed under the",
-    "Released under the",
-    "Distributed under the terms of the",
-    "This work is licensed under a",
-    "This work is licensed under the",
-    "This project is made available under the",
+# How the names of other licences are built.
+_OTHER = Family(
+    short_names=[
+        f"xxx {kind}License"
+        for kind in ("", "", "xxx ", "Public ", "Software ", "Community ", "Free Documentation ")
+    ],
+    identifiers=["xxx", "xxx-1.0"],
+)
+
+# The parts that notices are put together from.
+_SUBJECTS = ["", "", "This work is", "This project is", "This file is", "The source code is"]
+_VERBS = ["licensed", "licensed", "released", "distributed", "made available", "published", "xxx"]
+_LINKS = ["under", "under the", "under a", "under the terms of the"]
+_OPENINGS = [
+    "License:",
+    "License:",
     "This Source Code Form is subject to the terms of the",
     "Use of this source code is governed by a",
-    "License:",
-)
-ENDINGS = (
-    "",
-    "version 2",
-    "version 3 or later",
-    "Version 2.0",
-    "v. 2.0",
-    "3.0 Unported License",
-    "4.0",
-    "4.0 International License",
-    "see the LICENSE file for details",
-)
+]
+_VERSIONS = ["", "", "", "2.0", "v3", "version 3 or later", "Version 2.0", "v. 2.0"]
+_EDITIONS = ["3.0 Unported License", "4.0 International License", "4.0 International", "4.0"]
+_ENDINGS = ["", ".", ".", ".", ", see the LICENSE file for details.", " xxx xxx."]
+_CONJUNCTIONS = ["or", "or the", "and the", "and xxx under"]
 
 # Sentences that use the words of licences and grant or reserve nothing.
-NEAR_MISSES = (
-    "She renewed her driving license last week",
-    "The bar lost its license to sell wine",
-    "The doctor is licensed in two states",
-    "He studied at MIT and works on free software",
-    "The Apache are a people of the southwest",
-    "The table was reserved for all of us",
-    "All people have rights under the law",
-    "The general public was not admitted to the work",
-    "The new version was released under great pressure",
-    "This is made available to you by the public library",
-    "Permission to use the hall is granted by the mayor",
-)
+_NEAR_MISSES = [
+    "She renewed her driving license last week.",
+    "The bar lost its license to sell wine.",
+    "He applied for a xxx license.",
+    "They took away his xxx license.",
+    "The doctor is licensed in two states.",
+    "The clinic is licensed under state law.",
+    "License plate: xxx 123",
+    "xxx: xxx 1.0, xxx identifier: xxx",
+    "See the LICENSE file for details.",
+    "Copyright 2020 xxx xxx.",
+    "He studied at MIT and works on free software.",
+    "MIT is a school, and ISC is a company.",
+    "The Apache are a people of the southwest.",
+    "We run Apache 2.4 on BSD.",
+    "Mozilla made its plans public during the eclipse.",
+    "The EPL season starts in August.",
+    "The table was reserved for all of us.",
+    "All people have rights under the law.",
+    "The general public was not admitted to the work.",
+    "The new version was released under great pressure.",
+    "The xxx was released under the xxx of the xxx.",
+    "The book was published under the name xxx.",
+    "This is made available to you by the public library.",
+    "Permission to use the hall is granted by the mayor.",
+]
+
+Example = tuple[str, set[str]]
+
+
+class _Writer:
+    def __init__(self, prose: Sequence[str], rng: random.Random) -> None:
+        self._prose, self._rng, self._pick = [*prose, *_NEAR_MISSES, "xxx xxx."], rng, rng.choice
+
+    def _name(self, family: Family) -> str:
+        name = self._pick([*family.names, *family.short_names * 2, self._pick(family.identifiers)])
+        editions = _EDITIONS if family.identifiers[0].startswith("CC") else []
+        return f"{name} {self._pick([*_VERSIONS, *editions])}".strip()
+
+    def _opening(self) -> str:
+        built = " ".join(map(self._pick, (_SUBJECTS, _VERBS, _LINKS)))
+        return self._pick([built, built, self._pick(_OPENINGS)])
+
+    def worn(self, text: str) -> str:
+        """The text with a tenth of its words made strange, unless it is short."""
+        words = text.split()
+        return " ".join(w if len(words) < 5 or self._rng.random() > 0.1 else "xxx" for w in words)
+
+    def notice(self, *families: Family) -> str:
+        """A notice of each of the families, or one of them all."""
+        if all(own.identifiers for own in families) and self._rng.random() < 0.6:
+            names = f" {self._pick(_CONJUNCTIONS)} ".join(map(self._name, families))
+            return f"{self._opening()} {names}{self._pick(_ENDINGS)}"
+        if len(families) > 1:
+            return " ".join(map(self.notice, families))
+        (own,) = families
+        bare = [f"{name} {self._pick(_VERSIONS)}".strip() for name in own.names]
+        forms = [kind for kind in (bare, own.tags, list(map(self.worn, own.sentences))) if kind]
+        return self._pick(self._pick(forms)) + self._pick(["", "."])
+
+    def near_miss(self) -> str:
+        """A harmless sentence, a short name in passing, or a notice cut off short of its name."""
+        short = self._pick([name for own in FAMILIES.values() for name in own.short_names[:1]])
+        opening, ending = self._opening().split(), self._pick([*_VERSIONS, *_EDITIONS, "License"])
+        cut_off = " ".join(opening[: self._rng.randint(1, len(opening))])
+        prose = " ".join(self._pick(self._prose).split()[:24])
+        return self._pick(
+            [
+                *[self.amid_prose(self.worn(self._pick(_NEAR_MISSES)))] * 4,
+                *[
+                    self.amid_prose(f"{self._pick(['xxx', ''])} {short} {self._pick(['xxx', '.'])}")
+                ] * 2,
+                f"{prose} {cut_off}",
+                f"{ending}. {prose}",
+            ]
+        )
+
+    def amid_prose(self, text: str) -> str:
+        before, after = (self._pick(self._prose).split() * self._pick([0, 1]) for _ in range(2))
+        return " ".join([*before[-24:], text, *after[:24]])
+
+
+def made_up_notices(prose: Sequence[str], count: int, rng: random.Random) -> Iterator[Example]:
+    """Texts with the families that they name: ``count`` of each, and more with two or with none."""
+    writer, families = _Writer(prose, rng), {**FAMILIES, UNKNOWN: _OTHER}
+    classes = [*families, UNKNOWN, UNKNOWN]
+    for name in classes * count:
+        relatives = [own for own in families if own[:2] == name[:2] or own[-3:] == name[-3:]]
+        other = rng.choice(rng.choice([classes, relatives]))
+        names = [name, other] if rng.random() < 0.35 else [name]
+        yield writer.amid_prose(writer.notice(*map(families.get, names))), set(names)
+    for _ in range(10 * count):
+        yield writer.near_miss(), set()

@@ -1,10 +1,11 @@
 """Licence notices in documents, from a classifier over every paragraph.
 
-A multinomial logistic regression over word unigrams and bigrams tells the licence families from
-``unknown``, a notice of some other licence, and from ordinary prose. It is trained on notices put
-together from ``license_notices`` and on a bounded sample of the corpus as prose. Held-out examples
-calibrate its temperature and the odds of ``unknown``. A paragraph taken for a notice gives
-every family that it holds most of a template of; if there is none, the notice is ``unknown``.
+A logistic regression over word n-grams gives each licence family a probability of its own, so a
+paragraph may name several. One more class, ``unknown``, is a notice of some other licence. It is
+trained on whole licence texts, on notices put together from ``license_notices``, and on a bounded
+sample of the corpus as prose; held-out examples calibrate the families and ``unknown`` apart.
+
+Only the classifier names a family. The family's templates then confirm it, or it is dropped.
 """
 
 from __future__ import annotations
@@ -13,32 +14,33 @@ import random
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonvar.llm.license_notices import ENDINGS, FAMILIES, LEAD_INS, NEAR_MISSES
-from seasonvar.llm.texts import column, offsets_of, per_text, text_of
-from seasonvar.llm.words import Words, plain_words
+from seasonvar.llm.license_notices import FAMILIES, STRANGE_WORD, UNKNOWN, Example, made_up_notices
+from seasonvar.llm.ngram_regression import NGrams, Regression, sigmoid
+from seasonvar.llm.spdx import TAG, leading_expression
+from seasonvar.llm.texts import MIB, column, offsets_of, per_text, spans, text_of
+from seasonvar.llm.words import Words, spaced_words
 
-UNKNOWN = "unknown"
-CLASSES = ("prose", UNKNOWN, *FAMILIES)
+CLASSES = (*FAMILIES, UNKNOWN)
 
-# A line of at most this many bytes that ends no sentence is taken to be wrapped.
-_WRAP_BYTES = 100
-_TAG = "SPDX-License-Identifier:"
-_OPENINGS = [f" {words.lower()} " for words in (*LEAD_INS, "SPDX License Identifier")]
+# A paragraph is read in windows of so many words, which overlap by half, so that no amount of
+# prose can bury a notice.
+_WINDOW_WORDS = 64
+_TELLING_WORDS = 8
+_SHARED_WORDING = 0.7
+_HELD_OUT_EVERY = 5
 _LICENSE_CUES = (
-    r"(?i)licen[sc]|copyright|rights|rechte|droits|derechos|public domain|permission|cc.by"
+    r"(?i)licen[sc]|copyright|rights|rechte|droits|derechos|public domain|permission|cc.by|gpl"
 )
-_SAMPLE_CHARS = 2000
-_HELD_OUT_EVERY = 4
+_PART = re.compile(r"(v?\d+(?:\.\d+)*)|((?:(?!v\d)[^\W\d_])+)")
+_NAMING_NOTHING = {"license", "public", "software", "0"}
 _NOTICE = (
     "license: string, first_line: int, last_line: int, probability: double, similarity: double"
 )
@@ -46,163 +48,176 @@ _NOTICE = (
 
 @dataclass(frozen=True)
 class LicenseTraining:
-    """How the classifier is trained; at most ``prose_paragraphs`` come from the corpus."""
+    """How the classifier is trained.
+
+    The corpus gives at most ``prose_paragraphs`` lines as prose, and ``prose_chars`` of each.
+    """
 
     prose_paragraphs: int = 1000
-    examples_per_class: int = 160
-    regularization: float = 1e-4
-    iterations: int = 40
+    prose_chars: int = 400
+    examples_per_class: int = 500
+    epochs: int = 8
     seed: int = 1
 
 
-def _word_lists(texts: Sequence[str]) -> list[list[str]]:
-    words = plain_words(pa.array(texts, pa.string()))
-    return words.per_text(words.vocabulary.take(words.codes)).to_pylist()
+def _parts(word: str) -> list[str]:
+    """A word's runs of letters, a 0 for each number, and the mark that it ends a phrase with."""
+    folded = word.casefold().replace("licenc", "licens")
+    stem = folded.rstrip(".,:;!?")
+    parts = [stem] if stem.isalpha() else [letters or "0" for _, letters in _PART.findall(stem)]
+    return [*parts, "."] if word[-1] in ".!?" else [*parts, ":"] if word[-1] == ":" else parts
 
 
-class NGrams:
-    """Numbers the unigrams and bigrams of some texts. Others have no number, and so no weight."""
+def _words(texts: pa.Array | Sequence[str]) -> Words:
+    return spaced_words(pa.array(texts, pa.string())).split(_parts)
 
-    def __init__(self, texts: Sequence[str]) -> None:
-        words = plain_words(pa.array(texts))
-        self._vocabulary = words.vocabulary
-        within = words.owners[:-1] == words.owners[1:]
-        self._bigrams = np.unique(self._pairs(words.codes[:-1], words.codes[1:])[within])
-        self.size = len(self._vocabulary) + len(self._bigrams)
 
-    def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left.astype(np.int64) * len(self._vocabulary) + right
+def _unmarked(text: str) -> list[str]:
+    return [part for word in text.split() for part in _parts(word) if part not in ".:"]
 
-    def present(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ones of the sparse matrix of texts by n-grams: ascending rows, and columns."""
-        known = pc.index_in(words.vocabulary, value_set=self._vocabulary).fill_null(-1).to_numpy()
-        at = np.flatnonzero(known[words.codes] >= 0)
-        owners, unigrams = words.owners[at], known[words.codes[at]]
-        left = np.flatnonzero((np.diff(at) == 1) & (np.diff(owners) == 0))
-        pairs = self._pairs(unigrams[left], unigrams[left + 1])
-        bigrams = np.searchsorted(self._bigrams, pairs).clip(max=len(self._bigrams) - 1)
-        found = self._bigrams[bigrams] == pairs
-        rows = np.concatenate([owners, owners[left[found]]])
-        columns = np.concatenate([unigrams, len(self._vocabulary) + bigrams[found]])
-        cells = np.sort(rows * self.size + columns)
-        return np.divmod(cells[np.diff(cells, prepend=-1) > 0], self.size)
 
+def _pairs(words: Sequence[str]) -> set:
+    """What a template is compared by: its pairs of words, or its only word."""
+    return set(pairwise(words)) or set(words)
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
 
+def _share(template: set, held: set) -> float:
+    return len(template & held) / len(template)
 
-def _logits(ngrams: NGrams, words: Words, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    rows, columns = ngrams.present(words)
-    sums = [np.bincount(rows, own[columns], len(words.counts)) for own in weights]
-    return np.transpose(sums) + bias
 
+class Templates:
+    """Each family's names, standard sentences, and the sentences that only its whole texts have."""
 
-def _paragraphs(texts: pa.Array) -> tuple[pa.Array, Words, np.ndarray, np.ndarray]:
-    """All lines, each paragraph's words and first line among them, and each text's first line."""
-    split = pc.split_pattern(texts, "\n")
-    lines, text_starts = split.flatten(), offsets_of(pc.list_value_length(split).to_numpy())
-    words = plain_words(lines)
-    last_sign = pc.utf8_slice_codeunits(pc.ascii_rtrim_whitespace(lines), -1)
-    ends = pc.is_in(last_sign, value_set=pa.array(list(".!?"))).to_numpy(zero_copy_only=False)
-    wrapped = ~ends & (pc.binary_length(lines).to_numpy() <= _WRAP_BYTES) & (words.counts > 0)
-    begins = np.concatenate([[True], ~wrapped[:-1] | (words.counts[1:] == 0), [True]])
-    begins[text_starts] = True
-    firsts = np.flatnonzero(begins)
-    return lines, words._replace(offsets=words.offsets[firsts]), firsts, text_starts
+    def __init__(self) -> None:
+        self._owners = {
+            " ".join(_unmarked(called)): name
+            for name, own in FAMILIES.items()
+            for called in (*own.names, *own.short_names, *own.identifiers)
+        }
+        self._names = re.compile(rf"\b(?:{'|'.join(sorted(self._owners, key=len)[::-1])})\b")
+        self._pairs = {
+            name: [_pairs(_unmarked(text)) for text in own.sentences]
+            for name, own in FAMILIES.items()
+        }
+        for called, name in self._owners.items():
+            self._pairs[name].append(_pairs(called.split()))
 
+    def add_whole_texts(self) -> Iterator[Example]:
+        """Yield their sentences, each with its family unless it is short or others have it too."""
+        sentences = [
+            (name, sentence, _pairs(_unmarked(sentence)))
+            for name, own in FAMILIES.items()
+            for text in own.texts
+            for sentence in re.split(r"(?<=[.!?])\s+|\n\s*\n", text)
+        ]
+        for name, sentence, pairs in sentences:
+            if len(pairs) >= _TELLING_WORDS:
+                others = (held for other, _, held in sentences if other != name)
+                telling = all(_share(pairs, held) < _SHARED_WORDING for held in others)
+                self._pairs[name] += [pairs] * telling
+                yield sentence, {name} if telling else set()
 
-def _sentences(paragraph: str) -> list[str]:
-    """Split after sentences and before tags; each licence of an SPDX expression gets a tag."""
-    tagged = re.sub(f"{_TAG}.*", lambda line: re.sub(" (OR|AND) ", f" {_TAG} ", line[0]), paragraph)
-    return re.split(rf"(?<=[.!?])\s+|\s(?={_TAG})", tagged)
+    def similarity(self, text: str, family: str) -> float:
+        """The largest share of one of the family's templates that the text holds.
+
+        Names of other families do not count: "CC BY-SA" is no sign of "CC BY".
+        """
+        words = " ".join(_unmarked(text))
+        own = self._names.sub(
+            lambda it: it[0] if self._owners[it[0]] == family else "-", words
+        ).split()
+        held = {*own, *pairwise(own)}
+        return max(_share(template, held) for template in self._pairs[family])
+
+    def without_names(self, text: str, families: Sequence[str]) -> str:
+        """The text with strange words for those that stand in these families' names."""
+        naming = {w for own, name in self._owners.items() if name in families for w in own.split()}
+        naming -= _NAMING_NOTHING
+        return " ".join(STRANGE_WORD if word in naming else word for word in text.split())
+
+
+def _one_tag_per_license(line: str) -> list[str]:
+    before, *tagged = line.split(TAG)
+    lines = [before]
+    for expression, rest in map(leading_expression, tagged):
+        lines += [
+            f"{TAG} {own}." for own in expression.licenses
+        ] + [rest] if expression else [TAG + rest]
+    return lines
+
+
+def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All lines, with the text and the number of each. SPDX expressions are taken apart."""
+    split = pc.split_pattern(texts, "\n")
+    lines, counts = split.flatten(), pc.list_value_length(split).to_numpy()
+    tagged = pc.match_substring_regex(lines, TAG)
+    parts = [_one_tag_per_license(line) for line in lines.filter(tagged).to_pylist()]
+    copies = np.ones(len(lines), np.int64)
+    copies[np.flatnonzero(tagged)] = list(map(len, parts))
+    source = np.repeat(np.arange(len(lines)), copies)
+    if parts:
+        taken_apart = pa.array([line for own in parts for line in own], lines.type)
+        lines = pc.replace_with_mask(lines.take(source), tagged.take(source), taken_apart)
+    owners, numbers = np.repeat(np.arange(len(texts)), counts), spans(np.zeros_like(counts), counts)
+    return lines, owners[source], numbers[source]
+
+
+def _paragraphs(lines: pa.Array, owners: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Each paragraph's words, and its first line."""
+    words, trimmed = _words(lines), pc.ascii_rtrim_whitespace(lines)
+    ends = np.any([pc.ends_with(trimmed, mark) for mark in ".!?"], axis=0) | (words.counts == 0)
+    begins = np.ones(len(lines) + 1, bool)
+    begins[1:-1] = ends[:-1] | (words.counts[1:] == 0) | (owners[1:] != owners[:-1])
+    firsts = np.flatnonzero(begins)
+    return words._replace(offsets=words.offsets[firsts]), firsts
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated weights by class and n-gram, and each family's templates: words and word pairs."""
-
-    ngrams: NGrams
-    weights: np.ndarray
-    bias: np.ndarray
-    templates: dict[str, list[tuple[list[str], set[tuple[str, str]]]]]
-
-    def _probabilities(self, words: Words) -> np.ndarray:
-        return _softmax(_logits(self.ngrams, words, self.weights, self.bias))
-
-    def _confirmed(
-        self, words: list[str], odds: dict[str, float], min_similarity: float
-    ) -> tuple[dict[str, float], dict[str, float], set[int]]:
-        """Similarities of the confirmed families and of all, and the words that confirm them.
-
-        Families share wording: "CC BY" stands in "CC BY-SA". So the closest and longest templates
-        go first, a verbatim one needs a place that none has taken, and any other needs a word that
-        the families confirmed so far do not use.
-        """
-        pairs, matches, closest = set(pairwise(words)), [], dict.fromkeys(CLASSES, 0.0)
-        for family, templates in self.templates.items():
-            for template, own in templates:
-                held = own & pairs
-                similarity = len(held) / len(own)
-                closest[family] = max(closest[family], similarity)
-                if similarity >= min_similarity:
-                    matches.append((similarity, len(held), odds[family], family, template, held))
-        confirmed, taken, used = {}, set(), set()
-        for similarity, *_, family, template, held in sorted(matches, reverse=True):
-            size = len(template)
-            starts = [at for at, word in enumerate(words) if word == template[0]]
-            starts = [at for at in starts if words[at : at + size] == template]
-            places = {at + shift for at in starts for shift in range(size)}
-            stands = bool(places - taken)
-            if not starts:
-                starts = [at for at, pair in enumerate(pairwise(words)) if pair in held]
-                places = {at + shift for at in starts for shift in (0, 1)}
-                stands = any(words[at] not in used for at in places)
-            if stands or family in confirmed:
-                confirmed.setdefault(family, similarity)
-                taken |= places
-                used.update(*[own for own, _ in self.templates[family]])
-        return confirmed, closest, taken
-
-    def _named(
-        self, whole: np.ndarray, sentences: list[list[str]], each: np.ndarray, min_similarity: float
-    ) -> list[tuple[str, float, float]]:
-        """A paragraph's notices, from its class probabilities as a whole and by sentence."""
-        odds = dict(zip(CLASSES, np.maximum(whole, each.max(axis=0))))
-        words = [word for sentence in sentences for word in sentence]
-        confirmed, closest, taken = self._confirmed(words, odds, min_similarity)
-        if not confirmed:
-            return [(UNKNOWN, odds[UNKNOWN], closest[CLASSES[1 + whole[1:].argmax()]])]
-        named = [(family, odds[family], similarity) for family, similarity in confirmed.items()]
-        bounds = pairwise(offsets_of([len(sentence) for sentence in sentences]))
-        for sentence, own, (start, stop) in zip(sentences, each, bounds):
-            unexplained = sentence and taken.isdisjoint(range(start, stop))
-            if unexplained and CLASSES[own.argmax()] == UNKNOWN:
-                # "See the LICENSE file" belongs to the notice before it, and opens no other.
-                opens = any(opening in f" {' '.join(sentence)} " for opening in _OPENINGS)
-                if opens or CLASSES[whole.argmax()] == UNKNOWN:
-                    return [*named, (UNKNOWN, odds[UNKNOWN], 0.0)]
-        return named
+    """The calibrated classifier over ``CLASSES``, and the templates that confirm it."""
+
+    regression: Regression
+    templates: Templates
+
+    def _probabilities(self, paragraphs: Words) -> np.ndarray:
+        """By paragraph and class, the highest of any window."""
+        step = _WINDOW_WORDS // 2
+        counts = np.maximum(-(-paragraphs.counts // step) - 1, 1)
+        starts = np.repeat(paragraphs.offsets[:-1], counts) + spans(counts * 0, counts) * step
+        sizes = np.minimum(np.repeat(paragraphs.offsets[1:], counts) - starts, _WINDOW_WORDS)
+        codes = paragraphs.codes.take(spans(starts, sizes))
+        logits = self.regression.logits(Words(paragraphs.vocabulary, codes, offsets_of(sizes)))
+        return sigmoid(np.maximum.reduceat(logits, offsets_of(counts)[:-1]))
+
+    def _confirmed(self, text: str, odds: dict[str, float], least: float) -> list[tuple]:
+        predicted = [family for family in FAMILIES if odds[family] >= 0.5]
+        found = [(own, odds[own], self.templates.similarity(text, own)) for own in predicted]
+        refuted = [own for own, _, similarity in found if similarity < least]
+        confirmed = [notice for notice in found if notice[0] not in refuted]
+        if not refuted and odds[UNKNOWN] < 0.5:
+            return confirmed
+        # A window may have cut a known name short, and a refuted name may hide an unknown one. So
+        # the sentences about a licence are classified again, whole and without the refuted names.
+        sentences = self.templates.without_names(text, refuted).replace(". ", ".\n").split("\n")
+        about = [sentence for sentence in sentences if "licens" in sentence]
+        unknown = self._probabilities(_words(about))[:, -1].max() if about else 0
+        return [*confirmed, (UNKNOWN, unknown, 0.0)] if unknown >= 0.5 else confirmed
 
     def notices(self, texts: pa.Array, min_similarity: float) -> list[list[tuple]]:
-        lines, words, firsts, text_starts = _paragraphs(texts)
-        probabilities = self._probabilities(words)
-        marked = np.flatnonzero((probabilities[:, 0] < 0.5) & (words.counts > 0))
-        split = [
-            _sentences("\n".join(lines[firsts[at] : firsts[at + 1]].to_pylist()))
-            for at in marked
-        ]
-        sentences = plain_words(pa.array([part for own in split for part in own], pa.string()))
-        spelled = sentences.per_text(sentences.vocabulary.take(sentences.codes)).to_pylist()
-        each, bounds = self._probabilities(sentences), offsets_of([len(own) for own in split])
-        found = [[] for _ in range(len(texts))]
-        for paragraph, own in zip(marked, map(slice, bounds, bounds[1:])):
-            text = np.searchsorted(text_starts, firsts[paragraph], side="right") - 1
-            first, stop = firsts[paragraph : paragraph + 2] - text_starts[text]
-            named = self._named(probabilities[paragraph], spelled[own], each[own], min_similarity)
-            found[text] += [(name, first, stop - 1, *scores) for name, *scores in named]
-        return found
+        """Each text's notices, as :func:`scan_licenses` describes them."""
+        lines, owners, numbers = _lines(texts)
+        words, firsts = _paragraphs(lines, owners)
+        probabilities, found, judged = self._probabilities(words), [{} for _ in texts], {}
+        for at in np.flatnonzero(probabilities.max(axis=1) >= 0.5):
+            codes = words.codes[slice(*words.offsets[at : at + 2])]
+            text = " ".join(words.vocabulary.take(codes).to_pylist())
+            if text not in judged:
+                odds = dict(zip(CLASSES, probabilities[at]))
+                judged[text] = self._confirmed(text, odds, min_similarity)
+            span = numbers[firsts[at]], numbers[firsts[at + 1] - 1]
+            for name, *scores in judged[text]:
+                found[owners[firsts[at]]].setdefault((name, *span), scores)
+        return [[(*notice, *scores) for notice, scores in own.items()] for own in found]
 
 
 def _sample_prose(docs: DataFrame, text_col: str, training: LicenseTraining) -> list[str]:
@@ -211,88 +226,47 @@ def _sample_prose(docs: DataFrame, text_col: str, training: LicenseTraining) ->
         F.xxhash64("text", F.lit(training.seed)).alias("draw"), F.split("text", "\n").alias("lines")
     )
     line = F.col("lines")[F.pmod(F.xxhash64("draw"), F.size("lines"))]
-    drawn = texts.select("draw", F.left(line, F.lit(_SAMPLE_CHARS)).alias("line"))
+    drawn = texts.select("draw", F.left(line, F.lit(training.prose_chars)).alias("line"))
     sample = drawn.orderBy("draw").limit(training.prose_paragraphs)
     return sorted({row.line for row in sample.where(~F.col("line").rlike(_LICENSE_CUES)).collect()})
 
 
-def _examples(prose: list[str], training: LicenseTraining) -> Iterator[tuple[str, int]]:
-    """Texts and their classes. Half of the notices stand amid prose, and some lack a word."""
-    rng, prose = random.Random(training.seed), [*prose, ""]
-
-    def notice(name: str) -> str:
-        return f"{rng.choice(LEAD_INS)} {name} {rng.choice(ENDINGS)}"
-
-    def amid_prose(text: str) -> str:
-        return f"{rng.choice(prose)} {text} {rng.choice(prose)}" if rng.random() < 0.5 else text
-
-    def worn(sentence: str) -> str:
-        words = sentence.split()
-        return " ".join(word for word in words if len(words) < 8 or rng.random() > 0.1)
-
-    yield from ((text, 0) for text in prose)
-    for _ in range(training.examples_per_class):
-        yield amid_prose(rng.choice(NEAR_MISSES)), 0
-        yield amid_prose(rng.choice(NEAR_MISSES + ("",) * len(NEAR_MISSES))), 0
-        other = rng.choice(["Other License", "Other Public License", "Other Software Licence"])
-        yield amid_prose(rng.choice([notice(other)] * 5 + ["SPDX-License-Identifier: Other"])), 1
-        for label, family in enumerate(FAMILIES.values(), start=2):
-            forms = [*map(notice, family.names * 2), *family.tags, *map(worn, family.sentences)]
-            yield amid_prose(rng.choice(forms)), label
-
-
-def _fit(
-    spark: SparkSession, ngrams: NGrams, examples: list[tuple[str, int]], training: LicenseTraining
-) -> tuple[np.ndarray, np.ndarray]:
-    texts, labels = zip(*examples)
-    rows, columns = ngrams.present(plain_words(pa.array(texts)))
-    by_row = np.split(columns, np.searchsorted(rows, np.arange(1, len(texts))))
-    vectors = [SparseVector(ngrams.size, own, np.ones(len(own))) for own in by_row]
-    regression = LogisticRegression(
-        family="multinomial",
-        regParam=training.regularization,
-        maxIter=training.iterations,
-        standardization=False,
-    )
-    frame = spark.createDataFrame(zip(vectors, map(float, labels)), ["features", "label"])
-    fitted = regression.fit(frame.coalesce(1))
-    return fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
-
-
-def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The factor on all logits and the shift of ``unknown`` that fit held-out examples best."""
-    unknown = np.array(CLASSES) == UNKNOWN
-    # Platt's soft targets keep examples that are all told apart from driving the factor up.
-    doubt = 1 / (len(labels) + 2)
-    targets = np.eye(len(CLASSES))[labels] * (1 - doubt) + doubt / len(CLASSES)
+def _fit(prose: list[str], training: LicenseTraining) -> LicenseModel:
+    rng, templates = random.Random(training.seed), Templates()
+    sentences = list(templates.add_whole_texts())
+    # The same words in another order are no licence, which moves the weight from words to phrases.
+    jumbled = [" ".join(rng.sample(own := text.split(), len(own))) for text, _ in sentences]
+    examples = [*made_up_notices(prose, training.examples_per_class, rng)]
+    examples += [(text, set()) for text in (*prose, *jumbled)]
+    rng.shuffle(examples)
+    cut = len(examples) // _HELD_OUT_EVERY
 
-    def loss(setting: tuple[float, float]) -> float:
-        factor, shift = setting
-        return -(targets * np.log(_softmax(logits * factor + shift * unknown) + 1e-300)).sum()
+    def matrices(some: list[Example]) -> tuple[Words, np.ndarray]:
+        targets = np.array([[name in named for name in CLASSES] for _, named in some])
+        return _words([text for text, _ in some]), targets
 
-    factor, shift = min(product(np.geomspace(0.5, 4, 13), np.linspace(-2, 2, 9)), key=loss)
-    return factor, shift * unknown
+    wording = _words([text for text, _ in (*sentences, *made_up_notices([], 200, rng))]).vocabulary
+    words, targets = matrices([*examples[cut:], *sentences, *sentences])
+    ngrams = NGrams(wording.filter(pc.not_equal(wording, STRANGE_WORD)), words)
+    regression = Regression.fit(ngrams, words, targets, training.epochs, training.seed)
+    unknown, held_out = np.array(CLASSES) == UNKNOWN, matrices(examples[:cut])
+    regression = regression.calibrated(*held_out, unknown).calibrated(*held_out, ~unknown)
+    return LicenseModel(regression, templates)
 
 
 def fit_license_model(
     docs: DataFrame, training: LicenseTraining = LicenseTraining(), text_col: str = "text"
 ) -> LicenseModel:
     """Train against the prose of ``docs``, which may be empty."""
-    wording = {name: [*own.names, *own.tags, *own.sentences] for name, own in FAMILIES.items()}
-    phrases = [text for own in wording.values() for text in own]
-    ngrams = NGrams([*phrases, *LEAD_INS, *ENDINGS, *NEAR_MISSES])
-    examples = list(_examples(_sample_prose(docs, text_col, training), training))
-    random.Random(training.seed).shuffle(examples)
-    cut = len(examples) // _HELD_OUT_EVERY
-    weights, bias = _fit(docs.sparkSession, ngrams, examples[cut:], training)
-    texts, labels = zip(*examples[:cut])
-    held_out = _logits(ngrams, plain_words(pa.array(texts)), weights, bias)
-    factor, shift = _calibration(held_out, np.array(labels))
-    templates = {
-        name: [(words, set(pairwise(words))) for words in _word_lists(own)]
-        for name, own in wording.items()
-    }
-    return LicenseModel(ngrams, weights * factor, bias * factor + shift, templates)
+    return _fit(_sample_prose(docs, text_col, training), training)
+
+
+def _expressions(texts: pa.Array) -> list[list[str]]:
+    found = [[] for _ in range(len(texts))]
+    for at in np.flatnonzero(pc.match_substring_regex(texts, TAG)):
+        parsed = map(leading_expression, texts[at].as_py().split(TAG)[1:])
+        found[at] = sorted({expression.spelling for expression, _ in parsed if expression})
+    return found
 
 
 def scan_licenses(
@@ -302,16 +276,23 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Per row: its id, its sorted ``licenses``, and the ``notices`` that they come from.
-
-    A paragraph is a line, or a run of short lines that were wrapped within a sentence. It has a
-    notice for each family that it names, and an ``unknown`` one if a further sentence reads as one.
-    A notice has the paragraph's lines, counted from 0, the highest ``probability`` of its class in
-    the paragraph or a sentence of it, and as ``similarity`` the share of the best template's word
-    pairs that it holds. Null and empty texts have none. Each row is judged by its text alone, so
-    null and repeated ids pass through.
+    """Per row: its id, its sorted ``licenses``, the ``notices`` that they come from, and ``spdx``.
+
+    A paragraph runs to a blank line or to a line that ends a sentence. It has a notice for each
+    class with a ``probability`` of a half or more, so ties need no breaking; they come by
+    paragraph, then in the order of ``CLASSES``. A notice has the paragraph's lines, counted from 0,
+    and a family's needs ``min_similarity``: the share of its best template's word pairs that the
+    paragraph holds. ``spdx`` lists the well-formed SPDX expressions, which tell a choice of
+    licences from a combination; each licence in them is classified by itself.
+
+    Null and empty texts have no notices. Each row is judged by its text alone, so null and repeated
+    ids pass through. A text has to fit in a task, and is never cut.
     """
-    scan = per_text(lambda texts: model.notices(texts, min_similarity), f"array<struct<{_NOTICE}>>")
-    found = docs.select(column(id_col).alias("id"), scan(text_of(text_col)).alias("notices"))
-    licenses = F.sort_array(F.array_distinct("notices.license")).alias("licenses")
-    return found.select(F.col("id").alias(id_col), licenses, "notices")
+    scan = per_text(
+        lambda texts: (model.notices(texts, min_similarity), _expressions(texts)),
+        f"notices array<struct<{_NOTICE}>>, spdx array<string>",
+        2 * MIB,
+    )
+    found = docs.select(column(id_col).alias("id"), scan(text_of(text_col)).alias("found"))
+    licenses = F.sort_array(F.array_distinct("found.notices.license")).alias("licenses")
+    return found.select(F.col("id").alias(id_col), licenses, "found.*")

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import textwrap
+from dataclasses import replace
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from seasonvar.llm.license_notices import FAMILIES
-from seasonvar.llm.licenses import fit_license_model, scan_licenses
+from seasonvar.llm.licenses import CLASSES, fit_license_model, scan_licenses
 from seasonvar.llm.queries import document_licenses, table
+from seasonvar.llm.spdx import TAG, leading_expression
 from tests.llm.corpora import by_id, documents, in_any_order, prose
 
+COMMONS = "This work is licensed under a Creative Commons Attribution"
 NOTICES = {
     "You may use this file under the Apache License 2.0 only.": "Apache",
     "The code comes under the MIT license.": "MIT",
@@ -24,6 +30,15 @@ NOTICES = {
     "Copyright 2020 Example Ltd. All Rights Reserved.": "rights-reserved",
     "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy of this\n"
     "# software and associated documentation files.": "MIT",
+    f"{COMMONS}-NoDerivs 3.0 Unported License.": "CC-BY-ND",
+    f"{COMMONS}-Non-Commercial 4.0 International License.": "CC-BY-NC",
+    f"{COMMONS}-Share Alike 3.0 License.": "CC-BY-SA",
+    f"{COMMONS} 4.0 International License.": "CC-BY",
+    f"{prose(30, 3)} {COMMONS}\nNonCommercial 2.5 License.": "CC-BY-NC",
+    "Licensed under GPLv3.": "GPL",
+    "License: MIT": "MIT",
+    "License: Apache-2.0": "Apache",
+    "Released under the GNU General Public Licence.": "GPL",
     "Licensed under the Frobnitz Community License, Version 2.0.": "unknown",
     "Distributed under the terms of the Zebra Public License.": "unknown",
 }
@@ -77,6 +92,76 @@ def test_a_paragraph_gives_every_licence_that_it_names_and_no_relative(model):
     assert dict(zip(expected, [sorted(notice[0] for notice in own) for own in found])) == expected
 
 
+def families_in(model, texts) -> list[list[str]]:
+    return [sorted({notice[0] for notice in own}) for own in model.notices(pa.array(texts), 0.7)]
+
+
+def test_accuracy_on_sentences_that_training_has_no_pattern_for(model):
+    frames = [
+        "Feel free to reuse these slides under the {}.",
+        "Our dataset is provided under {} terms.",
+        "Contributions fall under the {}, like the rest of the tree.",
+        "Licence - {}",
+        "(c) 2019 Ann Other, {}",
+        "You can copy it as the {} allows.",
+    ]
+    cases = [(name, called) for name, own in FAMILIES.items() for called in own.names]
+    found = families_in(model, [frame.format(called) for frame in frames for _, called in cases])
+    truth = [[name] for name, _ in cases] * len(frames)
+    assert np.mean([own == wanted for own, wanted in zip(found, truth)]) >= 0.95
+    assert all(set(own) <= {*wanted, "unknown"} for own, wanted in zip(found, truth))
+
+
+@pytest.mark.parametrize("width", [None, 50, 10**6])
+def test_a_whole_licence_is_its_family_however_it_is_wrapped(model, width):
+    for name in "Apache", "MIT", "MPL", "public-domain":
+        (text,) = FAMILIES[name].texts
+        if width:
+            text = "\n\n".join(textwrap.fill(own, width) for own in text.split("\n\n"))
+        assert families_in(model, [text]) == [[name]]
+
+
+def test_the_classifier_names_the_family_and_templates_cannot(model):
+    order = [{"MIT": "Apache", "Apache": "MIT"}.get(name, name) for name in CLASSES]
+    order, regression = list(map(CLASSES.index, order)), model.regression
+    swapped = regression._replace(weights=regression.weights[:, order], bias=regression.bias[order])
+    texts = ["Released under the MIT License.", "Released under the Apache License."]
+    assert families_in(model, texts) == [["MIT"], ["Apache"]]
+    assert families_in(replace(model, regression=swapped), texts) == [[], []]
+
+
+def test_a_notice_is_read_whole_at_every_place_in_a_long_paragraph(model):
+    notice = f"{COMMONS}-NoDerivatives 4.0 International License."
+    texts = [f"{prose(before, 1)}. {notice} {prose(100, 2)}" for before in range(40, 110)]
+    assert families_in(model, texts) == [["CC-BY-ND"]] * len(texts)
+
+
+@pytest.mark.parametrize(
+    "text, spelling, licenses, rest",
+    [
+        (" MIT */", "MIT", "MIT", " */"),
+        ("((A or B) OR C and A). Next", "A OR B OR C AND A", "A B C", ". Next"),
+        ("(A-1.0+ OR B) AND C WITH D-2 see", "(A-1.0+ OR B) AND C WITH D-2", "A-1.0+ B C", " see"),
+        ("DocumentRef-a:LicenseRef-b-->", *["DocumentRef-a:LicenseRef-b"] * 2, "-->"),
+    ],
+)
+def test_expressions_are_read_up_to_their_end(text, spelling, licenses, rest):
+    expression, after = leading_expression(text)
+    assert (expression.spelling, " ".join(expression.licenses), after) == (spelling, licenses, rest)
+
+
+@pytest.mark.parametrize("text", ["", "A OR", "(A", "A WITH (B)", "AND", "(" * 9999], ids=range(6))
+def test_malformed_expressions_are_left_as_text(text):
+    assert leading_expression(text) == (None, text)
+
+
+def test_an_expression_is_reported_and_its_exception_is_no_licence(spark, model):
+    text = f"int x;\n/* {TAG} (MIT or GPL-2.0-only WITH Linux-syscall-note) AND (ISC) */\nint y;"
+    row = scan_licenses(documents(spark, [(1, text)]), model).first()
+    assert row.spdx == ["(MIT OR GPL-2.0-only WITH Linux-syscall-note) AND ISC"]
+    assert row.licenses == ["GPL", "ISC", "MIT"] and {own.last_line for own in row.notices} == {1}
+
+
 def test_a_prediction_that_no_template_confirms_is_unknown(model):
     texts = pa.array(["Licensed under the Mozilla Public terms."])
     assert [model.notices(texts, least)[0][0][0] for least in (0.5, 0.7)] == ["MPL", "unknown"]
