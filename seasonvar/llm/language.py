@@ -2,13 +2,18 @@
 
 The network is small and is trained in one process, on a sample of bounded size. It then reads
 every byte of every text on the executors, in consecutive windows like those it was trained on.
-A text's probabilities are the mean of its positions'.
+A text's probabilities are the mean of its positions'. Case plays no role.
+
+Labels are seldom clean. A label with hardly any rows is not learned, rare languages are trained on
+less than frequent ones, and the network is then given the labels' true frequencies as priors. So a
+stray spelling of a label cannot draw off its language's texts. One more class, trained on noise,
+stands for "none of these", and held-out excerpts decide how much of it a text may have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,25 @@ from seasonvar.llm.texts import column, per_text, spans, text_of, utf8_bytes
 
 UNDETERMINED = "und"
 _WINDOWS_AT_ONCE = 384
+_HELD_OUT_EVERY = 8
+_NOISE_TEXTS = 480
+_NOISE_CHARS = 96
+
+# First and last code points of the alphabets that noise is drawn from: printable ASCII, Greek,
+# Cyrillic, Hebrew, Arabic, Indic scripts, Thai, Georgian to Ethiopic, kana, Han and Hangul.
+_NOISE_ALPHABETS = [
+    (0x0021, 0x007E),
+    (0x03B1, 0x03C9),
+    (0x0430, 0x044F),
+    (0x05D0, 0x05EA),
+    (0x0627, 0x064A),
+    (0x0900, 0x0DFF),
+    (0x0E01, 0x0E3A),
+    (0x10D0, 0x137F),
+    (0x3041, 0x30FA),
+    (0x4E00, 0x9FFF),
+    (0xAC00, 0xD7A3),
+]
 
 
 @dataclass(frozen=True)
@@ -28,12 +52,21 @@ class LanguageTraining:
     """How the network is trained.
 
     The sample has about ``texts_per_language`` excerpts, of ``excerpt_chars`` code points at most,
-    for each of the ``max_languages`` most frequent labels. That bounds what is collected.
+    for each label; fewer if they would be over ``max_texts`` in all, which bounds what is
+    collected. A label is stray if it has under ``min_texts`` rows and under ``min_share`` of all.
+    The others are trained on in proportion to their rows to the power of ``tempering``, beside a
+    ``noise_share``. About ``false_rejections`` of the labelled texts may be taken for none of the
+    languages.
     """
 
     texts_per_language: int = 1000
     excerpt_chars: int = 512
-    max_languages: int = 128
+    max_texts: int = 128_000
+    min_texts: int = 5
+    min_share: float = 0.01
+    tempering: float = 0.5
+    noise_share: float = 0.1
+    false_rejections: float = 0.002
     units: int = 16
     window_bytes: int = 64
     windows_per_step: int = 64
@@ -49,20 +82,24 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, and the languages that its labels stand for."""
+    """A trained network, whose labels stand for the ``languages`` and then for none of them.
+
+    A text is in none if its probability of that is above ``most_noise``.
+    """
 
     languages: tuple[str, ...]
     network: gru.Network | None
     window_bytes: int
+    most_noise: float = 1.0
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language; all zero for an empty text."""
-        data, offsets = utf8_bytes(texts)
+        """Per text and label; all zero for an empty text."""
+        data, offsets = utf8_bytes(pc.utf8_lower(texts))
         lengths = np.diff(offsets)
         counts = -(-lengths // self.window_bytes)
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = offsets[owners] + spans(np.zeros_like(counts), counts) * self.window_bytes
-        totals = np.zeros((len(texts), len(self.languages)))
+        totals = np.zeros((len(texts), len(self.languages) + 1))
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             block = slice(first, first + _WINDOWS_AT_ONCE)
             windows = _windows(data, starts[block], offsets[owners[block] + 1], self.window_bytes)
@@ -70,38 +107,50 @@ class LanguageModel:
             np.add.at(totals, owners[block], labelled.sum(axis=0).T)
         return totals / np.maximum(lengths, 1)[:, None]
 
-    def _identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+            return (
+                np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts), bool)
+            )
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         probabilities = self.probabilities(texts)
-        best = np.array(self.languages)[probabilities.argmax(axis=1)]
-        scores = probabilities.max(axis=1).clip(0, 1)
-        return np.where(lettered, best, UNDETERMINED), np.where(lettered, scores, 0.0)
+        known, noise = probabilities[:, :-1], probabilities[:, -1]
+        best = np.where(lettered, np.array(self.languages)[known.argmax(axis=1)], UNDETERMINED)
+        return best, known.max(axis=1).clip(0, 1) * lettered, lettered & (noise <= self.most_noise)
 
     def identify(self, text: Column) -> Column:
-        """A struct of the likeliest language, ``lang_pred``, and its probability, ``score``.
+        """A struct of the likeliest language, ``lang_pred``, its ``score``, and ``identified``.
 
-        Texts without a letter, and all texts if nothing was learned, are ``und`` with score 0. Of
-        equally likely languages the first in the alphabet wins.
+        The score is its probability, and a text is identified unless it is in none of the
+        languages. Texts without a letter, and all texts if nothing was learned, are ``und``, score
+        0 and are not identified. Of equally likely languages the first in the alphabet wins.
         """
-        return per_text(self._identify, "lang_pred string, score double")(text)
+        return per_text(self._identify, "lang_pred string, score double, identified boolean")(text)
+
+
+def _supported_labels(labelled: DataFrame, training: LanguageTraining) -> dict[str, int]:
+    """The number of rows of each label that is not stray."""
+    least = min(training.min_texts, training.min_share * labelled.count())
+    most = training.max_texts // training.min_texts
+    supported = labelled.groupBy("lang").count().where(F.col("count") >= least)
+    counts = dict(supported.limit(most + 1).collect())
+    if len(counts) > most:
+        raise ValueError(f"There are more than {most} labels to learn; raise max_texts.")
+    return counts
 
 
 def _sample(
-    docs: DataFrame, text_col: str, lang_col: str, training: LanguageTraining
+    labelled: DataFrame, counts: dict[str, int], training: LanguageTraining
 ) -> dict[str, list[str]]:
     """Excerpts by language, drawn by hashes of the texts so that the layout plays no role."""
-    labelled = docs.select(
-        column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
-    ).where("lang IS NOT NULL")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    quota = min(training.texts_per_language, training.max_texts // max(len(counts), 1))
+    sizes = labelled.sparkSession.createDataFrame(list(counts.items()), "lang string, rows long")
     draw = F.xxhash64("text", F.lit(training.seed))
     last_start = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
     start = (F.pmod(F.xxhash64(draw), last_start + 1) + 1).cast("int")
     excerpts = (
-        labelled.join(F.broadcast(counts.limit(training.max_languages)), "lang")
-        .where(F.pmod(draw, F.col("count")) < training.texts_per_language)
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(F.pmod(draw, F.col("rows")) < quota)
         .select("lang", F.substring("text", start, F.lit(training.excerpt_chars)).alias("text"))
         .where(F.col("text").rlike(r"\p{L}"))
     )
@@ -111,42 +160,82 @@ def _sample(
     return by_language
 
 
+def _noise(rng: np.random.Generator) -> str:
+    """Random characters of one alphabet, with or without spaces."""
+    first, last = rng.choice(_NOISE_ALPHABETS)
+    codes = rng.integers(first, last + 1, _NOISE_CHARS)
+    codes[rng.random(_NOISE_CHARS) < rng.choice([0, 0.15])] = ord(" ")
+    return "".join(map(chr, codes))
+
+
 def _batches(
-    sample: dict[str, list[str]], training: LanguageTraining, rng: np.random.Generator
+    classes: list[list[str]],
+    shares: np.ndarray,
+    training: LanguageTraining,
+    rng: np.random.Generator,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random windows, as many of each language, so that no language wins by being frequent."""
-    sizes = np.array([len(texts) for texts in sample.values()])
-    data, offsets = utf8_bytes(pa.array([text for texts in sample.values() for text in texts]))
+    """Random windows of the classes' texts, in these shares."""
+    sizes = np.array([len(texts) for texts in classes])
+    data, offsets = utf8_bytes(pc.utf8_lower([text for texts in classes for text in texts]))
     while True:
-        labels = rng.integers(len(sizes), size=training.windows_per_step)
+        labels = rng.choice(len(sizes), training.windows_per_step, p=shares)
         chosen = (np.cumsum(sizes) - sizes)[labels] + rng.integers(sizes[labels])
         starts = rng.integers(offsets[chosen], offsets[chosen + 1])
         yield _windows(data, starts, offsets[chosen + 1], training.window_bytes), labels
 
 
+def _noise_limit(model: LanguageModel, held_out: list[list[str]], false_rejections: float) -> float:
+    """Midway between usual texts and usual noise, or higher if too many texts would be lost."""
+    *languages, noise = held_out
+    texts = pa.array([text for own in languages for text in own] or [""])
+    of_texts, of_noise = (model.probabilities(own)[:, -1] for own in (texts, pa.array(noise)))
+    midway = (np.median(of_texts) + np.median(of_noise)) / 2
+    return float(max(midway, np.quantile(of_texts, 1 - false_rejections)))
+
+
 def fit_language_model(
     docs: DataFrame,
     training: LanguageTraining = LanguageTraining(),
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Learn from the rows that have a label and a letter. Repeated rows count once."""
-    sample = _sample(docs, text_col, lang_col, training)
+    """Learn from the rows that have a label and a letter; without the label column, nothing.
+
+    Repeated rows are trained on once, but all count towards their label's frequency.
+    """
+    label = column(lang_col) if lang_col in docs.columns else F.lit(None)
+    labelled = docs.select(label.cast("string").alias("lang"), text_of(text_col).alias("text"))
+    labelled = labelled.where("lang IS NOT NULL")
+    counts = _supported_labels(labelled, training)
+    sample = _sample(labelled, counts, training)
     if not sample:
         return LanguageModel((), None, training.window_bytes)
-    rng = np.random.default_rng(training.seed)
-    network = gru.Network.untrained(len(sample), training.units, rng)
-    network = gru.train(network, _batches(sample, training, rng), training.steps, training.rate)
-    return LanguageModel(tuple(sample), network, training.window_bytes)
+
+    def with_noise(weights: np.ndarray) -> np.ndarray:
+        return np.append(weights / weights.sum() * (1 - training.noise_share), training.noise_share)
+
+    rng, rows = np.random.default_rng(training.seed), np.array([counts[name] for name in sample])
+    priors, shares = with_noise(rows), with_noise(rows**training.tempering)
+    classes = [*sample.values(), [_noise(rng) for _ in range(_NOISE_TEXTS)]]
+    every = slice(_HELD_OUT_EVERY - 1, None, _HELD_OUT_EVERY)
+    held_out = [texts[every] for texts in classes]
+    for texts in classes:
+        del texts[every]
+    network = gru.Network.untrained(len(classes), training.units, rng)
+    batches = _batches(classes, shares, training, rng)
+    network = gru.train(network, batches, training.steps, training.rate)
+    network.bias[:, 0] += np.log(priors / shares)
+    model = LanguageModel(tuple(sample), network, training.window_bytes)
+    return replace(model, most_noise=_noise_limit(model, held_out, training.false_rejections))
 
 
 def identify_languages(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Per row: its id, ``lang_pred`` and ``score``, as in :meth:`LanguageModel.identify`.
+    """Per row: its id and the fields of :meth:`LanguageModel.identify`.
 
     A null text is empty. Each row is judged by its text alone, so null and repeated ids pass
-    through.
+    through. A text has to fit in a task, and is never cut.
     """
     found = docs.select(
         column(id_col).alias("id"), model.identify(text_of(text_col)).alias("found")
@@ -155,14 +244,15 @@ def identify_languages(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.0, text_col: str = "text"
 ) -> DataFrame:
-    """The rows in a language that the model knows, with a score of ``min_score`` or more.
+    """The rows that the model identifies, with a score of ``min_score`` or more.
 
-    The default keeps a text that is half in one language and half in another. Texts without a
-    letter always go. A model that has learned no language has no ground to reject any other.
+    By default a text may mix any of the known languages. Texts without a letter always go, and
+    repeated rows all stay or all go. A model that has learned no language has no ground to reject
+    any other text.
     """
     if not model.languages:
         return docs.where(text_of(text_col).rlike(r"\p{L}"))
-    score = model.identify(text_of(text_col))["score"]
-    return docs.where(score >= max(min_score, np.finfo(float).tiny))
+    found = model.identify(text_of(text_col))
+    return docs.where(found["identified"] & (found["score"] >= min_score))

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seasonvar.llm import gru
 from seasonvar.llm.language import (
@@ -55,6 +58,66 @@ def test_gradient_equals_finite_differences():
             assert (loss() - before) / 1e-6 == pytest.approx(gradient.flat[index], rel=1e-3)
 
 
+def by_a_plain_loop(network: gru.Network, text: str, window_bytes: int) -> np.ndarray:
+    def logits(window: bytes, direction: int) -> np.ndarray:
+        state, found = np.zeros(network.inputs.shape[-1]), []
+        for byte in window:
+            given = network.inputs[:, byte + (gru.PAD + 1) * direction]
+            carried = state @ network.recurrent[:, direction]
+            reset, update = 1 / (1 + np.exp(-2 * (given[:2] + carried[:2])))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * carried[2])
+            found.append(network.output[direction] @ state)
+        return np.array(found)
+
+    data, positions = text.lower().encode(), []
+    for start in range(0, len(data), window_bytes):
+        window = data[start : start + window_bytes]
+        odds = np.exp(logits(window, 0) + logits(window[::-1], 1)[::-1] + network.bias[:, 0])
+        positions += [own / own.sum() for own in odds]
+    return np.mean(positions, axis=0)
+
+
+def test_probabilities_equal_a_plain_loop_over_the_bytes(model):
+    texts = ["a", "Ünï 中", "x" * 64, text_in("round", 1) + text_in("falling", 2)]
+    expected = [by_a_plain_loop(model.network, text, model.window_bytes) for text in texts]
+    assert np.allclose(model.probabilities(pa.array(texts)), expected, atol=1e-4)
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, model):
+    blind = model.network._replace(output=model.network.output * 0, bias=model.network.bias * 0)
+    found = identify_languages(documents(spark, [(1, "mud")]), replace(model, network=blind))
+    assert tuple(found.first())[1:3] == ("falling", 0.25)
+
+
+def test_texts_in_none_of_the_languages_go_and_mixed_ones_stay(spark, model):
+    foreign = ["Это предложение написано по-русски.", "这句话是用中文写的。", "Αυτή είναι μια πρόταση."]
+    known = [" ".join(text_in(name, 200) for name in LANGUAGES), text_in("round", 200).upper()]
+    kept = keep_identified(documents(spark, enumerate([*known, *foreign])), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
+@pytest.mark.parametrize("strays", [12, 30])
+def test_stray_spellings_of_a_label_draw_off_no_texts(spark, sample_folder, strays):
+    docs = table(spark, sample_folder, "documents")
+    english = sorted(row.doc_id for row in docs.where("lang = 'en'").select("doc_id").collect())
+    label = F.col("lang")
+    for at, spelling in enumerate(["EN", "eng", "en-US"]):
+        label = F.when(F.col("doc_id").isin(english[at:strays:3]), spelling).otherwise(label)
+    found = identify_languages(docs, fit_language_model(docs.withColumn("lang", label)))
+    rows = found.join(docs.select("doc_id", "lang"), "doc_id").collect()
+    assert np.mean([row.lang_pred == row.lang for row in rows]) > 0.97
+    assert np.mean([row.identified for row in rows]) > 0.99
+
+
+def test_every_supported_label_is_learned_or_the_fit_stops(spark):
+    labelled = spark.range(1000).selectExpr(
+        "concat('text ', id) AS text", "string(id % 200) AS lang"
+    )
+    assert len(fit_language_model(labelled, LanguageTraining(steps=1)).languages) == 200
+    with pytest.raises(ValueError, match="raise max_texts"):
+        fit_language_model(labelled, LanguageTraining(max_texts=995))
+
+
 def test_padding_changes_no_position(model):
     window = np.frombuffer(b"aeik lrst", np.uint8).astype(np.int16)[:, None]
     padded = np.vstack([window, np.full((20, 1), gru.PAD, np.int16)])
@@ -90,7 +153,9 @@ def test_odd_rows(spark, model):
 
 def test_without_labels_nothing_is_identified(spark, labelled):
     model = fit_language_model(labelled.limit(0))
-    assert in_any_order(identify_languages(documents(spark, [(1, "a")]), model)) == [(1, "und", 0)]
+    assert fit_language_model(labelled.drop("lang")) == model
+    found = identify_languages(documents(spark, [(1, "a")]), model)
+    assert in_any_order(found) == [(1, "und", 0, False)]
     assert identify_languages(documents(spark, []), model).collect() == []
     kept = keep_identified(documents(spark, [(1, "a"), (2, "12"), (3, None)]), model)
     assert [row.doc_id for row in kept.collect()] == [1]
