@@ -8,6 +8,7 @@ their output by isotonic regression.
 
 from __future__ import annotations
 
+import re
 import string
 from dataclasses import dataclass
 
@@ -54,15 +55,19 @@ FEATURES = (
     "second_person_proximity",
     "capitals_rate",
     "punctuation_rate",
+    "exclamation_rate",
     "obfuscation_rate",
     "obfuscated_abuse",
     "log_words",
 )
 
-_OBFUSCATED = r"^\pL+[01345@$!*#]+\pL+$"
+_MASKS = "*#"
+_SIGN = f"[{''.join(LOOKALIKES)}{_MASKS}]"
+_LETTERS_AND_SIGNS = rf"^(?:\pL|{_SIGN})*(?:\pL{_SIGN}|{_SIGN}\pL)(?:\pL|{_SIGN})*$"
+# Digits at a word's ends are common, as in "1st" or "mp3", and prove nothing by themselves.
+_SURELY_OBFUSCATED = rf"\pL{_SIGN}+\pL|\$\pL|\pL[$@]"
 _PUNCTUATION = string.punctuation + "«»“”‘’¡¿…–—"
 _STEM_CHARS = (4, 6)
-_MAX_TERM_CHARS = 40
 _FOLDS = 4
 _TRAINING_PARTITIONS = 4
 # About the weight that the labels give a term after thirty toxic texts and no other.
@@ -74,11 +79,10 @@ class ToxicityTraining:
     """How the model is trained, on a sample of at most ``max_rows`` labelled rows.
 
     A term enters the lexicon if it is in ``min_support`` toxic texts, and if ``min_precision`` of
-    the texts that it is in are toxic. The lexicon keeps the ``max_terms`` best supported.
+    the texts that it is in are toxic. All such terms of the sample are kept.
     """
 
     max_rows: int = 100_000
-    max_terms: int = 50_000
     min_support: int = 3
     min_precision: float = 0.8
     trees: int = 15
@@ -91,23 +95,36 @@ def _flags(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
+def _unmasked(word: str) -> str:
+    """The first listed word that fits the letters which the masks leave to be seen."""
+    pattern = re.sub(f"[{_MASKS}]", ".", word)
+    fitting = (own for own in ABUSIVE_WORDS if len(own) == len(word) and re.match(pattern, own))
+    return next(fitting, word)
+
+
 def _spelled_out(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words in lower case, without punctuation or lookalikes; and which were obfuscated."""
-    words = pc.utf8_trim(pc.utf8_lower(vocabulary), _PUNCTUATION)
-    obfuscated = pc.match_substring_regex(words, _OBFUSCATED)
-    restored = words.filter(obfuscated)
-    for sign, letter in LOOKALIKES.items():
-        restored = pc.replace_substring(restored, sign, letter)
-    return pc.replace_with_mask(words, obfuscated, restored), _flags(obfuscated)
+    """The words in lower case, without punctuation or lookalikes; and which were obfuscated.
+
+    A word of letters and signs is obfuscated if signs stand between its letters, if it has a ``$``
+    beside a letter or an ``@`` after one, or if it spells a listed word.
+    """
+    signed = pc.utf8_trim(pc.utf8_lower(vocabulary), re.sub("[$@*]", "", _PUNCTUATION))
+    mixed = _flags(pc.invert(pc.utf8_is_alpha(signed))).nonzero()[0]
+    mixed = mixed[_flags(pc.match_substring_regex(signed.take(mixed), _LETTERS_AND_SIGNS))]
+    letters = str.maketrans(LOOKALIKES)
+    restored = [_unmasked(word.translate(letters)) for word in signed.take(mixed).to_pylist()]
+    restored, obfuscated = pa.array(restored, pa.string()), np.zeros(len(signed), bool)
+    listed = pc.is_in(restored, value_set=pa.array(ABUSIVE_WORDS))
+    proven = pc.or_(listed, pc.match_substring_regex(signed.take(mixed), _SURELY_OBFUSCATED))
+    obfuscated[mixed] = _flags(proven)
+    words = pc.utf8_trim(signed, _PUNCTUATION)
+    return pc.replace_with_mask(words, pa.array(obfuscated), restored.filter(proven)), obfuscated
 
 
 def _terms(words: pa.Array) -> list[pa.Array]:
     """The words themselves and then their stems, which end in a space."""
     stems = [pc.utf8_slice_codeunits(words, 0, chars) for chars in _STEM_CHARS]
-    return [
-        pc.utf8_slice_codeunits(words, 0, _MAX_TERM_CHARS),
-        *[pc.binary_join_element_wise(stem, "", " ") for stem in stems],
-    ]
+    return [words, *[pc.binary_join_element_wise(stem, "", " ") for stem in stems]]
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
@@ -160,7 +177,10 @@ class Lexicon:
         strongest = np.zeros(len(texts))
         np.maximum.at(strongest, owners, evidence)
         addressed = among(SECOND_PERSON)
-        marks = sum(pc.count_substring(words.vocabulary, mark).to_numpy() for mark in "!?")
+        marks = pc.count_substring_regex(
+            words.vocabulary, f"[{re.escape(_PUNCTUATION)}]"
+        ).to_numpy()
+        cries = sum(pc.count_substring(words.vocabulary, mark).to_numpy() for mark in "!?")
         sums = [total(weights) for weights in (evidence, *lexicons)]
         values = [
             *[measure for weight in sums for measure in (weight, weight / sizes)],
@@ -169,6 +189,7 @@ class Lexicon:
             _proximity(owners, evidence > 0, addressed, len(texts)),
             total(_flags(pc.utf8_is_upper(words.vocabulary))[codes]) / sizes,
             total(marks[codes]) / sizes,
+            total(cries[codes]) / sizes,
             total(obfuscated[codes]) / sizes,
             total(obfuscated[codes] * evidence),
             np.log(sizes),
@@ -194,8 +215,7 @@ def _learn_lexicon(examples: DataFrame, training: ToxicityTraining) -> Lexicon:
     # Loose enough for any term that passes with a fold left out.
     promising = (F.col("toxic") >= training.min_support) & (F.col("toxic") >= others)
     every_text = F.col("term") == ""
-    best = counted.where(promising | every_text).orderBy(every_text.desc(), F.desc("toxic"), "term")
-    rows = best.limit(training.max_terms + 1).collect()
+    rows = sorted(counted.where(promising | every_text).collect())
 
     by_fold = np.array([row.cells for row in rows], float).reshape(-1, _FOLDS, 2)
     whole = by_fold.sum(axis=1, keepdims=True)
@@ -275,7 +295,7 @@ def score_toxicity(
     """Per row: its id and ``score``, the probability that its text is toxic.
 
     A null text is empty, and is scored like any other. Each row is judged by its text alone, so
-    null and repeated ids pass through.
+    null and repeated ids pass through. A text has to fit in a task, and is never cut.
     """
     rows = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     if model.trees is None:

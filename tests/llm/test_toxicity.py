@@ -1,15 +1,20 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from seasonvar.llm.queries import table, toxicity_scores
 from seasonvar.llm.toxicity import (
+    ABUSIVE_WORDS,
     FEATURES,
     Lexicon,
+    ToxicityModel,
     ToxicityTraining,
     fit_toxicity_model,
     score_toxicity,
@@ -47,27 +52,83 @@ def test_features_of_a_made_up_insult():
     assert dict(zip(FEATURES, first, strict=True)) == pytest.approx(
         {
             "log_words": np.log(8),
-            "listed_weight": 4,
-            "listed_density": 4 / 8,
+            "listed_weight": 8,
+            "listed_density": 8 / 8,
             "word_weight": 2,
             "word_density": 2 / 8,
             "stem_weight": 3,
             "stem_density": 3 / 8,
-            "any_weight": 9,
-            "any_density": 9 / 8,
+            "any_weight": 13,
+            "any_density": 13 / 8,
             "strongest_term": 4,
             "second_person_rate": 1 / 8,
-            "second_person_proximity": 1 / 5,
+            "second_person_proximity": 1 / 3,
             "capitals_rate": 1 / 8,
-            "punctuation_rate": 4 / 8,
-            "obfuscation_rate": 1 / 8,
-            "obfuscated_abuse": 4,
+            "punctuation_rate": 5 / 8,
+            "exclamation_rate": 4 / 8,
+            "obfuscation_rate": 2 / 8,
+            "obfuscated_abuse": 8,
         }
     )
     assert not any(empty)
     assert [own[FEATURES.index("second_person_proximity")] for own in apart] == [0, 0]
 
 
+# Disguised insults made up for the tests, each with the word that it stands for.
+DISGUISED = {"m0r0n": "moron", "L0S3R": "loser", "1d10t,": "idiot", "st*p*d": "stupid"}
+DISGUISED |= {"$hit": "shit", "(a$$)": "ass", "5cum!": "scum", "f***": "fuck", "z0lfur": "zolfur"}
+PLAIN = ["1st", "mp3", "$5", "@name", "10", "*so*", "you", "You!?", "IDIOT.", "grubs", "--", "a-b"]
+
+
+def by_a_plain_loop(text: str, weights: dict[str, float]) -> list[float]:
+    written = text.split()
+    spelled = [DISGUISED.get(word) or word.lower().strip(string.punctuation) for word in written]
+    listed = [4.0 * (word in ABUSIVE_WORDS) for word in spelled]
+    whole = [weights.get(word, 0) for word in spelled]
+    stems = [max(weights.get(f"{word[:size]} ", 0) for size in (4, 6)) for word in spelled]
+    evidence, size = list(map(max, listed, whole, stems)), len(written)
+    addressed = [at for at, word in enumerate(spelled) if word == "you"]
+    gaps = [abs(at - other) for at in addressed for other in np.flatnonzero(evidence)]
+    return [
+        *[sum(own) / by for own in (evidence, listed, whole, stems) for by in (1, size)],
+        max(evidence),
+        len(addressed) / size,
+        1 / min(gaps, default=np.inf),
+        sum(map(str.isupper, written)) / size,
+        sum(sign in string.punctuation for sign in text) / size,
+        sum(sign in "!?" for sign in text) / size,
+        sum(word in DISGUISED for word in written) / size,
+        sum(weight for word, weight in zip(written, evidence) if word in DISGUISED),
+        np.log(size),
+    ]
+
+
+def test_features_equal_a_plain_loop_over_the_words():
+    long, rng = "z" * 45, random.Random(1)
+    weights = {"zolfur": 2.0, "grub ": 3.0, f"{long}a": 1.5}
+    lexicon = Lexicon(pa.array(list(weights)), np.tile([*weights.values(), 0], (5, 1)))
+    vocabulary = [*DISGUISED, *PLAIN, f"{long}a", f"{long}b"]
+    texts = [*vocabulary, *[" ".join(rng.choices(vocabulary, k=size)) for size in range(2, 60)]]
+    found = lexicon._features(pa.array(texts), pa.array([4] * len(texts))).to_pylist()
+    assert np.allclose(found, [by_a_plain_loop(text, weights) for text in texts])
+
+
+def by_walking_the_trees(model: ToxicityModel, features: list[float]) -> tuple[float, float]:
+    votes = [tree.predict(Vectors.dense(features)) for tree in model.trees.trees]
+    raw = 1 / (1 + np.exp(-2 * np.dot(votes, model.trees.treeWeights)))
+    steps = model.calibration.boundaries.toArray(), model.calibration.predictions.toArray()
+    return raw, np.interp(raw, *steps)
+
+
+def test_scores_are_the_trees_votes_under_a_monotone_calibration(spark, model):
+    docs = documents(spark, [(number, comment(number, number % 2)) for number in range(500, 512)])
+    scores = by_id(score_toxicity(docs, model))
+    features = docs.select("doc_id", model.lexicon.features(F.col("text"))).collect()
+    expected = sorted((*by_walking_the_trees(model, own), key) for key, own in features)
+    found = [scores[key].score for *_, key in expected]
+    assert found == sorted(found) == pytest.approx([score for _, score, _ in expected], abs=1e-6)
+
+
 def test_learned_insults_are_found_in_new_texts(spark, model):
     rows = [(number, comment(number, number % 2)) for number in range(1000, 1060)]
     rows += [(1, f"{prose(20_000, 1)} zolfur grubnak"), (3, f"{prose(20, 2)} GRUBNOTH, grubnoth!")]
@@ -105,3 +166,4 @@ def test_held_out_quality(spark, sample_folder):
     rows = scores.join(table(spark, sample_folder, "labels"), "doc_id").collect()
     assert np.mean([row.predicted == row.toxic for row in rows]) >= 0.93
     assert np.mean([(row.score - row.toxic) ** 2 for row in rows]) <= 0.06
+    assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.6
