@@ -35,10 +35,10 @@ TRIAL_POINTS = 400
 _SLACK = 1e-12
 _FAR = 1e100
 _FEW_DIMENSIONS = 8
-_PROJECTIONS = 3
-_PROJECTED_AXES = 3
+_VIEWS = 16
+_PLANES_PER_VIEW = 32
 _KEPT_PER_WANTED = 4
-# A pass that adds less recall than this has stalled, and the next keeps twice the neighbours.
+# A pass that adds less recall than this has stalled, and the next also takes new views.
 _STALLED = 0.02
 _LINKS = "id long, neighbour long, distance double"
 
@@ -170,54 +170,71 @@ def nearest_neighbours(
 
 
 def _measure_groups(groups: DataFrame, k: int) -> DataFrame:
-    """In each group, links from every member to its ``k`` closest that beat its ``bound``."""
+    """In each group, links from every member to its ``k`` closest that beat its ``bound``.
+
+    Two members are measured against each other only if one of them is ``fresh``.
+    """
+
+    def measure(ids: np.ndarray, flat: np.ndarray, bounds: np.ndarray, fresh: np.ndarray) -> tuple:
+        positions, found = flat.reshape(len(ids), -1), []
+        for origins, targets in (fresh, slice(None)), (~fresh, fresh):
+            rows, columns, distances = _closest(positions[origins], positions[targets], k, 0)
+            ends = ids[origins][rows], ids[targets][columns]
+            better = (distances < bounds[origins][rows]) & (ends[0] != ends[1])
+            found.append([column[better] for column in (*ends, distances)])
+        return tuple(map(np.concatenate, zip(*found)))
+
+    return _per_row(_flat(groups), measure, _LINKS)
 
-    def measure(ids: np.ndarray, flat: np.ndarray, bounds: np.ndarray) -> tuple:
-        positions = flat.reshape(len(ids), -1)
-        rows, columns, distances = _closest(positions, positions, k, 0)
-        better = (distances < bounds[rows]) & (rows != columns)
-        return ids[rows[better]], ids[columns[better]], distances[better]
 
-    return _per_row(_flat(groups.select("id", "position", "bound")), measure, _LINKS)
+def _grouped(members: DataFrame, *keys: Column | str) -> DataFrame:
+    member = F.struct("id", "position", "bound", "fresh")
+    groups = members.groupBy(*keys).agg(F.collect_list(member).alias("all"))
+    groups = groups.select("all.id", "all.position", "all.bound", "all.fresh")
+    return groups.where("array_contains(fresh, true)")
 
 
-def _best_links(links: DataFrame, width: int) -> DataFrame:
-    distinct = links.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
+def _best_links(links: DataFrame, found: DataFrame, width: int) -> DataFrame:
+    """Each point's nearest of both kinds of links; ``fresh`` are those that it did not have."""
+    both = links.selectExpr("id", "neighbour", "distance", "false AS fresh")
+    both = both.union(found.withColumn("fresh", F.lit(True))).groupBy("id", "neighbour")
+    distinct = both.agg(F.min("distance").alias("distance"), F.min("fresh").alias("fresh"))
     return pinned(_nearest(distinct, width, "id"))
 
 
-def _first_groups(points: DataFrame, points_per_cell: int) -> DataFrame:
-    """The cells of a few random projections, and random groups, which leave no point alone."""
-    length = len(points.first().position)
-    directions = np.random.default_rng(0).normal(size=(_PROJECTIONS, _PROJECTED_AXES, length))
+def _views(points: DataFrame, sample: np.ndarray, size: int, rng: np.random.Generator) -> DataFrame:
+    """Groups of ``size`` points that follow each other in one of some random orders.
 
-    def along(direction: np.ndarray) -> str:
-        return " + ".join(f"position[{axis}] * {weight}D" for axis, weight in enumerate(direction))
+    An order is by the sides that a point takes of random planes, each of which halves the sample.
+    """
+    planes = rng.normal(size=(_VIEWS, sample.shape[1], _PLANES_PER_VIEW))
+    middles = np.median(sample @ planes, axis=1, keepdims=True)
+
+    @F.pandas_udf("array<double>")
+    def places(positions: pd.Series) -> pd.Series:
+        heights = np.stack(positions) @ planes - middles
+        sides = (heights > 0) @ 2.0 ** np.arange(_PLANES_PER_VIEW)
+        return pd.Series(list((sides + np.arctan(heights[..., 0]) / np.pi).T))
 
-    views = [", ".join(map(along, own)) for own in directions]
-    views.append(", ".join(f"double(hash(entity, {axis}))" for axis in range(_PROJECTED_AXES)))
-    listed = ", ".join(f"array({view})" for view in views)
-    projected = pinned(points.selectExpr("id", f"posexplode(array({listed})) AS (pool, position)"))
-    placed = Cells(projected, _PROJECTED_AXES, points_per_cell).points.drop("position")
-    members = placed.join(points.select("id", "position"), "id").withColumn("bound", F.lit(_FAR))
-    return packed(members, "id", POINTS_PER_BLOCK, "position", "bound")
+    placed = points.select("*", F.posexplode(places("position")).alias("view", "at"))
+    ordered = placed.repartitionByRange("view", "at", "id").sortWithinPartitions("view", "at", "id")
+    run = f"monotonically_increasing_id() div {size} AS run"
+    return _grouped(ordered.selectExpr("*", "true AS fresh", run), "view", "run")
 
 
 def _neighbourhoods(points: DataFrame, links: DataFrame, width: int) -> DataFrame:
-    """Around each point, its neighbours and the nearest ``width`` of those that it is one of."""
-    back = _nearest(links.selectExpr("neighbour AS id", "id AS neighbour", "distance"), width, "id")
-    members = links.unionByName(back).selectExpr("id AS hub", "neighbour AS id").distinct()
-    bounds = links.where(F.col("place") == width).selectExpr("id", "distance AS bound")
-    bounded = points.select("id", "position").join(bounds, "id", "left").fillna(_FAR, ["bound"])
-    member = F.struct("id", "position", "bound")
-    groups = members.join(bounded, "id").groupBy("hub").agg(F.collect_list(member).alias("all"))
-    return groups.select("all.id", "all.position", "all.bound")
+    """Around each point, its neighbours and a sample of those that it is one of, new ones first."""
+    drawn = Window.partitionBy("neighbour").orderBy(F.desc("fresh"), F.xxhash64("id", "neighbour"))
+    back = links.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= width)
+    members = links.selectExpr("id AS hub", "neighbour AS id", "fresh")
+    members = members.union(back.select("neighbour", "id", "fresh")).groupBy("hub", "id")
+    return _grouped(members.agg(F.max("fresh").alias("fresh")).join(points, "id"), "hub")
 
 
-def _trial_reaches(points: DataFrame, count: int, k: int) -> dict[int, float]:
-    """For about ``TRIAL_POINTS`` points, the true distance of the ``k``-th neighbour."""
-    trial = points.where(F.pmod(F.xxhash64("entity"), F.lit(count)) < TRIAL_POINTS).collect()
-    ids, origins = np.array([row.id for row in trial]), np.array([row.position for row in trial])
+def _trial_reaches(
+    points: DataFrame, ids: np.ndarray, origins: np.ndarray, k: int
+) -> dict[int, float]:
+    """For some of the points, the true distance of the ``k``-th neighbour."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -238,24 +255,37 @@ def approximate_neighbours(
 ) -> DataFrame:
     """``k`` near other points for each ``entity``, for positions of many dimensions; no pools.
 
-    Each point keeps a few times ``k`` neighbours, first from its cells. Every pass then measures
-    the neighbours of each point against each other, at a cost per point that the number of points
-    does not change. Passes end once ``recall`` of a few hundred trial points' neighbours are true
-    ones; the default leaves room for chance in promising 90%. The distances returned are exact.
+    Each point keeps a fixed few times ``k`` neighbours, first from its groups in some random views.
+    Every pass then measures only the new neighbours of each point against its others, so passes get
+    cheaper as they go, and the number of points does not change their cost per point. If they
+    stall, new views bring in new neighbours. Passes end once ``recall`` of a few hundred trial
+    points' neighbours are true ones; the default leaves room for chance in promising 90%. The
+    distances returned are exact.
     """
 
+    def descend(located: DataFrame, count: int, links: DataFrame) -> DataFrame:
+        trial = located.where(F.pmod(F.xxhash64("position"), F.lit(count)) < TRIAL_POINTS).collect()
+        ids, sample = map(np.array, zip(*trial))
+        reaches, rng = _trial_reaches(located, ids, sample, k), np.random.default_rng(0)
+        width, wanted, before = _KEPT_PER_WANTED * k, min(k, count - 1), 0.0
+        groups = _views(located.withColumn("bound", F.lit(_FAR)), sample, points_per_cell, rng)
+        while True:
+            links = _best_links(links, _measure_groups(groups, 2 * k), width)
+            reached = _recall(links, reaches, k)
+            if reached >= recall and links.where(F.col("place") == wanted).count() == count:
+                return links
+            bounds = links.where(F.col("place") == width).selectExpr("id", "distance AS bound")
+            bounded = pinned(located.join(bounds, "id", "left").fillna(_FAR, ["bound"]))
+            groups = _neighbourhoods(bounded, links, width)
+            if reached - before < _STALLED:
+                groups = groups.union(_views(bounded, sample, points_per_cell, rng))
+            before = reached
+
     def search(seated: DataFrame) -> DataFrame:
         seated = pinned(seated.withColumn("id", F.monotonically_increasing_id()))
-        count, width = seated.count(), _KEPT_PER_WANTED * k
-        links = seated.sparkSession.createDataFrame([], f"{_LINKS}, place int")
-        if count > 1:
-            reaches, before = _trial_reaches(seated, count, k), 0.0
-            groups = _first_groups(seated, points_per_cell)
-            links = _best_links(_measure_groups(groups, width), width)
-            while (reached := _recall(links, reaches, k)) < recall:
-                found = _measure_groups(_neighbourhoods(seated, links, width), width // 2)
-                width, before = width * (2 if reached - before < _STALLED else 1), reached
-                links = _best_links(links.drop("place").union(found), width)
+        links = seated.selectExpr("id", "id AS neighbour", "0D AS distance", "0 AS place").limit(0)
+        if (count := seated.count()) > 1:
+            links = descend(seated.select("id", "position"), count, links)
         names = seated.select("id", "pool", "entity")
         others = seated.selectExpr("id AS other", "entity AS neighbour")
         best = links.where(F.col("place") <= k).withColumnRenamed("neighbour", "other")

@@ -106,6 +106,7 @@ def test_similar_towns_are_close_among_many_cells(spark, tmp_path):
     [
         (nearest_neighbours, "_measure_meetings", ("visitors", "entity"), 3),
         (approximate_neighbours, "_measure_groups", ("id", "id"), 12),
+        (approximate_neighbours, "_measure_groups", ("id", "id"), 36),
     ],
 )
 def test_pairs_grow_about_as_points_do(spark, monkeypatch, search, step, sides, dimensions):
@@ -118,8 +119,19 @@ def test_pairs_grow_about_as_points_do(spark, monkeypatch, search, step, sides,
     monkeypatch.setattr(neighbours, step, counting)
     for count in 3000, 12_000:
         positions = np.abs(np.random.default_rng(4).normal(size=(count, dimensions)))
-        search(as_frame(spark, {0: positions}), K)
+        found = search(as_frame(spark, {0: positions}), K)
     assert pairs[12_000] <= 6 * pairs[3000]
+    reach = [np.sort(np.linalg.norm(positions - own, axis=1))[K] for own in positions[:500]]
+    links = found.where("entity < 'p00500'").collect()
+    assert np.mean([link.distance <= reach[int(link.entity[1:])] + 1e-6 for link in links]) >= 0.9
+
+
+def test_new_views_end_a_stall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_KEPT_PER_WANTED", 1)
+    monkeypatch.setattr(neighbours, "_STALLED", 0.2)
+    positions = np.random.default_rng(5).normal(size=(600, 36))
+    rows = approximate_neighbours(as_frame(spark, {0: positions}), K, points_per_cell=16).collect()
+    assert_mostly_nearest(rows, {f"p{index:05d}": p for index, p in enumerate(positions)})
 
 
 def test_no_towns_have_no_neighbours(spark, empty_folder):
