@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonvar.operators.joins import lookup_join
+from seasonvar.operators.joins import lookup_join, measured_bytes
 from seasonvar.workspace import pinned
 
 CELL = ["pool", "cell"]
@@ -33,10 +33,10 @@ def _part(value: Column) -> Column:
     return F.size(F.filter("cuts", lambda cut: cut <= value))
 
 
-def _descend(points: DataFrame, cuts: DataFrame, axis: int, radius: Column) -> DataFrame:
+def _descend(points: DataFrame, cuts: DataFrame, size: int, axis: int, radius: Column) -> DataFrame:
     value = F.col("position")[axis]
     parts = F.sequence(_part(value - radius), _part(value + radius))
-    within = lookup_join(points, cuts, CELL).withColumn("part", F.explode(parts))
+    within = lookup_join(points, cuts, CELL, known_bytes=size).withColumn("part", F.explode(parts))
     cell = F.col("cell") * _QUANTILES + F.col("part")
     return within.withColumn("cell", cell).drop("part", "cuts")
 
@@ -47,14 +47,15 @@ class Cells:
     def __init__(self, points: DataFrame, dimensions: int, points_per_cell: int) -> None:
         self.points, self._cuts = points.withColumn("cell", F.lit(0).cast("long")), []
         for axis in range(dimensions):
-            self._cuts.append(_cuts(self.points, axis, dimensions - axis, points_per_cell))
-            self.points = _descend(self.points, self._cuts[axis], axis, F.lit(0.0))
+            cuts = _cuts(self.points, axis, dimensions - axis, points_per_cell)
+            self._cuts.append((cuts, measured_bytes(cuts)))
+            self.points = pinned(_descend(self.points, *self._cuts[axis], axis, F.lit(0.0)))
 
     def within_reach(self, points: DataFrame) -> DataFrame:
         """A row per point and ``cell`` that it comes within its ``radius`` of, along every axis."""
         points = points.withColumn("cell", F.lit(0).cast("long"))
         for axis, cuts in enumerate(self._cuts):
-            points = _descend(points, cuts, axis, F.col("radius"))
+            points = _descend(points, *cuts, axis, F.col("radius"))
         return points
 
 
