@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonvar.llm.texts import column, map_rows, text_of, wrapped
+from seasonvar.operators.joins import lookup_join
 from seasonvar.workspace import pinned
 
 # The white space that does not count when texts are compared.
@@ -76,8 +77,15 @@ def heavy_hitters(keyed: DataFrame, counters: int = COUNTERS) -> DataFrame:
     return pinned(verified.where(F.col("group_size") > keyed.count() // (counters + 1)))
 
 
-def _digests(docs: DataFrame, keys: dict[str, Column]) -> DataFrame:
-    return pinned(wrapped(docs, **keys).drop("row"))
+def _with_winners(docs: DataFrame, keys: dict[str, Column], counters: int) -> DataFrame:
+    """Each row's ``digest`` and ``rank``, its ``group_size`` and the rank of its ``winner``."""
+    keyed = pinned(wrapped(docs, **keys).drop("row"))
+    marked = keyed.join(F.broadcast(heavy_hitters(keyed, counters)), "digest", "left")
+    group = Window.partitionBy("digest")
+    others = marked.where("winner IS NULL").withColumns(
+        {"group_size": F.count("*").over(group), "winner": F.min("rank").over(group)}
+    )
+    return others.unionByName(marked.where("winner IS NOT NULL"))
 
 
 def exact_duplicate_groups(
@@ -89,13 +97,7 @@ def exact_duplicate_groups(
     group. Of equal texts the one with most code points stays, then the least id, a null id last.
     Repeated rows all count in ``group_size`` and get the same answer. No text is shuffled.
     """
-    keyed = _digests(docs, _keys(id_col, text_col))
-    marked = keyed.join(F.broadcast(heavy_hitters(keyed, counters)), "digest", "left")
-    group = Window.partitionBy("digest")
-    others = marked.where("winner IS NULL").withColumns(
-        {"group_size": F.count("*").over(group), "winner": F.min("rank").over(group)}
-    )
-    return others.unionByName(marked.where("winner IS NOT NULL")).select(
+    return _with_winners(docs, _keys(id_col, text_col), counters).select(
         F.col("rank.id").alias(id_col),
         F.col("winner.id").alias("keep_id"),
         "group_size",
@@ -107,10 +109,26 @@ def exact_duplicate_groups(
 def drop_exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", counters: int = COUNTERS
 ) -> DataFrame:
-    """One row of each group of :func:`exact_duplicate_groups`, even if that row is repeated."""
+    """One row of each group of :func:`exact_duplicate_groups`, even if that row is repeated.
+
+    Winners are chosen on digests, and the losers are then dropped by id. Only rows that an id does
+    not tell apart are hashed again. A text has to fit in a task, and is never cut.
+    """
     keys = _keys(id_col, text_col)
-    winners = heavy_hitters(_digests(docs, keys), counters)
-    marked = wrapped(docs, **keys).join(F.broadcast(winners), "digest", "left")
-    contenders = marked.where("winner IS NULL OR winner = rank").select("row", "digest", "rank")
+    judged = _with_winners(docs, keys, counters).selectExpr("*", "rank.id", "rank = winner AS wins")
+    by_id = judged.groupBy("id").agg(F.count("*").alias("rows"), F.max("wins").alias("wins"))
+    doubtful = pinned(by_id.where("rows > 1 OR NOT wins"))
+    rows = wrapped(docs, id=column(id_col), **keys)
+    kept = lookup_join(rows, doubtful.select("id"), ["id"], "left_anti", null_safe=True)
+    shared = doubtful.where("wins").select("id")
+    if shared.isEmpty():
+        return kept.select("row.*")
+
+    rows, winners = (
+        lookup_join(side, shared, ["id"], "left_semi", null_safe=True)
+        for side in (rows, judged.where("wins"))
+    )
+    winning = lookup_join(rows, pinned(winners.select(*keys).distinct()), list(keys), "left_semi")
     place = F.row_number().over(Window.partitionBy("digest").orderBy("rank"))
-    return contenders.withColumn("place", place).where("place = 1").select("row.*")
+    once = winning.withColumn("place", place).where("place = 1")
+    return kept.select("row.*").union(once.select("row.*"))

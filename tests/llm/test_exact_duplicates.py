@@ -12,6 +12,7 @@ from seasonvar.llm.exact_duplicates import (
     exact_duplicate_groups,
     heavy_hitters,
 )
+from tests.helpers import physical_plan
 from tests.llm.corpora import CLASHING, documents, in_any_order, prose, stated
 
 
@@ -35,6 +36,24 @@ def test_groups_are_the_stated_ones_with_any_number_of_counters(spark, counters)
     assert in_any_order(kept) == in_any_order((row[0],) for row in expected if row[3])
 
 
+@pytest.mark.parametrize("broadcasts", ["10MB", "-1"])
+def test_rows_kept_equal_a_plain_dictionary_also_where_ids_repeat(spark, configure, broadcasts):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    rows = [(key % 400, text) for key, text in skewed_rows()]
+    rows += [(400, "long " * 900_000), (401, "long" * 900_000)]
+    winners = {}
+    for key, text in sorted(rows, key=lambda row: (-len(row[1] or ""), row[0])):
+        winners.setdefault(b"".join((text or "").encode().split()), (key, text))
+    kept = drop_exact_duplicates(documents(spark, rows), counters=4).select("doc_id", "text")
+    assert in_any_order(kept) == in_any_order(winners.values())
+
+
+def test_texts_are_neither_shuffled_nor_hashed_again(spark, tmp_path):
+    documents(spark, skewed_rows()).write.parquet(f"{tmp_path}/docs")
+    plan = physical_plan(drop_exact_duplicates(spark.read.parquet(f"{tmp_path}/docs")))
+    assert "hashpartitioning" not in plan and "sha2" not in plan
+
+
 def test_exactly_the_frequent_digests_are_found_wherever_they_lie(spark):
     values = [0] * 300 + list(range(10, 410)) + [1] * 101 + [2] * 99 + list(range(500, 600))
     rows = [(str(value).encode(), index) for index, value in enumerate(values)]
