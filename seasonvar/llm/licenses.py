@@ -129,10 +129,14 @@ class Templates:
         held = {*own, *pairwise(own)}
         return max(_share(template, held) for template in self._pairs[family])
 
-    def without_names(self, text: str, families: Sequence[str]) -> str:
-        """The text with strange words for those that stand in these families' names."""
-        naming = {w for own, name in self._owners.items() if name in families for w in own.split()}
-        naming -= _NAMING_NOTHING
+    def _naming(self, families: Sequence[str]) -> set[str]:
+        return {
+            word for own, name in self._owners.items() if name in families for word in own.split()
+        }
+
+    def without_names(self, text: str, refuted: Sequence[str], confirmed: Sequence[str]) -> str:
+        """The text with strange words for those of a refuted family but no confirmed one."""
+        naming = self._naming(refuted) - self._naming(confirmed) - _NAMING_NOTHING
         return " ".join(STRANGE_WORD if word in naming else word for word in text.split())
 
 
@@ -198,8 +202,8 @@ class LicenseModel:
             return confirmed
         # A window may have cut a known name short, and a refuted name may hide an unknown one. So
         # the sentences about a licence are classified again, whole and without the refuted names.
-        sentences = self.templates.without_names(text, refuted).replace(". ", ".\n").split("\n")
-        about = [sentence for sentence in sentences if "licens" in sentence]
+        text = self.templates.without_names(text, refuted, [own for own, *_ in confirmed])
+        about = [own for own in text.replace(". ", ".\n").split("\n") if "licens" in own]
         unknown = self._probabilities(_words(about))[:, -1].max() if about else 0
         return [*confirmed, (UNKNOWN, unknown, 0.0)] if unknown >= 0.5 else confirmed
 
