@@ -31,6 +31,20 @@ def least_reachable(links) -> dict[int, int]:
     return {node: root for node, root in least.items() if node != root}
 
 
+def by_all_pairs(rows) -> list[tuple]:
+    sets = {}
+    for key, text in rows:
+        own = (text or "").encode().lower().split()
+        sets[key] = set(zip(*[own[shift:] for shift in range(min(5, len(own)))]))
+    links = [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    ]
+    roots = least_reachable(links)
+    return in_any_order((k, len(own), roots.get(k, k), k not in roots) for k, own in sets.items())
+
+
 def test_groups_equal_comparing_all_pairs(spark):
     rng, base, long = random.Random(1), prose(150, 1), prose(20_000, 2)
     # Variants on both sides of the threshold, too many for one block, and a chain that drifts away.
@@ -49,7 +63,7 @@ def test_groups_equal_comparing_all_pairs(spark):
     rows = list(zip(rng.sample(range(-50, 10_000), len(texts)), texts))
     found = near_duplicate_groups(documents(spark, rows), STRICT, block_rows=64)
     expected = stated(NEAR_DUPLICATE_GROUPS_SQL, rows)
-    assert in_any_order(found) == expected
+    assert in_any_order(found) == expected == by_all_pairs(rows)
     assert 30 < max(Counter(row[2] for row in expected).values()) < 90
 
 
