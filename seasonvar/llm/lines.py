@@ -8,10 +8,11 @@ The filters are those of Xiao et al., "Efficient Similarity Joins for Near Dupli
 3. Similar lines share a token of their prefixes. These entries are shuffled by token, and the
    filters leave the few suspects that have any partner. No pair leaves its task.
 4. Each suspect is verified against the first suspect of its tokens, which settles floods.
-5. What is left is verified against all earlier suspects.
+5. What is left is verified against ever larger shares of the earlier suspects. A line leaves at its
+   first match, so that lines from one template cost a few pairs each, however many there are.
 
-The work per token is done in NumPy: Spark interprets array functions element by element, which
-took several times as long.
+The work per token is done in NumPy: with a Spark row for every token counted and every prefix
+entry, the same steps took more than twice as long.
 """
 
 from __future__ import annotations
@@ -30,16 +31,20 @@ from seasonvar.llm.groups import with_totals
 from seasonvar.llm.tallies import PACKED, packed, slot_counts, unpacked
 from seasonvar.llm.texts import MIB, ids_and_texts, offsets_of, per_text, slices, spans
 from seasonvar.llm.words import word_hashes
-from seasonvar.operators.joins import lookup_join
+from seasonvar.operators.joins import lookup_join, measured_bytes
 from seasonvar.workspace import pinned
 
 RARITY_SLOT_BITS = 20
 
-# A token is too busy for one task if its slot has so many uses, and so many times the average.
+# A token is too busy for one task if its slot has so many uses, and so many times the average
+# or more than a whole bucket.
 _BUSY_USES = 4096
 _BUSY_RATIO = 64
 _BUCKET_USES = 2**20
 _BLOCK_ROWS = 1024
+# Verification starts with so many of a token's suspects, and each round reaches that much further.
+_FIRST_SEATS = 32
+_GROWTH = 4
 _PAIRS_AT_ONCE = 2**15
 _SLICE_BYTES = MIB // 2
 # From this many tokens on, a line gets a second 64 bits of bitmap.
@@ -215,7 +220,8 @@ def _suspects(signatures: DataFrame, uses: np.ndarray, share: Fraction) -> DataF
     The latter are never gathered by token. The others are, in buckets of about the same size
     whatever the size of the corpus.
     """
-    first_busy = int(_level(max(uses.mean() * _BUSY_RATIO, _BUSY_USES))) + 1 << _HASH_BITS
+    busy_uses = np.clip(uses.mean() * _BUSY_RATIO, _BUSY_USES, _BUCKET_USES)
+    first_busy = int(_level(busy_uses)) + 1 << _HASH_BITS
     partitions = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(int(uses.sum()) // _BUCKET_USES, 4 * partitions)
 
@@ -255,18 +261,22 @@ def _similar(share: Fraction) -> Column:
     return compare("line", "other_line")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
-    """The places of the entries ``a`` whose lines are similar to that of an earlier entry ``b``."""
+def _candidate_pairs(meetings: DataFrame, share: Fraction) -> DataFrame:
+    """The place of each entry ``a`` with that of every earlier entry ``b`` that it may match."""
     earlier = F.expr("(b.id, b.line_no) < (a.id, a.line_no)")
-    pairs = candidates.where(_may_match(share) & earlier).selectExpr(
+    pairs = meetings.where(_may_match(share) & earlier).selectExpr(
         "a.id", "a.line_no", "b.id AS other_id", "b.line_no AS other_line_no"
     )
-    pairs = pinned(pairs.distinct())
+    return pinned(pairs.distinct())
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
+    """The places of the lines that are similar to the other line of one of their pairs."""
     ends = pairs.selectExpr("stack(2, id, line_no, other_id, other_line_no) AS (id, line_no)")
     texts = pinned(lookup_join(texts, ends.distinct(), _PLACE, "left_semi"))
-    other_texts = texts.toDF("other_id", "other_line_no", "other_line")
-    pairs = lookup_join(pairs, other_texts, ["other_id", "other_line_no"])
-    pairs = lookup_join(pairs, texts, _PLACE)
+    other_texts, size = texts.toDF("other_id", "other_line_no", "other_line"), measured_bytes(texts)
+    pairs = lookup_join(pairs, other_texts, ["other_id", "other_line_no"], known_bytes=size)
+    pairs = lookup_join(pairs, texts, _PLACE, known_bytes=size)
     return pinned(pairs.where(_similar(share)).select(*_PLACE).distinct())
 
 
@@ -289,15 +299,25 @@ def _near_repeats(rows: DataFrame, suspects: DataFrame, share: Fraction) -> Data
     texts = pinned(_lines_at(rows, suspects.select("entry.id", "entry.line_no")).distinct())
 
     led = pinned(with_totals(suspects, "key", "entry", first=(F.min, "entry"), n=(F.sum, F.lit(1))))
-    settled = _verified(led.selectExpr("entry AS a", "first AS b"), texts, share)
-
-    # Every open entry meets all blocks of its token, but each block in a task of its own.
-    led = led.withColumn("blocks", F.ceil(F.col("n") / _BLOCK_ROWS))
-    at_place = {name: F.col(f"entry.{name}") for name in _PLACE}
-    still_open = lookup_join(led.where("entry != first"), settled, at_place, "left_anti")
-    probes = still_open.selectExpr("key", "explode(sequence(0, blocks - 1)) AS block", "entry AS a")
-    blocks = led.selectExpr("key", "pmod(xxhash64(entry), blocks) AS block", "entry AS b")
-    return settled.union(_verified(probes.join(blocks, ["key", "block"]), texts, share))
+    still_open = led.where("entry != first").selectExpr("key", "n", "entry AS a", "first AS b")
+    # A seat among the token's suspects, by lot. A line has the same lot for all of its tokens.
+    seat = f"bigint(n * (hash(entry.id, entry.line_no) / {2**32} + 0.5)) AS seat"
+    seated = led.selectExpr("key", "entry AS b", seat, f"seat div {_BLOCK_ROWS} AS block")
+    at_place = {name: F.col(f"a.{name}") for name in _PLACE}
+    settled, meetings, start, stop = texts.select(*_PLACE).limit(0), still_open, 0, _FIRST_SEATS
+    while True:
+        if not (pairs := _candidate_pairs(meetings, share)).isEmpty():
+            matched = _verified(pairs, texts, share)
+            still_open = lookup_join(still_open, matched, at_place, "left_anti")
+            settled = settled.union(matched)
+        still_open = pinned(still_open.where(F.col("n") > start).drop("b"))
+        if still_open.isEmpty():
+            return settled
+        # An open entry meets all seats of the round, but each block of them in a task of its own.
+        blocks = f"sequence({start // _BLOCK_ROWS}, (least(n, {stop}) - 1) div {_BLOCK_ROWS})"
+        probes = still_open.selectExpr("key", f"explode({blocks}) AS block", "a")
+        meetings = probes.join(seated.where(f"seat >= {start} AND seat < {stop}"), ["key", "block"])
+        start, stop = stop, stop * _GROWTH
 
 
 def remove_repeated_lines(
@@ -313,8 +333,9 @@ def remove_repeated_lines(
     their Jaccard similarity with those of an earlier line, by id and line number, is ``threshold``
     or more, whether or not that line stays. Blank lines stay. A null text is one empty line. A row
     with a null id is left as it is and takes no part. Rows that share an id are one document: a
-    line number goes from all of them or from none. Ids are whole numbers. Rarity is counted in
-    ``2**slot_bits`` slots, of which a larger vocabulary wants more.
+    line number goes from all of them or from none. Ids are whole numbers. A text has to fit in a
+    task, and is never cut. Rarity is counted in ``2**slot_bits`` slots, of which a larger
+    vocabulary wants more.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -27,6 +28,19 @@ def corpus() -> list[tuple[int, str]]:
     return [(key, "\n".join(own[start::120])) for start, key in enumerate(ids)] + [(999, None)]
 
 
+def by_all_pairs(rows) -> list[tuple]:
+    earlier, cleaned = [], []
+    for key, text in sorted(rows):
+        given, kept = (text or "").split("\n"), []
+        for line in given:
+            own = set("".join(map(str.lower, line)).encode().split())
+            if not own or all(5 * len(own & other) < 4 * len(own | other) for other in earlier):
+                kept.append(line)
+            earlier.append(own)
+        cleaned.append((key, "\n".join(kept), len(given), len(given) - len(kept)))
+    return in_any_order(cleaned)
+
+
 @pytest.mark.parametrize(
     "bits, block_rows, busy_uses, broadcasts",
     [(16, 1024, 4096, "10MB"), (4, 8, 4096, "-1"), (16, 8, 16, "10MB")],
@@ -40,7 +54,24 @@ def test_lines_removed_equal_comparing_all_pairs(
     monkeypatch.setattr(lines, "_PAIRS_AT_ONCE", block_rows)
     rows = corpus()
     cleaned = remove_repeated_lines(documents(spark, rows), slot_bits=bits)
-    assert in_any_order(cleaned) == stated(REPEATED_LINES_SQL, rows)
+    assert in_any_order(cleaned) == stated(REPEATED_LINES_SQL, rows) == by_all_pairs(rows)
+
+
+def test_lines_from_one_template_cost_a_few_pairs_each(spark, monkeypatch):
+    candidates, pairs, rng = lines._candidate_pairs, Counter(), random.Random(1)
+
+    def counting(*arguments):
+        found = candidates(*arguments)
+        pairs[count] += found.count()
+        return found
+
+    monkeypatch.setattr(lines, "_candidate_pairs", counting)
+    for count in 4000, 1000:
+        fields = [[f"{name}{rng.randrange(10)}" for name in "abcde"] for _ in range(count)]
+        rows = list(enumerate(" ".join([prose(20, 1), *own]) for own in fields))
+        cleaned = remove_repeated_lines(documents(spark, rows), slot_bits=12)
+    assert pairs[4000] <= 6 * pairs[1000]
+    assert in_any_order(cleaned) == by_all_pairs(rows)
 
 
 def test_lines_worked_out_by_hand(spark):
