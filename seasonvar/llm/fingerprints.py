@@ -26,7 +26,8 @@ PROBES_AT_ONCE = 2**20
 _BLOCKS = 4
 _BLOCK_BITS = 16
 _HEAVIEST_WORD = 12
-_WORDS_AT_ONCE = 16_384
+# The running sums of so many words fit in a core's own cache.
+_WORDS_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 2**15
 _SIZE_RATIO = 1.25
 _STRIDES_PER_WINDOW = 5
@@ -62,12 +63,13 @@ def simhashes(words: Words, windows: Sequence[tuple[int, np.ndarray]]) -> list[n
     totals = offsets_of(weights[words.codes])
     longest = max((size for size, _ in windows), default=0)
     prints = [np.empty(len(starts), np.uint64) for _, starts in windows]
-    for first in range(0, len(words.codes), _WORDS_AT_ONCE):
-        codes = words.codes[first : first + _WORDS_AT_ONCE + longest]
+    step = max(_WORDS_AT_ONCE, longest)
+    for first in range(0, len(words.codes), step):
+        codes = words.codes[first : first + step + longest]
         sums = np.zeros((len(codes) + 1, votes.shape[1]), np.uint64)
         np.cumsum(votes.take(codes, axis=0), axis=0, out=sums[1:])
         for (size, starts), out in zip(windows, prints):
-            here = slice(*np.searchsorted(starts, [first, first + _WORDS_AT_ONCE]))
+            here = slice(*np.searchsorted(starts, [first, first + step]))
             at = starts[here]
             ayes = sums.take(at - first + size, axis=0) - sums.take(at - first, axis=0)
             halves = ((totals[at + size] - totals[at]) // 2).astype(np.uint16)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -56,7 +57,10 @@ class Words(NamedTuple):
         for word in _objects(self.vocabulary):
             parts += parts_of(word)
             offsets.append(len(parts))
-        inner = _encoded(pa.array(parts, pa.string()), np.array(offsets))
+        return self.replaced(_encoded(pa.array(parts, pa.string()), np.array(offsets)))
+
+    def replaced(self, inner: Words) -> Words:
+        """Replace vocabulary entry ``i`` with the words of text ``i`` of ``inner``."""
         sizes = inner.counts[self.codes]
         codes = inner.codes[spans(inner.offsets[self.codes], sizes)]
         return Words(inner.vocabulary, codes, offsets_of(sizes)[self.offsets])
@@ -130,7 +134,18 @@ def _plain_parts(word: str) -> list[str]:
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, case-folded, so that case and punctuation play no role."""
-    return spaced_words(texts).split(_plain_parts)
+    words = spaced_words(texts)
+    trimmed = pc.ascii_trim(words.vocabulary, string.punctuation)
+    # Words of Latin-1 letters are folded all at once, and only the others one by one.
+    latin = pc.match_substring_regex(trimmed, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$").to_numpy(zero_copy_only=False)
+    folded = pc.replace_substring(pc.utf8_lower(trimmed.filter(latin)), "ß", "ss")
+    others = [_plain_parts(word) for word in _objects(trimmed.filter(~latin))]
+    parts = pa.concat_arrays([folded, pa.array(chain.from_iterable(others), pa.string())])
+    sizes = np.append(np.ones(len(folded), int), np.fromiter(map(len, others), int))
+    places = np.where(latin, np.cumsum(latin), len(folded) + np.cumsum(~latin)) - 1
+    return words._replace(codes=places.take(words.codes)).replaced(
+        _encoded(parts, offsets_of(sizes))
+    )
 
 
 def _matches(chunk: str) -> list[str]:

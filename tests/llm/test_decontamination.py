@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from seasonvar.llm import fingerprints
 from seasonvar.llm.decontamination import (
@@ -18,7 +19,7 @@ from seasonvar.llm.decontamination import (
 )
 from seasonvar.llm.fingerprints import HammingIndex, hamming_join, simhashes, window_shape
 from seasonvar.llm.words import plain_words
-from tests.llm.corpora import CLASHING, documents, edited, in_any_order, prose
+from tests.llm.corpora import CLASHING, awkward_texts, documents, edited, in_any_order, prose
 
 
 def benchmark(spark, rows):
@@ -89,6 +90,14 @@ def test_fingerprints_alone_find_copies_in_one_scan_of_the_corpus(spark, broadca
     assert scanned.value == len(rows)
 
 
+def test_words_are_the_case_folded_runs_of_letters_and_digits():
+    texts = [*awkward_texts(), " ".join(f"({chr(code)}A." for code in range(33, 0x250))]
+    words = plain_words(pa.array(texts))
+    expected = [regex.findall(r"[\p{L}\p{M}\p{N}]+", text.casefold()) for text in texts]
+    assert words.per_text(words.vocabulary.take(words.codes)).to_pylist() == expected
+    assert plain_words(pa.array([""])).counts.tolist() == [0]
+
+
 def test_fingerprints_are_the_weighted_votes_of_their_words():
     words = plain_words(pa.array([prose(40_000, 1)]))
     starts = np.array([0, 7, 16_380, 16_384, 39_970])
