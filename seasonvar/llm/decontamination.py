@@ -168,11 +168,12 @@ def _best_window(
         region = _spelled(words, first + left, min(first + tried + length, end))
         if (wanted & _weighted_shingles(region, size)).total() < search.threshold * wanted.total():
             continue
-        for start in starts:
-            window = region[max(start, 0) - left : start + length - left]
-            if window == passage:
-                return max(start, 0), 1.0
-            own = _weighted_shingles(window, size)
+        windows = [slice(max(start, 0) - left, start + length - left) for start in starts]
+        for window in windows:
+            if region[window] == passage:
+                return window.start + left, 1.0
+        for start, window in zip(starts, windows):
+            own = _weighted_shingles(region[window], size)
             common = (own & wanted).total()
             similarity = common / (own.total() + wanted.total() - common)
             if similarity > best[1]:

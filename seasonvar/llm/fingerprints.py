@@ -31,6 +31,8 @@ _WORDS_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 2**15
 _SIZE_RATIO = 1.25
 _STRIDES_PER_WINDOW = 5
+# The bits of each byte, as eight 16-bit counters.
+_BYTE_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(-1, 8).astype(np.uint16)
 _BUCKET = ["shape", "block", "leading"]
 
 
@@ -58,22 +60,28 @@ def simhashes(words: Words, windows: Sequence[tuple[int, np.ndarray]]) -> list[n
     difference of two running sums, which hold four 16-bit counters to a machine word.
     """
     weights = np.minimum(pc.utf8_length(words.vocabulary).to_numpy(), _HEAVIEST_WORD)
-    bits = np.unpackbits(words.hashes().view(np.uint8)).reshape(-1, 64)
-    votes = (bits * weights.astype(np.uint16)[:, None]).view(np.uint64)
-    totals = offsets_of(weights[words.codes])
+    votes = _BYTE_COUNTERS.take(words.hashes().view(np.uint8), axis=0).reshape(-1, 64)
+    votes *= weights.astype(np.uint16)[:, None]
+    votes, totals = votes.view(np.uint64), offsets_of(weights.take(words.codes))
     longest = max((size for size, _ in windows), default=0)
-    prints = [np.empty(len(starts), np.uint64) for _, starts in windows]
     step = max(_WORDS_AT_ONCE, longest)
-    for first in range(0, len(words.codes), step):
+    firsts = np.arange(0, len(words.codes) + step, step)
+    prints = [np.empty(len(starts), np.uint64) for _, starts in windows]
+    cuts = [np.searchsorted(starts, firsts).tolist() for _, starts in windows]
+    halves = [
+        ((totals[size:].take(starts) - totals.take(starts)) >> 1).astype(np.uint16)[:, None]
+        for size, starts in windows
+    ]
+    sums = np.zeros((step + longest + 1, votes.shape[1]), np.uint64)
+    for run, first in enumerate(firsts[:-1].tolist()):
         codes = words.codes[first : first + step + longest]
-        sums = np.zeros((len(codes) + 1, votes.shape[1]), np.uint64)
-        np.cumsum(votes.take(codes, axis=0), axis=0, out=sums[1:])
-        for (size, starts), out in zip(windows, prints):
-            here = slice(*np.searchsorted(starts, [first, first + step]))
-            at = starts[here]
-            ayes = sums.take(at - first + size, axis=0) - sums.take(at - first, axis=0)
-            halves = ((totals[at + size] - totals[at]) // 2).astype(np.uint16)
-            out[here] = np.packbits(ayes.view(np.uint16) > halves[:, None]).view(np.uint64)
+        np.cumsum(votes.take(codes, axis=0), axis=0, out=sums[1 : len(codes) + 1])
+        for (size, starts), cut, half, out in zip(windows, cuts, halves, prints):
+            here = slice(cut[run], cut[run + 1])
+            at = starts[here] - first
+            ayes = sums[size:].take(at, axis=0)
+            ayes -= sums.take(at, axis=0)
+            out[here] = np.packbits(ayes.view(np.uint16) > half[here]).view(np.uint64)
     return prints
 
 
@@ -102,13 +110,17 @@ class HammingIndex:
         pairs = set()
         for block, (offsets, entries) in self._tables.items():
             values = probes.view(np.uint16)[block::_BLOCKS].astype(np.intp)
-            starts = offsets[values]
-            sizes = offsets[values + 1] - starts
-            hits = np.flatnonzero(sizes)
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes[hits]) // _PAIRS_AT_ONCE)) + 1
-            for hit in np.split(hits, cuts):
-                probe, entry = np.repeat(hit, sizes[hit]), entries[spans(starts[hit], sizes[hit])]
-                close = np.bitwise_count(probes[probe] ^ self._prints[entry]) <= self._radius
+            counts = np.diff(offsets)
+            hits = np.flatnonzero((counts > 0).take(values))
+            values = values.take(hits)
+            sizes = counts.take(values)
+            ends = np.cumsum(sizes)
+            cuts = np.searchsorted(ends, np.arange(0, sizes.sum(), _PAIRS_AT_ONCE))
+            for some in map(slice, cuts, [*cuts[1:], None]):
+                probe = np.repeat(hits[some], sizes[some])
+                entry = entries.take(spans(offsets.take(values[some]), sizes[some]))
+                distances = np.bitwise_count(probes.take(probe) ^ self._prints.take(entry))
+                close = np.flatnonzero(distances <= self._radius)
                 pairs.update(zip(probe[close].tolist(), entry[close].tolist()))
         return pairs
 
