@@ -52,19 +52,26 @@ class ClusterModel:
     def _all_centres(self) -> Column:
         return F.from_json(F.lit(json.dumps(self.centres)), "array<array<double>>")
 
-    def _squared_distance_to(self, centre: Column) -> Column:
-        position = F.array(*map(quoted, self.features))
-        gaps = F.zip_with(position, centre, lambda a, b: a - b)
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    def _squared_distances(self) -> Column:
+        """One per centre, written out: Spark generates code for sums but interprets lambdas."""
+
+        def to(centre: Centre) -> str:
+            axes = zip(map(quoted, self.features), centre)
+            return " + ".join(f"pow({name} - double('{value}'), 2)" for name, value in axes)
+
+        return F.expr(f"array({', '.join(map(to, self.centres))})").cast("array<double>")
 
     def assign(self, points: DataFrame, label: str = "prediction") -> DataFrame:
-        """Add the label of each row's nearest centre. Of centres equally near, the first wins."""
-        to_all = F.transform(self._all_centres(), self._squared_distance_to)
-        is_nearest = F.transform("_squared", lambda squared: squared <= F.col("_least") + NOISE)
+        """Add the label of each row's nearest centre. Of centres equally near, the first wins.
+
+        A row with a null feature gets -1, and so does every row if there are no centres.
+        """
+        cases = [f"WHEN _squared[{at}] <= _least THEN {at}" for at in range(len(self.centres))]
+        nearest = f"CASE {' '.join(cases)} ELSE -1 END" if cases else "-1"
         return (
-            points.withColumn("_squared", to_all)
-            .withColumn("_least", F.array_min("_squared"))
-            .withColumn(label, (F.array_position(is_nearest, True) - 1).cast("int"))
+            points.withColumn("_squared", self._squared_distances())
+            .withColumn("_least", F.array_min("_squared") + NOISE)
+            .withColumn(label, F.expr(nearest))
             .drop("_squared", "_least")
         )
 
@@ -74,7 +81,7 @@ class ClusterModel:
 
     def squared_distance(self) -> Column:
         """Each row's squared distance to the centre that its ``prediction`` names."""
-        return self._squared_distance_to(self.centre())
+        return F.get(self._squared_distances(), "prediction")
 
     def cost(self, points: DataFrame) -> float:
         """The sum of the points' squared distances to their nearest centres."""

@@ -16,7 +16,7 @@ from seasonvar.operators.diagnostics import standardized
 from seasonvar.operators.lloyd import continue_fit, evenly_spaced_start, refine
 from seasonvar.operators.statistics import DEVIATIONS
 from seasonvar.plans import clusters, core, steps, streams
-from tests.helpers import assert_same_rows, query, year_profiles
+from tests.helpers import assert_same_rows, physical_plan, query, year_profiles
 from tests.kmeans import (
     assert_good_clusters,
     best_cost,
@@ -288,3 +288,17 @@ def test_no_points_give_no_rows(spark, empty_folder, analysis):
 def test_no_points_stop_the_jobs_that_must_leave_a_result(spark, empty_folder, analysis):
     with pytest.raises(NothingToCluster, match="at least two years"):
         analysis(spark, empty_folder)
+
+
+@pytest.mark.parametrize("dimensions", [3, 36])
+def test_labels_are_assigned_in_generated_code(spark, configure, dimensions):
+    configure("spark.sql.codegen.fallback", "false")
+    rng, names = np.random.default_rng(5), [f"axis.{at}" for at in range(dimensions)]
+    centres, points = rng.normal(size=(10, dimensions)), rng.normal(size=(200, dimensions))
+    centres[7], centres[0, 0] = centres[2], -1e-7
+    rows = [*points.tolist(), [None] * dimensions]
+    frame = spark.createDataFrame(rows, ", ".join(f"`{name}` double" for name in names))
+    labelled = ClusterModel(tuple(names), tuple(map(tuple, centres))).assign(frame)
+    assert labels(labelled.collect()).tolist() == [*nearest(points, centres), -1]
+    assert all("*(1)" in step for step in physical_plan(labelled).splitlines())
+    assert set(labels(ClusterModel(tuple(names), ()).assign(frame).collect())) == {-1}
