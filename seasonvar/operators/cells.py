@@ -8,20 +8,24 @@ that points are joined to, so the number of cells follows the number of points.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonvar.operators.joins import lookup_join, measured_bytes
+from seasonvar.operators.joins import BROADCAST_BYTES, lookup_join, measured_bytes
 from seasonvar.workspace import pinned
 
 CELL = ["pool", "cell"]
 _QUANTILES = 1024
-_SHARES = ", ".join(f"{step / _QUANTILES}D" for step in range(1, _QUANTILES))
+# As one text, which Spark parses and analyses much faster than a thousand numbers.
+_SHARES = ",".join(str(step / _QUANTILES) for step in range(1, _QUANTILES))
+# A table of cuts has at most one row, of four words, and one cut per point.
+_CUT_BYTES_PER_POINT = 40
 
 
 def _cuts(points: DataFrame, axis: int, axes_left: int, points_per_cell: int) -> DataFrame:
+    shares = f"CAST(split('{_SHARES}', ',') AS array<double>)"
     spread = points.groupBy(*CELL).agg(
-        F.expr(f"percentile_approx(position[{axis}], array({_SHARES})) AS quantiles"),
+        F.expr(f"percentile_approx(position[{axis}], {shares}) AS quantiles"),
         F.expr(f"round(pow(count(*) / {points_per_cell}, 1 / {axes_left})) AS parts"),
     )
     parts = f"int(least(greatest(parts, 1), {_QUANTILES}))"
@@ -29,33 +33,38 @@ def _cuts(points: DataFrame, axis: int, axes_left: int, points_per_cell: int) ->
     return pinned(spread.selectExpr(*CELL, f"array_distinct(array_compact({cuts})) AS cuts"))
 
 
-def _part(value: Column) -> Column:
-    return F.size(F.filter("cuts", lambda cut: cut <= value))
+def _subcell(value: str) -> str:
+    return f"cell * {_QUANTILES} + size(filter(cuts, cut -> cut <= {value}))"
 
 
-def _descend(points: DataFrame, cuts: DataFrame, size: int, axis: int, radius: Column) -> DataFrame:
-    value = F.col("position")[axis]
-    parts = F.sequence(_part(value - radius), _part(value + radius))
-    within = lookup_join(points, cuts, CELL, known_bytes=size).withColumn("part", F.explode(parts))
-    cell = F.col("cell") * _QUANTILES + F.col("part")
-    return within.withColumn("cell", cell).drop("part", "cuts")
+def _descend(points: DataFrame, cuts: DataFrame, size: int, subcell: str) -> DataFrame:
+    within = lookup_join(points, cuts, CELL, known_bytes=size)
+    return within.withColumn("cell", F.expr(subcell)).drop("cuts")
 
 
 class Cells:
-    """The cells of some pinned points. ``points`` is those points, each with its ``cell``."""
+    """The cells of ``count`` pinned points. ``points`` is those points, each with its ``cell``.
 
-    def __init__(self, points: DataFrame, dimensions: int, points_per_cell: int) -> None:
+    Cuts are measured only if the count does not prove them small. Joining points to broadcast cuts
+    again costs less than storing them, so they are pinned anew only after a shuffle.
+    """
+
+    def __init__(self, points: DataFrame, count: int, dimensions: int, per_cell: int) -> None:
         self.points, self._cuts = points.withColumn("cell", F.lit(0).cast("long")), []
+        bound, limit = count * _CUT_BYTES_PER_POINT, BROADCAST_BYTES["auto"]
         for axis in range(dimensions):
-            cuts = _cuts(self.points, axis, dimensions - axis, points_per_cell)
-            self._cuts.append((cuts, measured_bytes(cuts)))
-            self.points = pinned(_descend(self.points, *self._cuts[axis], axis, F.lit(0.0)))
+            cuts = _cuts(self.points, axis, dimensions - axis, per_cell)
+            size = bound if bound <= limit else measured_bytes(cuts)
+            self._cuts.append((cuts, size))
+            placed = _descend(self.points, cuts, size, _subcell(f"position[{axis}]"))
+            self.points = placed if size <= limit else pinned(placed)
 
     def within_reach(self, points: DataFrame) -> DataFrame:
         """A row per point and ``cell`` that it comes within its ``radius`` of, along every axis."""
         points = points.withColumn("cell", F.lit(0).cast("long"))
         for axis, cuts in enumerate(self._cuts):
-            points = _descend(points, *cuts, axis, F.col("radius"))
+            first, last = (_subcell(f"position[{axis}] {sign} radius") for sign in "-+")
+            points = _descend(points, *cuts, f"explode(sequence({first}, {last}))")
         return points
 
 

@@ -120,22 +120,24 @@ def _nearest(links: DataFrame, k: int, *origin: str) -> DataFrame:
 
 
 def _once_per_crowd(
-    points: DataFrame, k: int, search: Callable[[DataFrame], DataFrame]
+    points: DataFrame, k: int, search: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:
     """Search among at most ``k + 1`` points per position, and let the others share an answer.
 
     Ties go to the first name, so the later members of a crowd at one position are nobody's
-    neighbour, and they all have the neighbours of the last member that takes part.
+    neighbour, and they all have the neighbours of the last member that takes part. ``search`` is
+    given the points that do, and their number.
     """
     columns = ["pool", "entity", "place", "neighbour", "distance"]
     points = pinned(points)
     seat = F.row_number().over(Window.partitionBy("pool", "position").orderBy("entity"))
     seated = pinned(points.withColumn("seat", seat).where(F.col("seat") <= k + 1))
-    answers = search(seated.drop("seat")).select(*columns)
-    last_seats = seated.where(F.col("seat") == k + 1).drop("seat")
-    if last_seats.isEmpty():
+    count, crowds = seated.selectExpr("count(*)", f"count_if(seat = {k + 1})").first()
+    answers = search(seated.drop("seat"), count).select(*columns)
+    if not crowds:
         return answers
 
+    last_seats = seated.where(F.col("seat") == k + 1).drop("seat")
     answers, as_stand_in = pinned(answers), {"entity": "stand_in"}
     crowded = lookup_join(points, last_seats.withColumnsRenamed(as_stand_in), ["pool", "position"])
     unseated = crowded.where(F.col("entity") > F.col("stand_in")).drop("position")
@@ -156,8 +158,8 @@ def nearest_neighbours(
     then by ``neighbour`` name. A pool with ``k`` points or fewer gives all the others.
     """
 
-    def search(seated: DataFrame) -> DataFrame:
-        cells = Cells(seated, dimensions, points_per_cell)
+    def search(seated: DataFrame, count: int) -> DataFrame:
+        cells = Cells(seated, count, dimensions, points_per_cell)
         blocks = pinned(_flat(packed(cells.points, "entity", POINTS_PER_BLOCK, "position")))
         visits = cells.within_reach(_with_radii(blocks, k, dimensions, metric.tie))
         visits = _flat(packed(visits, "entity", POINTS_PER_BLOCK, "position", "radius"))
@@ -281,10 +283,10 @@ def approximate_neighbours(
                 groups = groups.union(_views(bounded, sample, points_per_cell, rng))
             before = reached
 
-    def search(seated: DataFrame) -> DataFrame:
+    def search(seated: DataFrame, count: int) -> DataFrame:
         seated = pinned(seated.withColumn("id", F.monotonically_increasing_id()))
         links = seated.selectExpr("id", "id AS neighbour", "0D AS distance", "0 AS place").limit(0)
-        if (count := seated.count()) > 1:
+        if count > 1:
             links = descend(seated.select("id", "position"), count, links)
         names = seated.select("id", "pool", "entity")
         others = seated.selectExpr("id AS other", "entity AS neighbour")
