@@ -214,7 +214,7 @@ def encode_documents(
     """Per row: its id, ``token_ids``, ``n_tokens`` and whether the ids decode to the text again.
 
     A null text is empty and has no ids. Rows are encoded where they lie, each on its own, so null
-    and repeated ids pass through.
+    and repeated ids pass through. A text has to fit in a task, and is never cut.
     """
     rows = docs.select(column(id_col), text_of(text_col))
     added = StructType.fromDDL("token_ids array<int>, n_tokens long, lossless boolean")

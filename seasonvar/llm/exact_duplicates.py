@@ -95,7 +95,8 @@ def exact_duplicate_groups(
 
     Texts are equal if they are so without ASCII white space; null, empty and blank texts form one
     group. Of equal texts the one with most code points stays, then the least id, a null id last.
-    Repeated rows all count in ``group_size`` and get the same answer. No text is shuffled.
+    Repeated rows all count in ``group_size`` and get the same answer. No text is shuffled; each
+    has to fit in a task, and is never cut.
     """
     return _with_winners(docs, _keys(id_col, text_col), counters).select(
         F.col("rank.id").alias(id_col),

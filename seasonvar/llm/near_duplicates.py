@@ -181,7 +181,8 @@ def near_duplicate_groups(
     than a shingle has one shingle. ``component_id`` is the least id that links lead to, and that
     document is ``kept``. Null, empty and blank texts have no shingles and are linked with nothing.
     A row with a null id is linked with nothing and kept. Rows that share an id are one document,
-    linked wherever any of them is. Ids are whole numbers.
+    linked wherever any of them is. Ids are whole numbers. A text has to fit in a task, and is
+    never cut.
     """
     rows = ids_and_texts(docs, id_col, text_col)
     sketch = per_text(method.sketch, "n_shingles long, digest binary, signature binary")

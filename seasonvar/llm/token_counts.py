@@ -125,7 +125,8 @@ def count_tokens(
     ``tokenizer_path`` is the local ``.json`` file of a byte-level tokenizer. Counts are those of
     the ``tokenizers`` library with nothing added, cut or padded; the string of a special token is
     one token. Null and empty texts have none. Rows with the same id and text are reported once,
-    and rows that share only an id, even a null one, are counted apart. Ids are whole numbers.
+    and rows that share only an id, even a null one, are counted apart. Ids are whole numbers. A
+    text has to fit in a task, and is never cut.
     """
     definition, added = _read_tokenizer(tokenizer_path)
     rows = ids_and_texts(docs, id_col, text_col)

@@ -167,3 +167,12 @@ def test_held_out_quality(spark, sample_folder):
     assert np.mean([row.predicted == row.toxic for row in rows]) >= 0.93
     assert np.mean([(row.score - row.toxic) ** 2 for row in rows]) <= 0.06
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.6
+
+
+def test_the_lexicon_keeps_every_passing_term_however_many(spark):
+    made_up = sorted(set(words(60_000, 3)))
+    rows = [(key, " ".join([*made_up, str(key)]) if key < 3 else str(key)) for key in range(6)]
+    known = labels(spark, [(key, int(key < 3)) for key in range(6)])
+    lexicon = fit_toxicity_model(documents(spark, rows), known, ToxicityTraining(trees=1)).lexicon
+    weighted = lexicon.terms.filter(lexicon.weights[-1, :-1] > 0)
+    assert len(made_up) > 50_000 and set(made_up) <= set(weighted.to_pylist())
