@@ -1,107 +1,139 @@
 """A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a window.
 
-Windows are columns of byte values, filled up with ``PAD``. Both directions advance together, as
-one axis of every array. Gates use ``(1 + tanh x) / 2``, which is the logistic function of ``2x``.
+Windows are columns of byte values, filled up with ``PAD``. Both directions advance together. Each
+unit is a row across all windows, and a byte's embedding lies between the state and the state after
+its reset, so that a step is two long matrix products over adjacent rows.
+
+Gates are hard sigmoids, ``(1 + x) / 2`` kept within 0 and 1, and new states are squashed by the
+softsign ``x / (1 + |x|)``. A byte takes six activations per unit, and on processors with narrow
+vector registers ``tanh`` alone would cost as much as all the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 PAD = 256
 _SYMBOLS = 257
-_RESET, _UPDATE, _NEW = range(3)
-# Shuts the update gate at padding, so that the state passes through it unchanged.
-_SHUT = -30.0
+_GATE_SLOPE = 0.5
+# What each symbol adds to the gates. Padding shuts them, so that the state passes it unchanged.
+_GATE_OFFSETS = np.tile(np.append(np.full(PAD, 0.5), -1e6), 2).astype(np.float32)
 # Adam's decay rates and guard (Kingma and Ba, 2015), and the largest norm of a gradient.
 _DECAY, _SQUARE_DECAY, _GUARD, _CLIP = 0.9, 0.99, 1e-8, 1.0
 
 
+class _Step(NamedTuple):
+    """The values of one step, each by direction, row and window."""
+
+    embedded: np.ndarray
+    gates: np.ndarray
+    new: np.ndarray
+    state: np.ndarray
+
+
 class Network(NamedTuple):
     """The weights; gradients have the same form."""
 
-    inputs: np.ndarray  # gate, direction and symbol, unit
-    recurrent: np.ndarray  # gate, direction, unit, unit
+    embedding: np.ndarray  # feature, direction and symbol
+    gating: np.ndarray  # direction, reset and then update gate, state and then embedding
+    proposing: np.ndarray  # direction, unit, embedding and then reset state
     output: np.ndarray  # direction, label, unit
     bias: np.ndarray  # label, 1
 
     @classmethod
-    def untrained(cls, labels: int, units: int, rng: np.random.Generator) -> Network:
-        inputs = rng.normal(0, 0.3, (3, 2 * _SYMBOLS, units))
-        inputs[_UPDATE, [PAD, _SYMBOLS + PAD]] = _SHUT
-        recurrent = rng.normal(0, 0.5 / units**0.5, (3, 2, units, units))
+    def untrained(cls, labels: int, units: int, features: int, rng: np.random.Generator) -> Network:
+        inputs = units + features
+        embedding = rng.normal(0, 1, (features, 2 * _SYMBOLS))
+        gating = rng.normal(0, 0.5 / inputs**0.5, (2, 2 * units, inputs))
+        proposing = rng.normal(0, 0.5 / inputs**0.5, (2, units, inputs))
         output = rng.normal(0, 0.1, (2, labels, units))
-        weights = (inputs, recurrent, output, np.zeros((labels, 1)))
+        weights = (embedding, gating, proposing, output, np.zeros((labels, 1)))
         return cls(*[array.astype(np.float32) for array in weights])
 
-    def _run(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """The states before the first step and after each one."""
-        units = self.inputs.shape[-1]
-        states = np.zeros((len(symbols) + 1, *symbols.shape[1:], units), self.inputs.dtype)
-        for step, now in enumerate(symbols):
-            gates, carried = self.inputs.take(now, axis=1), states[step] @ self.recurrent
-            opened, new = gates[:_NEW], gates[_NEW]
-            opened += carried[:_NEW]
-            np.tanh(opened, out=opened)
-            opened += 1
-            opened *= 0.5
-            new += gates[_RESET] * carried[_NEW]
-            np.tanh(new, out=new)
-            state = np.subtract(new, states[step], out=states[step + 1])
-            state *= gates[_UPDATE]
-            state += states[step]
-            if trace is not None:
-                trace.append((gates, carried[_NEW]))
-        return states
-
-    def _labelled(self, states: np.ndarray) -> np.ndarray:
-        both = self.output @ states[1:].swapaxes(2, 3)
-        logits = both[:, 0] + both[::-1, 1] + self.bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def _steps(self, symbols: np.ndarray) -> Iterator[_Step]:
+        """Each step writes over the one before, which keeps all in the core's own cache."""
+        units, width = self.output.shape[-1], symbols.shape[1]
+        table = np.vstack([_GATE_OFFSETS, self.embedding])
+        gating = np.insert(self.gating * _GATE_SLOPE, units, 1, axis=2)
+        rows = np.zeros((2 * units + len(table), width), table.dtype)
+        state, given, spare = rows[:units], rows[units:-units], rows[-units:]
+        gates, new = np.empty((2 * units, width), table.dtype), np.empty_like(state)
+        reset, update = gates[:units], gates[units:]
+        step = _Step(*map(_by_direction, (given[1:], gates, new, state)))
+        to_gates, to_new = _by_direction(rows[:-units]), _by_direction(rows[units + 1 :])
+        # NumPy compares with an array in vector registers, but with a number one by one.
+        zeros, ones = np.zeros_like(state), np.ones_like(state)
+        for now in symbols:
+            table.take(now, axis=1, out=given, mode="clip")
+            np.matmul(gating, to_gates, out=step.gates)
+            for gate in update, reset:
+                np.minimum(np.maximum(gate, zeros, out=gate), ones, out=gate)
+            np.multiply(reset, state, out=spare)
+            np.matmul(self.proposing, to_new, out=step.new)
+            new /= np.add(np.abs(new, out=spare), ones, out=spare)
+            state += np.multiply(np.subtract(new, state, out=spare), update, out=spare)
+            yield step
+
+    def _labelled(self, steps: Iterable[_Step], length: int, windows: int) -> np.ndarray:
+        logits = np.tile(self.bias, (length, 1, windows))
+        for position, step in enumerate(steps):
+            both = self.output @ step.state
+            logits[position] += both[0]
+            logits[-1 - position] += both[1]
+        logits -= logits.max(axis=1, keepdims=True)
+        odds = np.exp(logits, out=logits)
+        odds /= odds.sum(axis=1, keepdims=True)
+        return odds
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The probabilities by position, label and window."""
-        return self._labelled(self._run(_both_directions(windows)))
+        return self._labelled(self._steps(_both_directions(windows)), *windows.shape)
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> Network:
         """Of the mean cross-entropy over all bytes, by backpropagation through time."""
-        symbols, trace = _both_directions(windows), []
-        states = self._run(symbols, trace)
-        errors = self._labelled(states)
+        symbols, units = _both_directions(windows), self.output.shape[-1]
+        steps = [_Step(*[array.copy() for array in step]) for step in self._steps(symbols)]
+        states = np.stack([np.zeros_like(steps[0].state), *[step.state for step in steps]])
+        errors = self._labelled(steps, *windows.shape)
         errors[:, labels, np.arange(len(labels))] -= 1
         errors *= ((windows != PAD) / (windows != PAD).sum())[:, None]
         by_direction = np.stack([errors, errors[::-1]], axis=1)
-        from_output = by_direction.swapaxes(2, 3) @ self.output
-
-        d_gates = np.empty((len(symbols), 3, *states.shape[1:]), states.dtype)
-        d_recurrent, d_state = np.zeros_like(self.recurrent), np.zeros_like(states[0])
-        backwards = self.recurrent.swapaxes(2, 3)
-        for step in reversed(range(len(symbols))):
-            ((reset, update, new), carried), before = trace[step], states[step]
-            d_state += from_output[step]
-            d_new = d_state * update * (1 - new * new)
-            d_reset = d_new * carried * 2 * reset * (1 - reset)
-            d_update = d_state * (new - before) * 2 * update * (1 - update)
-            d_gates[step] = d_reset, d_update, d_new
-            d_carried = np.stack([d_reset, d_update, d_new * reset])
-            d_recurrent += before.swapaxes(1, 2) @ d_carried
-            d_state = d_state * (1 - update) + (d_carried @ backwards).sum(axis=0)
-
-        order = np.argsort(symbols, axis=None, kind="stable")
-        seen, firsts = np.unique(symbols.ravel()[order], return_index=True)
-        flat = d_gates.swapaxes(0, 1).reshape(3, symbols.size, -1)
-        d_inputs = np.zeros_like(self.inputs)
-        d_inputs[:, seen] = np.add.reduceat(flat.take(order, axis=1), firsts, axis=1)
-        d_output = (by_direction @ states[1:]).sum(axis=0)
-        return Network(d_inputs, d_recurrent, d_output, errors.sum(axis=(0, 2))[:, None])
+        from_output = self.output.mT @ by_direction
+
+        d_gating, d_proposing = np.zeros_like(self.gating), np.zeros_like(self.proposing)
+        d_embedded = np.empty((len(steps), *steps[0].embedded.shape), states.dtype)
+        d_state = np.zeros_like(states[0])
+        for at in reversed(range(len(steps))):
+            (embedded, gates, new, _), before = steps[at], states[at]
+            reset, update = gates[:, :units], gates[:, units:]
+            d_state += from_output[at]
+            d_new = d_state * update * np.square(1 - np.abs(new))
+            from_new = self.proposing.mT @ d_new
+            d_gates = np.hstack([from_new[:, -units:] * before, d_state * (new - before)])
+            d_gates = d_gates * _GATE_SLOPE * ((gates > 0) & (gates < 1))
+            from_gates = self.gating.mT @ d_gates
+            d_proposing += d_new @ np.hstack([embedded, reset * before]).mT
+            d_gating += d_gates @ np.hstack([before, embedded]).mT
+            d_embedded[at] = from_gates[:, units:] + from_new[:, :-units]
+            d_state = d_state * (1 - update) + from_new[:, -units:] * reset + from_gates[:, :units]
+
+        d_embedding = np.zeros_like(self.embedding)
+        for total, parts in zip(d_embedding, np.moveaxis(d_embedded, 2, 0)):
+            np.add.at(total, symbols.ravel(), parts.ravel())
+        d_output = (by_direction @ states[1:].mT).sum(axis=0)
+        d_bias = errors.sum(axis=(0, 2))[:, None]
+        return Network(d_embedding, d_gating, d_proposing, d_output, d_bias)
 
 
 def _both_directions(windows: np.ndarray) -> np.ndarray:
-    return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1)
+    return np.hstack([windows, windows[::-1] + _SYMBOLS]).astype(np.intp)
+
+
+def _by_direction(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(len(rows), 2, -1).swapaxes(0, 1)
 
 
 def train(

@@ -25,7 +25,8 @@ from seasonvar.llm import gru
 from seasonvar.llm.texts import column, per_text, spans, text_of, utf8_bytes
 
 UNDETERMINED = "und"
-_WINDOWS_AT_ONCE = 384
+# Rows whose length is a multiple of a large power of two would compete for the same cache lines.
+_WINDOWS_AT_ONCE = 400
 _HELD_OUT_EVERY = 8
 _NOISE_TEXTS = 480
 _NOISE_CHARS = 96
@@ -56,7 +57,7 @@ class LanguageTraining:
     collected. A label is stray if it has under ``min_texts`` rows and under ``min_share`` of all.
     The others are trained on in proportion to their rows to the power of ``tempering``, beside a
     ``noise_share``. About ``false_rejections`` of the labelled texts may be taken for none of the
-    languages.
+    languages. Each direction has a state of ``units``, and embeds a byte in ``byte_features``.
     """
 
     texts_per_language: int = 1000
@@ -68,6 +69,7 @@ class LanguageTraining:
     noise_share: float = 0.1
     false_rejections: float = 0.002
     units: int = 16
+    byte_features: int = 8
     window_bytes: int = 64
     windows_per_step: int = 64
     steps: int = 200
@@ -221,7 +223,7 @@ def fit_language_model(
     held_out = [texts[every] for texts in classes]
     for texts in classes:
         del texts[every]
-    network = gru.Network.untrained(len(classes), training.units, rng)
+    network = gru.Network.untrained(len(classes), training.units, training.byte_features, rng)
     batches = _batches(classes, shares, training, rng)
     network = gru.train(network, batches, training.steps, training.rate)
     network.bias[:, 0] += np.log(priors / shares)

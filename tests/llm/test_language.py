@@ -43,7 +43,7 @@ def model(labelled):
 
 def test_gradient_equals_finite_differences():
     rng = np.random.default_rng(0)
-    network = gru.Network(*[part.astype(float) for part in gru.Network.untrained(3, 4, rng)])
+    network = gru.Network(*[part.astype(float) for part in gru.Network.untrained(3, 4, 2, rng)])
     windows, labels = rng.integers(97, 100, (6, 4)).astype(np.int16), np.array([0, 1, 2, 1])
     windows[4:, 0] = gru.PAD
 
@@ -60,12 +60,13 @@ def test_gradient_equals_finite_differences():
 
 def by_a_plain_loop(network: gru.Network, text: str, window_bytes: int) -> np.ndarray:
     def logits(window: bytes, direction: int) -> np.ndarray:
-        state, found = np.zeros(network.inputs.shape[-1]), []
+        state, found = np.zeros(network.output.shape[-1]), []
         for byte in window:
-            given = network.inputs[:, byte + (gru.PAD + 1) * direction]
-            carried = state @ network.recurrent[:, direction]
-            reset, update = 1 / (1 + np.exp(-2 * (given[:2] + carried[:2])))
-            state = (1 - update) * state + update * np.tanh(given[2] + reset * carried[2])
+            given = network.embedding[:, byte + (gru.PAD + 1) * direction]
+            gates = network.gating[direction] @ np.append(state, given)
+            reset, update = ((1 + gates) / 2).clip(0, 1).reshape(2, -1)
+            new = network.proposing[direction] @ np.append(given, reset * state)
+            state = (1 - update) * state + update * new / (1 + abs(new))
             found.append(network.output[direction] @ state)
         return np.array(found)
 
