@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonvar.functions.parsing import whole_number, written_day
-from seasonvar.operators.statistics import summary_of
+from seasonvar.operators.statistics import TOWN_YEAR_MONTH, summary_of
 from seasonvar.sources import editions, files
 from seasonvar.sources.keyed_table import DELETED, KeyedTable
 from seasonvar.sources.layout import REPORT_COLUMNS
-from seasonvar.workspace import persisted
 
 IDENTITY = ("station_id", "obs_date")
 RECENCY = ("received_at", "delivery_id")
@@ -85,6 +84,7 @@ class ReadingStore:
             partition="period",
         )
         self._archive = f"{folder}/archive"
+        self._months = editions.EditionReader(spark, StructType.fromDDL(_ARCHIVE_SCHEMA), "period")
 
     def load(self, archive: DataFrame) -> None:
         """Store the archive, unless an earlier run has done so."""
@@ -122,8 +122,7 @@ class ReadingStore:
     def archived(self, periods: Sequence[int] | None = None) -> DataFrame:
         """The rows that were loaded, replaced or not. Only the given months' files are opened."""
         folders = [f"{self._archive}/{edition}" for edition in self._editions()]
-        schema = StructType.fromDDL(_ARCHIVE_SCHEMA)
-        return editions.read_editions(self.spark, folders, schema, "period", periods)
+        return self._months.read(folders, periods)
 
     def versions(self, periods: Sequence[int], since: int) -> DataFrame:
         """Name, code, ``period`` and ``reading`` of every stored version in these periods.
@@ -168,7 +167,10 @@ class CorrectedStatistics:
     corrections and statistics are all stored and compacted by month, and other months' files are
     neither read nor written.
 
-    ``statistics`` turns summaries per code, name, year and month into one per name, year and month.
+    ``statistics`` turns summaries per code, name, year and month into one per name, year and month,
+    and stays the same for the life of a store. It may leave out codes, but must keep the summaries
+    that have lost their readings: a town-month is deleted when it comes back with no
+    ``observations``. Filter by value on :meth:`read` instead.
     """
 
     def __init__(
@@ -204,13 +206,10 @@ class CorrectedStatistics:
         version = corrections.version()
         if periods := editions.partitions_of(corrections.changes(done), "period"):
             summaries = _summaries(self.readings.versions(periods, done))
-            anywhere = F.max("touched").over(Window.partitionBy(*_TOWN_PERIOD))
-            touched = summaries.withColumn("touched", anywhere).where("touched")
-            with persisted(touched, "MEMORY_AND_DISK"):
-                fresh = self._summed_up(touched.where("observations > 0")).drop("year", "month")
-                rows = touched.select(*_TOWN_PERIOD).distinct().join(fresh, _TOWN_PERIOD, "left")
-                gone = f"readings IS NULL AS {DELETED}"
-                self.table.upsert(rows.selectExpr("*", *_YEAR_AND_MONTH, gone))
+            # By the keys of the statistics, which can then do without a shuffle of their own.
+            anywhere = F.max("touched").over(Window.partitionBy(*TOWN_YEAR_MONTH))
+            fresh = self._summed_up(summaries.withColumn("touched", anywhere).where("touched"))
+            self.table.upsert(fresh.selectExpr("*", f"observations = 0 AS {DELETED}"))
         files.touch(self.spark, f"{self._progress}/{version}")
 
     def read(self, periods: Sequence[int] | None = None) -> DataFrame:

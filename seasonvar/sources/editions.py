@@ -6,7 +6,7 @@ values, such as a month. Each partition counts in the newest edition that holds
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,31 +37,46 @@ def write_edition(rows: DataFrame, folder: str, column: str) -> None:
     writer.parquet(folder, mode="overwrite", partitionBy=column)
 
 
-def current_partitions(
-    spark: SparkSession, editions: Sequence[str], column: str
-) -> Iterator[tuple[str, set[int]]]:
-    """Each of the editions, given newest first, with the partitions that count in it."""
-    seen, prefix = set(), f"{column}="
-    for folder in editions:
-        names = files.children(spark, folder)
-        held = {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
-        yield folder, held - seen
-        seen |= held
-
-
-def read_editions(
-    spark: SparkSession,
-    editions: Sequence[str],
-    schema: StructType,
-    column: str,
-    partitions: Sequence[int] | None = None,
-) -> DataFrame:
-    """The rows that count. Of other ``partitions`` than those given, no file is even listed."""
-    rows = no_rows(spark, schema)
-    for folder, current in current_partitions(spark, editions, column):
-        wanted = current if partitions is None else current.intersection(partitions)
-        if wanted:
-            reader = spark.read.schema(schema).option("basePath", folder)
-            paths = [f"{folder}/{column}={value}" for value in sorted(wanted)]
-            rows = rows.unionByName(reader.parquet(*paths))
-    return rows
+class EditionReader:
+    """Reads complete editions, given newest first.
+
+    A complete edition never changes, so its last listing serves again as long as reads want most of
+    it and nothing else. Only the listings of the editions in use are kept.
+    """
+
+    def __init__(self, spark: SparkSession, schema: StructType, column: str) -> None:
+        self._spark, self._schema, self._column = spark, schema, column
+        self._held: dict[str, set[int]] = {}
+        self._listed: dict[str, tuple[set[int], DataFrame]] = {}
+
+    def current_partitions(self, editions: Sequence[str]) -> dict[str, set[int]]:
+        """The editions in which any partition counts, each with those that do."""
+        self._held = {own: self._held.get(own) or self._partitions_in(own) for own in editions}
+        seen, current = set(), {}
+        for folder, held in self._held.items():
+            if held - seen:
+                current[folder] = held - seen
+            seen |= held
+        return current
+
+    def read(self, editions: Sequence[str], partitions: Sequence[int] | None = None) -> DataFrame:
+        """The rows that count. Of other ``partitions`` than those given, no file is even listed."""
+        current = self.current_partitions(editions)
+        self._listed = {folder: own for folder, own in self._listed.items() if folder in current}
+        rows = no_rows(self._spark, self._schema)
+        for folder, own in current.items():
+            if wanted := own if partitions is None else own.intersection(partitions):
+                rows = rows.unionByName(self._scan(folder, wanted))
+        return rows
+
+    def _partitions_in(self, folder: str) -> set[int]:
+        names, prefix = files.children(self._spark, folder), f"{self._column}="
+        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+
+    def _scan(self, folder: str, wanted: set[int]) -> DataFrame:
+        listed, rows = self._listed.get(folder, (set(), None))
+        if wanted - listed or 2 * len(wanted) < len(listed):
+            reader = self._spark.read.schema(self._schema).option("basePath", folder)
+            rows = reader.parquet(*[f"{folder}/{self._column}={value}" for value in sorted(wanted)])
+            self._listed[folder] = wanted, rows
+        return rows.where(among(self._column, sorted(wanted)))

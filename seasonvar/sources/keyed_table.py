@@ -64,6 +64,7 @@ class KeyedTable:
         self.partition = partition
         self._stored = StructType(list(self.schema))
         self._stored.add(DELETED, BooleanType()).add(_VERSION, LongType())
+        self._snapshots = partition and editions.EditionReader(spark, self._stored, partition)
 
     def version(self) -> int:
         """Number of the last complete write, or 0 before the first."""
@@ -127,8 +128,7 @@ class KeyedTable:
         """Folders that later snapshots replace, which only reads of earlier versions need."""
         changes, snapshots = self._state()
         if self.partition:
-            held = editions.current_partitions(self.spark, snapshots, self.partition)
-            snapshots = [*snapshots[:1], *[path for path, current in held if current]]
+            snapshots = [*snapshots[:1], *self._snapshots.current_partitions(snapshots)]
         version, needed = self.version(), {*changes, *snapshots}
         return [c.path for c in self._folders() if c.version < version and c.path not in needed]
 
@@ -159,10 +159,7 @@ class KeyedTable:
         if partitions is not None:
             rows = rows.where(editions.among(self.partition, partitions))
         if self.partition and state.snapshots:
-            folded = editions.read_editions(
-                self.spark, state.snapshots, self._stored, self.partition, partitions
-            )
-            rows = rows.union(folded)
+            rows = rows.union(self._snapshots.read(state.snapshots, partitions))
         return rows
 
     def _winners(self, rows: DataFrame) -> DataFrame:

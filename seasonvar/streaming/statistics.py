@@ -136,11 +136,11 @@ class LiveCorrectedStatistics(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.store = CorrectedStatistics(
-            spark, folder, lambda by_code: dated_and_measured(combine(by_code, TOWN_YEAR_MONTH))
+            spark, folder, lambda by_code: combine(by_code, TOWN_YEAR_MONTH)
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda batch, _: self.store.apply(batch))
 
     def read(self) -> DataFrame:
-        return self.store.read()
+        return dated_and_measured(self.store.read())

@@ -8,6 +8,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from seasonvar.jobs.census_store import CensusStore
@@ -15,6 +16,7 @@ from seasonvar.jobs.corrections import CorrectedStatistics, ReadingStore
 from seasonvar.operators.census import large_town_statistics
 from seasonvar.plans.tables import Tables
 from seasonvar.sources.keyed_table import DELETED, KeyedTable
+from seasonvar.sources.layout import REPORT_COLUMNS
 from tests.helpers import assert_same_rows, physical_plan, stated_rows
 
 ROW = "key string, rank int, value int"
@@ -92,6 +94,20 @@ def test_compaction_neither_reads_nor_writes_other_partitions(spark, by_month, t
     assert "Exchange" not in physical_plan(by_month.read())
 
 
+def test_a_snapshot_is_listed_again_only_for_other_or_far_fewer_months(by_month, monkeypatch):
+    read, listed = DataFrameReader.parquet, []
+
+    def listing(reader, *paths):
+        listed.append([int(path.rpartition("=")[2]) for path in paths])
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", listing)
+    for months in [1, 2], [1, 2, 9], [1, 2, 3], [2, 3], [2]:
+        expected = [(key, month, 0) for key in "ab" for month in months if month != 9]
+        assert_same_rows(by_month.read(partitions=months), expected)
+    assert listed == [[1, 2], [1, 2, 3], [2]]
+
+
 def test_a_partitioned_table_follows_a_dictionary_through_its_compactions(spark, by_month):
     rng, state = random.Random(1), {(key, month): 0 for key in "ab" for month in (1, 2, 3)}
     history = {}
@@ -176,13 +192,27 @@ def test_a_correction_costs_only_the_months_it_touches(
     store.apply(moved_reading(tables))
     rewritten = store.table.changes(after=loaded).select("entity", "year", "month")
     assert_same_rows(rewritten, [("Stuck 0", 2014, 1), ("Stuck 1", 2014, 1)])
-    assert [(row.entity, row.year, row.month) for row in summed_up] == [("Stuck 1", 2014, 1)]
+    passed = sorted((row.entity, row.year, row.month, row.observations) for row in summed_up)
+    assert passed == [("Stuck 0", 2014, 1, 0), ("Stuck 1", 2014, 1, 2)]
     configure("spark.sql.maxMetadataStringLength", "1000")
     assert physical_plan(store.readings.versions([201401], 0)).count("/readings/archive/") == 1
     assert set(shared.rglob("rdd-*")) <= checkpoints
     assert_reading_has_moved(store)
 
 
+def test_a_town_month_goes_and_returns_while_a_small_namesake_keeps_readings(tables, tmp_path):
+    spark, feed = tables.spark, tables.read("weather_feed").schema
+    large, small = ("s1", "2014-01-15", "Twin", "1"), ("s2", "2014-01-15", "Twin", "2")
+    census = spark.createDataFrame([(1, 5000), (2, 10)], "code int, population int")
+    store = CorrectedStatistics(spark, str(tmp_path), partial(large_town_statistics, census=census))
+    store.load(spark.createDataFrame([(*large, "280"), (*small, "270")], list(REPORT_COLUMNS)))
+
+    store.apply(spark.createDataFrame([(1, datetime(2021, 1, 1), True, *large, None)], feed))
+    assert store.read().collect() == []
+    store.apply(spark.createDataFrame([(2, datetime(2021, 1, 2), False, *large, "mq")], feed))
+    assert_same_rows(store.read(), [("Twin", 2014, 1, 0, None, None, None)])
+
+
 @pytest.mark.parametrize("written", [False, True])
 def test_a_stop_within_a_refresh_counts_nothing_twice(tables, tmp_path, monkeypatch, written):
     store = stored_statistics(tables, tmp_path)
