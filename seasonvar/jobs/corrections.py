@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonvar.functions.parsing import whole_number, written_day
+from seasonvar.operators.joins import with_possible_match
 from seasonvar.operators.statistics import TOWN_YEAR_MONTH, summary_of
 from seasonvar.sources import editions, files
 from seasonvar.sources.keyed_table import DELETED, KeyedTable
@@ -29,6 +30,14 @@ _TYPED = ", ".join(f"{name} string" for name in REPORT_COLUMNS) + ", reading int
 _ARCHIVE_SCHEMA = f"{_TYPED}, replaced boolean"
 _CORRECTION_SCHEMA = f"{_TYPED}, received_at timestamp_ntz, delivery_id bigint, withdrawn boolean"
 _TOWN_PERIOD = ["entity", "period"]
+_NAME_CODE_PERIOD = ["communes__name_", "communes__code_", "period"]
+_SUMMARY_OF_ONE = (
+    "1L AS observations",
+    "bigint(reading IS NOT NULL) AS readings",
+    "double(reading) AS total",
+    "reading AS min_reading",
+    "reading AS max_reading",
+)
 
 # A period is a month as yyyymm, or 0 for readings without a readable day.
 _PERIOD = "coalesce(year * 100 + month, 0) AS period"
@@ -50,7 +59,12 @@ def _summaries(versions: DataFrame) -> DataFrame:
         {"communes__name_": "entity", "communes__code_": "code"}
     )
     summaries = named.groupBy("code", *_TOWN_PERIOD).agg(
-        *summary_of("if(current, reading, null)", "int(current)"), F.max("touched").alias("touched")
+        F.expr("sum(if(current, observations, 0)) AS observations"),
+        F.expr("sum(if(current, readings, 0)) AS readings"),
+        F.expr("sum(if(current, total, null)) AS total"),
+        F.expr("min(if(current, min_reading, null)) AS min_reading"),
+        F.expr("max(if(current, max_reading, null)) AS max_reading"),
+        F.max("touched").alias("touched"),
     )
     return summaries.selectExpr("*", *_YEAR_AND_MONTH)
 
@@ -121,31 +135,51 @@ class ReadingStore:
 
     def archived(self, periods: Sequence[int] | None = None) -> DataFrame:
         """The rows that were loaded, replaced or not. Only the given months' files are opened."""
-        folders = [f"{self._archive}/{edition}" for edition in self._editions()]
-        return self._months.read(folders, periods)
+        return self._months.read(self._edition_folders(), periods)
 
     def versions(self, periods: Sequence[int], since: int) -> DataFrame:
-        """Name, code, ``period`` and ``reading`` of every stored version in these periods.
+        """Summaries, with name, code and ``period``, of all stored versions in these periods.
 
-        ``current`` says whether a version counts, and ``touched`` whether a merge after version
-        ``since`` of the corrections was about its reading.
+        ``current`` says whether the versions in a summary count, and ``touched`` whether a merge
+        after version ``since`` of the corrections was about their reading.
         """
         earlier = self.corrections.stored_rows(since, periods).withColumn("touched", F.lit(False))
-        later = self.corrections.changes(since).withColumn("touched", F.lit(True))
+        stored = earlier.union(self.corrections.changes(since).withColumn("touched", F.lit(True)))
         # A reading has one delivery per folder at most, which bounds these windows.
         same = Window.partitionBy(*IDENTITY)
         place = F.row_number().over(same.orderBy(*map(F.desc, RECENCY)))
-        delivered = earlier.union(later).withColumns(
+        delivered = stored.withColumns(
             {"latest": place == 1, "touched": F.max("touched").over(same)}
         )
+        delivered = delivered.selectExpr(
+            *_NAME_CODE_PERIOD, *_SUMMARY_OF_ONE, "latest AND NOT withdrawn AS current", "touched"
+        )
+        return delivered.unionByName(self._archived_versions(periods, stored))
+
+    def _archived_versions(self, periods: Sequence[int], deliveries: DataFrame) -> DataFrame:
+        """The archive's part of :meth:`versions`.
+
+        Corrections are few, but may lie in every month. So only readings that a delivery may be
+        about keep their time, and the others are summed up per station before they are shuffled.
+        """
+        held = self._months.current_partitions(self._edition_folders()).values()
+        periods = sorted(set().union(*held).intersection(periods))
+        deliveries = deliveries.where(editions.among("period", periods))
+        archived = with_possible_match(self.archived(periods), deliveries, IDENTITY, "possible")
+        archived = archived.withColumn("obs_date", F.expr("if(possible, obs_date, null)"))
+        summaries = archived.groupBy(*IDENTITY, *_NAME_CODE_PERIOD).agg(*summary_of())
         # With the period as a key both sides are shuffled for the join itself, and only then can
-        # adaptive execution split a reading that the archive repeats very often.
-        keys = [*IDENTITY, "period"]
-        corrected = delivered.where("latest").select(*keys, "touched")
-        columns = ["communes__name_", "communes__code_", "period", "reading"]
-        archived = self.archived(periods).join(corrected, keys, "left")
-        delivered = delivered.selectExpr(*columns, "latest AND NOT withdrawn AS current", "touched")
-        return delivered.union(archived.selectExpr(*columns, "touched IS NULL", "touched IS TRUE"))
+        # adaptive execution split a station that the archive holds under very many names.
+        corrected = deliveries.groupBy(*IDENTITY).agg(
+            F.max("period").alias("period"), F.max("touched").alias("touched")
+        )
+        joined = summaries.join(corrected, [*IDENTITY, "period"], "left").drop(*IDENTITY)
+        return joined.withColumns(
+            {"current": F.expr("touched IS NULL"), "touched": F.expr("touched IS TRUE")}
+        )
+
+    def _edition_folders(self) -> list[str]:
+        return [f"{self._archive}/{edition}" for edition in self._editions()]
 
     def _editions(self) -> list[int]:
         """Newest first, the versions of the corrections at which archive months were written."""
@@ -190,7 +224,7 @@ class CorrectedStatistics:
         self.readings.load(archive)
         if not self.table.version():
             versions = self.readings.archived().selectExpr(
-                "*", "true AS current", "true AS touched"
+                *_NAME_CODE_PERIOD, *_SUMMARY_OF_ONE, "true AS current", "true AS touched"
             )
             self.table.load(self._summed_up(_summaries(versions)))
 

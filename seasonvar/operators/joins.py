@@ -21,6 +21,8 @@ BROADCAST_BYTES = {"auto": 64 * MIB, "small": 256 * MIB, "large": 0}
 _WORD_BYTES = 8
 _SLOTS = 65_536
 _SHARES = 4_096
+# A Bloom filter has at most two to this power of 64-bit words, and a key sets three bits of one.
+_FILTER_BITS = 20
 
 Keys = Sequence[str] | Mapping[str, Column]
 
@@ -145,3 +147,21 @@ def lookup_join(
     """
     join = _broadcast_join if _may_broadcast(lookup, size, known_bytes) else _spread_join
     return join(facts, lookup, on, how, null_safe)
+
+
+def with_possible_match(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], name: str
+) -> DataFrame:
+    """Add the column ``name``, which is false only for facts whose key ``lookup`` does not hold.
+
+    The facts stay where they are: only a Bloom filter of bounded size is broadcast. It lets through
+    under one in a hundred of the other facts for up to four million keys, and more beyond that. The
+    key columns must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*map(quoted, on)).alias("_hash")
+    word = F.shiftrightunsigned("_hash", 64 - _FILTER_BITS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+    words = lookup.select(hashed).groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) _bits"))
+    probed = facts.select("*", hashed).join(F.broadcast(words), word == F.col("_word"), "left")
+    possible = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return probed.withColumn(name, possible).drop("_hash", "_word", "_bits")

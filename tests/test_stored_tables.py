@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seasonvar.jobs.census_store import CensusStore
 from seasonvar.jobs.corrections import CorrectedStatistics, ReadingStore
+from seasonvar.operators import joins
 from seasonvar.operators.census import large_town_statistics
 from seasonvar.plans.tables import Tables
 from seasonvar.sources.keyed_table import DELETED, KeyedTable
@@ -213,6 +214,24 @@ def test_a_town_month_goes_and_returns_while_a_small_namesake_keeps_readings(tab
     assert_same_rows(store.read(), [("Twin", 2014, 1, 0, None, None, None)])
 
 
+@pytest.mark.parametrize("filter_bits, most_rows", [(20, 610), (1, 5300)])
+def test_uncorrected_readings_of_a_corrected_month_are_summed_up_before_the_join(
+    tables, tmp_path, monkeypatch, filter_bits, most_rows
+):
+    # A filter of two words lets nearly every reading through, which must not change the result.
+    monkeypatch.setattr(joins, "_FILTER_BITS", filter_bits, raising=False)
+    spark, feed = tables.spark, tables.read("weather_feed").schema
+    archive = [("s1", f"2014-01-15T{n}", "Town", "1", str(n)) for n in range(5000)]
+    census = spark.createDataFrame([(1, 5000)], "code int, population int")
+    store = CorrectedStatistics(spark, str(tmp_path), partial(large_town_statistics, census=census))
+    store.load(spark.createDataFrame(archive, list(REPORT_COLUMNS)))
+
+    withdrawals = [(n, datetime(2021, 1, 1), True, *archive[n]) for n in range(300)]
+    store.apply(spark.createDataFrame(withdrawals, feed))
+    assert_same_rows(store.read(), [("Town", 2014, 1, 4700, 2649.5, 300, 4999)])
+    assert store.readings.versions([201401], 0).count() <= most_rows
+
+
 @pytest.mark.parametrize("written", [False, True])
 def test_a_stop_within_a_refresh_counts_nothing_twice(tables, tmp_path, monkeypatch, written):
     store = stored_statistics(tables, tmp_path)
