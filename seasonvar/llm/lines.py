@@ -11,52 +11,47 @@ The filters are those of Xiao et al., "Efficient Similarity Joins for Near Dupli
 5. What is left is verified against ever larger shares of the earlier suspects. A line leaves at its
    first match, so that lines from one template cost a few pairs each, however many there are.
 
-The work per token is done in NumPy: with a Spark row for every token counted and every prefix
-entry, the same steps took more than twice as long.
+Every step is a DataFrame operation, so no executor runs Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonvar.llm.groups import with_totals
-from seasonvar.llm.tallies import PACKED, packed, slot_counts, unpacked
-from seasonvar.llm.texts import MIB, ids_and_texts, offsets_of, per_text, slices, spans
-from seasonvar.llm.words import word_hashes
+from seasonvar.llm.texts import ids_and_texts
 from seasonvar.operators.joins import lookup_join, measured_bytes
 from seasonvar.workspace import pinned
 
 RARITY_SLOT_BITS = 20
 
 # A token is too busy for one task if its slot has so many uses, and so many times the average
-# or more than a whole bucket.
+# or more than the most.
 _BUSY_USES = 4096
 _BUSY_RATIO = 64
-_BUCKET_USES = 2**20
+_MOST_USES = 2**20
 _BLOCK_ROWS = 1024
 # Verification starts with so many of a token's suspects, and each round reaches that much further.
 _FIRST_SEATS = 32
 _GROWTH = 4
+# So many pairs are verified in one task.
 _PAIRS_AT_ONCE = 2**15
-_SLICE_BYTES = MIB // 2
 # From this many tokens on, a line gets a second 64 bits of bitmap.
 _LONG_LINE = 56
 # A token's key is its level of use, followed by this many bits of its hash.
-_HASH_BITS = 50
-_KEY_BITS = _HASH_BITS + 7
+_HASH_BITS = 56
+# Entries meet by their level and the first 32 of those bits, which makes them smaller to shuffle.
+_DROPPED_BITS = 24
+# The other blanks, and the two capitals that ``lower`` does not map to one fixed letter.
+_REPLACED = {**dict.fromkeys("\t\x0b\x0c\r", " "), "Σ": "σ", "İ": "i"}
 _PLACE = ["id", "line_no"]
 _ENTRY = [*_PLACE, "size", "position", "bitmap", "half_bitmap"]
-_RECORD = np.dtype(list(zip(["key", *_ENTRY], ["i8", "i8", "i4", "i4", "i4", "i8", "i8"])))
-_SIGNATURE = """id long, line_no long, digest binary, size long, bitmap long, half_bitmap long,
-    prefix array<long>"""
 
 # For lower-cased tokens and a similarity of 0.8: the lines that each document loses, in DuckDB.
 REPEATED_LINES_SQL = r"""
@@ -78,72 +73,67 @@ FROM lines LEFT JOIN repeats ON place = (doc_id, line_no) GROUP BY doc_id
 """
 
 
-def _token_uses(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
-    for rows in slices(batch["text"], _SLICE_BYTES):
-        yield word_hashes(pc.utf8_lower(batch["text"][rows]), _HASH_BITS)[0], 1
+def _pieces(name: str) -> Column:
+    """A line's tokens with their repeats, and an empty piece wherever blanks meet."""
+    line = replaced = F.col(name)
+    for old, new in _REPLACED.items():
+        replaced = F.replace(replaced, F.lit(old), F.lit(new))
+    # Few lines hold any of these, and looking for them is much faster than replacing them.
+    holds_any = reduce(or_, map(line.contains, _REPLACED))
+    return F.split(F.lower(F.when(holds_any, replaced).otherwise(line)), " ")
 
 
-def _level(uses: np.ndarray | float) -> np.ndarray:
+def _lines(rows: DataFrame) -> DataFrame:
+    return rows.select("id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def _level(uses: Column) -> Column:
     """A count on a logarithmic scale of seven bits."""
-    return np.ceil(np.log2(uses + 1) * 2).astype(np.int8)
+    return F.ceil(F.log2(uses + 1) * 2)
 
 
-def _ordered_keys(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of each line's different tokens from the rarest on, and how many each line has.
+def _rarities(rows: DataFrame, slot_bits: int) -> DataFrame:
+    """One row: the ``levels`` of use of each hash slot, and the ``last_rare`` level.
 
     Any order of tokens gives the same matches. Counting by slot keeps ``levels`` at a fixed size,
     so that lines can be ordered where they lie, without shuffling their tokens.
     """
-    keys, offsets = word_hashes(pc.utf8_lower(lines), _HASH_BITS)
-    keys |= levels.take(keys & len(levels) - 1).astype(np.int64) << _HASH_BITS
-    # The bits above the key tell the lines of a run apart, so one sort orders them all.
-    run = 2 ** (63 - _KEY_BITS)
-    keys |= np.repeat(np.arange(len(lines)) % run << _KEY_BITS, np.diff(offsets))
-    for part in np.split(keys, offsets[run::run]):
-        part.sort()
-    new = np.ones(len(keys) + 1, bool)
-    new[1:-1] = keys[1:] != keys[:-1]
-    new[offsets] = True
-    kept = np.flatnonzero(new[:-1])
-    return keys.take(kept) & 2**_KEY_BITS - 1, np.diff(np.searchsorted(kept, offsets))
-
-
-def _signatures_of(docs: pa.RecordBatch, levels: np.ndarray, share: Fraction) -> pa.RecordBatch:
-    """Each token flips one bit of ``bitmap``, and half of them flip one of ``half_bitmap`` too."""
-    split = pc.split_pattern(docs["text"], "\n")
-    lines, n_lines = split.flatten(), pc.list_value_length(split).to_numpy()
-    keys, sizes = _ordered_keys(lines, levels)
-    filled = sizes > 0
-    sizes = sizes[filled]
-    starts = offsets_of(sizes)[:-1]
-    bits = 1 << (keys & 63)
-    half_bitmaps = np.bitwise_xor.reduceat(bits * (keys >> 6 & 1), starts)
-    lengths = sizes * (share.denominator - share.numerator) // share.denominator + 1
-    texts = lines.filter(filled).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return pa.record_batch(
-        {
-            "id": np.repeat(docs["id"].to_numpy(), n_lines)[filled],
-            "line_no": spans(np.zeros_like(n_lines), n_lines)[filled],
-            "digest": pa.array(map(xxhash.xxh3_128_digest, texts), pa.binary()),
-            "size": sizes,
-            "bitmap": np.bitwise_xor.reduceat(bits, starts),
-            "half_bitmap": half_bitmaps * (sizes >= _LONG_LINE),
-            "prefix": pa.ListArray.from_arrays(
-                offsets_of(lengths).astype(np.int32), keys[spans(starts, lengths)]
-            ),
-        }
-    )
-
+    tokens = _lines(rows).select(F.explode_outer(_pieces("line")).alias("token"))
+    slots = tokens.selectExpr(f"xxhash64(token) & {2**slot_bits - 1} AS slot")
+    counts = slots.union(rows.sparkSession.range(2**slot_bits)).groupBy("slot").count()
+    uses = F.col("count") - 1
+    in_order = F.sort_array(F.collect_list(F.col("slot") * 128 + _level(uses)))
+    busy_uses = F.least(F.greatest(F.avg(uses) * _BUSY_RATIO, F.lit(_BUSY_USES)), F.lit(_MOST_USES))
+    levels = F.transform(in_order, lambda packed: F.shiftleft(packed % 128, _HASH_BITS))
+    return pinned(counts.agg(levels.alias("levels"), _level(busy_uses).alias("last_rare")))
 
-def _signatures(rows: DataFrame, levels: np.ndarray, share: Fraction) -> DataFrame:
-    """A row per line that is not blank, with all that the filters need to know of it."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES):
-                yield _signatures_of(batch[part], levels, share)
+def _signatures(rows: DataFrame, rarities: DataFrame, slot_bits: int, share: Fraction) -> DataFrame:
+    """A row per line that is not blank, with all that the filters need to know of it.
 
-    return pinned(rows.mapInArrow(describe, _SIGNATURE))
+    Each token flips one bit of ``bitmap``, and half of them flip one of ``half_bitmap`` too.
+    """
+    hashes = F.array_distinct(F.transform(_pieces("line"), lambda token: F.xxhash64(token)))
+    hashed = _lines(rows).select(
+        *_PLACE,
+        F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("digest"),
+        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
+        rarities.select("levels").scalar().alias("levels"),
+    )
+    key = f"levels[int(h & {2**slot_bits - 1})] | h & {2**_HASH_BITS - 1}"
+    keyed = hashed.selectExpr(*_PLACE, "digest", f"sort_array(transform(hashes, h -> {key})) keys")
+    flips = "aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft({}, int(key & 63)))".format
+    length = f"bigint(size(keys)) * {share.denominator - share.numerator} div {share.denominator}"
+    described = keyed.selectExpr(
+        *_PLACE,
+        "digest",
+        "size(keys) AS size",
+        f"{flips('1L')} AS bitmap",
+        f"if(size(keys) < {_LONG_LINE}, 0L, {flips('shiftright(key, 6) & 1L')}) AS half_bitmap",
+        f"slice(keys, 1, int({length}) + 1) AS prefix",
+    )
+    # Filtered any earlier, the keys would be computed a second time for the filter.
+    return pinned(described).where("size > 0")
 
 
 def _later_copies(signatures: DataFrame) -> DataFrame:
@@ -157,17 +147,6 @@ def _later_copies(signatures: DataFrame) -> DataFrame:
     return pinned(copies.where("place != first").select("place.*"))
 
 
-def _prefix_entries(signatures: pa.RecordBatch) -> np.ndarray:
-    """A record per line and key of its prefix."""
-    lengths = pc.list_value_length(signatures["prefix"]).to_numpy()
-    entries = np.empty(lengths.sum(), _RECORD)
-    entries["key"] = signatures["prefix"].flatten().to_numpy()
-    entries["position"] = spans(np.zeros_like(lengths), lengths)
-    for name in (*_PLACE, "size", "bitmap", "half_bitmap"):
-        entries[name] = np.repeat(signatures[name].to_numpy(), lengths)
-    return entries
-
-
 def _may_match(share: Fraction) -> Column:
     """The filters on entries ``a`` and ``b``, which hold at the first token that a match shares."""
     p, q = share.numerator, share.denominator
@@ -182,83 +161,34 @@ def _may_match(share: Fraction) -> Column:
     )
 
 
-def _with_partners(entries: np.ndarray, share: Fraction) -> np.ndarray:
-    """The entries that pass the filters of ``_may_match`` with another entry of their key.
-
-    By length and position, an entry's partners have ``reach`` tokens at most. Ordered by key and
-    size, the larger ones therefore follow it in one run.
-    """
-    p, q = share.numerator, share.denominator
-    groups = np.unique(entries["key"], return_inverse=True)[1] << 32
-    order = np.argsort(groups | entries["size"])
-    groups = groups[order]
-    size, position = (entries[name][order].astype(np.int64) for name in ("size", "position"))
-    bitmap, half_bitmap = (entries[name][order].view(np.uint64) for name in _ENTRY[-2:])
-    reach = np.clip((size - position) * (q + p) // p - size, 0, 0xFFFFFFFF)
-    most_flipped = (size + reach) * (q - p) // (q + p)
-    following = np.arange(1, len(size) + 1)
-    runs = np.maximum(np.searchsorted(groups | size, groups | reach, "right") - following, 0)
-    cuts = np.flatnonzero(np.diff(np.cumsum(runs) // _PAIRS_AT_ONCE)) + 1
-    found = np.zeros(len(size), bool)
-    for probes in np.split(following - 1, cuts):
-        a, b = np.repeat(probes, runs[probes]), spans(probes + 1, runs[probes])
-        flipped = bitmap.take(a) ^ bitmap.take(b)
-        near = np.flatnonzero(np.bitwise_count(flipped) <= most_flipped.take(a))
-        a, b, flipped = a[near], b[near], flipped[near]
-        most = (size[a] + size[b]) * (q - p) // (q + p)
-        half = half_bitmap[a] ^ half_bitmap[b]
-        in_halves = np.bitwise_count(half) + np.bitwise_count(half ^ flipped)
-        unshared = np.where(size[a] < _LONG_LINE, np.bitwise_count(flipped), in_halves)
-        passes = (size[a] <= reach[b]) & (unshared <= most)
-        found[a[passes]] = found[b[passes]] = True
-    return entries[order[found]]
-
-
-def _suspects(signatures: DataFrame, uses: np.ndarray, share: Fraction) -> DataFrame:
+def _suspects(signatures: DataFrame, last_rare: int, share: Fraction) -> DataFrame:
     """The entries that pass the filters with some other line's, and all those of busy tokens.
 
-    The latter are never gathered by token. The others are, in buckets of about the same size
-    whatever the size of the corpus.
+    The latter are never gathered by token. The others meet in a semi-join, whose sides share one
+    shuffle and which leaves an entry at its first partner.
     """
-    busy_uses = np.clip(uses.mean() * _BUSY_RATIO, _BUSY_USES, _BUCKET_USES)
-    first_busy = int(_level(busy_uses)) + 1 << _HASH_BITS
-    partitions = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(int(uses.sum()) // _BUCKET_USES, 4 * partitions)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["prefix"], _BUCKET_USES // 4, pc.list_value_length):
-                entries = _prefix_entries(batch[part])
-                entries = entries.compress(entries["key"] < first_busy)
-                yield packed(entries, entries["key"] % buckets)
-
-    def sift(bucket: pa.Table) -> pa.Table:
-        found = _with_partners(unpacked(bucket, _RECORD), share)
-        return pa.table({name: found[name].astype(np.int64) for name in _RECORD.names})
-
-    dealt = signatures.drop("digest").mapInArrow(deal, PACKED).repartition(buckets // 4, "bucket")
-    columns = ", ".join(f"{name} long" for name in _RECORD.names)
-    rare = dealt.groupBy("bucket").applyInArrow(sift, columns)
-    busy = signatures.where(F.array_max("prefix") >= first_busy)
-    busy = busy.select("*", F.posexplode("prefix").alias("position", "key"))
-    busy = busy.where(F.col("key") >= first_busy).select(*_RECORD.names)
+    first_busy = last_rare + 1 << _HASH_BITS - _DROPPED_BITS
+    entries = signatures.select("*", F.posexplode("prefix").alias("position", "key"))
+    entries = entries.select(F.shiftright("key", _DROPPED_BITS).alias("key"), *_ENTRY)
+    rare, busy = entries.where(f"key < {first_busy}"), entries.where(f"key >= {first_busy}")
+    elsewhere = F.expr("a.id != b.id OR a.line_no != b.line_no")
+    partner = F.expr("a.key = b.key") & _may_match(share) & elsewhere
+    rare = rare.alias("a").join(rare.alias("b").hint("merge"), partner, "left_semi")
     return pinned(rare.union(busy).select("key", F.struct(*_ENTRY).alias("entry")))
 
 
-def _similar(share: Fraction) -> Column:
-    """Whether the tokens of ``line`` and ``other_line``, not their hashes, are alike enough."""
-
-    def tokens(lines: pa.Array) -> Iterator[set[bytes]]:
-        lowered = pc.utf8_lower(lines).cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return (set(line.split()) for line in lowered)
-
-    def alike(one: set[bytes], other: set[bytes]) -> bool:
-        common = len(one & other)
-        either = len(one) + len(other) - common
-        return common > 0 and common * share.denominator >= either * share.numerator
-
-    compare = per_text(lambda a, b: list(map(alike, tokens(a), tokens(b))), "boolean")
-    return compare("line", "other_line")
+def _matched(pairs: DataFrame, share: Fraction) -> DataFrame:
+    """The places whose ``line`` is alike enough to an ``other_line``, by tokens and not hashes."""
+    tokens = {name: F.array_remove(_pieces(name), "") for name in ("line", "other_line")}
+    counts = pairs.withColumns(tokens).selectExpr(
+        *_PLACE,
+        "bigint(size(array_intersect(line, other_line))) AS common",
+        "bigint(size(array_union(line, other_line))) AS either",
+    )
+    alike = f"common > 0 AND common * {share.denominator} >= either * {share.numerator}"
+    # As a filter on the pairs, this would split each line once per use of its tokens.
+    places = counts.groupBy(*_PLACE).agg(F.expr(f"any({alike}) AS alike"))
+    return places.where("alike").drop("alike")
 
 
 def _candidate_pairs(meetings: DataFrame, share: Fraction) -> DataFrame:
@@ -277,7 +207,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
     other_texts, size = texts.toDF("other_id", "other_line_no", "other_line"), measured_bytes(texts)
     pairs = lookup_join(pairs, other_texts, ["other_id", "other_line_no"], known_bytes=size)
     pairs = lookup_join(pairs, texts, _PLACE, known_bytes=size)
-    return pinned(pairs.where(_similar(share)).select(*_PLACE).distinct())
+    return pinned(_matched(pairs, share))
 
 
 def _line_numbers(places: DataFrame) -> DataFrame:
@@ -306,8 +236,9 @@ def _near_repeats(rows: DataFrame, suspects: DataFrame, share: Fraction) -> Data
     at_place = {name: F.col(f"a.{name}") for name in _PLACE}
     settled, meetings, start, stop = texts.select(*_PLACE).limit(0), still_open, 0, _FIRST_SEATS
     while True:
-        if not (pairs := _candidate_pairs(meetings, share)).isEmpty():
-            matched = _verified(pairs, texts, share)
+        pairs = _candidate_pairs(meetings, share)
+        if tasks := math.ceil(pairs.count() / _PAIRS_AT_ONCE):
+            matched = _verified(pairs.repartition(tasks), texts, share)
             still_open = lookup_join(still_open, matched, at_place, "left_anti")
             settled = settled.union(matched)
         still_open = pinned(still_open.where(F.col("n") > start).drop("b"))
@@ -342,10 +273,11 @@ def remove_repeated_lines(
     share = Fraction(str(threshold))
     rows = ids_and_texts(docs, id_col, text_col)
     known = rows.where("id IS NOT NULL")
-    uses = slot_counts(known.select("text"), _token_uses, slot_bits)
-    signatures = _signatures(known, _level(uses), share)
+    rarities = _rarities(known, slot_bits)
+    signatures = _signatures(known, rarities, slot_bits, share)
     copies = _later_copies(signatures)
-    suspects = _suspects(lookup_join(signatures, copies, _PLACE, "left_anti"), uses, share)
+    firsts = lookup_join(signatures.drop("digest"), copies, _PLACE, "left_anti")
+    suspects = _suspects(firsts, rarities.select("last_rare").first()[0], share)
     removed = _line_numbers(copies.union(_near_repeats(known, suspects, share)))
 
     split = lookup_join(rows, removed, ["id"], "left").selectExpr(

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from seasonvar.llm import lines
 from seasonvar.llm.lines import REPEATED_LINES_SQL, remove_repeated_lines
+from tests.helpers import physical_plan
 from tests.llm.corpora import documents, edited, in_any_order, prose, stated, words
 
 
@@ -97,6 +99,19 @@ def test_lines_worked_out_by_hand(spark):
     )
 
 
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
+    pinned, plans = lines.pinned, []
+    monkeypatch.setattr(
+        lines, "pinned", lambda frame: plans.append(physical_plan(frame)) or pinned(frame)
+    )
+    rows = [(1, "istanbul οδοσ c d e"), (2, "İSTANBUL\tΟΔΟΣ C D\r"), (3, "istanbul οδος c d")]
+    cleaned = remove_repeated_lines(documents(spark, rows), slot_bits=6)
+    assert in_any_order(cleaned) == stated(REPEATED_LINES_SQL, rows)
+    assert [row.doc_id for row in cleaned.collect() if row.n_removed] == [2]
+    plans.append(physical_plan(cleaned))
+    assert len(plans) > 1 and not re.search("Python|Pandas|Arrow", "".join(plans))
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, []), slot_bits=6).collect() == []
 
