@@ -3,6 +3,10 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. The operators' docstrings say what becomes
 of nulls, ties and repeated rows.
+
+Every stage runs Python, so it limits the session's Arrow batches to ``BATCH_BYTES`` unless the
+session has a limit of its own. The limit has to last until the stage's rows are written, so it
+stays after a stage that is called alone; :func:`run` takes it back.
 """
 
 from __future__ import annotations
@@ -15,31 +19,47 @@ from seasonvar.llm.exact_duplicates import drop_exact_duplicates
 from seasonvar.llm.language import fit_language_model, keep_identified
 from seasonvar.llm.near_duplicates import drop_near_duplicates
 from seasonvar.llm.queries import multilingual_codec, table
+from seasonvar.llm.texts import MIB
 from seasonvar.workspace import scratch_path
 
+# A task holds its batch several times over, in the JVM and in Python, and all of that lies beside
+# the heap. Spark's own limits let a batch of documents grow to 64 MiB.
+BATCH_BYTES = 5 * MIB
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop texts that are in none."""
+    _limit_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the longest of the texts that differ in white space at most."""
+    _limit_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that chains of 80% similarity connect."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``."""
+    _limit_batches(spark)
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text, and check that its ids decode to it again."""
+    _limit_batches(spark)
     return encode_documents(docs, multilingual_codec())
 
 
@@ -59,8 +79,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     folder = scratch_path(spark, "corpus")
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        kept = stage(spark, docs, sf_dir)
-        kept.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+    own_limit = spark.conf.get(BATCH_SETTING, None)
+    try:
+        for name, stage in STAGES:
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{folder}/{name}")
+            docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+    finally:
+        if own_limit is None:
+            spark.conf.unset(BATCH_SETTING)
     return docs

@@ -146,7 +146,11 @@ def _sample(
 ) -> dict[str, list[str]]:
     """Excerpts by language, drawn by hashes of the texts so that the layout plays no role."""
     quota = min(training.texts_per_language, training.max_texts // max(len(counts), 1))
-    sizes = labelled.sparkSession.createDataFrame(list(counts.items()), "lang string, rows long")
+    # Rows from a list would pass through a second pool of Python workers, which executors keep.
+    schema = pa.schema({"lang": pa.string(), "rows": pa.int64()})
+    sizes = labelled.sparkSession.createDataFrame(
+        pa.table([list(counts), list(counts.values())], schema=schema)
+    )
     draw = F.xxhash64("text", F.lit(training.seed))
     last_start = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
     start = (F.pmod(F.xxhash64(draw), last_start + 1) + 1).cast("int")

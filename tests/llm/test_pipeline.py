@@ -1,12 +1,21 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seasonvar.llm.queries import multilingual_codec
 from tests.llm.corpora import CLASHING, documents, edited, prose
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def without_batch_limit(spark):
+    yield
+    spark.conf.unset(BATCH_SETTING)
+
 
 def write_tables(spark, folder, rows, items) -> None:
     docs = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "made-up"))
@@ -42,6 +51,35 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert dict(zip([row.doc_id for row in encoded], decoded)) == clean
 
 
+def test_python_gets_a_large_partition_in_small_batches(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat(id || ' ', 2000) AS text")
+    encoded = corpus_pipeline.as_token_ids(spark, docs, str(tmp_path))
+    seen = [row.size for row in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(seen) > 16 * 2**20 and max(seen) < 6 * 2**20
+    assert encoded.where("lossless").count() == 2000
+
+
+@pytest.mark.parametrize("own_limit", [None, "1048576"])
+def test_a_run_leaves_the_sessions_batch_limit_as_it_was(spark, tmp_path, monkeypatch, own_limit):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    write_tables(spark, tmp_path, [(1, "a")], [])
+    if own_limit:
+        spark.conf.set(BATCH_SETTING, own_limit)
+    corpus_pipeline.run(spark, str(tmp_path))
+    assert spark.conf.get(BATCH_SETTING, None) == own_limit
+
+
+def test_learning_languages_starts_no_python_workers_for_lists(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path, [(2, prose(50, 1))], [])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(spark.sparkContext, "parallelize", lambda *_: pytest.fail("Made an RDD."))
+    assert corpus_pipeline.in_known_languages(spark, docs, str(tmp_path)).count() == 1
+
+
 def test_no_documents(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
