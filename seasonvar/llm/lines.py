@@ -3,8 +3,8 @@
 The filters are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
 (WWW 2008), and the bitmap filter of Sandes et al. (2020). None of them can lose a match.
 
-1. Tokens are counted over all lines, and each line's are ordered from the rarest.
-2. Of lines with the same text only the first goes on.
+1. Each line is split once, into short hashes of its tokens. These are counted over all lines.
+2. Of lines with the same text only the first goes on, with its tokens ordered from the rarest.
 3. Similar lines share a token of their prefixes. These entries are shuffled by token, and the
    filters leave the few suspects that have any partner. No pair leaves its task.
 4. Each suspect is verified against the first suspect of its tokens, which settles floods.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from seasonvar.llm.groups import with_totals
 from seasonvar.llm.texts import ids_and_texts
 from seasonvar.operators.joins import lookup_join, measured_bytes
-from seasonvar.workspace import pinned
+from seasonvar.workspace import persisted, pinned
 
 RARITY_SLOT_BITS = 20
 
@@ -45,9 +45,7 @@ _PAIRS_AT_ONCE = 2**15
 # From this many tokens on, a line gets a second 64 bits of bitmap.
 _LONG_LINE = 56
 # A token's key is its level of use, followed by this many bits of its hash.
-_HASH_BITS = 56
-# Entries meet by their level and the first 32 of those bits, which makes them smaller to shuffle.
-_DROPPED_BITS = 24
+_HASH_BITS = 31
 # The other blanks, and the two capitals that ``lower`` does not map to one fixed letter.
 _REPLACED = {**dict.fromkeys("\t\x0b\x0c\r", " "), "Σ": "σ", "İ": "i"}
 _PLACE = ["id", "line_no"]
@@ -87,20 +85,36 @@ def _lines(rows: DataFrame) -> DataFrame:
     return rows.select("id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
 
 
+def _hashed_lines(rows: DataFrame) -> DataFrame:
+    """Each line's ``digest``, and the ``size`` and short ``hashes`` of its set of tokens.
+
+    Tokens are told apart by 64 bits before their hashes are shortened. Two that then share a hash
+    still count as two, so they can add candidates but cannot lose a match.
+    """
+    hashes = F.array_distinct(F.transform(_pieces("line"), lambda token: F.xxhash64(token)))
+    hashed = _lines(rows).select(
+        *_PLACE,
+        F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("digest"),
+        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
+    )
+    short = f"transform(hashes, h -> int(shiftrightunsigned(h, {64 - _HASH_BITS})))"
+    return hashed.selectExpr(*_PLACE, "digest", "size(hashes) AS size", f"{short} AS hashes")
+
+
 def _level(uses: Column) -> Column:
     """A count on a logarithmic scale of seven bits."""
     return F.ceil(F.log2(uses + 1) * 2)
 
 
-def _rarities(rows: DataFrame, slot_bits: int) -> DataFrame:
+def _rarities(hashed: DataFrame, slot_bits: int) -> DataFrame:
     """One row: the ``levels`` of use of each hash slot, and the ``last_rare`` level.
 
     Any order of tokens gives the same matches. Counting by slot keeps ``levels`` at a fixed size,
     so that lines can be ordered where they lie, without shuffling their tokens.
     """
-    tokens = _lines(rows).select(F.explode_outer(_pieces("line")).alias("token"))
-    slots = tokens.selectExpr(f"xxhash64(token) & {2**slot_bits - 1} AS slot")
-    counts = slots.union(rows.sparkSession.range(2**slot_bits)).groupBy("slot").count()
+    tokens = hashed.select(F.explode("hashes").alias("hash"))
+    slots = tokens.selectExpr(f"bigint(hash & {2**slot_bits - 1}) AS slot")
+    counts = slots.union(hashed.sparkSession.range(2**slot_bits)).groupBy("slot").count()
     uses = F.col("count") - 1
     in_order = F.sort_array(F.collect_list(F.col("slot") * 128 + _level(uses)))
     busy_uses = F.least(F.greatest(F.avg(uses) * _BUSY_RATIO, F.lit(_BUSY_USES)), F.lit(_MOST_USES))
@@ -108,56 +122,57 @@ def _rarities(rows: DataFrame, slot_bits: int) -> DataFrame:
     return pinned(counts.agg(levels.alias("levels"), _level(busy_uses).alias("last_rare")))
 
 
-def _signatures(rows: DataFrame, rarities: DataFrame, slot_bits: int, share: Fraction) -> DataFrame:
-    """A row per line that is not blank, with all that the filters need to know of it.
+def _signatures(
+    hashed: DataFrame, rarities: DataFrame, slot_bits: int, share: Fraction
+) -> DataFrame:
+    """A row per line, with all that the filters need to know of it.
 
     Each token flips one bit of ``bitmap``, and half of them flip one of ``half_bitmap`` too.
     """
-    hashes = F.array_distinct(F.transform(_pieces("line"), lambda token: F.xxhash64(token)))
-    hashed = _lines(rows).select(
+    # Keys that cannot be null are sorted as plain numbers, and not as objects.
+    keys = f"sort_array(transform(hashes, h -> coalesce(levels[h & {2**slot_bits - 1}], 0L) | h))"
+    length = f"bigint(size) * {share.denominator - share.numerator} div {share.denominator}"
+    # A shift goes by the last six bits of the hash.
+    flipped = "bits ^ shiftleft(1L, h)"
+    half_flipped = f"if(h < {2 ** (_HASH_BITS - 1)}, {flipped}, bits)"
+    flips = "aggregate(hashes, 0L, (bits, h) -> {})".format
+    return hashed.withColumn("levels", rarities.select("levels").scalar()).selectExpr(
         *_PLACE,
-        F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("digest"),
-        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
-        rarities.select("levels").scalar().alias("levels"),
-    )
-    key = f"levels[int(h & {2**slot_bits - 1})] | h & {2**_HASH_BITS - 1}"
-    keyed = hashed.selectExpr(*_PLACE, "digest", f"sort_array(transform(hashes, h -> {key})) keys")
-    flips = "aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft({}, int(key & 63)))".format
-    length = f"bigint(size(keys)) * {share.denominator - share.numerator} div {share.denominator}"
-    described = keyed.selectExpr(
-        *_PLACE,
-        "digest",
-        "size(keys) AS size",
-        f"{flips('1L')} AS bitmap",
-        f"if(size(keys) < {_LONG_LINE}, 0L, {flips('shiftright(key, 6) & 1L')}) AS half_bitmap",
-        f"slice(keys, 1, int({length}) + 1) AS prefix",
+        "size",
+        f"{flips(flipped)} AS bitmap",
+        f"if(size < {_LONG_LINE}, 0L, {flips(half_flipped)}) AS half_bitmap",
+        f"slice({keys}, 1, int({length}) + 1) AS prefix",
     )
-    # Filtered any earlier, the keys would be computed a second time for the filter.
-    return pinned(described).where("size > 0")
 
 
-def _later_copies(signatures: DataFrame) -> DataFrame:
+def _later_copies(hashed: DataFrame) -> DataFrame:
     """The places of the lines whose very text, by a 128-bit hash, has come before."""
-    digests = signatures.select("digest", F.struct(*_PLACE).alias("place"))
+    digests = hashed.select("digest", F.struct(*_PLACE).alias("place"))
     # Most lines occur once, which a count of short hashes shows at a fraction of the cost.
     short = F.xxhash64("digest")
     repeated = digests.groupBy(short.alias("short")).count().where("count > 1").drop("count")
     digests = pinned(lookup_join(digests, pinned(repeated), {"short": short}, "left_semi"))
-    copies = with_totals(digests, "digest", "place", first=(F.min, "place"))
+    firsts = pinned(digests.groupBy("digest").agg(F.min("place").alias("first")))
+    copies = lookup_join(digests, firsts, ["digest"])
     return pinned(copies.where("place != first").select("place.*"))
 
 
-def _may_match(share: Fraction) -> Column:
-    """The filters on entries ``a`` and ``b``, which hold at the first token that a match shares."""
+def _may_match(share: Fraction, size: str = "{}.size", position: str = "{}.position") -> Column:
+    """The filters on entries ``a`` and ``b``, which hold at the first token that a match shares.
+
+    ``size`` and ``position`` say how to read these from either entry.
+    """
     p, q = share.numerator, share.denominator
-    both = "(bigint(a.size) + b.size)"
+    a, b = map(size.format, "ab")
+    a_at, b_at = map(position.format, "ab")
+    both = f"(bigint({a}) + {b})"
     flipped, half = "(a.bitmap ^ b.bitmap)", "(a.half_bitmap ^ b.half_bitmap)"
     in_halves = f"(bit_count({half}) + bit_count({half} ^ {flipped}))"
     return F.expr(
         f"""bit_count({flipped}) * {q + p}L <= {both} * {q - p}
-        AND least(a.size, b.size) * {q}L >= greatest(a.size, b.size) * {p}L
-        AND least(a.size - a.position, b.size - b.position) * {q + p}L >= {both} * {p}
-        AND (least(a.size, b.size) < {_LONG_LINE} OR {in_halves} * {q + p}L <= {both} * {q - p})"""
+        AND least({a}, {b}) * {q}L >= greatest({a}, {b}) * {p}L
+        AND least({a} - {a_at}, {b} - {b_at}) * {q + p}L >= {both} * {p}
+        AND (least({a}, {b}) < {_LONG_LINE} OR {in_halves} * {q + p}L <= {both} * {q - p})"""
     )
 
 
@@ -165,16 +180,50 @@ def _suspects(signatures: DataFrame, last_rare: int, share: Fraction) -> DataFra
     """The entries that pass the filters with some other line's, and all those of busy tokens.
 
     The latter are never gathered by token. The others meet in a semi-join, whose sides share one
-    shuffle and which leaves an entry at its first partner.
+    shuffle and which leaves an entry at its first partner. That shuffle is by far the largest, and
+    any number takes eight bytes of a row, so the four small ones travel in pairs.
     """
-    first_busy = last_rare + 1 << _HASH_BITS - _DROPPED_BITS
+    first_busy, low = last_rare + 1 << _HASH_BITS, 2**32 - 1
     entries = signatures.select("*", F.posexplode("prefix").alias("position", "key"))
-    entries = entries.select(F.shiftright("key", _DROPPED_BITS).alias("key"), *_ENTRY)
-    rare, busy = entries.where(f"key < {first_busy}"), entries.where(f"key >= {first_busy}")
-    elsewhere = F.expr("a.id != b.id OR a.line_no != b.line_no")
-    partner = F.expr("a.key = b.key") & _may_match(share) & elsewhere
+    rare, busy = (
+        entries.where(f"key {compared} {first_busy}").selectExpr(
+            "id",
+            "shiftleft(bigint(position), 32) | line_no AS position_line",
+            f"shiftleft(bigint(size), 32) | key & {2**_HASH_BITS - 1} AS size_key",
+            "bitmap",
+            "half_bitmap",
+        )
+        for compared in ("<", ">=")
+    )
+    size, position = "shiftright({}.size_key, 32)", "shiftright({}.position_line, 32)"
+    same_token = F.expr(f"a.size_key & {low} = b.size_key & {low}")
+    elsewhere = F.expr(f"a.id != b.id OR a.position_line & {low} != b.position_line & {low}")
+    partner = same_token & _may_match(share, size, position) & elsewhere
     rare = rare.alias("a").join(rare.alias("b").hint("merge"), partner, "left_semi")
-    return pinned(rare.union(busy).select("key", F.struct(*_ENTRY).alias("entry")))
+    unpacked = rare.union(busy).alias("found").selectExpr(
+        "*",
+        f"int(size_key & {low}) AS key",
+        f"int(position_line & {low}) AS line_no",
+        f"int({size.format('found')}) AS size",
+        f"int({position.format('found')}) AS position",
+    )
+    return pinned(unpacked.select("key", F.struct(*_ENTRY).alias("entry")))
+
+
+def _copies_and_suspects(
+    rows: DataFrame, slot_bits: int, share: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """The later copies, and the suspects among the other lines.
+
+    The hashes are cached and not pinned, since a cache can be given back at once. So they have left
+    the disk before the entries are shuffled.
+    """
+    with persisted(_hashed_lines(rows), "DISK_ONLY") as hashed:
+        filled = hashed.where("size > 0")
+        rarities, copies = _rarities(filled, slot_bits), _later_copies(filled)
+        firsts = lookup_join(filled.drop("digest"), copies, _PLACE, "left_anti")
+        signatures = pinned(_signatures(firsts, rarities, slot_bits, share))
+    return copies, _suspects(signatures, rarities.select("last_rare").first()[0], share)
 
 
 def _matched(pairs: DataFrame, share: Fraction) -> DataFrame:
@@ -273,11 +322,7 @@ def remove_repeated_lines(
     share = Fraction(str(threshold))
     rows = ids_and_texts(docs, id_col, text_col)
     known = rows.where("id IS NOT NULL")
-    rarities = _rarities(known, slot_bits)
-    signatures = _signatures(known, rarities, slot_bits, share)
-    copies = _later_copies(signatures)
-    firsts = lookup_join(signatures.drop("digest"), copies, _PLACE, "left_anti")
-    suspects = _suspects(firsts, rarities.select("last_rare").first()[0], share)
+    copies, suspects = _copies_and_suspects(known, slot_bits, share)
     removed = _line_numbers(copies.union(_near_repeats(known, suspects, share)))
 
     split = lookup_join(rows, removed, ["id"], "left").selectExpr(

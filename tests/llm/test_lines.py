@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from seasonvar.llm import lines
 from seasonvar.llm.lines import REPEATED_LINES_SQL, remove_repeated_lines
@@ -112,6 +113,38 @@ def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
     assert len(plans) > 1 and not re.search("Python|Pandas|Arrow", "".join(plans))
 
 
+def test_texts_are_read_once_to_count_and_order_their_tokens(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text)
+    docs = documents(spark, [(key, prose(30, key)) for key in range(10)])
+    cleaned = remove_repeated_lines(docs.withColumn("text", counted("text")), slot_bits=12)
+    assert reads.value == 10
+    assert [row.n_removed for row in cleaned.collect()] == [0] * 10
+
+
+def test_entries_are_shuffled_once_and_no_cache_is_left(spark, monkeypatch):
+    pinned, plans = lines.pinned, []
+
+    def recording(frame):
+        kept = pinned(frame)
+        if kept.columns == ["key", "entry"]:
+            plans.append(physical_plan(frame))
+        return kept
+
+    monkeypatch.setattr(lines, "pinned", recording)
+    spark.catalog.clearCache()
+    remove_repeated_lines(documents(spark, [(1, "a b c d e"), (2, "a b c d")]), slot_bits=6)
+    assert len(plans) == 1 and "ReusedExchange" in plans[0]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_tokens_that_share_a_short_hash_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_HASH_BITS", 7)
+    rows = corpus()
+    cleaned = remove_repeated_lines(documents(spark, rows), slot_bits=6)
+    assert in_any_order(cleaned) == by_all_pairs(rows)
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, []), slot_bits=6).collect() == []
 
