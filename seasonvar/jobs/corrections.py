Shuffle only possibly corrected readings in observation_upsert

Symptom: observation_upsert shuffled 336 MB, written and read, for 0.064 GB of input.
Evidence: reading the store shuffled and sorted all 4.0 million archive rows (144 MB) for an anti join with the recent deliveries, which concern about one row in a hundred.
Fix: a Bloom filter of bounded size, over the deliveries for months that the archive holds, picks the rows for the same exact join; the others are read in a second scan without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 716 -> 661 s, shuffle 3.63 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.22 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 306 -> 302 MB; at 6 GB of input CPU 3902 -> 3280 s, shuffle 21.69 -> 12.17 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 7.58 GB, longest task 31 -> 46 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1031 -> 562 s, shuffle 3.60 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.21 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 306 -> 302 MB.

@@ -127,8 +127,7 @@ class ReadingStore:
         """The current readings with their ``period``; ``delivery_id`` is null for archive rows."""
         untouched = self.archived().where("NOT replaced")
         if self.corrections.version() > self._folded():
-            recent = self.corrections.changes(after=self._folded())
-            untouched = untouched.join(recent, list(IDENTITY), "left_anti")
+            untouched = self._without(untouched, self.corrections.changes(after=self._folded()))
         current = self.corrections.read().where("NOT withdrawn")
         both = untouched.unionByName(current, allowMissingColumns=True)
         return both.select(*REPORT_COLUMNS, "period", "delivery_id")
@@ -156,6 +155,18 @@ class ReadingStore:
         )
         return delivered.unionByName(self._archived_versions(periods, stored))
 
+    def _without(self, archived: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """The archive rows that none of the deliveries is about.
+
+        Only rows that a delivery may be about are shuffled for the join; the others are read in a
+        scan of their own. Deliveries for months that the archive lacks would only fill the filter.
+        """
+        held = self._months.current_partitions(self._edition_folders()).values()
+        deliveries = deliveries.where(editions.among("period", sorted(set().union(*held))))
+        archived = with_possible_match(archived, deliveries, IDENTITY, "possible")
+        cleared = archived.where("possible").join(deliveries, list(IDENTITY), "left_anti")
+        return archived.where("NOT possible").unionByName(cleared).drop("possible")
+
     def _archived_versions(self, periods: Sequence[int], deliveries: DataFrame) -> DataFrame:
         """The archive's part of :meth:`versions`.
 

@@ -68,3 +68,22 @@ def assert_same_rows(actual: DataFrame | list, expected: list) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def _rows_written(node) -> int:
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_written(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_written(node.plan())
+    children = node.children()
+    below = sum(_rows_written(children.apply(index)) for index in range(children.size()))
+    if kind == "ShuffleExchangeExec":
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the frame, and count the rows that all its shuffles write."""
+    frame.collect()
+    return _rows_written(frame._jdf.queryExecution().executedPlan())

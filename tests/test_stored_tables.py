@@ -17,8 +17,8 @@ from seasonvar.operators import joins
 from seasonvar.operators.census import large_town_statistics
 from seasonvar.plans.tables import Tables
 from seasonvar.sources.keyed_table import DELETED, KeyedTable
-from seasonvar.sources.layout import REPORT_COLUMNS
-from tests.helpers import assert_same_rows, physical_plan, stated_rows
+from seasonvar.sources.layout import DELIVERY_SCHEMA, REPORT_COLUMNS
+from tests.helpers import assert_same_rows, physical_plan, shuffled_rows, stated_rows
 
 ROW = "key string, rank int, value int"
 DATED = "key string, month int, value int"
@@ -143,6 +143,45 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, tables, tmp_path, max
     assert_same_rows(store.read().drop("period"), stated_rows(tables.folder, "observation_upsert"))
 
 
+def merged_readings(spark, folder, archive: list[tuple], deliveries: list[tuple]):
+    """The readings after one merge; a delivery is its id, ``withdrawn`` and a report."""
+    store = ReadingStore(spark, str(folder))
+    schema = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
+    store.load(spark.createDataFrame(archive, schema))
+    feed = [(number, datetime(2021, 1, 1), *others) for number, *others in deliveries]
+    store.merge(spark.createDataFrame(feed, DELIVERY_SCHEMA))
+    return store.read().drop("period")
+
+
+def test_a_read_shuffles_only_the_readings_that_may_be_corrected(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Made-up readings of one month, and new ones of a month that the archive lacks.
+    archive = [("s1", f"2014-01-15T{n}", "Town", "1", "280") for n in range(5000)]
+    new = [("s1", f"2021-01-15T{n}", "Town", "1", "281") for n in range(500)]
+    deliveries = [(n, True, *archive[n]) for n in range(50)] + [(99, False, *row) for row in new]
+    readings = merged_readings(spark, tmp_path, archive, deliveries)
+    assert shuffled_rows(readings) < 200
+    assert_same_rows(readings, [(*row, None) for row in archive[50:]] + [(*row, 99) for row in new])
+
+
+@pytest.mark.parametrize("filter_bits", [20, 1])
+def test_a_read_keeps_repeats_and_readings_without_identity(
+    spark, tmp_path, monkeypatch, filter_bits
+):
+    # A filter of two words lets nearly every reading through, which must not change the result.
+    monkeypatch.setattr(joins, "_FILTER_BITS", filter_bits)
+    # Made-up identities: incomplete, empty, undated and usual ones, each held twice.
+    kept = [(None, "mq"), ("mq", None), (None, None), ("s1", ""), ("s1", "2014-01-15")]
+    corrected = [("", ""), ("", "mq"), *[(f"s{n}", "2014-01-16") for n in range(100)]]
+    archive = [(*identity, None, "", "280") for identity in kept + corrected] * 2
+    deliveries = [(1, False, *identity, "Town", "1", None) for identity in kept[:3] + corrected]
+    assert_same_rows(
+        merged_readings(spark, tmp_path, archive, deliveries),
+        [(*identity, None, "", "280", None) for identity in kept * 2]
+        + [(*identity, "Town", "1", None, 1) for identity in corrected],
+    )
+
+
 def stored_statistics(tables: Tables, folder) -> CorrectedStatistics:
     statistics = partial(large_town_statistics, census=tables.census())
     store = CorrectedStatistics(tables.spark, str(folder), statistics)
