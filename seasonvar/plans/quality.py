Group only reports that may repeat in repeated_observations

Symptom: repeated_observations shuffled 218 MB, written and read, for 0.059 GB of input and a result of 31,703 rows.
Evidence: all 4.0 million reports went through two shuffles, first with an incompressible 128-bit fingerprint (140 MB) and then per report (78 MB); single reports were dropped only afterwards.
Fix: count a 64-bit hash of station and time first, and let a Bloom filter of bounded size pass only reports whose hash may repeat to the same exact grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 826 -> 269 s, shuffle 2.50 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.70 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 2529 -> 582 s, shuffle 15.26 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 4.22 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 703 -> 216 s, shuffle 2.50 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.70 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -17,7 +17,7 @@ from seasonvar.operators.census import (
 )
 from seasonvar.operators.cleaning import clean_observations
 from seasonvar.operators.components import identity_groups
-from seasonvar.operators.joins import lookup_join
+from seasonvar.operators.joins import lookup_join, with_possible_match
 from seasonvar.operators.statistics import (
     TOWN_MONTH,
     TOWN_YEAR_MONTH,
@@ -245,16 +245,21 @@ def sparse_town_months(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Reports that the archive holds more than once, and whether their temperatures disagree.
 
-    A report's versions are told apart by their temperature and a 128-bit fingerprint of the other
-    values, so that wide rows and long remarks stay out of the shuffles.
+    A first pass counts a hash of station and time, and only reports whose hash may repeat are
+    grouped. Their versions are told apart by their temperature and a 128-bit fingerprint of the
+    other values, so that wide rows and long remarks stay out of the shuffles.
     """
     report = ["station_id", "obs_date"]
     raw = Tables(spark, folder).read("weather_obs").dropna(subset=report)
+    hashed = raw.withColumn("report_hash", F.xxhash64(*report))
+    repeated = hashed.groupBy("report_hash").count().where(F.col("count") > 1)
+    # A single report that gets through by chance is dropped at the end, by its exact count.
+    suspects = with_possible_match(hashed, repeated, ["report_hash"], "possible").where("possible")
     others = [name for name in raw.columns if name not in (*report, "temperature")]
     # The hash skips nulls, so their places are added to it.
     content = ", ".join([*others, *[f"isnull({name})" for name in others]])
     halves = [f"xxhash64({half}, {content}) AS half_{half}" for half in (0, 1)]
-    slim = raw.selectExpr(*report, "temperature", *halves)
+    slim = suspects.selectExpr(*report, "temperature", *halves)
     versions = slim.groupBy(*slim.columns).count()
     reports = (
         versions.withColumn("degrees", decimal_number("temperature"))
