Shuffle unexported archive rows only once in export_reconciliation

Symptom: export_reconciliation shuffled 209 MB, written and read, for 0.073 GB of input.
Evidence: all 4.5 million rows were shuffled with name, code and temperature (155 MB) and again per report (54 MB), although content matters only for reports that both sides hold.
Fix: a Bloom filter of bounded size over the exports sends archive rows that can match nothing straight to the count per report. Exports of more than a quarter of the archive's rows, or too many for the filter, keep the former plan and gain nothing.
Effect: at 1 GB of input CPU 542 -> 406 s, shuffle 2.51 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.67 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 604 -> 545 MB; at 6 GB of input CPU 3070 -> 2072 s, shuffle 15.32 -> 15.32 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 551 -> 686 s, shuffle 2.45 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.66 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 545 MB.

@@ -23,6 +23,8 @@ _SLOTS = 65_536
 _SHARES = 4_096
 # A Bloom filter has at most two to this power of 64-bit words, and a key sets three bits of one.
 _FILTER_BITS = 20
+# With sixteen keys to a word, the filter still clears about five in six of the other facts.
+MOST_FILTER_KEYS = 16 << _FILTER_BITS
 
 Keys = Sequence[str] | Mapping[str, Column]
 

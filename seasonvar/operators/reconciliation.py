@@ -8,22 +8,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonvar.functions.parsing import whole_number
+from seasonvar.operators.joins import MOST_FILTER_KEYS, with_possible_match
 
+# A filter takes a second pass over both sides, which pays only if it clears most of the archive.
+_MOST_FILTERED_SHARE = 0.25
 
-def reconcile(archive: DataFrame, export: DataFrame, identity: Sequence[str]) -> DataFrame:
+
+def _filter_pays(archive: DataFrame, most_exported: int | None) -> bool:
+    if most_exported is None or most_exported > MOST_FILTER_KEYS:
+        return False
+    return most_exported <= _MOST_FILTERED_SHARE * archive.count()
+
+
+def _contents(sides: DataFrame) -> DataFrame:
+    """How often the archive and the export hold each different row."""
+    return sides.groupBy(*sides.drop("_archived").columns).agg(
+        F.count_if("_archived").alias("_old"), F.count_if(~F.col("_archived")).alias("_new")
+    )
+
+
+def _filtered_contents(sides: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """As :func:`_contents`, but archive rows that can match nothing are passed on ungrouped."""
+    exported = sides.where("NOT _archived")
+    archived = with_possible_match(sides.where("_archived"), exported, identity, "_possible")
+    compared = archived.where("_possible").drop("_possible").unionByName(exported)
+    lost = archived.where("NOT _possible").withColumns({"_old": F.lit(1), "_new": F.lit(0)})
+    return _contents(compared).unionByName(lost.drop("_archived", "_possible"))
+
+
+def reconcile(
+    archive: DataFrame, export: DataFrame, identity: Sequence[str], most_exported: int | None = None
+) -> DataFrame:
     """Per ``identity``: ``archive_rows``, ``export_rows``, ``matched_rows`` and a ``status``.
 
     All other columns are a row's content, and rows are matched one to one by it. The status is
     ``added`` or ``lost`` if only the export or only the archive has the identity, ``same`` if every
     row is matched, and else ``changed``. Nulls compare equal. The sides are counted together and
     not joined, so an identity that repeats very often is reduced where it is read.
+
+    ``most_exported`` is a bound on the export's rows, and changes only the cost. If it is small
+    beside the archive, a Bloom filter finds archive rows whose identity the export lacks, and those
+    are shuffled once and without their content.
     """
     sides = archive.withColumn("_archived", F.lit(True)).unionByName(
         export.withColumn("_archived", F.lit(False))
     )
-    contents = sides.groupBy(*archive.columns).agg(
-        F.count_if("_archived").alias("_old"), F.count_if(~F.col("_archived")).alias("_new")
-    )
+    filtered = _filter_pays(archive, most_exported)
+    contents = _filtered_contents(sides, identity) if filtered else _contents(sides)
     counted = contents.groupBy(*identity).agg(
         F.sum("_old").alias("archive_rows"),
         F.sum("_new").alias("export_rows"),
@@ -38,7 +69,9 @@ def reconcile(archive: DataFrame, export: DataFrame, identity: Sequence[str]) ->
     )
 
 
-def reconcile_reports(archive: DataFrame, export: DataFrame) -> DataFrame:
+def reconcile_reports(
+    archive: DataFrame, export: DataFrame, most_exported: int | None = None
+) -> DataFrame:
     """:func:`reconcile` for raw reports, which a station and the text of a time identify.
 
     Only what the main job reads is content: the name, and code and temperature as whole numbers.
@@ -47,4 +80,5 @@ def reconcile_reports(archive: DataFrame, export: DataFrame) -> DataFrame:
     identity = ["station_id", "obs_date"]
     texts = [F.nullif(name, F.lit("")).alias(name) for name in (*identity, "communes__name_")]
     numbers = [whole_number(name).alias(name) for name in ("communes__code_", "temperature")]
-    return reconcile(archive.select(*texts, *numbers), export.select(*texts, *numbers), identity)
+    archive, export = archive.select(*texts, *numbers), export.select(*texts, *numbers)
+    return reconcile(archive, export, identity, most_exported)

@@ -93,7 +93,9 @@ def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     exported = data_rows(tables.read("weather_csv"), list(WEATHER_FIELDS.values()))
-    return reconcile_reports(tables.read("weather_obs"), exported)
+    # Unlike the rows, the lines are counted without splitting them.
+    lines = tables.read("weather_csv").count()
+    return reconcile_reports(tables.read("weather_obs"), exported, most_exported=lines)
 
 
 def observations_csv_export(spark: SparkSession, folder: str) -> DataFrame:
